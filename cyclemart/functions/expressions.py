@@ -1,0 +1,59 @@
+"""Literals and small predicates, and the step from expression text to columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``select`` and ``agg``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def project(rows: DataFrame, columns: Iterable[str], **expressions: str) -> DataFrame:
+    """Select ``columns`` in order, computing those that ``expressions`` defines."""
+    return rows.selectExpr(*[f"{expressions[name]} AS {name}" if name in expressions else name for name in columns])
+
+
+def derive(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace columns, like ``withColumns``."""
+    return project(rows, dict.fromkeys([*rows.columns, *expressions]), **expressions)
+
+
+def literal(value: str | float | date) -> str:
+    """A string, double or date literal."""
+    if isinstance(value, float):
+        return f"{value!r}D"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def one_of(value: str, choices: Iterable[str | date]) -> str:
+    """True if ``value`` equals one of ``choices``; null for null."""
+    return f"({value} IN ({', '.join(map(literal, choices))}))"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """True if one of ``conditions`` is."""
+    return "(" + " OR ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def all_present(columns: Iterable[str]) -> str:
+    """True if none of ``columns`` is null."""
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def least_first(columns: Iterable[str]) -> list[str]:
+    """Sort terms that put small values first and nulls last."""
+    return [f"{column} ASC NULLS LAST" for column in columns]
+
+
+def stacked(cells: Mapping[str, Sequence[str]], *names: str) -> str:
+    """Generator: one row per entry of ``cells``, holding its label and its expressions under ``names``."""
+    values = ", ".join(f"{literal(label)}, {', '.join(expressions)}" for label, expressions in cells.items())
+    return f"stack({len(cells)}, {values}) AS ({', '.join(names)})"
