@@ -6,62 +6,59 @@ calibrated probabilities, and splits each score exactly into one share per featu
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from cyclemart.features.training_table import COLUMN_GROUPS
+from cyclemart.features.training_table import COLUMN_GROUPS, LABEL
+from cyclemart.functions.columns import named
 from cyclemart.functions.display import risk_band
-from cyclemart.functions.expressions import derive, literal, named
-from cyclemart.functions.money import signed_log
+from cyclemart.functions.money import or_zero, signed_log
 from cyclemart.operators.joins import union_all
 from cyclemart.periods import CHURN_HORIZON_MONTHS
-from cyclemart.storage.warehouse import Load, Table, Tables
-
-CHURN_SCORES = Table("churn_model_scores")
-
-LABEL = "churned_next_3m"
+from cyclemart.storage.warehouse import Load, Tables
 
 _SAVED_MODEL = "churn model"
 
-_TOPICS = {column: topic for topic, columns in COLUMN_GROUPS.items() for column in columns}
+_TOPICS = {name: topic for topic, names in COLUMN_GROUPS.items() for name in names}
 
 # Identities and calendar dates would not carry over to later snapshots; day counts stand for the dates.
 _QUANTITIES = tuple(
-    column
-    for column, topic in _TOPICS.items()
-    if topic != "identity" and not column.endswith(("_id", "_date", "_month", "_status"))
+    name
+    for name, topic in _TOPICS.items()
+    if topic != "identity" and not name.endswith(("_id", "_date", "_month", "_status"))
 )
 
 
-class Indicator(NamedTuple):
-    """A yes-or-no input of the model, and the training table's column that it is credited to."""
+class Input(NamedTuple):
+    """An input of the model in SQL, and the training table's column that it is credited to."""
 
     feature: str
-    condition: str
+    sql: str
 
 
 # Most churn is a cycle that lapses, so what matters first is whether that can happen within the horizon.
 _HORIZON_DAYS = f"datediff(add_months(snapshot_date, {CHURN_HORIZON_MONTHS}), snapshot_date)"
-_INDICATORS = (
-    Indicator("days_to_cycle_end", f"days_to_cycle_end + grace_period_days < {_HORIZON_DAYS}"),
-    Indicator("days_to_cycle_end", f"days_to_cycle_end < {_HORIZON_DAYS}"),
-    Indicator("days_to_cycle_end", "days_to_cycle_end < 0"),
-    Indicator("current_subscription_status", "current_subscription_status = 'FROZEN'"),
-)
 
-# The feature behind each input of the model.
-INPUT_FEATURES = (*_QUANTITIES, *(indicator.feature for indicator in _INDICATORS))
+INPUTS = (
+    *(Input(name, name) for name in _QUANTITIES),
+    Input("days_to_cycle_end", f"days_to_cycle_end + grace_period_days < {_HORIZON_DAYS}"),
+    Input("days_to_cycle_end", f"days_to_cycle_end < {_HORIZON_DAYS}"),
+    Input("days_to_cycle_end", "days_to_cycle_end < 0"),
+    Input("current_subscription_status", "current_subscription_status = 'FROZEN'"),
+)
 
 
 def encode(rows: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns of training table rows, and the array ``inputs``: log-scaled, with 0 for unknown."""
-    values = [*_QUANTITIES, *(indicator.condition for indicator in _INDICATORS)]
-    raw = f"array({', '.join(f'double({value})' for value in values)})"
-    return rows.selectExpr(*kept, f"transform({raw}, value -> coalesce({signed_log('value')}, 0D)) AS inputs")
+    values = F.array(*[F.expr(f"double({model_input.sql})") for model_input in INPUTS])
+    return rows.select(*kept, F.transform(values, lambda value: or_zero(signed_log(value))).alias("inputs"))
 
 
 def train(cases: DataFrame) -> LogisticRegressionModel:
@@ -70,10 +67,9 @@ def train(cases: DataFrame) -> LogisticRegressionModel:
     One case of each outcome with next to no weight acts as a prior. With it there is a model even
     if only one outcome has been seen, or none; the latter gives everyone 0.5.
     """
-    prior = cases.sparkSession.range(2, numPartitions=1).selectExpr(
-        f"array_repeat(0D, {len(INPUT_FEATURES)}) AS inputs", "double(id) AS label", "0.001D AS weight"
-    )
-    examples = cases.selectExpr("inputs", f"double({LABEL}) AS label", "1D AS weight").unionByName(prior)
+    blank = F.array_repeat(F.lit(0.0), len(INPUTS))
+    prior = cases.sparkSession.range(2, numPartitions=1).select(blank, "id", F.lit(0.001))
+    examples = cases.select("inputs", *named(label=F.col(LABEL).cast("bigint"), weight=F.lit(1.0))).union(prior)
     learner = LogisticRegression(weightCol="weight", regParam=0.03, maxIter=40, tol=1e-3)
     return learner.fit(examples.withColumn("features", array_to_vector("inputs")))
 
@@ -91,52 +87,52 @@ def current_model(tables: Tables) -> LogisticRegressionModel:
     return LogisticRegressionModel.load(f"{tables.root}/churn_models/{tables.bookmark(_SAVED_MODEL)}")
 
 
+def _weighted(values: Column, model: LogisticRegressionModel) -> Column:
+    return F.zip_with(values, F.lit(model.coefficients.toArray().tolist()), lambda value, weight: value * weight)
+
+
 def score(model: LogisticRegressionModel, encoded: DataFrame) -> DataFrame:
     """Swap the ``inputs`` of encoded rows for ``churn_probability`` and its band.
 
     The model is applied as a plain expression, so that no model object is shipped to the tasks.
     """
-    weights = f"array({', '.join(map(literal, model.coefficients.toArray().tolist()))})"
-    products = f"zip_with(inputs, {weights}, (value, weight) -> value * weight)"
-    log_odds = f"aggregate({products}, {literal(model.intercept)}, (so_far, product) -> so_far + product)"
-    scored = derive(encoded, churn_probability=f"1 / (1 + exp(-{log_odds}))").drop("inputs")
-    return derive(scored, churn_probability_band=risk_band("churn_probability"))
+    log_odds = F.aggregate(_weighted(F.col("inputs"), model), F.lit(model.intercept), lambda so_far, term: so_far + term)
+    scored = encoded.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds))).drop("inputs")
+    return scored.withColumn("churn_probability_band", risk_band("churn_probability"))
 
 
 def explain(model: LogisticRegressionModel, encoded: DataFrame) -> DataFrame:
-    """Rank the features by how much they drive the scores of encoded rows, per provider and overall.
+    """Rank the features by how much they move the scores of encoded rows, per provider and overall.
 
     A provider's ``contribution`` is what the feature adds to its log-odds of churn, compared with
     the average of these providers, and ``importance`` is the size of that. Rows with a null
     ``provider_id`` are the overall ranking, by mean importance.
     """
-    cells = encoded.selectExpr("posexplode(inputs) AS (place, value)")
-    averages = dict(cells.groupBy("place").avg("value").collect())
-    terms = defaultdict(list)
-    for place, (feature, weight) in enumerate(zip(INPUT_FEATURES, model.coefficients.toArray().tolist())):
-        terms[feature].append(f"{literal(weight)} * (inputs[{place}] - {literal(averages.get(place, 0.0))})")
-
-    # A ranking is one short array, so it is sorted within its row and nothing is shuffled for it.
-    features = f"array({', '.join(map(literal, terms))})"
-    contributions = f"array({', '.join(' + '.join(parts) for parts in terms.values())})"
-    shares = f"zip_with({features}, {contributions}, (feature, share) -> struct(abs(share) AS importance, feature, share))"
-    providers = encoded.selectExpr("provider_id", f"{shares} AS shares")
+    means = dict(encoded.select(F.posexplode("inputs")).groupBy("pos").avg("col").take(len(INPUTS)))
+    average = F.lit([means.get(place, 0.0) for place in range(len(INPUTS))])
+    terms = _weighted(F.zip_with("inputs", average, lambda value, mean: value - mean), model)
+
+    terms_of = defaultdict(list)
+    for place, model_input in enumerate(INPUTS):
+        terms_of[model_input.feature].append(F.get("terms", place))
+    shares = F.zip_with(
+        F.lit(list(terms_of)),
+        F.array(*[reduce(operator.add, parts) for parts in terms_of.values()]),
+        lambda feature, share: F.struct(*named(importance=F.abs(share), feature=feature, contribution=share)),
+    )
+    # A provider's ranking is one short array, so it is sorted within its row and nothing is shuffled for it.
+    per_provider = (
+        encoded.withColumn("terms", terms)
+        .select("provider_id", F.posexplode(F.sort_array(shares, asc=False)).alias("place", "share"))
+        .select("provider_id", (F.col("place") + 1).alias("rank"), "share.*")
+    )
+    by_importance = Window.partitionBy("provider_id").orderBy(F.desc("importance"), F.desc("feature"))
     overall = (
-        providers.selectExpr("inline(shares)")
-        .groupBy("feature")
-        .agg(*named(importance="avg(importance)"))
-        .agg(*named(shares="collect_list(struct(importance, feature, double(NULL) AS share))"))
+        per_provider.groupBy(F.lit(None).cast("string").alias("provider_id"), "feature")
+        .agg(F.avg("importance").alias("importance"))
+        .withColumn("rank", F.row_number().over(by_importance))
     )
-    topics = f"map({', '.join(f'{literal(feature)}, {literal(_TOPICS[feature])}' for feature in terms)})"
-    return (
-        union_all([providers, overall])
-        .selectExpr("provider_id", "posexplode(sort_array(shares, false)) AS (place, entry)")
-        .selectExpr(
-            "provider_id",
-            "place + 1 AS rank",
-            "entry.feature",
-            f"{topics}[entry.feature] AS topic",
-            "entry.importance",
-            "entry.share AS contribution",
-        )
+    topics = F.map_from_arrays(F.lit(list(_TOPICS)), F.lit(list(_TOPICS.values())))
+    return union_all([per_provider, overall]).select(
+        "provider_id", "rank", "feature", topics[F.col("feature")].alias("topic"), "importance", "contribution"
     )

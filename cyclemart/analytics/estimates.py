@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cyclemart.functions.columns import all_present, named
 from cyclemart.functions.dates import month_of
-from cyclemart.functions.expressions import derive, named
 from cyclemart.functions.money import MONEY
 from cyclemart.operators.joins import join_null_safe
 
@@ -18,60 +19,51 @@ _RANK_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def active_counts(fact: DataFrame) -> DataFrame:
+def active_counts(payments: DataFrame) -> DataFrame:
     """Payments and estimated distinct providers and orders per month, per year and for ``all``.
 
     The payments are read once. Longer periods are unions of the monthly sketches.
     """
-    months = (
-        derive(fact.where("payment_date IS NOT NULL"), payment_month=month_of("payment_date"))
-        .groupBy("payment_month")
-        .agg(
-            *named(
-                payments="count(*)",
-                providers=f"hll_sketch_agg(provider_id, {_LOG_BUCKETS})",
-                orders=f"hll_sketch_agg(order_id, {_LOG_BUCKETS})",
-            )
-        )
+    sketches = named(
+        payments=F.count("*"),
+        providers=F.hll_sketch_agg("provider_id", _LOG_BUCKETS),
+        orders=F.hll_sketch_agg("order_id", _LOG_BUCKETS),
     )
-    periods = "explode(array(date_format(payment_month, 'yyyy-MM'), date_format(payment_month, 'yyyy'), 'all'))"
-    return (
-        derive(months, period=periods)
-        .groupBy("period")
-        .agg(
-            *named(
-                payments_count="sum(payments)",
-                providers_estimate="hll_sketch_estimate(hll_union_agg(providers))",
-                orders_estimate="hll_sketch_estimate(hll_union_agg(orders))",
-            )
-        )
+    estimates = named(
+        payments_count=F.sum("payments"),
+        providers_estimate=F.hll_sketch_estimate(F.hll_union_agg("providers")),
+        orders_estimate=F.hll_sketch_estimate(F.hll_union_agg("orders")),
     )
+    months = payments.where(F.isnotnull("payment_date")).groupBy(month_of("payment_date").alias("month")).agg(*sketches)
+    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    return months.withColumn("period", F.explode(periods)).groupBy("period").agg(*estimates)
 
 
-def payment_quantiles(current_payments: DataFrame) -> DataFrame:
+def payment_quantiles(payments: DataFrame) -> DataFrame:
     """Approximate median and tail amounts of the payments that are no refunds, per month and payer type.
 
     Each quantile is an amount that occurs. The sketch holds doubles, so the rare amounts with more
     digits than a double keeps are looked up again by their double.
     """
     group = ["payment_month", "payer_type"]
-    amounts = current_payments.where(
-        "payment_date IS NOT NULL AND total_amount IS NOT NULL AND is_refund IS NOT TRUE"
-    ).selectExpr(f"{month_of('payment_date')} AS payment_month", "payer_type", "total_amount", "double(total_amount) AS rough")
-
-    sketch = f"approx_percentile(rough, array({', '.join(map(str, QUANTILES.values()))}), {_RANK_ACCURACY})"
+    amounts = payments.where(all_present("payment_date", "total_amount")).where("is_refund IS NOT TRUE")
+    amounts = amounts.withColumns({
+        "payment_month": month_of("payment_date"),
+        "rough": F.col("total_amount").cast("double"),
+    })
+    sketch = F.approx_percentile("rough", list(QUANTILES.values()), _RANK_ACCURACY)
     quantiles = (
         amounts.groupBy(*group)
-        .agg(*named(payments_count="count(*)", quantiles=sketch))
-        .selectExpr(*group, "payments_count", "posexplode(quantiles) AS (place, rough)")
+        .agg(*named(payments_count=F.count("*"), quantiles=sketch))
+        .select(*group, "payments_count", F.posexplode("quantiles").alias("place", "rough"))
     )
-    from_double = f"try_cast(rough AS {MONEY})"
+    from_double = F.col("rough").try_cast(MONEY)
     long_amounts = (
-        amounts.where(f"NOT ({from_double} <=> total_amount)").groupBy(*group, "rough").agg(*named(exact="min(total_amount)"))
-    )
-    cells = {name: f"max(coalesce(exact, {from_double})) FILTER (WHERE place = {place})" for place, name in enumerate(QUANTILES)}
-    return (
-        join_null_safe(quantiles, long_amounts, [*group, "rough"], "left")
-        .groupBy(*group, "payments_count")
-        .agg(*named(**cells))
+        amounts.where(~F.equal_null(from_double, "total_amount"))
+        .groupBy(*group, "rough")
+        .agg(F.min("total_amount").alias("exact"))
     )
+    amount = F.coalesce("exact", from_double)
+    cells = [F.max(F.when(F.col("place") == place, amount)).alias(name) for place, name in enumerate(QUANTILES)]
+    restored = join_null_safe(quantiles, long_amounts, [*group, "rough"], "left")
+    return restored.groupBy(*group, "payments_count").agg(*cells)

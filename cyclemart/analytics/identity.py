@@ -1,18 +1,26 @@
-"""Clusters of provider records that probably are one provider, for someone to review."""
+"""Clusters of provider records that probably are one provider, for someone to check by hand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import derive, named
+from cyclemart.functions.columns import named
 from cyclemart.functions.text import DIGITLESS_PHONE
 from cyclemart.operators.components import connected_components
 from cyclemart.operators.joins import lookup
 from cyclemart.storage.scratch import materialize
 
-_TIES = f"""array_compact(array(
-    concat('npi:', npi), concat('email:', email_sha256), concat('phone:', nullif(phone_sha256, '{DIGITLESS_PHONE}'))
-))"""
+
+def _records(profiles: DataFrame, source_system: str, record_id: str) -> DataFrame:
+    shared = {"npi": "npi", "email": "email_sha256", "phone": F.nullif("phone_sha256", F.lit(DIGITLESS_PHONE))}
+    record = named(
+        source_system=F.lit(source_system),
+        record_id=F.col(record_id),
+        node=F.concat(F.lit(f"{source_system}:"), record_id),
+        ties=F.array_compact(F.array(*[F.concat(F.lit(f"{kind}:"), value) for kind, value in shared.items()])),
+    )
+    return profiles.select(*record)
 
 
 def identity_clusters(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
@@ -20,11 +28,9 @@ def identity_clusters(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
 
     A cluster is named after its least member, as ``<source_system>:<record_id>``.
     """
-    both = pharmacy.selectExpr("'pharmacy' AS source_system", "provider_id AS record_id", f"{_TIES} AS ties").unionByName(
-        crm.selectExpr("'crm' AS source_system", "crm_provider_id AS record_id", f"{_TIES} AS ties")
-    )
-    records = materialize(derive(both, node="concat(source_system, ':', record_id)"))
-    labels = connected_components(records.selectExpr("node", "explode(ties) AS tie"))
-    members = derive(records.drop("ties").join(labels, "node", "left"), component="coalesce(component, node)")
-    clusters = members.groupBy("component").agg(*named(cluster_id="min(node)", cluster_size="count(*)"))
+    records = materialize(_records(pharmacy, "pharmacy", "provider_id").union(_records(crm, "crm", "crm_provider_id")))
+    labels = connected_components(records.select("node", F.explode("ties").alias("tie")))
+    labelled = records.drop("ties").join(labels, "node", "left")
+    members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    clusters = members.groupBy("component").agg(*named(cluster_id=F.min("node"), cluster_size=F.count("*")))
     return lookup(members, clusters, "component").select("source_system", "record_id", "cluster_id", "cluster_size")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.analytics import churn_model, estimates, identity, retention, segments
 from cyclemart.marts.activity import of_known_providers
+from cyclemart.marts.payment_fact import credit_providers
 from cyclemart.plans import scoring
 from cyclemart.plans.lineage import Models
+from cyclemart.staging.payments import AMOUNTS
 from cyclemart.storage.warehouse import Warehouse
 
 
@@ -35,7 +37,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying provider's totals and its segment, from 1 for the smallest to 5."""
     models = Models.over(spark, data_dir)
-    return segments.with_segment(of_known_providers(segments.provider_totals(models.current_payments), models.provider_ids))
+    totals = segments.provider_totals(models.current_payments("provider_id", *AMOUNTS))
+    return segments.with_segment(of_known_providers(totals, models.provider_ids))
 
 
 def provider_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +49,12 @@ def provider_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active providers and orders per month, per year and overall."""
-    return estimates.active_counts(Models.over(spark, data_dir).fact)
+    models = Models.over(spark, data_dir)
+    current, raw = models.current_payments("provider_id", "order_id"), models.source("payments_raw")
+    return estimates.active_counts(credit_providers(current, models.provider_ids, keys_like=raw))
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail payment sizes per month and payer type."""
-    return estimates.payment_quantiles(Models.over(spark, data_dir).current_payments)
+    current = Models.over(spark, data_dir).current_payments("payer_type", "total_amount", "is_refund")
+    return estimates.payment_quantiles(current)

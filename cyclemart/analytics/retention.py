@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import derive, literal, named
-from cyclemart.functions.money import ratio
+from cyclemart.functions.columns import named
 
 
 def retention_curves(monthly_status: DataFrame) -> DataFrame:
@@ -15,16 +15,16 @@ def retention_curves(monthly_status: DataFrame) -> DataFrame:
 
     A reactivated provider counts again, so a curve may rise.
     """
-    first_row = "first(struct(period_month, cycle_length_months))"
-    by_month = "OVER (PARTITION BY crm_provider_id ORDER BY period_month)"
-    retained = "count_if(churn_label <> 'CHURNED')"
+    by_month = Window.partitionBy("crm_provider_id").orderBy("period_month")
     # A provider has a row for every month from its first on, so its place is its age in months.
-    return (
-        derive(monthly_status, cohort=f"{first_row} {by_month}", months_since=f"row_number() {by_month} - 1")
-        .selectExpr("cohort.period_month AS cohort_month", "cohort.cycle_length_months", "months_since", "churn_label")
-        .groupBy("cohort_month", "cycle_length_months", "months_since")
-        .agg(*named(cohort_size="count(*)", retained_count=retained, retention_rate=ratio(retained, "count(*)")))
-    )
+    cohort = {
+        "cohort_month": F.first("period_month").over(by_month),
+        "cycle_length_months": F.first("cycle_length_months").over(by_month),
+        "months_since": F.row_number().over(by_month) - 1,
+    }
+    retained = F.count_if(F.col("churn_label") != "CHURNED")
+    counts = named(cohort_size=F.count("*"), retained_count=retained, retention_rate=retained / F.count("*"))
+    return monthly_status.withColumns(cohort).groupBy(*cohort).agg(*counts)
 
 
 def calibration(outcomes: DataFrame, monthly_scores: DataFrame, last_snapshot: date) -> DataFrame:
@@ -33,18 +33,14 @@ def calibration(outcomes: DataFrame, monthly_scores: DataFrame, last_snapshot: d
     ``last_snapshot`` is the latest whose outcome is fully known.
     """
     key = ["crm_provider_id", "snapshot_date"]
-    cases = outcomes.where(f"snapshot_date <= {literal(last_snapshot)} AND churn_label <> 'CHURNED'")
-    return (
-        cases.select(*key, "churned_next_3m")
-        .join(monthly_scores, key)
-        .groupBy("churn_probability_band")
-        .agg(
-            *named(
-                cases_count="count(*)",
-                churned_count="count_if(churned_next_3m)",
-                observed_rate="avg(int(churned_next_3m))",
-                mean_probability="avg(churn_probability)",
-                brier_score="avg(pow(churn_probability - int(churned_next_3m), 2))",
-            )
-        )
+    cases = outcomes.where((F.col("snapshot_date") <= last_snapshot) & (F.col("churn_label") != "CHURNED"))
+    outcome = F.col("churned_next_3m").cast("int")
+    figures = named(
+        cases_count=F.count("*"),
+        churned_count=F.count_if("churned_next_3m"),
+        observed_rate=F.avg(outcome),
+        mean_probability=F.avg("churn_probability"),
+        brier_score=F.avg((F.col("churn_probability") - outcome) ** 2),
     )
+    scored = cases.select(*key, "churned_next_3m").join(monthly_scores, key)
+    return scored.groupBy("churn_probability_band").agg(*figures)

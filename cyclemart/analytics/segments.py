@@ -6,10 +6,12 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import derive, literal, named
-from cyclemart.functions.money import signed_log, total
+from cyclemart.functions.columns import named
+from cyclemart.functions.money import signed_log
+from cyclemart.marts.activity import money_totals
 from cyclemart.storage.concurrency import run_together
 from cyclemart.storage.scratch import materialize
 
@@ -18,45 +20,33 @@ MEASURES = ("payments_count", "revenue_total", "cost_total", "profit_total")
 
 def provider_totals(payments: DataFrame) -> DataFrame:
     """The ``MEASURES`` of every provider that the payments name."""
-    return payments.groupBy("provider_id").agg(
-        *named(
-            payments_count="count(*)",
-            revenue_total=total("total_amount"),
-            cost_total=total("cost_amount"),
-            profit_total=total("profit_amount"),
-        )
-    )
+    return payments.groupBy("provider_id").agg(*named(payments_count=F.count("*"), **money_totals()))
 
 
-def _squared_distance(centre: list[float]) -> str:
-    return " + ".join(f"pow(point[{place}] - {literal(value)}, 2)" for place, value in enumerate(centre))
+def _coordinates(totals: DataFrame) -> list[Column]:
+    """The measures on a standardized signed log scale, as they are heavy-tailed and may be negative."""
+    logs = [signed_log(measure) for measure in MEASURES]
+    means = F.array(*map(F.avg, logs))
+    spreads = F.array(*[F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in logs])
+    scales = zip(logs, *totals.select(means, spreads).first())
+    return [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in scales]
 
 
 def with_segment(totals: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Add ``segment``, from 1 for the smallest providers upwards, by k-means on the ``MEASURES``.
 
-    The measures are heavy-tailed and may be negative, so they are compared on a standardized signed
-    log scale. K-means can stall in a poor split, so the best of several seeded ``starts`` is kept.
+    K-means can stall in a poor split, so the best of several seeded ``starts`` is kept.
     """
     totals = materialize(totals)
-    logs = [signed_log(measure) for measure in MEASURES]
-    providers, means, spreads = totals.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({value})' for value in logs)})",
-        f"array({', '.join(f'IF(min({value}) < max({value}), stddev_pop({value}), 0)' for value in logs)})",
-    ).first()
-    if not providers:
-        return totals.selectExpr("*", "1 AS segment")
-
-    scaled = [
-        f"({value} - {literal(mean)}) / {literal(spread)}" if spread else "0D"
-        for value, mean, spread in zip(logs, means, spreads)
-    ]
-    points = derive(totals, point=f"array({', '.join(scaled)})")
-    vectors = points.select(array_to_vector("point").alias("features"))
+    if totals.isEmpty():
+        return totals.withColumn("segment", F.lit(1))
+
+    point = _coordinates(totals)
+    vectors = totals.select(array_to_vector(F.array(*point)).alias("features"))
     fits = [partial(KMeans(k=segments, seed=seed, tol=0.02).fit, vectors) for seed in range(starts)]
     best = min(run_together(totals.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
 
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
-    measured = derive(points, distances=f"array({', '.join(map(_squared_distance, centres))})")
-    return measured.selectExpr(*totals.columns, "int(array_position(distances, array_min(distances))) AS segment")
+    distances = F.array(*[sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in centres])
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    return totals.withColumn("distances", distances).select(*totals.columns, nearest.alias("segment"))

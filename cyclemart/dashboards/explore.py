@@ -9,10 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclemart.dashboards.fields import DASHBOARD_FILTERS, DIMENSIONS, EXTRA_MEASURES, FORMATS, MEASURES
-from cyclemart.functions.expressions import derive, named
-
-_MEASURES = {**MEASURES, **EXTRA_MEASURES}
+from cyclemart.dashboards import fields
 
 
 @dataclass(frozen=True)
@@ -51,24 +48,17 @@ def explore(
     """
     filters = filters or {}
     groups = [*dimensions, *([pivot.dimension] if pivot else [])]
-    _require_known("dimension", groups, {**DIMENSIONS, **DASHBOARD_FILTERS})
-    _require_known("measure", measures, _MEASURES)
-    _require_known("filter", filters, {**DIMENSIONS, **_MEASURES})
+    _require_known("dimension", groups, [*fields.dimensions(), *fields.DASHBOARD_FILTERS])
+    _require_known("measure", measures, fields.measures())
+    _require_known("filter", filters, [*fields.dimensions(), *fields.measures()])
     if not measures and (pivot or not dimensions):
         raise ValueError("choose at least one measure, or dimensions without a pivot")
     if len({*groups, *measures}) < len(groups) + len(measures):
         raise ValueError("a field is chosen twice")
 
-    rows = derive(mart, **{name: DIMENSIONS[name] for name in (*groups, *filters) if name in DIMENSIONS})
-    rows = _filtered(rows, {name: wanted for name, wanted in filters.items() if name in DIMENSIONS})
-    for name in groups:
-        if name in DASHBOARD_FILTERS:
-            rows = derive(rows, **{name: f"explode(array_distinct(array(NULL, {DASHBOARD_FILTERS[name]})))"})
-
-    group_filters = {name: wanted for name, wanted in filters.items() if name in _MEASURES}
-    aggregates = named(**{name: _MEASURES[name] for name in (*measures, *group_filters)})
-    result = rows.groupBy(*groups).agg(*aggregates) if aggregates else rows.select(*groups).distinct()
-    result = _filtered(result, group_filters).selectExpr(*groups, *measures)
+    group_filters = {name: wanted for name, wanted in filters.items() if name in fields.measures()}
+    rows = _selected_rows(mart, groups, {name: filters[name] for name in filters if name not in group_filters})
+    result = _aggregated(rows, groups, measures, group_filters)
     if pivot:
         result = _pivoted(result, dimensions, measures, pivot)
 
@@ -76,10 +66,10 @@ def explore(
     return result.orderBy(*map(_sort_term, sorts)) if sorts else result
 
 
-def with_display_text(result: DataFrame, **fields: str) -> DataFrame:
+def with_display_text(result: DataFrame, **shown: str) -> DataFrame:
     """Add one column per keyword, showing the named field as a percentage or in dollars."""
-    _require_known("formatted field", fields.values(), FORMATS)
-    return derive(result, **{name: FORMATS[field](field) for name, field in fields.items()})
+    _require_known("formatted field", shown.values(), fields.FORMATS)
+    return result.withColumns({name: fields.FORMATS[field](field) for name, field in shown.items()})
 
 
 def _require_known(kind: str, names: Iterable[str], known: Collection[str]) -> None:
@@ -87,10 +77,26 @@ def _require_known(kind: str, names: Iterable[str], known: Collection[str]) -> N
         raise ValueError(f"unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}")
 
 
-def _filtered(rows: DataFrame, filters: Mapping[str, Any]) -> DataFrame:
+def _selected_rows(mart: DataFrame, groups: Sequence[str], filters: Mapping[str, Any]) -> DataFrame:
+    """The mart rows that pass ``filters``, with the dimensions ``groups``, once per filter setting that shows them."""
+    for name, wanted in filters.items():
+        mart = mart.where(_condition(fields.dimensions()[name], wanted))
+    for name in groups:
+        if name in fields.DASHBOARD_FILTERS:
+            settings = F.array_distinct(F.array(F.lit(None), fields.DASHBOARD_FILTERS[name]))
+            mart = mart.withColumn(name, F.explode(settings))
+        elif name not in mart.columns:
+            mart = mart.withColumn(name, fields.dimensions()[name])
+    return mart
+
+
+def _aggregated(rows: DataFrame, groups: Sequence[str], measures: Sequence[str], filters: Mapping[str, Any]) -> DataFrame:
+    if not measures and not filters:
+        return rows.select(*groups).distinct()
+    result = rows.groupBy(*groups).agg(*[fields.measures()[name].alias(name) for name in sorted({*measures, *filters})])
     for name, wanted in filters.items():
-        rows = rows.where(_condition(F.col(name), wanted))
-    return rows
+        result = result.where(_condition(F.col(name), wanted))
+    return result.select(*groups, *measures)
 
 
 def _condition(field: Column, wanted: Any) -> Column:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from cyclemart.functions.display import HIGH_RISK_BAND, as_dollars, as_percent
 from cyclemart.functions.money import ratio, total
 
@@ -12,56 +17,58 @@ _MART_COLUMNS = (
     "cycle_revenue", "lifetime_revenue", "lost_profit_expected",
 )
 
-DIMENSIONS = {
-    **{column: column for column in _MART_COLUMNS},
-    "month_text": "date_format(period_month, 'yyyy-MM')",
-    "month_name": "date_format(period_month, 'MMMM')",
-    "period_year": "year(period_month)",
-}
-
 # The two dashboard filters, and the dimensions they select by.
 DASHBOARD_FILTERS = {"month_filter": "period_month", "state_filter": "state"}
 
-_PROVIDERS = "count(DISTINCT provider_id)"
-_CHURNED = "count_if(churn_label = 'CHURNED')"
-_IS_HIGH_RISK = f"churn_probability_band = '{HIGH_RISK_BAND}'"
+_FRACTIONS = ("churn_probability", "overall_churn_rate", "avg_churn_probability", "churned_provider_share")
+_DOLLARS = ("total_lost_profit", "total_cycle_revenue", "high_risk_lost_profit", "high_risk_lost_profit_by_cycle")
+
+# How a field is shown as text.
+FORMATS = dict.fromkeys(_FRACTIONS, as_percent) | dict.fromkeys(_DOLLARS, as_dollars)
 
 
-def _events(event_type: str) -> str:
-    return f"count_if(subscription_event_type = '{event_type}')"
+@cache
+def dimensions() -> dict[str, Column]:
+    """What rows can be grouped and filtered by: the mart's columns and the parts of its month."""
+    return {
+        **{name: F.col(name) for name in _MART_COLUMNS},
+        "month_text": F.date_format("period_month", "yyyy-MM"),
+        "month_name": F.date_format("period_month", "MMMM"),
+        "period_year": F.year("period_month"),
+    }
 
 
-MEASURES = {
-    "providers_count": _PROVIDERS,
-    "records_count": "count(*)",
-    "total_lost_profit": total("lost_profit_expected"),
-    "total_cycle_revenue": total("cycle_revenue"),
-    "new_subscriptions_count": _events("NEW"),
-    "renewals_count": _events("RENEWAL"),
-    "reactivated_subscriptions_count": _events("REACTIVATED"),
-    "frozen_subscriptions_count": "count_if(subscription_status = 'FROZEN')",
-    "up_for_renewal_count": _events("UP_FOR_RENEWAL"),
-    "expiring_this_month_count": _events("EXPIRING_THIS_MONTH"),
-    "churned_providers_count": _CHURNED,
-    # Churns per provider. Over several months it may exceed 1, as a provider can churn again.
-    "overall_churn_rate": ratio(_CHURNED, _PROVIDERS),
-    "providers_in_grace_period_count": "count_if(is_in_grace_period)",
-    "high_risk_providers_count": f"count_if({_IS_HIGH_RISK})",
-    "high_risk_lost_profit": total("lost_profit_expected", _IS_HIGH_RISK),
-    "avg_churn_probability": "avg(churn_probability)",
-    "providers_by_band": "count(*)",
-    "high_risk_lost_profit_by_cycle": total("lost_profit_expected", _IS_HIGH_RISK),
-}
+@cache
+def dashboard_measures() -> dict[str, Column]:
+    """The eighteen measures of the dashboards. All counts but ``providers_count`` count provider-months."""
+    event, is_high_risk = F.col("subscription_event_type"), F.col("churn_probability_band") == HIGH_RISK_BAND
+    providers, churned = F.count_distinct("provider_id"), F.count_if(F.col("churn_label") == "CHURNED")
+    high_risk_profit = total("lost_profit_expected", is_high_risk)
+    return {
+        "providers_count": providers,
+        "records_count": F.count("*"),
+        "total_lost_profit": total("lost_profit_expected"),
+        "total_cycle_revenue": total("cycle_revenue"),
+        "new_subscriptions_count": F.count_if(event == "NEW"),
+        "renewals_count": F.count_if(event == "RENEWAL"),
+        "reactivated_subscriptions_count": F.count_if(event == "REACTIVATED"),
+        "frozen_subscriptions_count": F.count_if(F.col("subscription_status") == "FROZEN"),
+        "up_for_renewal_count": F.count_if(event == "UP_FOR_RENEWAL"),
+        "expiring_this_month_count": F.count_if(event == "EXPIRING_THIS_MONTH"),
+        "churned_providers_count": churned,
+        # Churns per provider. Over several months it may exceed 1, as a provider can churn again.
+        "overall_churn_rate": ratio(churned, providers),
+        "providers_in_grace_period_count": F.count_if("is_in_grace_period"),
+        "high_risk_providers_count": F.count_if(is_high_risk),
+        "high_risk_lost_profit": high_risk_profit,
+        "avg_churn_probability": F.avg("churn_probability"),
+        "providers_by_band": F.count("*"),
+        "high_risk_lost_profit_by_cycle": high_risk_profit,
+    }
 
-# For ad-hoc questions only; no dashboard shows these.
-EXTRA_MEASURES = {
-    "churned_provider_share": ratio("count(DISTINCT IF(churn_label = 'CHURNED', provider_id, NULL))", _PROVIDERS),
-}
 
-FORMATS = {
-    **dict.fromkeys(("churn_probability", "overall_churn_rate", "avg_churn_probability", *EXTRA_MEASURES), as_percent),
-    **dict.fromkeys(
-        ("total_lost_profit", "total_cycle_revenue", "high_risk_lost_profit", "high_risk_lost_profit_by_cycle"),
-        as_dollars,
-    ),
-}
+@cache
+def measures() -> dict[str, Column]:
+    """The ``dashboard_measures`` and those for ad-hoc questions only."""
+    churned_providers = F.count_distinct(F.when(F.col("churn_label") == "CHURNED", F.col("provider_id")))
+    return dashboard_measures() | {"churned_provider_share": ratio(churned_providers, F.count_distinct("provider_id"))}

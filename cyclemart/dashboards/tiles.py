@@ -6,12 +6,11 @@ is the unfiltered view. The three charts over time listen to the state filter on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclemart.dashboards.explore import Pivot, explore, with_display_text
-from cyclemart.dashboards.fields import MEASURES
-from cyclemart.functions.expressions import derive
+from cyclemart.dashboards.fields import dashboard_measures
 from cyclemart.operators.ranking import with_position
 
 CYCLE_LENGTHS = (3, 6, 9)
@@ -22,7 +21,7 @@ _LINE = ("state_filter", "period_month")
 
 def all_measures(mart: DataFrame) -> DataFrame:
     """All eighteen measures by year, state and cycle length."""
-    return explore(mart, ["period_year", "state", "cycle_length_months"], list(MEASURES))
+    return explore(mart, ["period_year", "state", "cycle_length_months"], list(dashboard_measures()))
 
 
 def overview_tiles(mart: DataFrame) -> DataFrame:
@@ -60,8 +59,8 @@ def risk_tiles(mart: DataFrame) -> DataFrame:
 def probability_bands(mart: DataFrame) -> DataFrame:
     """Rows per risk band, numbered in the order of the bands' names; unscored rows come first."""
     bars = explore(mart, [*_SETTING, "churn_probability_band"], ["providers_by_band"])
-    by_band = f"PARTITION BY {', '.join(_SETTING)} ORDER BY churn_probability_band NULLS FIRST"
-    return derive(bars, sort_position=f"bigint(row_number() OVER ({by_band}))")
+    by_band = Window.partitionBy(*_SETTING).orderBy(F.asc_nulls_first("churn_probability_band"))
+    return bars.withColumn("sort_position", F.row_number().over(by_band).cast("bigint"))
 
 
 def high_risk_by_cycle(mart: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def high_risk_by_cycle(mart: DataFrame) -> DataFrame:
 
 def at_risk_providers(mart: DataFrame) -> DataFrame:
     """Every month's churned and at-risk providers, numbered from the likeliest to churn."""
-    listed = mart.where("churn_label IN ('CHURNED', 'AT_RISK')").selectExpr(
+    listed = mart.where(F.col("churn_label").isin("CHURNED", "AT_RISK")).select(
         "period_month", "provider_id", "provider_name", "state", "program_name", "cycle_length_months",
         "subscription_status", "churn_label", "churn_probability", "lost_profit_expected",
     )

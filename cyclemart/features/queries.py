@@ -5,69 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.features import cycles, payments, training_table
-from cyclemart.plans.lineage import Features, Models
+from cyclemart.plans.feature_set import FeatureSet
+from cyclemart.plans.lineage import Models
 from cyclemart.storage.warehouse import Warehouse
 
 
 def feat_current_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CRM provider's current program and cycle at the feature snapshot."""
-    described = cycles.with_current_cycle_features(Features.over(spark, data_dir).status)
-    return described.selectExpr("crm_provider_id", *cycles.CURRENT_CYCLE)
+    described = cycles.with_current_cycle_features(FeatureSet.over(spark, data_dir).status())
+    return described.select("crm_provider_id", *cycles.CURRENT_CYCLE)
 
 
 def feat_cycle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CRM provider's onboarding, earlier churn, previous cycle and program mix."""
-    features = Features.over(spark, data_dir)
-    described = cycles.with_previous_cycle_profit(features.status_with_history, features.models.subscribers, features.activity)
-    return described.selectExpr("crm_provider_id", *cycles.CYCLE_HISTORY)
+    features = FeatureSet.over(spark, data_dir)
+    described = cycles.with_previous_cycle_profit(
+        features.status_with_history(), features.models.subscribers, features.payments(["profit_amount"])
+    )
+    return described.select("crm_provider_id", *cycles.CYCLE_HISTORY)
 
 
 def feat_lifetime_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's lifetime orders, revenue, profit, refunds and payer mix."""
-    return payments.provider_totals(Features.over(spark, data_dir).activity, payments.LIFETIME).drop("snapshot_date")
+    return payments.lifetime_features(FeatureSet.over(spark, data_dir).payments()).drop("snapshot_date")
 
 
 def feat_cycle_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, profit, refunds and payer mix within each provider's current cycle."""
-    features = Features.over(spark, data_dir)
-    within_cycle = payments.cycle_payment_features(features.status, features.models.subscribers, features.activity)
-    return within_cycle.drop("snapshot_date")
+    features = FeatureSet.over(spark, data_dir)
+    current = features.status().join(features.models.subscribers, "crm_provider_id")
+    raw = features.models.source("payments_raw")
+    return payments.cycle_features(features.payments(), current, keys_like=raw).drop("snapshot_date")
 
 
 def feat_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency and regularity of each provider's orders."""
-    return payments.order_gap_features(Features.over(spark, data_dir).activity).drop("snapshot_date")
+    return payments.order_gap_features(FeatureSet.over(spark, data_dir).payments(["order_id"])).drop("snapshot_date")
 
 
 def feat_recent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's payments, revenue, profit and refunds in the last 30, 60 and 90 days."""
-    return Features.over(spark, data_dir).recent_payments.drop("snapshot_date")
+    return payments.recent_window_features(FeatureSet.over(spark, data_dir).payments()).drop("snapshot_date")
 
 
 def feat_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's revenue and orders of the last three months against the three before."""
-    return payments.provider_totals(Features.over(spark, data_dir).activity, payments.TRENDS).drop("snapshot_date")
+    paid = FeatureSet.over(spark, data_dir).payments(["order_id", "total_amount"])
+    return payments.trend_features(paid).drop("snapshot_date")
 
 
 def feat_crm_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CRM provider's contacts, open tasks and renewal talks."""
-    return Features.over(spark, data_dir).crm.drop("snapshot_date")
+    return FeatureSet.over(spark, data_dir).crm().drop("snapshot_date")
 
 
 def feat_call_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CRM provider's call volume, durations, complaints and retention calls."""
-    return Features.over(spark, data_dir).calls.drop("snapshot_date")
+    return FeatureSet.over(spark, data_dir).calls().drop("snapshot_date")
 
 
 def provider_cycle_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn training table: all 94 features of each conformed provider's cycle at the feature snapshot."""
-    table = Features.over(spark, data_dir).wide_table().drop("snapshot_date")
-    return Warehouse.scratch(spark).publish(training_table.TRAINING_TABLE, table)
+    table = FeatureSet.over(spark, data_dir).wide_table()
+    return Warehouse.scratch(spark).save_table(training_table.TRAINING_TABLE, table)
 
 
 def churn_training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key features at quarterly snapshots, each with whether the provider churned in the next three months."""
     models = Models.over(spark, data_dir)
-    features = Features(models, models.periods.training_snapshots)
-    cases = training_table.key_features(features.cases, features.recent_payments, features.crm, features.calls)
-    return Warehouse.scratch(spark).publish(training_table.TRAINING_SNAPSHOTS, cases)
+    cases = FeatureSet(models, models.periods.training_snapshots).key_features()
+    return Warehouse.scratch(spark).save_table(training_table.TRAINING_SNAPSHOTS, cases)

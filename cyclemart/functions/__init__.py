@@ -1,6 +1 @@
-"""Scalar and aggregate building blocks.
-
-Every helper takes and returns the text of a Spark SQL expression. They nest freely, fit into
-``selectExpr``, ``where`` and ``named``, and reach the JVM in one call however large they grow.
-All of them compile to built-in functions and none depends on the session's time zone.
-"""
+"""Scalar and aggregate building blocks. All are built-in Spark functions; none depends on the session's time zone."""

@@ -1,18 +1,35 @@
-"""Calendar arithmetic on dates."""
+"""Calendar arithmetic. Times are UTC and are held as ``timestamp_ntz``."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 
-def month_of(day: str) -> str:
-    """First day of the month of a date or a ``timestamp_ntz``."""
-    return f"trunc(date({day}), 'MONTH')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from cyclemart.functions.columns import ColumnOrName
 
-def days_between(start: str, end: str) -> str:
+
+def time_literal(moment: datetime) -> Column:
+    """A ``timestamp_ntz`` literal. ``F.lit`` would read the time in the machine's zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def utc_now() -> Column:
+    """The present as a literal, so that every task of a job, and every retry, writes the same time."""
+    return time_literal(datetime.now(timezone.utc))
+
+
+def month_of(day: ColumnOrName) -> Column:
+    """First day of the month of a date or time."""
+    return F.trunc(F.to_date(day), "month")
+
+
+def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start`` in days, negative if ``end`` comes first."""
-    return f"bigint(datediff({end}, {start}))"
+    return F.datediff(end, start).cast("bigint")
 
 
-def within_days(day: str, days: int, snapshot: str = "snapshot_date") -> str:
+def within_days(day: ColumnOrName, days: int, snapshot: ColumnOrName = "snapshot_date") -> Column:
     """True if ``day`` is at most ``days`` before the snapshot."""
-    return f"({day} >= date_sub({snapshot}, {days}))"
+    return F.datediff(snapshot, day) <= days

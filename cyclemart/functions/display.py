@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cyclemart.functions.columns import ColumnOrName, as_column
+
 HIGH_RISK_BAND = ">60%"
 
 
-def risk_band(probability: str) -> str:
+def risk_band(probability: ColumnOrName) -> Column:
     """The band of a churn probability, null for null. Exactly 60% is not yet high risk."""
-    return f"""CASE
-        WHEN {probability} < 0.15D THEN '<15%'
-        WHEN {probability} < 0.35D THEN '15–35%'
-        WHEN {probability} <= 0.60D THEN '35–60%'
-        WHEN {probability} > 0.60D THEN '{HIGH_RISK_BAND}'
-    END"""
+    probability = as_column(probability)
+    return (
+        F.when(probability < 0.15, "<15%")
+        .when(probability < 0.35, "15–35%")
+        .when(probability <= 0.60, "35–60%")
+        .when(probability > 0.60, HIGH_RISK_BAND)
+    )
 
 
-def _rounded(value: str, places: int) -> str:
+def _rounded(value: Column, places: int) -> Column:
     # Going through a decimal keeps the order of a floating-point sum from deciding which way a half goes.
-    return f"round(CAST({value} AS decimal(38,6)), {places})"
+    return F.round(value.cast("decimal(38,6)"), places)
 
 
-def as_percent(fraction: str) -> str:
+def as_percent(fraction: ColumnOrName) -> Column:
     """A fraction as text like ``7.5%``."""
-    return f"concat({_rounded(f'100 * {fraction}', 1)}, '%')"
+    return F.concat(_rounded(100 * as_column(fraction), 1).cast("string"), F.lit("%"))
 
 
-def as_dollars(amount: str) -> str:
+def as_dollars(amount: ColumnOrName) -> Column:
     """An amount as text like ``$1,234.50`` or ``-$3.00``."""
-    return f"format_number({_rounded(amount, 2)}, '$#,##0.00')"
+    cents = _rounded(as_column(amount), 2)
+    return F.concat(F.when(cents < 0, "-$").otherwise("$"), F.format_number(F.abs(cents), 2))

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _field(column: str) -> str:
+
+def _field(name: str) -> Column:
     # With its length in front, no value can pass for two, whatever characters it holds.
-    return f"concat(octet_length(string({column})), ':', string({column}))"
+    text = F.col(name).cast("string")
+    return F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
 
 
-def hash_key(columns: Sequence[str]) -> str:
+def hash_key(names: Sequence[str]) -> Column:
     """32 hex digits that identify a business key; null if a part of the key is null."""
-    return f"md5(concat({', '.join(map(_field, columns))}))"
+    return F.md5(F.concat(*map(_field, names)))
 
 
-def hash_diff(columns: Sequence[str]) -> str:
+def hash_diff(names: Sequence[str]) -> Column:
     """32 hex digits that change when a value does. Null equals null, and differs from 0 and ''."""
-    fields = ", ".join(f"coalesce({_field(column)}, '-')" for column in columns)
-    return f"md5(concat({fields}))"
+    return F.md5(F.concat(*[F.coalesce(_field(name), F.lit("-")) for name in names]))

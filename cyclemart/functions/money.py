@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cyclemart.functions.columns import ColumnOrName, as_column
+
 MONEY = "decimal(38,9)"
 
 
-def total(value: str, where: str | None = None) -> str:
+def or_zero(value: ColumnOrName) -> Column:
+    """``value``, or 0 where it is null."""
+    return F.coalesce(value, F.lit(0))
+
+
+def total(value: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``where``, 0 if there is nothing to sum."""
-    only = f" FILTER (WHERE {where})" if where else ""
-    return f"coalesce(sum({value}){only}, 0)"
+    return or_zero(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
-def exact_sum(*terms: str) -> str:
-    """Add amounts within a row, such as ``exact_sum("a", "-b")``, keeping all nine places.
+def exact_sum(*terms: Column) -> Column:
+    """Add amounts within a row, keeping all nine places; null if the sum is too large to be held.
 
     At full precision Spark gives up a decimal place to make room for a carry. Narrowing the
     operands first avoids that; only amounts too large to be narrowed take the lossy way.
     """
-    narrow = " + ".join(f"try_cast({term} AS decimal({39 - len(terms)},9))" for term in terms)
-    wide = reduce(lambda left, right: f"try_add({left}, {right})", terms)
-    return f"coalesce({narrow}, try_cast({wide} AS {MONEY}))"
+    narrow = reduce(operator.add, [term.try_cast(f"decimal({39 - len(terms)},9)") for term in terms])
+    return F.coalesce(narrow, reduce(F.try_add, terms).try_cast(MONEY))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A fraction as a double, null if the denominator is 0."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    return F.try_divide(as_column(numerator).cast("double"), denominator)
 
 
-def amount_per(amount: str, count: str) -> str:
+def amount_per(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """An amount divided by a count, to nine places, null if the count is 0."""
-    return f"CAST(try_divide({amount}, {count}) AS {MONEY})"
+    return F.try_divide(amount, count).cast(MONEY)
 
 
-def signed_log(value: str) -> str:
+def signed_log(value: ColumnOrName) -> Column:
     """``sign(x) * ln(1 + |x|)``: a log scale on which zero and negative values keep their place."""
-    return f"(signum(double({value})) * log1p(abs(double({value}))))"
+    number = as_column(value).cast("double")
+    return F.signum(number) * F.log1p(F.abs(number))

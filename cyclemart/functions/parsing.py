@@ -6,7 +6,10 @@ padding), so a pattern decides what is readable and the cast only converts it.
 
 from __future__ import annotations
 
-from cyclemart.functions.expressions import one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cyclemart.functions.columns import ColumnOrName, as_column
 from cyclemart.functions.money import MONEY
 
 # How the feeds spell a flag, in lower case.
@@ -16,39 +19,34 @@ FALSE_WORDS = ("false", "f", "0", "no", "n")
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"[+-]\d\d:\d\d"
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
-# The first and last microsecond of the years 1 to 9999, counted from 1970.
-_FIRST_MICROS = -62_135_596_800_000_000
-_LAST_MICROS = 253_402_300_799_999_999
+# The cast checks the form of a number itself, but takes unbounded time on a vast exponent.
+_CONVERTIBLE = r"[-+.0-9]++(?:[eE][+-]?0*\d{1,4})?"
+# What is worth 0 although the cast refuses it: zero times any power, and any number times a vast negative one.
+_NIL = r"[+-]?(?=\.?\d)(?:0*+\.?0*+[eE][+-]?|\d*+\.?\d*+[eE]-0*+\d{4})\d+"
 
 
-def _spells(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^ *(?:{pattern}) *\z'"
+def _spells(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^ *+{pattern} *\z")
 
 
-def parse_time(text: str) -> str:
-    """An ISO date or time as a UTC ``timestamp_ntz``; times without an offset are UTC already."""
-    micros = f"unix_micros(try_cast({text} AS timestamp_ltz))"
-    return f"""CASE
-        WHEN {_spells(text, f"{_DATE}(?:{_CLOCK}Z?)?")} THEN try_cast({text} AS timestamp_ntz)
-        WHEN {_spells(text, _DATE + _CLOCK + _OFFSET)} AND {micros} >= {_FIRST_MICROS} AND {micros} <= {_LAST_MICROS}
-            THEN timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')
-    END"""
+def parse_time(text: ColumnOrName) -> Column:
+    """An ISO date or time of the years 1 to 9999 as a UTC ``timestamp_ntz``. Without an offset it is UTC already."""
+    text = as_column(text)
+    as_written = text.try_cast("timestamp_ntz")
+    shifted = F.convert_timezone(F.substring(F.rtrim(text), -6, 6), F.lit("UTC"), as_written)
+    is_utc = _spells(text, f"{_DATE}(?:{_CLOCK}Z?)?")
+    is_shiftable = _spells(text, _DATE + _CLOCK + _OFFSET) & ~F.year(shifted).isin(0, 10_000)
+    return F.when(is_utc, as_written).when(is_shiftable, shifted)
 
 
-def parse_amount(text: str) -> str:
+def parse_amount(text: ColumnOrName) -> Column:
     """A decimal number with an optional exponent, to nine places, halves away from zero."""
-    # The cast refuses zero with a large exponent and takes unbounded time on a vast negative one.
-    convertible = rf"(?=[-+.0]*+[1-9]){_NUMBER}(?:[eE][+-]?0*\d{{1,4}})?"
-    nil = rf"(?![-+.0]*+[1-9]){_NUMBER}(?:[eE][+-]?\d+)?|{_NUMBER}[eE]-\d+"
-    return f"""CASE
-        WHEN {_spells(text, convertible)} THEN try_cast({text} AS {MONEY})
-        WHEN {_spells(text, nil)} THEN CAST(0 AS {MONEY})
-    END"""
+    text = as_column(text)
+    return F.coalesce(F.when(_spells(text, _CONVERTIBLE), text.try_cast(MONEY)), F.when(_spells(text, _NIL), 0))
 
 
-def parse_flag(text: str) -> str:
+def parse_flag(text: ColumnOrName) -> Column:
     """A boolean in any agreed spelling and case. Padded text is not agreed, so it is unreadable."""
-    word = f"lower({text})"
-    return f"CASE WHEN {one_of(word, FALSE_WORDS)} THEN false WHEN {one_of(word, TRUE_WORDS)} THEN true END"
+    word = F.lower(text)
+    return F.when(word.isin(*FALSE_WORDS), False).when(word.isin(*TRUE_WORDS), True)

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cyclemart.functions.columns import ColumnOrName, as_column
+
 # The characters with the Unicode property White_Space. Spark's plain trim removes only U+0020.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -14,42 +19,41 @@ WHITE_SPACE = (
 DIGITLESS_PHONE = hashlib.sha256(b"").hexdigest()
 
 
-def has_text(text: str) -> str:
+def has_text(text: ColumnOrName) -> Column:
     """True if ``text`` holds more than white space; never null."""
-    return f"coalesce(trim(LEADING '{WHITE_SPACE}' FROM {text}) <> '', false)"
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))
 
 
-def blank_to_null(text: str) -> str:
+def blank_to_null(text: ColumnOrName) -> Column:
     """``text`` as it is, padding included, or null if it is only white space."""
-    return f"CASE WHEN {has_text(text)} THEN {text} END"
+    return F.when(has_text(text), as_column(text))
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """``text`` without outer white space, or null if nothing is left."""
-    return f"nullif(btrim({text}, '{WHITE_SPACE}'), '')"
+    return F.nullif(F.trim(text, F.lit(WHITE_SPACE)), F.lit(""))
 
 
-def code(text: str) -> str:
+def code(text: ColumnOrName) -> Column:
     """A hand-entered code in its standard spelling: upper case, without outer spaces."""
-    return f"upper(trim({text}))"
+    return F.upper(F.trim(text))
 
 
-def has_tag(tags: str, *wanted: str) -> str:
+def has_tag(tags: ColumnOrName, *wanted: str) -> Column:
     """True if the array ``tags`` holds one of the lower-case ``wanted``, in any spelling; never null."""
-    choices = ", ".join(f"'{tag}'" for tag in wanted)
-    return f"coalesce(exists({tags}, tag -> lower(trim(tag)) IN ({choices})), false)"
+    return F.coalesce(F.exists(tags, lambda tag: F.lower(F.trim(tag)).isin(*wanted)), F.lit(False))
 
 
-def email_pseudonym(email: str) -> str:
+def email_pseudonym(email: ColumnOrName) -> Column:
     """SHA-256 of the trimmed, lower-cased address, so that two systems' spellings match."""
-    return f"sha2(lower({trimmed(email)}), 256)"
+    return F.sha2(F.lower(trimmed(email)), 256)
 
 
-def phone_pseudonym(phone: str) -> str:
+def phone_pseudonym(phone: ColumnOrName) -> Column:
     """SHA-256 of the phone's digits, whatever its layout; null for a blank phone."""
-    return f"sha2(regexp_replace({blank_to_null(phone)}, '[^0-9]', ''), 256)"
+    return F.sha2(F.regexp_replace(blank_to_null(phone), "[^0-9]", ""), 256)
 
 
-def full_name(first_name: str, last_name: str) -> str:
+def full_name(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:
     """The known parts of a cleaned name joined by a space, or null if there are none."""
-    return f"nullif(concat_ws(' ', {first_name}, {last_name}), '')"
+    return F.nullif(F.concat_ws(" ", first_name, last_name), F.lit(""))

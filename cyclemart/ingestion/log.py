@@ -6,13 +6,16 @@ in FAILED. The log, not the landing folder, decides what is still to do.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import named, one_of
+from cyclemart.functions.columns import named
 from cyclemart.operators.joins import lookup
-from cyclemart.storage.warehouse import Table
+from cyclemart.storage.scratch import materialize
+from cyclemart.storage.table import Table
 
 LOG = Table("ingestion_log", key=("source_path", "started_at"), compact_after=16)
 
@@ -26,34 +29,36 @@ LOADED = ("SUCCESS",)
 LANDED_OR_LOADED = ("UPLOADED", "SUCCESS")
 
 
-def utc_now() -> str:
-    """The present as a literal, so that every task of a job, and every retry, writes the same time."""
-    return f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}'"
-
-
-def without_logged(files: DataFrame, log: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
+def without_logged(files: DataFrame, log: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """The ``files`` whose path has no attempt in one of ``statuses``."""
-    logged = log.where(one_of("status", statuses)).select("source_path").distinct()
+    logged = log.where(F.col("status").isin(*statuses)).select("source_path").distinct()
     return files.join(logged, "source_path", "left_anti")
 
 
 def with_delivery_date(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add the earliest ``file_date`` logged for each row's ``gcs_uri``, null if there is none."""
-    dates = log.where("gcs_uri IS NOT NULL").groupBy("gcs_uri").agg(*named(delivery_date="min(file_date)"))
+    dates = log.where(F.isnotnull("gcs_uri")).groupBy("gcs_uri").agg(F.min("file_date").alias("delivery_date"))
     return lookup(rows, dates, "gcs_uri")
 
 
+def split_by_delivery(rows: DataFrame, log: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
+    """The raw ``rows`` delivered before each of the ascending ``cuts`` and not earlier, then all others.
+
+    They are dated once and stored by part, so that a backfill reads each part alone.
+    """
+    part = F.coalesce(*[F.when(F.col("delivery_date") < cut, place) for place, cut in enumerate(cuts)], F.lit(len(cuts)))
+    parts = materialize(with_delivery_date(rows, log).select(*rows.columns, part.alias("part")), "part")
+    return [parts.where(F.col("part") == place).drop("part") for place in range(len(cuts) + 1)]
+
+
 def current_state(log: DataFrame) -> DataFrame:
     """Each file's latest attempt, with the number of attempts and whether any has loaded it."""
-    files = log.groupBy("source_path").agg(
-        *named(
-            attempts_count="count(DISTINCT started_at)",
-            first_started_at="min(started_at)",
-            latest="max(struct(started_at, finished_at, status, error_message))",
-            ever_loaded="bool_or(status = 'SUCCESS')",
-        )
-    )
-    return files.selectExpr(
-        "source_path", "attempts_count", "first_started_at",
-        "latest.status", "latest.started_at", "latest.finished_at", "latest.error_message", "ever_loaded",
+    summary = named(
+        attempts_count=F.count_distinct("started_at"),
+        first_started_at=F.min("started_at"),
+        latest=F.max(F.struct("started_at", "finished_at", "status", "error_message")),
+        ever_loaded=F.bool_or(F.col("status").isin(*LOADED)),
     )
+    latest = [f"latest.{name}" for name in ("status", "started_at", "finished_at", "error_message")]
+    files = log.groupBy("source_path").agg(*summary)
+    return files.select("source_path", "attempts_count", "first_started_at", *latest, "ever_loaded")

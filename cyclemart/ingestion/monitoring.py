@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cyclemart.functions.columns import all_present, named
 from cyclemart.functions.dates import days_between
-from cyclemart.functions.expressions import all_present, derive, literal, named, one_of
-from cyclemart.functions.money import total
-from cyclemart.ingestion.deliveries import FEEDS, deliveries
-from cyclemart.ingestion.log import LANDED_OR_LOADED, with_delivery_date
+from cyclemart.ingestion.deliveries import FILE_KINDS, deliveries
+from cyclemart.ingestion.log import LANDED_OR_LOADED, LOADED, with_delivery_date
 from cyclemart.operators.joins import lookup, union_all
+from cyclemart.staging.payments import VERSION_KEY
 
 
 def changed_files(exports: DataFrame, log: DataFrame) -> DataFrame:
@@ -19,72 +20,67 @@ def changed_files(exports: DataFrame, log: DataFrame) -> DataFrame:
 
     All empty files are alike, so none of them counts as a copy.
     """
-    ingested = log.where(one_of("status", LANDED_OR_LOADED)).selectExpr("source_path", "gcs_md5 AS content_md5")
+    ingested = log.where(F.col("status").isin(*LANDED_OR_LOADED)).withColumnRenamed("gcs_md5", "content_md5")
 
     def seen(flag: str, *columns: str) -> DataFrame:
-        return ingested.selectExpr(*columns, f"true AS {flag}").distinct()
-
-    files = (
-        deliveries(exports)
-        .select("source_path", "size_bytes", "content_md5")
+        return ingested.select(*columns).distinct().withColumn(flag, F.lit(True))
+
+    files = deliveries(exports).select("source_path", "size_bytes", "content_md5")
+    verdict = (
+        F.when(F.col("has_both"), "UNCHANGED")
+        .when(F.col("has_path"), "CHANGED")
+        .when(F.col("has_checksum") & (F.col("size_bytes") > 0), "COPY")
+        .otherwise("NEW")
+    )
+    return (
+        lookup(files, seen("has_checksum", "content_md5"), "content_md5")
         .join(seen("has_path", "source_path"), "source_path", "left")
         .join(seen("has_both", "source_path", "content_md5"), ["source_path", "content_md5"], "left")
-    )
-    return lookup(files, seen("has_checksum", "content_md5"), "content_md5").selectExpr(
-        "source_path",
-        "size_bytes",
-        "content_md5",
-        """CASE
-            WHEN has_both THEN 'UNCHANGED'
-            WHEN has_path THEN 'CHANGED'
-            WHEN has_checksum AND size_bytes > 0 THEN 'COPY'
-            ELSE 'NEW'
-        END AS verdict""",
+        .select(*files.columns, verdict.alias("verdict"))
     )
 
 
 def daily_deliveries(log: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """For every feed and day, whether its files are MISSING, INCOMPLETE or COMPLETE. An empty file counts."""
+    """For every kind of file and day, whether its files are MISSING, INCOMPLETE or COMPLETE. An empty file counts."""
     day = ["file_type", "file_date"]
-    calendar = log.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).selectExpr(
-        f"explode(array({', '.join(literal(feed.file_type) for feed in FEEDS)})) AS file_type",
-        f"date_add({literal(first_day)}, int(id)) AS file_date",
+    calendar = log.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(
+        F.explode(F.lit([kind.file_type for kind in FILE_KINDS])).alias("file_type"),
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("file_date"),
     )
+    is_loaded = F.col("status").isin(*LOADED)
     files = log.groupBy(*day, "source_path").agg(
-        *named(is_loaded="bool_or(status = 'SUCCESS')", is_empty="bool_or(status = 'SUCCESS' AND gcs_size_bytes = 0)")
+        *named(is_loaded=F.bool_or(is_loaded), is_empty=F.bool_or(is_loaded & (F.col("gcs_size_bytes") == 0)))
     )
     counts = files.groupBy(*day).agg(
-        *named(files_count="count(*)", loaded_count="count_if(is_loaded)", empty_count="count_if(is_empty)")
+        *named(files_count=F.count("*"), loaded_count=F.count_if("is_loaded"), empty_count=F.count_if("is_empty"))
     )
-    return derive(
-        calendar.join(counts, day, "left").fillna(0),
-        verdict="CASE files_count WHEN 0 THEN 'MISSING' WHEN loaded_count THEN 'COMPLETE' ELSE 'INCOMPLETE' END",
+    verdict = (
+        F.when(F.col("files_count") == 0, "MISSING")
+        .when(F.col("files_count") == F.col("loaded_count"), "COMPLETE")
+        .otherwise("INCOMPLETE")
     )
+    return calendar.join(counts, day, "left").fillna(0).withColumn("verdict", verdict)
 
 
 def reconcile(payments_raw: DataFrame, providers_raw: DataFrame, log: DataFrame) -> DataFrame:
     """Per landed file, its raw rows against its logged loads: UNLOGGED, RELOADED, NO_ROWS or OK."""
     mentions = union_all([
-        payments_raw.selectExpr("gcs_uri", "true AS is_payment"),
-        providers_raw.selectExpr("gcs_uri", "true AS is_provider"),
-        log.where("status = 'SUCCESS' AND gcs_uri IS NOT NULL").select("gcs_uri", "started_at"),
+        payments_raw.select("gcs_uri", F.lit(True).alias("is_payment")),
+        providers_raw.select("gcs_uri", F.lit(True).alias("is_provider")),
+        log.where(F.col("status").isin(*LOADED) & F.isnotnull("gcs_uri")).select("gcs_uri", "started_at"),
     ])
-    files = mentions.groupBy("gcs_uri").agg(
-        *named(
-            payment_rows="count(is_payment)",
-            provider_rows="count(is_provider)",
-            loads_count="count(DISTINCT started_at)",
-        )
+    counts = named(
+        payment_rows=F.count("is_payment"),
+        provider_rows=F.count("is_provider"),
+        loads_count=F.count_distinct("started_at"),
     )
-    return derive(
-        files,
-        verdict="""CASE
-            WHEN loads_count = 0 THEN 'UNLOGGED'
-            WHEN loads_count > 1 THEN 'RELOADED'
-            WHEN payment_rows + provider_rows = 0 THEN 'NO_ROWS'
-            ELSE 'OK'
-        END""",
+    verdict = (
+        F.when(F.col("loads_count") == 0, "UNLOGGED")
+        .when(F.col("loads_count") > 1, "RELOADED")
+        .when(F.col("payment_rows") + F.col("provider_rows") == 0, "NO_ROWS")
+        .otherwise("OK")
     )
+    return mentions.groupBy("gcs_uri").agg(*counts).withColumn("verdict", verdict)
 
 
 def overlap_by_day(typed_payments: DataFrame, log: DataFrame) -> DataFrame:
@@ -92,24 +88,18 @@ def overlap_by_day(typed_payments: DataFrame, log: DataFrame) -> DataFrame:
 
     A version is late if it comes more than a day after its update; the exports' overlap explains one day.
     """
-    version = ["payment_id", "updated_at"]
-    delivered = with_delivery_date(typed_payments.select(*version, "gcs_uri"), log).where(
-        all_present([*version, "delivery_date"])
-    )
-    first_deliveries = delivered.groupBy(*version).agg(*named(delivery_date="min(delivery_date)"))
-    return (
-        union_all([
-            delivered.selectExpr("delivery_date", "1 AS is_row"),
-            first_deliveries.selectExpr("delivery_date", f"{days_between('date(updated_at)', 'delivery_date')} AS delay"),
-        ])
-        .groupBy("delivery_date")
-        .agg(
-            *named(
-                rows_count=total("is_row"),
-                new_versions="count(delay)",
-                repeated_rows=f"{total('is_row')} - count(delay)",
-                late_versions="count_if(delay > 1)",
-                max_delay_days="max(delay)",
-            )
-        )
+    dated = with_delivery_date(typed_payments.select(*VERSION_KEY, "gcs_uri"), log)
+    delivered = dated.where(all_present(*VERSION_KEY, "delivery_date"))
+    first_deliveries = delivered.groupBy(*VERSION_KEY).agg(F.min("delivery_date").alias("delivery_date"))
+    mentions = union_all([
+        delivered.select("delivery_date", F.lit(True).alias("is_row")),
+        first_deliveries.select("delivery_date", days_between(F.to_date("updated_at"), "delivery_date").alias("delay")),
+    ])
+    counts = named(
+        rows_count=F.count("is_row"),
+        new_versions=F.count("delay"),
+        repeated_rows=F.count("is_row") - F.count("delay"),
+        late_versions=F.count_if(F.col("delay") > 1),
+        max_delay_days=F.max("delay"),
     )
+    return mentions.groupBy("delivery_date").agg(*counts)

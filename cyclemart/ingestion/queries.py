@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.ingestion import landing, loading, log, monitoring
-from cyclemart.ingestion.deliveries import PAYMENTS, PROVIDERS, Feed, deliveries
+from cyclemart.ingestion.deliveries import PAYMENTS, PROVIDERS, FileKind, deliveries
 from cyclemart.periods import Periods, month_start
 from cyclemart.plans.lineage import folder_sources
 from cyclemart.staging.payments import type_payments
@@ -22,15 +22,15 @@ def land_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries that were neither landed nor loaded before, and return their log rows."""
     source = folder_sources(spark, data_dir)
     new = log.without_logged(deliveries(source("export_files")), source("ingestion_log"), log.LANDED_OR_LOADED)
-    return landing.land(Warehouse.scratch(spark), new).selectExpr(
+    return landing.land(Warehouse.scratch(spark), new).select(
         "source_path", "file_type", "file_date", "gcs_uri", "gcs_md5", "gcs_size_bytes", "status"
     )
 
 
-def _loaded_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def _loaded_rows(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
     source, warehouse = folder_sources(spark, data_dir), Warehouse.scratch(spark)
-    loading.ingest(warehouse, source("export_files"), source("ingestion_log"), [feed])
-    return warehouse.read(feed.raw_table).drop("load_job_id")
+    loading.ingest(warehouse, source("export_files"), source("ingestion_log"), [kind])
+    return warehouse.read(kind.raw_table).drop("load_job_id")
 
 
 def load_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:

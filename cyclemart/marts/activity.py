@@ -1,79 +1,69 @@
 """Payments summed by provider and day.
 
 One provider may hold a third of all payments. These aggregates are where that stops mattering:
-they leave each provider a number of rows that the calendar bounds, and everything that joins or
-windows by provider starts from them.
+they leave each provider a number of rows that the calendar bounds, and whatever joins or windows
+by provider and date range starts from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from cyclemart.functions.expressions import derive, named, project
-from cyclemart.functions.money import total
-from cyclemart.storage.warehouse import Table
+from cyclemart.functions.columns import all_present, named
+from cyclemart.functions.money import or_zero, total
+from cyclemart.storage.table import Table
 
 DAILY_MART = Table("fact_provider_daily_metrics")
 
-# What one payment adds to each total. Refunds count in revenue with their own sign.
-_SHARES = {
-    "payments_count": "1L",
-    "revenue_total": "total_amount",
-    "cost_total": "cost_amount",
-    "profit_total": "profit_amount",
-    "refund_count": "IF(is_refund, 1L, 0L)",
-    "refund_amount": "IF(is_refund, total_amount, NULL)",
-    "copay_total": "copay_amount",
-    "insurance_total": "insurance_amount",
-}
-_TOTALS = {name: total(name) for name in _SHARES}
-
 DAILY_KEY = ("provider_id", "payment_date")
-DAILY_METRICS = (
-    "payments_count", "orders_count", "revenue_total", "cost_total", "profit_total", "refund_count", "refund_amount",
-)
-
-# The totals that are kept for trailing windows, as patterns of their column names, and the windows in days.
-WINDOW_TOTALS = {
-    "payments_{}d_count": "payments_count",
-    "revenue_{}d_total": "revenue_total",
-    "profit_{}d_total": "profit_total",
-}
+
 WINDOW_DAYS = (30, 60, 90)
 
 
-def payment_shares(payments: DataFrame) -> DataFrame:
-    """The payments that have a provider and a date, each with what it adds to the totals."""
-    return derive(payments.where("provider_id IS NOT NULL AND payment_date IS NOT NULL"), **_SHARES)
+def money_totals() -> dict[str, Column]:
+    """Aggregates over payments: revenue, cost and profit. Refunds count with their own sign."""
+    amounts = {"revenue_total": "total_amount", "cost_total": "cost_amount", "profit_total": "profit_amount"}
+    return {name: total(amount) for name, amount in amounts.items()}
 
 
 def daily_totals(payments: DataFrame) -> DataFrame:
-    """The ``DAILY_METRICS`` of each provider and day with a payment."""
-    metrics = {**_TOTALS, "orders_count": "count(DISTINCT order_id)"}
-    return payment_shares(payments).groupBy(*DAILY_KEY).agg(*named(**{name: metrics[name] for name in DAILY_METRICS}))
+    """Payments, orders, revenue, cost, profit and refunds of each provider and day with a payment."""
+    metrics = named(
+        payments_count=F.count("*"),
+        orders_count=F.count_distinct("order_id"),
+        **money_totals(),
+        refund_count=F.count_if("is_refund"),
+        refund_amount=total("total_amount", F.col("is_refund")),
+    )
+    return payments.where(all_present(*DAILY_KEY)).groupBy(*DAILY_KEY).agg(*metrics)
+
+
+def daily_earnings(payments: DataFrame) -> DataFrame:
+    """Only the payments, revenue and profit of ``daily_totals``, which are all that most marts need."""
+    totals = named(payments_count=F.count("*"), revenue_total=total("total_amount"), profit_total=total("profit_amount"))
+    return payments.where(all_present(*DAILY_KEY)).groupBy(*DAILY_KEY).agg(*totals)
 
 
-def order_activity(payments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Totals per ``key`` and day, split by ``order_last_paid``: the day the same order was paid before.
+def order_activity(payments: DataFrame) -> DataFrame:
+    """Totals per provider and day, split by ``order_last_paid``: the day the same order was paid before.
 
     An order is new to a date range exactly when its previous payment day lies before the range.
     The split thus turns the distinct orders of any range into a plain sum; see ``orders_since``.
     """
-    order_days = payment_shares(payments).groupBy(*key, "order_id", "payment_date").agg(*named(**_TOTALS))
-    day_before = f"lag(payment_date) OVER (PARTITION BY {', '.join(key)}, order_id ORDER BY payment_date)"
+    totals = {"payments_count": F.count("*"), **money_totals()}
+    order_days = payments.where(all_present(*DAILY_KEY)).groupBy(*DAILY_KEY, "order_id").agg(*named(**totals))
+    day_before = F.lag("payment_date").over(Window.partitionBy("provider_id", "order_id").orderBy("payment_date"))
     return (
-        derive(order_days, order_last_paid=day_before)
-        .groupBy(*key, "payment_date", "order_last_paid")
-        .agg(*named(**_TOTALS, orders_count="count(order_id)"))
+        order_days.withColumn("order_last_paid", day_before)
+        .groupBy(*DAILY_KEY, "order_last_paid")
+        .agg(*named(orders_count=F.count("order_id"), **{name: F.sum(name) for name in totals}))
     )
 
 
-def orders_since(start: str, end: str | None = None) -> str:
-    """Aggregate over ``order_activity``: the distinct orders paid from ``start`` until before ``end``."""
-    is_first_in_range = f"payment_date >= {start} AND (order_last_paid IS NULL OR order_last_paid < {start})"
-    return total("orders_count", f"{is_first_in_range} AND payment_date < {end}" if end else is_first_in_range)
+def orders_since(start: str) -> Column:
+    """Aggregate over the ``order_activity`` of a date range that begins at ``start``: its distinct orders."""
+    return total("orders_count", F.isnull("order_last_paid") | (F.col("order_last_paid") < F.col(start)))
 
 
 def of_known_providers(totals: DataFrame, provider_ids: DataFrame) -> DataFrame:
@@ -84,15 +74,15 @@ def of_known_providers(totals: DataFrame, provider_ids: DataFrame) -> DataFrame:
 def daily_metrics(daily: DataFrame, dim_provider: DataFrame) -> DataFrame:
     """The daily mart: ``daily_totals`` with the provider's state."""
     with_state = daily.join(dim_provider.select("provider_id", "state"), "provider_id", "left")
-    return with_state.selectExpr(*DAILY_KEY, "state", *DAILY_METRICS)
+    return with_state.select(*DAILY_KEY, "state", *daily.drop(*DAILY_KEY).columns)
 
 
 def trailing_windows(daily: DataFrame) -> DataFrame:
     """For each of a provider's days, its payments in the 30, 60 and 90 calendar days before that day."""
-    frame = "PARTITION BY provider_id ORDER BY day_number RANGE BETWEEN {} PRECEDING AND 1 PRECEDING"
-    sums = {
-        name.format(days): f"coalesce(sum({measure}) OVER ({frame.format(days)}), 0)"
-        for name, measure in WINDOW_TOTALS.items()
+    by_day = Window.partitionBy("provider_id").orderBy("day_number")
+    windows = {
+        f"{measure}_{days}d_{unit}": or_zero(F.sum(f"{measure}_{unit}").over(by_day.rangeBetween(-days, -1)))
+        for measure, unit in (("payments", "count"), ("revenue", "total"), ("profit", "total"))
         for days in WINDOW_DAYS
     }
-    return project(derive(daily, day_number="unix_date(payment_date)"), [*DAILY_KEY, *sums], **sums)
+    return daily.withColumn("day_number", F.unix_date("payment_date")).select(*DAILY_KEY, *named(**windows))

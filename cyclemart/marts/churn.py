@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from cyclemart.functions.columns import named
 from cyclemart.functions.dates import days_between, month_of, within_days
-from cyclemart.functions.expressions import derive, literal, named, project
-from cyclemart.functions.money import ratio, total
-from cyclemart.operators.joins import lookup
+from cyclemart.functions.money import or_zero, total
 from cyclemart.operators.ranges import RangeSum, with_range_sums
 from cyclemart.periods import month_start
-from cyclemart.storage.warehouse import Table
+from cyclemart.storage.table import Table
 
 SUBSCRIPTION_MART = Table("fact_provider_subscription_history")
 CHURN_MONTHLY = Table("fact_provider_churn_monthly")
@@ -24,23 +24,29 @@ _DESCRIPTION = (
     "is_in_grace_period", "days_to_cycle_end",
 )
 
-_EVENT_TYPE = f"""CASE
-    WHEN {month_of('cycle_start_date')} = period_month THEN start_event
-    WHEN subscription_status IN ('CANCELLED', 'FROZEN') THEN subscription_status
-    WHEN churn_label = 'CHURNED' THEN 'EXPIRED'
-    WHEN {month_of('cycle_end_date')} = period_month THEN 'EXPIRING_THIS_MONTH'
-    WHEN {month_of('cycle_end_date')} = snapshot_date THEN 'UP_FOR_RENEWAL'
-END"""
 
-# The end of the part of a cycle that has passed at the snapshot. A cycle that ends before it starts is empty.
-_CYCLE_SO_FAR = "greatest(cycle_start_date, least(cycle_end_date, snapshot_date))"
+def expected_lost_profit(cycle_profit: str) -> Column:
+    """What a churn is expected to cost: the cycle's profit so far, if positive, times the ``churn_probability``."""
+    return F.col("churn_probability") * F.greatest(cycle_profit, F.lit(0)).cast("double")
+
+
+def _event_type() -> Column:
+    """The month's event: a start comes before an end, and an end before an outlook."""
+    status, month, end_month = F.col("subscription_status"), F.col("period_month"), month_of("cycle_end_date")
+    return (
+        F.when(month_of("cycle_start_date") == month, F.col("start_event"))
+        .when(status.isin("CANCELLED", "FROZEN"), status)
+        .when(F.col("churn_label") == "CHURNED", "EXPIRED")
+        .when(end_month == month, "EXPIRING_THIS_MONTH")
+        .when(end_month == F.col("snapshot_date"), "UP_FOR_RENEWAL")
+    )
 
 
 def _churned_once(monthly_status: DataFrame) -> DataFrame:
     """Keep only the first month of a run in which one cycle stays churned, so that a churn counts once."""
-    churned_cycle = "IF(churn_label = 'CHURNED', cycle_start_date, NULL)"
-    month_before = f"lag({churned_cycle}) OVER (PARTITION BY crm_provider_id ORDER BY snapshot_date)"
-    return derive(monthly_status, is_old_churn=f"{churned_cycle} = {month_before}").where("is_old_churn IS NOT TRUE")
+    churned_cycle = F.when(F.col("churn_label") == "CHURNED", F.col("cycle_start_date"))
+    month_before = F.lag(churned_cycle).over(Window.partitionBy("crm_provider_id").orderBy("snapshot_date"))
+    return monthly_status.withColumn("is_old_churn", churned_cycle == month_before).where("is_old_churn IS NOT TRUE")
 
 
 def subscription_mart(
@@ -52,93 +58,79 @@ def subscription_mart(
     programs: DataFrame,
     daily: DataFrame,
 ) -> DataFrame:
-    """Each subscribed provider's event, status, churn risk and revenue per month.
-
-    The profit that a churn is expected to cost is the cycle's profit so far, if positive, times the
-    churn probability.
-    """
+    """Each subscribed provider's event, status, churn risk and revenue per month."""
     cycle_key, month_key = ["crm_provider_id", "cycle_start_date"], ["crm_provider_id", "snapshot_date"]
-    program_names = programs.selectExpr("order_type_id AS program_id", "program_name")
+    # A cycle that ends before it starts is empty.
+    passed_until = F.greatest("cycle_start_date", F.least("cycle_end_date", "snapshot_date"))
     described = (
-        lookup(_churned_once(monthly_status), program_names, "program_id")
-        .join(subscribers.selectExpr("crm_provider_id", "provider_id", "provider_name", "npi", "state"), "crm_provider_id")
-        .join(cycles.selectExpr(*cycle_key, "start_event"), cycle_key, "left")
-        .join(monthly_scores.selectExpr(*month_key, "churn_probability", "churn_probability_band"), month_key, "left")
+        _churned_once(monthly_status)
+        .join(programs.select(F.col("order_type_id").alias("program_id"), "program_name"), "program_id", "left")
+        .join(subscribers.select("crm_provider_id", "provider_id", "provider_name", "npi", "state"), "crm_provider_id")
+        .join(cycles.select(*cycle_key, "start_event"), cycle_key, "left")
+        .join(monthly_scores.select(*month_key, "churn_probability", "churn_probability_band"), month_key, "left")
+        .withColumns({"subscription_event_type": _event_type(), "passed_until": passed_until})
+        .select(*_DESCRIPTION, "cycle_start_date", "cycle_end_date", "passed_until", "snapshot_date")
     )
-    bounds = ("cycle_start_date", "cycle_end_date", "snapshot_date")
     valued = with_range_sums(
-        project(described, [*_DESCRIPTION, *bounds], subscription_event_type=_EVENT_TYPE),
+        described,
         daily,
         "provider_id",
         "payment_date",
-        cycle_revenue=RangeSum("revenue_total", "cycle_start_date", _CYCLE_SO_FAR),
-        cycle_profit=RangeSum("profit_total", "cycle_start_date", _CYCLE_SO_FAR),
+        cycle_revenue=RangeSum("revenue_total", "cycle_start_date", "passed_until"),
+        cycle_profit=RangeSum("profit_total", "cycle_start_date", "passed_until"),
         lifetime_revenue=RangeSum("revenue_total", None, "snapshot_date"),
     )
-    return valued.selectExpr(
+    return valued.select(
         *_DESCRIPTION,
-        "cycle_start_date AS current_cycle_start_date",
-        "cycle_end_date AS current_cycle_end_date",
+        *named(current_cycle_start_date=F.col("cycle_start_date"), current_cycle_end_date=F.col("cycle_end_date")),
         "cycle_revenue",
         "lifetime_revenue",
-        "churn_probability * double(greatest(cycle_profit, 0)) AS lost_profit_expected",
+        expected_lost_profit("cycle_profit").alias("lost_profit_expected"),
     )
 
 
 def churn_monthly(mart: DataFrame, daily: DataFrame) -> DataFrame:
     """Churn and revenue by month, cycle length and state. Payments count in the months their provider has a row."""
-    earned = (
-        derive(daily, period_month=month_of("payment_date"))
-        .groupBy("provider_id", "period_month")
-        .agg(*named(revenue="sum(revenue_total)", profit="sum(profit_total)"))
+    earned = daily.groupBy("provider_id", month_of("payment_date").alias("period_month")).agg(
+        *named(revenue=F.sum("revenue_total"), profit=F.sum("profit_total"))
     )
-    churned = "count_if(churn_label = 'CHURNED')"
-    return (
-        mart.join(earned, ["provider_id", "period_month"], "left")
-        .groupBy("period_month", "cycle_length_months", "state")
-        .agg(
-            *named(
-                providers_count="count(*)",
-                new_count="count_if(subscription_event_type = 'NEW')",
-                renewals_count="count_if(subscription_event_type = 'RENEWAL')",
-                reactivated_count="count_if(subscription_event_type = 'REACTIVATED')",
-                churned_count=churned,
-                churn_rate=ratio(churned, "count(*)"),
-                total_lost_profit=total("lost_profit_expected"),
-                revenue_total=total("revenue"),
-                profit_total=total("profit"),
-            )
-        )
+    event, churned = F.col("subscription_event_type"), F.count_if(F.col("churn_label") == "CHURNED")
+    measures = named(
+        providers_count=F.count("*"),
+        new_count=F.count_if(event == "NEW"),
+        renewals_count=F.count_if(event == "RENEWAL"),
+        reactivated_count=F.count_if(event == "REACTIVATED"),
+        churned_count=churned,
+        churn_rate=churned / F.count("*"),
+        total_lost_profit=total("lost_profit_expected"),
+        revenue_total=total("revenue"),
+        profit_total=total("profit"),
     )
+    with_earnings = mart.join(earned, ["provider_id", "period_month"], "left")
+    return with_earnings.groupBy("period_month", "cycle_length_months", "state").agg(*measures)
 
 
 def risk_snapshot(mart: DataFrame, daily: DataFrame, close: date) -> DataFrame:
     """Each provider's churn risk at the ``close`` of a month, with its last payment and last 90 days."""
-    snapshot = literal(close)
+    snapshot = F.lit(close)
     is_recent = within_days("payment_date", 90, snapshot)
-    recent = (
-        daily.where(f"payment_date < {snapshot}")
-        .groupBy("provider_id")
-        .agg(
-            *named(
-                last_payment_date="max(payment_date)",
-                revenue=total("revenue_total", is_recent),
-                profit=total("profit_total", is_recent),
-            )
-        )
+    recency = named(
+        last_payment_date=F.max("payment_date"),
+        revenue=total("revenue_total", is_recent),
+        profit=total("profit_total", is_recent),
     )
+    recent = daily.where(F.col("payment_date") < snapshot).groupBy("provider_id").agg(*recency)
     return (
-        mart.where(f"period_month = {literal(month_start(close, -1))}")
+        mart.where(F.col("period_month") == month_start(close, -1))
         .join(recent, "provider_id", "left")
-        .selectExpr(
+        .select(
             "provider_id",
-            f"{snapshot} AS snapshot_date",
+            snapshot.alias("snapshot_date"),
             *("provider_name", "state", "program_name", "cycle_length_months"),
             *("subscription_status", "churn_label", "is_in_grace_period", "days_to_cycle_end"),
             *("churn_probability", "churn_probability_band", "lost_profit_expected"),
             "last_payment_date",
-            f"{days_between('last_payment_date', snapshot)} AS days_since_last_payment",
-            "coalesce(revenue, 0) AS revenue_90d_total",
-            "coalesce(profit, 0) AS profit_90d_total",
+            days_between("last_payment_date", snapshot).alias("days_since_last_payment"),
+            *named(revenue_90d_total=or_zero("revenue"), profit_90d_total=or_zero("profit")),
         )
     )

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import named, project
+from cyclemart.functions.columns import named
 from cyclemart.functions.text import full_name
 from cyclemart.operators.joins import union_all
 from cyclemart.operators.ranking import first_per_key
+from cyclemart.staging.crm import PROGRAM_TERMS
 from cyclemart.staging.providers import PROFILE
-from cyclemart.storage.warehouse import Table
+from cyclemart.storage.table import Table
 
 DIM_PROVIDER = Table("dim_provider")
 DIM_PROGRAM = Table("dim_program_cycle")
 
 
 def _as_dimension(profiles: DataFrame) -> DataFrame:
-    columns = ["provider_id", "crm_provider_id", "provider_name", *PROFILE]
-    return project(profiles, columns, provider_name=full_name("first_name", "last_name"))
+    name = full_name("first_name", "last_name").alias("provider_name")
+    return profiles.select("provider_id", "crm_provider_id", name, *PROFILE)
 
 
 def provider_dimension(conformed: DataFrame, pharmacy: DataFrame) -> DataFrame:
@@ -25,8 +27,8 @@ def provider_dimension(conformed: DataFrame, pharmacy: DataFrame) -> DataFrame:
 
     A pharmacy id has no conformed record if it lacks an NPI or shares it with a lesser id.
     """
-    candidates = union_all([conformed, pharmacy.selectExpr("provider_id", *PROFILE)])
-    return _as_dimension(first_per_key(candidates, ["provider_id"], ["in_source DESC NULLS LAST"]))
+    candidates = union_all([conformed, pharmacy.select("provider_id", *PROFILE)])
+    return _as_dimension(first_per_key(candidates, ["provider_id"], [F.desc_nulls_last("in_source")]))
 
 
 def subscribers(conformed: DataFrame) -> DataFrame:
@@ -36,24 +38,22 @@ def subscribers(conformed: DataFrame) -> DataFrame:
 
 def program_dimension(programs: DataFrame, states: DataFrame) -> DataFrame:
     """Every program with its terms and its use, from the providers' subscription ``states``."""
-    cycles = states.groupBy("crm_provider_id", "program_id", "cycle_start_date").agg(*named(ldts="max(ldts)"))
+    cycles = states.groupBy("crm_provider_id", "program_id", "cycle_start_date").agg(F.max("ldts").alias("ldts"))
     subscriptions = cycles.groupBy("crm_provider_id", "program_id").agg(
-        *named(cycles="count(*)", first_start="min(cycle_start_date)", last_ldts="max(ldts)")
+        *named(cycles=F.count("*"), first_start=F.min("cycle_start_date"), ldts=F.max("ldts"))
     )
+    is_current = F.col("ldts") == F.max("ldts").over(Window.partitionBy("crm_provider_id"))
+    counts = {
+        "providers_ever": F.count("*"),
+        "providers_current": F.count_if("is_current"),
+        "cycles_count": F.sum("cycles"),
+    }
     usage = (
-        subscriptions.selectExpr("*", "last_ldts = max(last_ldts) OVER (PARTITION BY crm_provider_id) AS is_current")
+        subscriptions.withColumn("is_current", is_current)
         .groupBy("program_id")
-        .agg(
-            *named(
-                providers_ever="count(*)",
-                providers_current="count_if(is_current)",
-                cycles_count="sum(cycles)",
-                first_cycle_start_date="min(first_start)",
-            )
-        )
+        .agg(*named(**counts, first_cycle_start_date=F.min("first_start")))
     )
-    terms = programs.selectExpr(
-        "order_type_id AS program_id", "order_type", "program_name", "program_category",
-        "cycle_length_months", "grace_period_days", "is_auto_renew", "is_active",
+    terms = programs.withColumnRenamed("order_type_id", "program_id").select(
+        "program_id", "order_type", "program_name", "program_category", *PROGRAM_TERMS, "is_auto_renew", "is_active"
     )
-    return terms.join(usage, "program_id", "left").fillna(0, ["providers_ever", "providers_current", "cycles_count"])
+    return terms.join(usage, "program_id", "left").fillna(0, list(counts))

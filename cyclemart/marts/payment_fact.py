@@ -9,22 +9,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cyclemart.functions.dates import month_of
-from cyclemart.functions.expressions import derive, project
 from cyclemart.functions.text import blank_to_null
 from cyclemart.operators.joins import lookup, matching
-from cyclemart.staging.payments import (
-    AMOUNTS,
-    CODES,
-    HAS_VERSION_KEY,
-    NEWEST_FIRST,
-    PAYMENT_COLUMNS,
-    newest_rows,
-    versions_at,
-)
+from cyclemart.staging import payments
+from cyclemart.staging.payments import AMOUNTS, CODES
 from cyclemart.storage.merge import winning_newcomers
-from cyclemart.storage.warehouse import Load, Table, Tables
+from cyclemart.storage.table import Table
+from cyclemart.storage.warehouse import Load, Tables
 
 FACT_COLUMNS = (
     "payment_id", "order_id", "provider_id", "payment_datetime", "payment_date", "posting_date",
@@ -42,75 +36,81 @@ FACT = Table(
     cluster_by=("provider_id", "payment_id"),
 )
 
-_PAYMENT_DAY = {"payment_datetime": "payment_date", "payment_date": "date(payment_date)"}
-
 
 def with_payment_day(versions: DataFrame) -> DataFrame:
     """Name the time of payment as the marts do: ``payment_datetime``, with ``payment_date`` its UTC date."""
-    return derive(versions, **_PAYMENT_DAY)
+    return versions.withColumns({"payment_datetime": F.col("payment_date"), "payment_date": F.to_date("payment_date")})
+
+
+def credit_providers(rows: DataFrame, provider_ids: DataFrame, *, keys_like: DataFrame) -> DataFrame:
+    """Keep each payment's provider only if it is among ``provider_ids``, and add their other columns.
+
+    What the payment named stays as ``delivered_provider_id``. Busy providers are sought in
+    ``keys_like``; see ``lookup``.
+    """
+    known = provider_ids.withColumn("_known_id", F.col("provider_id"))
+    found = lookup(rows, known, "provider_id", keys_like=keys_like)
+    return found.withColumnsRenamed({"provider_id": "delivered_provider_id", "_known_id": "provider_id"})
 
 
 def _fact_rows(newest: DataFrame, provider_ids: DataFrame, typed: DataFrame) -> DataFrame:
-    known = provider_ids.selectExpr("provider_id", "provider_id AS known_provider_id")
-    return project(
-        lookup(newest, known, "provider_id", keys_like=typed),
-        [*FACT_COLUMNS, *_LINEAGE, "payment_month"],
-        order_id=blank_to_null("order_id"),
-        provider_id="known_provider_id",
-        delivered_order_id="order_id",
-        delivered_provider_id="provider_id",
-        payment_month=month_of("payment_date"),
-        **_PAYMENT_DAY,
-    )
+    orders = {"order_id": blank_to_null("order_id"), "delivered_order_id": F.col("order_id")}
+    credited = credit_providers(newest, provider_ids.select("provider_id"), keys_like=typed).withColumns(orders)
+    return with_payment_day(credited).select(*FACT_COLUMNS, *_LINEAGE, month_of("payment_date").alias("payment_month"))
+
+
+def _as_delivered(fact_rows: DataFrame) -> DataFrame:
+    """Stored fact rows as the typed rows that they came from, with whether each ``is_credited``."""
+    delivered = {
+        "order_id": F.col("delivered_order_id"),
+        "provider_id": F.col("delivered_provider_id"),
+        "payment_date": F.col("payment_datetime"),
+        "is_credited": F.isnotnull("provider_id"),
+    }
+    return fact_rows.withColumns(delivered).select(*payments.PAYMENT_COLUMNS, "arrival", "is_credited")
 
 
 def build_fact(typed: DataFrame, provider_ids: DataFrame) -> DataFrame:
     """The whole fact, with its lineage columns, from typed payment rows."""
-    return _fact_rows(newest_rows(typed), provider_ids, typed)
+    return _fact_rows(payments.newest_rows(typed), provider_ids, typed)
 
 
-def upsert_fact(load: Load, typed: DataFrame, provider_ids: DataFrame) -> None:
+def upsert_fact(load: Load, typed: DataFrame, provider_ids: DataFrame, newly_known: DataFrame | None = None) -> None:
     """Merge typed payment rows into the stored fact, writing only the payments that change.
 
-    A late older version loses to the stored row. Stored payments whose provider has become known
-    since are credited to it.
+    A late older version loses to the stored row. Stored payments that name one of the
+    ``newly_known`` providers, which are among ``provider_ids``, are credited to it.
     """
     if not load.has(FACT):
         load.append(FACT, build_fact(typed, provider_ids))
         return
-    stored = project(
-        load.entries(FACT),
-        [*PAYMENT_COLUMNS, "arrival", "is_credited"],
-        order_id="delivered_order_id",
-        provider_id="delivered_provider_id",
-        payment_date="payment_datetime",
-        is_credited="provider_id IS NOT NULL",
-    )
-    creditable = matching(stored.where("NOT is_credited"), provider_ids.select("provider_id"))
-    newcomers = derive(typed.where(HAS_VERSION_KEY), is_credited="false").unionByName(derive(creditable, is_credited="true"))
-    winners = winning_newcomers(newcomers, stored, FACT.key, [*NEWEST_FIRST, "is_credited DESC"])
+    stored = _as_delivered(load.entries(FACT))
+    newcomers = typed.where(payments.has_version_key()).withColumn("is_credited", F.lit(False))
+    if newly_known is not None:
+        creditable = matching(stored.where("NOT is_credited"), newly_known.select("provider_id"))
+        newcomers = newcomers.unionByName(creditable.withColumn("is_credited", F.lit(True)))
+    winners = winning_newcomers(newcomers, stored, FACT.key, [*payments.newest_first(), F.desc("is_credited")])
     load.append(FACT, _fact_rows(winners, provider_ids, typed))
 
 
 def read_fact(tables: Tables) -> DataFrame:
     """The stored fact without its lineage columns."""
-    return tables.read(FACT).selectExpr(*FACT_COLUMNS)
+    return tables.read(FACT).select(*FACT_COLUMNS)
 
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
     """Tell for each row of ``after`` whether it was INSERTED, UPDATED or UNCHANGED since ``before``."""
-    values = f"struct({', '.join(FACT_COLUMNS[1:])})"
-    action = f"CASE WHEN earlier IS NULL THEN 'INSERTED' WHEN earlier = {values} THEN 'UNCHANGED' ELSE 'UPDATED' END"
-    compared = after.join(before.selectExpr("payment_id", f"{values} AS earlier"), "payment_id", "left")
-    return compared.selectExpr(*FACT_COLUMNS, f"{action} AS merge_action")
+    values, earlier = F.struct(*FACT_COLUMNS[1:]), F.col("earlier")
+    action = F.when(earlier.isNull(), "INSERTED").when(earlier == values, "UNCHANGED").otherwise("UPDATED")
+    compared = after.join(before.select("payment_id", values.alias("earlier")), "payment_id", "left")
+    return compared.select(*FACT_COLUMNS, action.alias("merge_action"))
 
 
-def payments_at(typed: DataFrame, snapshots: Sequence[date]) -> DataFrame:
+def payments_at(typed: DataFrame, snapshots: Sequence[date], columns: Sequence[str]) -> DataFrame:
     """The payments made before each ``snapshot_date``, as they stood then, under the provider they name.
 
-    Later corrections change nothing here, so they cannot leak into features.
+    They have ``provider_id``, their date and time, and ``columns``. Later corrections change
+    nothing here, so they cannot leak into features.
     """
-    return (
-        project(versions_at(typed, snapshots), [*FACT_COLUMNS, "snapshot_date"], **_PAYMENT_DAY)
-        .where("provider_id IS NOT NULL AND payment_date < snapshot_date")
-    )
+    known = with_payment_day(payments.versions_at(typed, snapshots, ["provider_id", "payment_date", *columns]))
+    return known.where(F.isnotnull("provider_id") & (F.col("payment_date") < F.col("snapshot_date")))

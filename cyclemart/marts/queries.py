@@ -9,115 +9,125 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclemart.functions.expressions import literal
-from cyclemart.ingestion.log import with_delivery_date
+from cyclemart.ingestion.log import split_by_delivery
 from cyclemart.marts import activity, churn, dimensions, payment_fact, revenue, subscriptions
 from cyclemart.marts.payment_fact import FACT, FACT_COLUMNS
-from cyclemart.plans.lineage import Features, Models
-from cyclemart.staging.payments import type_payments
+from cyclemart.plans.lineage import Models
+from cyclemart.staging.payments import AMOUNTS, CODES, type_payments
 from cyclemart.storage.warehouse import Warehouse
 
 # fact_payment_events_merge starts from the files delivered before this day and merges in the rest.
 MERGE_CUT = date(2025, 7, 1)
 
 
+def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Warehouse.scratch(spark).save_table(FACT, Models.over(spark, data_dir).fact)
+
+
 def fact_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment once, with its current amounts, context, order and provider."""
-    return Warehouse.scratch(spark).publish(FACT, Models.over(spark, data_dir).fact).selectExpr(*FACT_COLUMNS)
+    return _stored_fact(spark, data_dir).select(*FACT_COLUMNS)
 
 
 def fact_payment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact partitioned by month and clustered by provider, and summarize each stored month."""
-    return revenue.monthly_summary(Warehouse.scratch(spark).publish(FACT, Models.over(spark, data_dir).fact))
+    return revenue.monthly_summary(_stored_fact(spark, data_dir))
 
 
 def fact_payment_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the later deliveries into a fact stored from the earlier ones, and tell what each payment underwent."""
     models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
-    dated = with_delivery_date(models.source("payments_raw"), models.source("ingestion_log"))
 
-    def merge(condition: str) -> DataFrame:
+    def merge(raw: DataFrame) -> DataFrame:
         with warehouse.load() as load:
-            payment_fact.upsert_fact(load, type_payments(dated.where(condition)), models.provider_ids)
+            payment_fact.upsert_fact(load, type_payments(raw), models.provider_ids)
         return payment_fact.read_fact(warehouse)
 
-    is_early = f"(delivery_date < {literal(MERGE_CUT)})"
-    before = merge(is_early)
-    return payment_fact.with_merge_action(merge(f"{is_early} IS NOT TRUE"), before)
+    early, late = split_by_delivery(models.source("payments_raw"), models.source("ingestion_log"), [MERGE_CUT])
+    before = merge(early)
+    return payment_fact.with_merge_action(merge(late), before)
 
 
 def payments_at_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers' payments as they stood at the feature snapshot, untouched by later corrections."""
-    return Features.over(spark, data_dir).payments.selectExpr(*FACT_COLUMNS)
+    models = Models.over(spark, data_dir)
+    details = ["payment_id", "order_id", "posting_date", *AMOUNTS, *CODES, "is_refund"]
+    snapshot = models.periods.feature_snapshot
+    return payment_fact.payments_at(models.typed_payments, [snapshot], details).select(*FACT_COLUMNS)
 
 
 def payment_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with the subscription state that was valid when it was paid."""
     models = Models.over(spark, data_dir)
-    return subscriptions.state_when_paid(models.fact, models.subscribers, models.subscription_history)
+    return subscriptions.state_when_paid(
+        models.current_payments("payment_id", "provider_id", "total_amount"),
+        models.provider_ids,
+        models.subscribers,
+        models.subscription_history,
+        keys_like=models.source("payments_raw"),
+    )
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How corrections changed each month's revenue after the month closed."""
-    return revenue.restatements(Models.over(spark, data_dir).payment_versions)
+    return revenue.restatements(Models.over(spark, data_dir).payment_versions("payment_date", "total_amount"))
 
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's current conformed profile and its ids in both systems."""
-    return Warehouse.scratch(spark).publish(dimensions.DIM_PROVIDER, Models.over(spark, data_dir).dim_provider)
+    return Warehouse.scratch(spark).save_table(dimensions.DIM_PROVIDER, Models.over(spark, data_dir).dim_provider)
 
 
 def dim_program_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every program's cycle length, grace period and use by providers."""
-    return Warehouse.scratch(spark).publish(dimensions.DIM_PROGRAM, Models.over(spark, data_dir).dim_program)
+    return Warehouse.scratch(spark).save_table(dimensions.DIM_PROGRAM, Models.over(spark, data_dir).dim_program)
 
 
 def subscription_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's cycles in order, as NEW, RENEWAL or REACTIVATED."""
-    return Models.over(spark, data_dir).cycles.selectExpr(*subscriptions.CYCLE_COLUMNS)
+    return Models.over(spark, data_dir).cycles.select(*subscriptions.CYCLE_COLUMNS)
 
 
 def cycle_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cycle's payments, orders, revenue, cost and profit."""
     models = Models.over(spark, data_dir)
-    paid = activity.order_activity(models.current_payments, ["provider_id"])
-    return subscriptions.cycle_totals(
-        models.cycles, models.subscribers, activity.of_known_providers(paid, models.provider_ids)
-    )
+    paid = activity.order_activity(models.current_payments("provider_id", "order_id", *AMOUNTS))
+    credited = activity.of_known_providers(paid, models.provider_ids)
+    return subscriptions.cycle_totals(models.cycles, models.subscribers, credited)
 
 
 def provider_month_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's status, grace flag and churn label at the close of every month."""
-    return Models.over(spark, data_dir).monthly_status.selectExpr(*subscriptions.STATUS_COLUMNS)
+    return Models.over(spark, data_dir).monthly_status.select(*subscriptions.STATUS_COLUMNS)
 
 
 def churn_scores_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's latest outside churn score and its risk band at the close of every month."""
-    return Models.over(spark, data_dir).monthly_scores.selectExpr(
+    return Models.over(spark, data_dir).monthly_scores.select(
         "crm_provider_id", "period_month", "scored_at", "churn_probability", "churn_probability_band"
     )
 
 
 def fact_provider_subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart behind both dashboards: each provider's event, status, risk and revenue per month."""
-    return Warehouse.scratch(spark).publish(churn.SUBSCRIPTION_MART, Models.over(spark, data_dir).subscription_mart)
+    return Warehouse.scratch(spark).save_table(churn.SUBSCRIPTION_MART, Models.over(spark, data_dir).subscription_mart)
 
 
 def fact_provider_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and revenue by month, cycle length and state."""
-    return Warehouse.scratch(spark).publish(churn.CHURN_MONTHLY, Models.over(spark, data_dir).churn_monthly)
+    return Warehouse.scratch(spark).save_table(churn.CHURN_MONTHLY, Models.over(spark, data_dir).churn_monthly)
 
 
 def fact_provider_risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's churn risk, expected lost profit and recent payments at the last close."""
-    return Warehouse.scratch(spark).publish(churn.RISK_SNAPSHOT, Models.over(spark, data_dir).risk_snapshot)
+    return Warehouse.scratch(spark).save_table(churn.RISK_SNAPSHOT, Models.over(spark, data_dir).risk_snapshot)
 
 
 def fact_provider_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, orders, revenue, cost, profit and refunds per provider and day."""
-    return Warehouse.scratch(spark).publish(activity.DAILY_MART, Models.over(spark, data_dir).daily_metrics)
+    return Warehouse.scratch(spark).save_table(activity.DAILY_MART, Models.over(spark, data_dir).daily_metrics)
 
 
 def provider_trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of a provider's payment days, its activity in the 30, 60 and 90 days before."""
-    return activity.trailing_windows(Models.over(spark, data_dir).daily_totals)
+    return activity.trailing_windows(Models.over(spark, data_dir).daily_earnings)

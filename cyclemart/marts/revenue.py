@@ -3,55 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cyclemart.functions.columns import named
 from cyclemart.functions.dates import month_of
-from cyclemart.functions.expressions import derive, named
 from cyclemart.functions.money import exact_sum, total
+from cyclemart.operators.timeline import Timeline
 
 
 def monthly_summary(stored_fact: DataFrame) -> DataFrame:
     """The size of each ``payment_month`` of the stored fact; undated payments form a month of null."""
-    provider_months = stored_fact.groupBy("payment_month", "provider_id").agg(
-        *named(
-            payments_count="count(*)",
-            days_of_month="bit_or(shiftleft(1L, day(payment_date)))",
-            revenue_total="sum(total_amount)",
-        )
+    sizes = named(
+        payments_count=F.count("*"),
+        providers_count=F.count_distinct("provider_id"),
+        days_count=F.count_distinct("payment_date"),
+        revenue_total=total("total_amount"),
     )
-    return provider_months.groupBy("payment_month").agg(
-        *named(
-            payments_count="sum(payments_count)",
-            providers_count="count(provider_id)",
-            days_count="bigint(coalesce(bit_count(bit_or(days_of_month)), 0))",
-            revenue_total=total("revenue_total"),
-        )
+    return stored_fact.groupBy("payment_month").agg(*sizes)
+
+
+def restatements(versions: Timeline) -> DataFrame:
+    """Each month's payments and revenue as they stood when it closed and as they stand now."""
+    month, stands_now = F.col("period_month"), F.col("is_current")
+    stood_at_close = (month_of("valid_from") <= month) & (stands_now | (month_of("valid_to") > month))
+    figures = named(
+        payments_at_close=F.count_if(stood_at_close),
+        payments_now=F.count_if(stands_now),
+        revenue_at_close=total("total_amount", stood_at_close),
+        revenue_now=total("total_amount", stands_now),
     )
-
-
-def restatements(versions: DataFrame) -> DataFrame:
-    """Each month's payments and revenue as they stood when it closed and as they stand now.
-
-    Only a payment's last version of each month can stand at a close. Cutting down to those first
-    bounds the window by the calendar, however often a payment was updated.
-    """
-    month_ends = (
-        derive(versions, period_month=month_of("payment_date"), updated_in=month_of("ldts"))
-        .groupBy("payment_id", "period_month", "updated_in")
-        .agg(*named(last_ldts="max(ldts)", total_amount="max_by(total_amount, ldts)"))
-    )
-    replaced = derive(month_ends, replaced_in="lead(updated_in) OVER (PARTITION BY payment_id ORDER BY last_ldts)")
-    stands_now = "replaced_in IS NULL"
-    stood_at_close = f"updated_in <= period_month AND ({stands_now} OR replaced_in > period_month)"
-    months = (
-        replaced.where("period_month IS NOT NULL")
+    return (
+        versions.intervals()
+        .where(F.isnotnull("payment_date"))
+        .withColumn("period_month", month_of("payment_date"))
         .groupBy("period_month")
-        .agg(
-            *named(
-                payments_at_close=f"count_if({stood_at_close})",
-                payments_now=f"count_if({stands_now})",
-                revenue_at_close=total("total_amount", stood_at_close),
-                revenue_now=total("total_amount", stands_now),
-            )
-        )
+        .agg(*figures)
+        .withColumn("restated_amount", exact_sum(F.col("revenue_now"), -F.col("revenue_at_close")))
     )
-    return derive(months, restated_amount=exact_sum("revenue_now", "-revenue_at_close"))

@@ -12,16 +12,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclemart.functions.dates import days_between, month_of
+from cyclemart.functions.columns import named
+from cyclemart.functions.dates import days_between, month_of, time_literal
 from cyclemart.functions.display import risk_band
-from cyclemart.functions.expressions import derive, named
 from cyclemart.functions.money import ratio, total
 from cyclemart.marts.activity import orders_since
-from cyclemart.operators.joins import lookup
+from cyclemart.marts.payment_fact import credit_providers
 from cyclemart.operators.ranking import first_per_key
+from cyclemart.operators.skew import hot_keys
 from cyclemart.operators.snapshots import best_at_snapshots
 from cyclemart.operators.timeline import OPEN_END, as_of_join
 from cyclemart.periods import CHURN_HORIZON_MONTHS
@@ -36,25 +37,30 @@ STATUS_COLUMNS = (
     "is_in_grace_period", "churn_label",
 )
 
-# A state counts once it has been recorded and its cycle has begun.
-_IN_FORCE_ON = "greatest(date(ldts), cycle_start_date)"
+# A subscription is at risk from this many days before its cycle ends.
+AT_RISK_DAYS = 30
 
-_MONTH_BEFORE_SNAPSHOT = month_of("date_sub(snapshot_date, 1)")
+
+def _in_force_on() -> Column:
+    """A state counts once it has been recorded and its cycle has begun."""
+    return F.greatest(F.to_date("ldts"), "cycle_start_date")
+
+
+def _month_before_snapshot() -> Column:
+    return month_of(F.date_sub("snapshot_date", 1))
 
 
 def _numbered(cycles: DataFrame, key: Sequence[str]) -> DataFrame:
-    by_start = f"OVER (PARTITION BY {', '.join(key)} ORDER BY cycle_start_date)"
-    terms = "struct(cycle_start_date, cycle_end_date, cycle_length_months, grace_period_days)"
+    by_start = Window.partitionBy(*key).orderBy("cycle_start_date")
+    terms = F.struct("program_id", "cycle_start_date", "cycle_end_date", "cycle_length_months", "grace_period_days")
+    places = {"cycle_number": F.row_number().over(by_start).cast("bigint"), "previous": F.lag(terms).over(by_start)}
     gap_days = days_between("previous.cycle_end_date", "cycle_start_date")
-    return derive(
-        derive(cycles, cycle_number=f"bigint(row_number() {by_start})", previous=f"lag({terms}) {by_start}"),
-        gap_days=gap_days,
-        start_event=f"""CASE
-            WHEN previous IS NULL THEN 'NEW'
-            WHEN {gap_days} <= previous.grace_period_days THEN 'RENEWAL'
-            ELSE 'REACTIVATED'
-        END""",
+    start_event = (
+        F.when(F.isnull("previous"), "NEW")
+        .when(gap_days <= F.col("previous.grace_period_days"), "RENEWAL")
+        .otherwise("REACTIVATED")
     )
+    return cycles.withColumns(places).withColumns({"gap_days": gap_days, "start_event": start_event})
 
 
 def cycles(states: DataFrame) -> DataFrame:
@@ -62,12 +68,14 @@ def cycles(states: DataFrame) -> DataFrame:
 
     A cycle is a RENEWAL if it starts within the grace period of the one before, else REACTIVATED.
     """
-    return _numbered(first_per_key(states, ["crm_provider_id", "cycle_start_date"], ["ldts DESC"]), ["crm_provider_id"])
+    last_recorded = first_per_key(states, ["crm_provider_id", "cycle_start_date"], [F.desc("ldts")])
+    return _numbered(last_recorded, ["crm_provider_id"])
 
 
 def cycles_at(states: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """``cycles`` as they were known at each ``snapshot_date``."""
-    known = best_at_snapshots(states, ["crm_provider_id", "cycle_start_date"], _IN_FORCE_ON, ["ldts DESC"], snapshots)
+    cycle_key = ["crm_provider_id", "cycle_start_date"]
+    known = best_at_snapshots(states, cycle_key, _in_force_on(), [F.desc("ldts")], snapshots)
     return _numbered(known, ["crm_provider_id", "snapshot_date"])
 
 
@@ -77,73 +85,83 @@ def with_status(states: DataFrame) -> DataFrame:
     The recorded status is trusted for cancellations and freezes only. It goes stale when a cycle
     just runs out, so ACTIVE and EXPIRED follow from the dates.
     """
-    return derive(
-        derive(states, days_to_cycle_end=days_between("snapshot_date", "cycle_end_date")),
-        period_month=_MONTH_BEFORE_SNAPSHOT,
-        subscription_status="""CASE
-            WHEN subscription_status IN ('CANCELLED', 'FROZEN') THEN subscription_status
-            WHEN days_to_cycle_end >= 0 THEN 'ACTIVE'
-            ELSE 'EXPIRED'
-        END""",
-        is_in_grace_period="days_to_cycle_end <= 0 AND -days_to_cycle_end <= grace_period_days",
-        churn_label="""CASE
-            WHEN subscription_status = 'CANCELLED' OR -days_to_cycle_end > grace_period_days THEN 'CHURNED'
-            WHEN subscription_status = 'FROZEN' OR days_to_cycle_end <= 30 THEN 'AT_RISK'
-            ELSE 'ACTIVE'
-        END""",
+    recorded, days_left = F.col("subscription_status"), days_between("snapshot_date", "cycle_end_date")
+    is_cancelled, is_frozen = recorded == "CANCELLED", recorded == "FROZEN"
+    is_past_grace = -days_left > F.col("grace_period_days")
+    status = F.when(is_cancelled | is_frozen, recorded).when(days_left >= 0, "ACTIVE").otherwise("EXPIRED")
+    churn_label = (
+        F.when(is_cancelled | is_past_grace, "CHURNED")
+        .when(is_frozen | (days_left <= AT_RISK_DAYS), "AT_RISK")
+        .otherwise("ACTIVE")
     )
+    return states.withColumns({
+        "period_month": _month_before_snapshot(),
+        "days_to_cycle_end": days_left,
+        "subscription_status": status,
+        "is_in_grace_period": (days_left <= 0) & ~is_past_grace,
+        "churn_label": churn_label,
+    })
 
 
 def status_at(states: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """Each provider's subscription as it stood at each ``snapshot_date``. Churned providers keep their rows."""
-    return with_status(best_at_snapshots(states, ["crm_provider_id"], _IN_FORCE_ON, ["ldts DESC"], snapshots))
+    return with_status(best_at_snapshots(states, ["crm_provider_id"], _in_force_on(), [F.desc("ldts")], snapshots))
 
 
 def with_churn_outcome(monthly_status: DataFrame) -> DataFrame:
     """Add ``churned_next_3m``: whether one of the provider's next three monthly rows is CHURNED."""
-    ahead = f"PARTITION BY crm_provider_id ORDER BY snapshot_date ROWS BETWEEN 1 FOLLOWING AND {CHURN_HORIZON_MONTHS} FOLLOWING"
-    return derive(monthly_status, churned_next_3m=f"coalesce(max(churn_label = 'CHURNED') OVER ({ahead}), false)")
+    ahead = Window.partitionBy("crm_provider_id").orderBy("snapshot_date").rowsBetween(1, CHURN_HORIZON_MONTHS)
+    return monthly_status.withColumn("churned_next_3m", F.count_if(F.col("churn_label") == "CHURNED").over(ahead) > 0)
 
 
 def scores_at(scores: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """Each provider's latest valid outside score before each ``snapshot_date``, however old, with its band."""
-    valid = scores.where("churn_probability >= 0 AND churn_probability <= 1").drop("model_version")
-    latest_first = ["scored_at DESC", "churn_probability DESC"]
-    carried = best_at_snapshots(valid, ["crm_provider_id"], "date(scored_at)", latest_first, snapshots)
-    return derive(carried, period_month=_MONTH_BEFORE_SNAPSHOT, churn_probability_band=risk_band("churn_probability"))
-
-
-def with_activity_between(rows: DataFrame, activity: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
-    """Left-join ``rows`` to the aggregated ``activity`` of their ``key`` from ``start`` until before ``end``."""
-    aliases = {column: f"paid_{column}" for column in key}
-    conditions = [*(f"{column} = {alias}" for column, alias in aliases.items()), f"payment_date >= {start}", f"payment_date < {end}"]
-    return rows.join(activity.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), "left")
+    valid = scores.where(F.col("churn_probability").between(0, 1)).drop("model_version")
+    latest_first = [F.desc("scored_at"), F.desc("churn_probability")]
+    carried = best_at_snapshots(valid, ["crm_provider_id"], F.to_date("scored_at"), latest_first, snapshots)
+    band = risk_band("churn_probability")
+    return carried.withColumns({"period_month": _month_before_snapshot(), "churn_probability_band": band})
 
 
 def cycle_totals(numbered_cycles: DataFrame, subscribers: DataFrame, activity: DataFrame) -> DataFrame:
     """Each cycle's payments, orders, revenue, cost and profit. A payment in overlapping cycles counts in each."""
     columns = ["provider_id", "cycle_start_date", "cycle_end_date", "cycle_number", "program_id"]
-    spans = numbered_cycles.join(subscribers.select("crm_provider_id", "provider_id"), "crm_provider_id").selectExpr(*columns)
+    spans = numbered_cycles.join(subscribers.select("crm_provider_id", "provider_id"), "crm_provider_id")
+    day = F.col("payment_date")
+    is_within = (
+        (F.col("provider_id") == F.col("paid_provider_id"))
+        & (day >= F.col("cycle_start_date"))
+        & (day < F.col("cycle_end_date"))
+    )
+    totals = named(
+        payments_count=total("payments_count"),
+        orders_count=orders_since("cycle_start_date"),
+        **{name: total(name) for name in ("revenue_total", "cost_total", "profit_total")},
+    )
     return (
-        with_activity_between(spans, activity, ["provider_id"], "cycle_start_date", "cycle_end_date")
+        spans.select(*columns)
+        .join(activity.withColumnRenamed("provider_id", "paid_provider_id"), is_within, "left")
         .groupBy(*columns)
-        .agg(
-            *named(
-                payments_count=total("payments_count"),
-                orders_count=orders_since("cycle_start_date"),
-                **{name: total(name) for name in ("revenue_total", "cost_total", "profit_total")},
-            )
-        )
-        .selectExpr("*", f"{ratio('profit_total', 'revenue_total')} AS profit_margin")
+        .agg(*totals)
+        .withColumn("profit_margin", ratio("profit_total", "revenue_total"))
     )
 
 
-def state_when_paid(fact: DataFrame, subscribers: DataFrame, history: DataFrame) -> DataFrame:
-    """Every payment with the state of the subscription ``history`` that was valid at its time, or nulls."""
-    payment = ["payment_id", "provider_id", "payment_datetime", "total_amount"]
+def state_when_paid(
+    payments: DataFrame, provider_ids: DataFrame, subscribers: DataFrame, history: DataFrame, *, keys_like: DataFrame
+) -> DataFrame:
+    """Every payment with the state of the subscription ``history`` that was valid at its time, or nulls.
+
+    As in the fact, a payment keeps its provider only if that is among ``provider_ids``. Busy
+    providers are sought in ``keys_like``, a cheaper frame with about the payments' providers.
+    """
     state = ["valid_from", "program_id", "cycle_start_date", "subscription_status"]
-    payments = lookup(fact.selectExpr(*payment), subscribers.select("provider_id", "crm_provider_id"), "provider_id")
+    accounts = provider_ids.join(subscribers.select("provider_id", "crm_provider_id"), "provider_id", "left")
+    states = history.join(accounts, "crm_provider_id").select("provider_id", *state)
     # The intervals have no gaps, so only the open end of the last one can exclude a payment.
-    payments = derive(payments, paid_at=f"IF(payment_datetime < {OPEN_END}, payment_datetime, NULL)")
-    joined = as_of_join(payments, history.selectExpr("crm_provider_id", *state), "crm_provider_id", "paid_at", "valid_from")
-    return joined.selectExpr(*payment, "crm_provider_id", *state)
+    paid_at = F.when(F.col("payment_datetime") < time_literal(OPEN_END), F.col("payment_datetime"))
+    credited = credit_providers(payments, accounts, keys_like=keys_like).select(
+        "payment_id", "provider_id", "payment_datetime", "total_amount", "crm_provider_id", paid_at.alias("paid_at")
+    )
+    hot = hot_keys(keys_like, "provider_id") + hot_keys(states, "provider_id")
+    return as_of_join(credited, states, "provider_id", "paid_at", "valid_from", hot).drop("paid_at")

@@ -5,12 +5,24 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import named
+from cyclemart.functions.columns import named
 from cyclemart.operators.joins import lookup
 from cyclemart.storage.scratch import materialize
 
 
+def _with_leader(memberships: DataFrame, seed: int) -> DataFrame:
+    """The memberships of shared ties, each with the tie's first node in the hash order of ``seed``."""
+    place = F.struct(F.xxhash64("node", F.lit(seed)).alias("hash"), "node")
+    leaders = (
+        memberships.groupBy("tie")
+        .agg(*named(leader=F.min(place), is_shared=F.min("node") != F.max("node")))
+        .where("is_shared")
+    )
+    return lookup(memberships, leaders, "tie").where("is_shared").select("node", "tie", "leader")
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Label the nodes that chains of shared values connect. ``memberships`` has a ``node`` and a ``tie``.
 
@@ -23,21 +35,16 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     2020), so the number of passes is logarithmic and the first does most of the work.
     """
     merges = []
-    for attempt in count():
-        leaders = (
-            memberships.groupBy("tie")
-            .agg(*named(leader=f"min(struct(xxhash64(node, {attempt}), node))", is_shared="min(node) <> max(node)"))
-            .where("is_shared")
-        )
-        tied = materialize(lookup(memberships, leaders, "tie").where("is_shared").select("node", "tie", "leader"))
-        moves = tied.groupBy("node").agg(*named(component="min(leader).node"))
+    for seed in count():
+        tied = materialize(_with_leader(memberships, seed))
+        moves = tied.groupBy("node").agg(F.min("leader")["node"].alias("component"))
         if tied.isEmpty():
             break
         merges.append(moves)
-        memberships = lookup(tied, moves, "node").selectExpr("component AS node", "tie").distinct()
+        memberships = lookup(tied, moves, "node").select(F.col("component").alias("node"), "tie").distinct()
 
     labels = merges.pop() if merges else moves
     for moves in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = materialize(lookup(moves, later, "component").selectExpr("node", "coalesce(final, component) AS component"))
+        later = lookup(moves, labels.toDF("component", "final"), "component")
+        labels = later.select("node", F.coalesce("final", "component").alias("component"))
     return labels

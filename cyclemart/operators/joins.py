@@ -8,16 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import named
+from cyclemart.functions.columns import all_of
+from cyclemart.operators.skew import hot_keys, is_among, is_small
 
-# A key with more rows than this is split over several tasks.
-ROWS_PER_LANE = 2_000_000
+# The number of parts that a join splits a hot key into.
+SALT_LANES = 1_024
 
-# Bounds the broadcast list of split keys. Any further keys take the ordinary join.
-MAX_SPLIT_KEYS = 10_000
-
-# Bounds the broadcast key filter: this many 64-bit words, however many keys there are.
-FILTER_WORDS = 1 << 23
+# Bounds the broadcast key filter: at most this many 64-bit words, however many keys there are.
+FILTER_WORDS = 1 << 22
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,74 +23,55 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which follows from the input files and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within the session's ``autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null matches null. The key columns are the left side's."""
-    aliases = {column: f"_right_{column}" for column in key}
-    equal = " AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
-
-
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    *,
-    keys_like: DataFrame | None = None,
-    rows_per_lane: int = ROWS_PER_LANE,
-) -> DataFrame:
+    aliases = {name: f"_right_{name}" for name in key}
+    is_equal = all_of(F.equal_null(name, alias) for name, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), is_equal, how).drop(*aliases.values())
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, *key: str, keys_like: DataFrame | None = None) -> DataFrame:
     """Left-join ``facts`` to ``dimension``, which has one row per ``key``.
 
-    A dimension of a checked size is broadcast. Otherwise the facts of each hot key are dealt to
-    as many lanes as they need and only that key's dimension row is repeated; facts without a key
-    match nothing and are dealt everywhere. Hot keys are counted in ``keys_like``, which may be
-    any cheaper frame with about the same keys: it decides the lanes, never the result.
+    Spark broadcasts a small dimension. With a larger one, the facts of each hot value of the key's
+    first column are salted into ``SALT_LANES`` parts, and only that value's dimension rows are
+    repeated. Hot values are sought in ``keys_like``, any cheaper frame with about the same keys.
     """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, "left")
-
-    hot_keys = F.broadcast(
-        (facts if keys_like is None else keys_like)
-        .groupBy(key)
-        .agg(*named(_lanes=f"ceil(count(*) / {rows_per_lane})"))
-        .where(f"_lanes > 1 AND {key} IS NOT NULL")
-        .orderBy(F.desc("_lanes"), key)
-        .limit(MAX_SPLIT_KEYS)
-    )
-    dealt = f"xxhash64({', '.join(facts.columns)})"
-    laned_facts = facts.join(hot_keys, key, "left").selectExpr(
-        *facts.columns, f"IF({key} IS NULL, {dealt}, pmod({dealt}, coalesce(_lanes, 1))) AS _lane"
-    )
-    laned_dimension = dimension.join(hot_keys, key, "left").selectExpr(
-        *dimension.columns, "explode(sequence(0L, coalesce(_lanes, 1) - 1)) AS _lane"
-    )
-    return laned_facts.join(laned_dimension, [key, "_lane"], "left").drop("_lane")
+    probed = facts if keys_like is None else keys_like
+    hot = [] if is_small(probed) or is_small(dimension) else hot_keys(probed, key[0])
+    if not hot:
+        return facts.join(dimension, list(key), "left")
+
+    lanes = F.when(is_among(key[0], hot), SALT_LANES).otherwise(1)
+    # The salt follows from the row, so a task that is run again sends it the same way.
+    salted = facts.withColumn("_lane", F.pmod(F.hash(*facts.columns), lanes))
+    repeated = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(repeated, [*key, "_lane"], "left").drop("_lane")
 
 
-def matching(stored: DataFrame, keys: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """The rows of ``stored`` whose key occurs in ``keys``, null matching null.
+def likely_matches(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose key occurs in ``keys``, and maybe others, without shuffling ``stored``.
 
-    This is how a small load finds its rows in a large table. Keys of a checked size are
-    broadcast, and the table is not shuffled at all. More keys are folded into a Bloom filter of a
-    fixed size, which drops most of the table at the scan; an exact join settles the remainder.
+    This is how a small load finds its rows in a large table. Few keys are broadcast. More are
+    folded into a Bloom filter of a fixed size, which drops most of the table at the scan.
     """
     key = keys.columns
-    distinct = keys.distinct()
-    if fits_broadcast(distinct):
-        return join_null_safe(stored, F.broadcast(distinct), key, "left_semi")
-
-    values = ", ".join(key)
-    word = f"pmod(xxhash64({values}), {filter_words}) AS _word"
-    bits = f"shiftleft(1L, hash({values}, 1)) | shiftleft(1L, hash({values}, 2)) AS _bits"
-    bloom = keys.selectExpr(word, bits).groupBy("_word").agg(*named(_set_bits="bit_or(_bits)"))
-    likely = stored.selectExpr("*", word, bits).join(F.broadcast(bloom), "_word").where("(_bits & _set_bits) = _bits")
-    return join_null_safe(likely.selectExpr(*stored.columns), distinct, key, "left_semi")
+    if is_small(keys):
+        return join_null_safe(stored, F.broadcast(keys), key, "left_semi")
+
+    word = F.pmod(F.xxhash64(*key), F.lit(FILTER_WORDS))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(*key, F.lit(n))) for n in (1, 2))
+    bits = first.bitwiseOR(second)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        stored.withColumn("_word", word)
+        .join(F.broadcast(bloom), "_word")
+        .where(F.col("_bits").bitwiseAND(bits) == bits)
+        .drop("_word", "_bits")
+    )
+
+
+def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows of ``stored`` whose key occurs in ``keys``, null matching null."""
+    likely = likely_matches(stored, keys)
+    return likely if is_small(keys) else join_null_safe(likely, keys.distinct(), keys.columns, "left_semi")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import named, project
 from cyclemart.functions.money import total
 from cyclemart.operators.joins import union_all
 
@@ -14,7 +14,7 @@ from cyclemart.operators.joins import union_all
 class RangeSum(NamedTuple):
     """The sum of ``measure`` from ``start`` (None: from the beginning) until before ``end``.
 
-    The bounds are non-null date expressions, and ``start`` is not after ``end``.
+    The bounds name date columns without nulls, and ``start`` is not after ``end``.
     """
 
     measure: str
@@ -32,20 +32,20 @@ def with_range_sums(rows: DataFrame, daily: DataFrame, key: str, day: str, **sum
     bounds = list(dict.fromkeys(bound for span in sums.values() for bound in (span.start, span.end) if bound))
     measures = list(dict.fromkeys(span.measure for span in sums.values()))
 
-    probes = rows.selectExpr(key, "struct(*) AS _row", f"posexplode(array({', '.join(bounds)})) AS (_bound, {day})")
-    days_before = f"PARTITION BY {key} ORDER BY {day}, _bound NULLS LAST ROWS UNBOUNDED PRECEDING"
-    readings = project(
-        union_all([probes, daily.select(key, day, *measures)]),
-        [key, "_row", "_bound", *measures],
-        **{measure: f"sum({measure}) OVER ({days_before})" for measure in measures},
-    ).where("_bound IS NOT NULL")
-
-    def difference(span: RangeSum) -> str:
-        opening = f"WHEN {bounds.index(span.start)} THEN -{span.measure}" if span.start else ""
-        return total(f"CASE _bound WHEN {bounds.index(span.end)} THEN {span.measure} {opening} END")
-
-    return (
-        readings.groupBy(key, "_row")
-        .agg(*named(**{name: difference(span) for name, span in sums.items()}))
-        .selectExpr("_row.*", *sums)
+    probes = rows.select(key, F.struct("*").alias("_row"), F.posexplode(F.array(*bounds)).alias("_bound", day))
+    probes_first = Window.partitionBy(key).orderBy(day, F.asc_nulls_last("_bound"))
+    days_before = probes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    readings = (
+        union_all([probes, daily.select(key, day, *measures)])
+        .withColumns({measure: F.sum(measure).over(days_before) for measure in measures})
+        .where(F.isnotnull("_bound"))
     )
+    is_at = {bound: F.col("_bound") == place for place, bound in enumerate(bounds)}
+
+    def difference(span: RangeSum) -> Column:
+        reading = F.col(span.measure)
+        signed = F.when(is_at[span.end], reading)
+        return total(signed.when(is_at[span.start], -reading) if span.start else signed)
+
+    differences = [difference(span).alias(name) for name, span in sums.items()]
+    return readings.groupBy(key, "_row").agg(*differences).select("_row.*", *sums)

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import named
+from cyclemart.functions.columns import ColumnOrName, named
 from cyclemart.operators.joins import join_null_safe
 from cyclemart.storage.scratch import materialize
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each key's first row by the sort terms ``order``. Null is a key value like any other.
 
     Spark plans this filter as a partial ``WindowGroupLimit``: every map task sends one row per key
     into the shuffle, so a key with billions of rows or copies never reaches a single task.
     """
-    window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
-    return rows.selectExpr("*", f"row_number() OVER ({window}) AS _rank").where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number each group's rows from 1 by ``order`` without sorting a group in one task.
 
     The rows are range-sorted across the cluster and stored, which fixes each row's chunk and its
@@ -30,13 +31,13 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     placed = materialize(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .selectExpr("*", "spark_partition_id() AS _chunk", "monotonically_increasing_id() AS _place")
+        .withColumns({"_chunk": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     chunk = [*group, "_chunk"]
-    through_chunk = f"sum(_size) OVER (PARTITION BY {', '.join(group)} ORDER BY _chunk)"
+    rows_before = F.sum("_size").over(Window.partitionBy(*group).orderBy("_chunk")) - F.col("_size")
     shifts = (
         placed.groupBy(*chunk)
-        .agg(*named(_size="count(*)", _first_place="min(_place)"))
-        .selectExpr(*chunk, f"{through_chunk} - _size - _first_place + 1 AS _shift")
+        .agg(*named(_size=F.count("*"), _first_place=F.min("_place")))
+        .select(*chunk, (rows_before - F.col("_first_place") + 1).alias("_shift"))
     )
-    return join_null_safe(placed, shifts, chunk).selectExpr(*rows.columns, f"_place + _shift AS {name}")
+    return join_null_safe(placed, shifts, chunk).select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

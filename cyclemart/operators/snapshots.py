@@ -5,43 +5,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import derive, literal
+from cyclemart.functions.columns import ColumnOrName
 from cyclemart.operators.ranking import first_per_key
 
 
-def _dates(snapshots: Sequence[date]) -> str:
-    return f"array({', '.join(map(literal, snapshots))})"
+def _dates(snapshots: Sequence[date]) -> Column:
+    return F.split(F.lit(",".join(map(date.isoformat, snapshots))), ",").cast("array<date>")
+
+
+def _first_after(day: str, snapshots: Sequence[date]) -> Column:
+    """The place, counted from 1, of the first of ``snapshots`` that lies after the column ``day``."""
+    cases = [f"WHEN {day} < DATE '{snapshot}' THEN {place}" for place, snapshot in enumerate(snapshots, 1)]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def seen_at_snapshots(rows: DataFrame, known_on: str, snapshots: Sequence[date]) -> DataFrame:
     """Repeat each row for every ``snapshot_date`` that lies after the date ``known_on``."""
-    return derive(rows, snapshot_date=f"explode({_dates(sorted(set(snapshots)))})").where(f"{known_on} < snapshot_date")
+    repeated = rows.withColumn("snapshot_date", F.explode(_dates(sorted(set(snapshots)))))
+    return repeated.where(F.col(known_on) < F.col("snapshot_date"))
 
 
 def best_at_snapshots(
-    rows: DataFrame, key: Sequence[str], known_on: str, order: Sequence[str], snapshots: Sequence[date]
+    rows: DataFrame, key: Sequence[str], known_on: Column, order: Sequence[ColumnOrName], snapshots: Sequence[date]
 ) -> DataFrame:
     """For each key and ``snapshot_date``, the first row by ``order`` among those known before that date.
 
-    ``known_on`` is a date expression. Rows are cut down to one per key and gap between snapshots
-    before anything is repeated, so the window below sees at most one row per snapshot.
+    Rows are cut down to one per key and gap between snapshots before anything is repeated, so the
+    window per key sees at most one row per snapshot.
     """
     snapshots = sorted(set(snapshots))
-    known = derive(rows, _known_on=known_on).where(f"_known_on < {literal(snapshots[-1])}")
+    known = rows.withColumn("_known_on", known_on).where(F.col("_known_on") < snapshots[-1])
     if len(snapshots) == 1:
-        return first_per_key(known, key, order).selectExpr(*rows.columns, f"{literal(snapshots[0])} AS snapshot_date")
+        return first_per_key(known, key, order).drop("_known_on").withColumn("snapshot_date", F.lit(snapshots[0]))
 
-    first_sight = " ".join(f"WHEN _known_on < {literal(day)} THEN {place}" for place, day in enumerate(snapshots, 1))
-    contenders = first_per_key(derive(known, _from=f"CASE {first_sight} END"), [*key, "_from"], order)
+    contenders = first_per_key(known.withColumn("_from", _first_after("_known_on", snapshots)), [*key, "_from"], order)
 
     # A row holds from the snapshot that first sees it until the first one that sees a better row.
-    better_rows = (
-        f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    better_rows = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    until = F.coalesce(F.min("_from").over(better_rows), F.lit(len(snapshots) + 1))
     return (
-        derive(contenders, _until=f"coalesce(min(_from) OVER ({better_rows}), {len(snapshots) + 1})")
-        .where("_from < _until")
-        .selectExpr(*rows.columns, f"explode(slice({_dates(snapshots)}, _from, _until - _from)) AS snapshot_date")
+        contenders.withColumn("_held", until - F.col("_from"))
+        .where("_held > 0")
+        .withColumn("snapshot_date", F.explode(F.slice(_dates(snapshots), "_from", "_held")))
+        .drop("_known_on", "_from", "_held")
     )

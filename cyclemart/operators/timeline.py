@@ -1,121 +1,154 @@
 """Operators over the versions of a key in time order.
 
-A plain window would sort all versions of a key in one task. These operators cut each timeline
-into slices of an hour and work within the slices first. Only the rows at the edges of a slice
-then meet in a window per key, so that window is bounded by the calendar and not by the data.
-
-Times are non-null ``timestamp_ntz`` values and unique within a key, unless stated otherwise.
+Ordinary keys take a plain window: one shuffle and one sort, which every later step reuses. That
+would put all versions of a hot key in one task, so its timeline is cut into slices of an hour
+instead. Only the rows at the edges of the slices meet in a window per key, and their number is
+bounded by the calendar and not by the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import derive, named, project
+from cyclemart.functions.columns import all_of, all_present, named
+from cyclemart.functions.dates import time_literal
 from cyclemart.operators.joins import union_all
-
-OPEN_END = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
-
-
-def _slice_of(time: str) -> str:
-    return f"unix_date(date({time})) * 24 + hour({time})"
-
-
-def _in_lanes(rows: DataFrame, key: str, lane: str) -> DataFrame:
-    # Asked for by name: on input that is partitioned by the key alone, Spark would skip this shuffle.
-    return derive(rows, _lane=lane).repartition(key, "_lane")
-
-
-def _along(key: str, time: str) -> str:
-    return f"OVER (PARTITION BY {key}, _lane ORDER BY {time})"
-
-
-def differs_from_previous(columns: Sequence[str]) -> str:
-    """For ``compare_with_previous``: true in a key's first row and wherever one of ``columns`` changed."""
-    same = " AND ".join(f"previous.{column} <=> {column}" for column in columns)
-    return f"(previous IS NULL OR NOT ({same}))"
-
-
-def compare_with_previous(
-    rows: DataFrame, key: str, time: str, remembered: Sequence[str], **comparisons: str
+from cyclemart.operators.ranking import first_per_key
+from cyclemart.operators.skew import hot_keys, is_among
+
+# Where the validity of a current version ends.
+OPEN_END = datetime(9999, 12, 31)
+
+
+def _slice_of(time: str) -> Column:
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+
+
+def differs_from_previous(tracked: Sequence[str]) -> Column:
+    """After ``Timeline.with_previous``: true in a key's first row and wherever one of ``tracked`` changed."""
+    return F.isnull("previous") | ~all_of(F.equal_null(name, f"previous.{name}") for name in tracked)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """One row per ``key`` and ``time``, with the rows of hot keys, if there are any, held apart."""
+
+    key: str
+    time: str
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        key: str,
+        time: str,
+        rival_order: Sequence[Column] = (),
+        hot_values: Sequence[Any] | None = None,
+    ) -> Timeline:
+        """Line up ``rows``, looking for the hot values of ``key`` unless they are given.
+
+        With a ``rival_order``, the first by that order stands for the rows that share a key and a
+        time, and rows without a time are left out. Without one there must be no such rows.
+        """
+        hot_values = hot_keys(rows, key) if hot_values is None else hot_values
+        ordinary, hot = rows, None
+        if hot_values:
+            is_hot = is_among(key, hot_values)
+            ordinary, hot = rows.where(~is_hot), rows.where(is_hot)
+        if not rival_order:
+            return cls(key, time, ordinary, hot)
+
+        # Null times come first, so none of them differs from the time before it.
+        time_before = F.lag(time).over(Window.partitionBy(key).orderBy(time, *rival_order))
+        ordinary = ordinary.withColumn("_lost", F.equal_null(time, time_before)).where("NOT _lost").drop("_lost")
+        if hot is not None:
+            hot = first_per_key(hot.where(F.isnotnull(time)), [key, time], rival_order)
+        return cls(key, time, ordinary, hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows as one frame."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Apply a row-wise ``step``, such as a filter or a projection, that leaves key and time as they are."""
+        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
+
+    def with_previous(self, remembered: Sequence[str], within: Sequence[str] = ()) -> Timeline:
+        """Add the struct ``previous``: the ``remembered`` columns of the row just before, null in the first row.
+
+        Only rows that agree in the columns ``within`` follow each other.
+        """
+        return self._with_neighbour("previous", F.lag(F.struct(*remembered)), within)
+
+    def changes(self, tracked: Sequence[str]) -> Timeline:
+        """Keep each key's first row and those in which one of ``tracked`` differs from the row before."""
+        is_change = differs_from_previous(tracked)
+        return self.with_previous(tracked).transform(lambda rows: rows.where(is_change).drop("previous"))
+
+    def intervals(self) -> DataFrame:
+        """A slowly changing dimension of type 2: each row holds from ``valid_from`` until before ``valid_to``.
+
+        A key's last row ``is_current`` and holds until ``OPEN_END``.
+        """
+        ended = self._with_neighbour("valid_to", F.lead(self.time)).rows
+        validity = {"valid_to": F.coalesce("valid_to", time_literal(OPEN_END)), "is_current": F.isnull("valid_to")}
+        return ended.withColumnRenamed(self.time, "valid_from").withColumns(validity)
+
+    def _with_neighbour(self, name: str, neighbour: Column, within: Sequence[str] = ()) -> Timeline:
+        """Add ``neighbour``, a ``lag`` or ``lead`` by one row of a value that is never null."""
+        line = [self.key, *within]
+        ordinary = self.ordinary.withColumn(name, neighbour.over(Window.partitionBy(*line).orderBy(self.time)))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+
+        lane = Window.partitionBy(*line, "_lane").orderBy(self.time)
+        is_inside = F.lag(self.time).over(lane).isNotNull() & F.lead(self.time).over(lane).isNotNull()
+        sliced = self.hot.withColumn("_lane", _slice_of(self.time))
+        # The first and last row of every slice move to the lane null, where they find the neighbour they lack.
+        edges_apart = sliced.withColumns({name: neighbour.over(lane), "_lane": F.when(is_inside, F.col("_lane"))})
+        stitched = edges_apart.withColumn(name, F.coalesce(name, neighbour.over(lane)))
+        return replace(self, ordinary=ordinary, hot=stitched.drop("_lane"))
+
+
+def as_of_join(
+    events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str, hot_values: Sequence[Any]
 ) -> DataFrame:
-    """Add one column per comparison: an expression over the row and the struct ``previous``.
-
-    ``previous`` holds the ``remembered`` columns of the key's row just before, and is null in the
-    key's first row.
-    """
-    along = _along(key, time)
-    previous = f"lag(struct({', '.join(remembered)})) {along}"
-
-    sliced = derive(_in_lanes(rows, key, _slice_of(time)), previous=previous, _next_time=f"lead({time}) {along}")
-    sliced = derive(sliced, _opens_slice="previous IS NULL", **comparisons)
-
-    stitched = derive(_in_lanes(sliced, key, "IF(_opens_slice OR _next_time IS NULL, NULL, _lane)"), previous=previous)
-    settled = {name: f"IF(_opens_slice, {comparison}, {name})" for name, comparison in comparisons.items()}
-    return project(stitched, [*rows.columns, *comparisons], **settled)
-
-
-def validity_intervals(rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
-    """A slowly changing dimension of type 2: one row per stretch in which ``tracked`` stays the same.
-
-    ``time`` becomes ``valid_from``. ``valid_to`` is exclusive, and ``OPEN_END`` in the row that
-    ``is_current``.
-    """
-    along = _along(key, time)
-    previous = f"lag(struct({', '.join(tracked)})) {along}"
-    is_change = differs_from_previous(tracked)
-
-    sliced = derive(_in_lanes(rows, key, _slice_of(time)), previous=previous).where(is_change)
-    sliced = derive(sliced, _place=f"row_number() {along}", _until=f"lead({time}) {along}")
-
-    # A slice's first row may only continue the stretch before it, which then ends at the second row.
-    stitched = derive(_in_lanes(sliced, key, "IF(_place <= 2 OR _until IS NULL, NULL, _lane)"), previous=previous)
-    stitched = derive(stitched.where(f"_place > 1 OR {is_change}"), _until=f"coalesce(_until, lead({time}) {along})")
-    return stitched.selectExpr(
-        *[column for column in rows.columns if column != time],
-        f"{time} AS valid_from",
-        f"coalesce(_until, {OPEN_END}) AS valid_to",
-        "_until IS NULL AS is_current",
-    )
-
-
-def as_of_join(events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str) -> DataFrame:
     """Give every event the columns of its key's latest state at or before the event, else nulls.
 
     Events and states are sorted together instead of being joined, so the work is linear in both.
-    Each slice with events is first given the state that held when it began. Events may repeat
-    and may lack a key or a time.
+    The ``hot_values`` of the key are sorted slice by slice, each slice being given the state that
+    held when it began. Events may repeat and may lack a key or a time; states may not.
     """
-    state_columns = [column for column in states.columns if column != key]
-    can_match = f"{key} IS NOT NULL AND {event_time} IS NOT NULL"
-    asked = derive(
-        events,
-        _time=event_time,
-        _lane=f"IF({can_match}, {_slice_of(event_time)}, hash({', '.join(events.columns)}))",
-    )
-    marks = states.selectExpr(
-        key,
-        f"{state_time} AS _time",
-        f"{_slice_of(state_time)} AS _lane",
-        f"struct({', '.join(state_columns)}) AS _state",
-    )
-
-    earlier_slices = f"PARTITION BY {key} ORDER BY _lane ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    openings = (
-        union_all([marks, asked.where(can_match).select(key, "_lane")])
-        .groupBy(key, "_lane")
-        .agg(*named(_closing="max_by(_state, _time)", _has_events="bool_or(_state IS NULL)"))
-        .selectExpr(key, "_lane", "_has_events", f"last(_closing, true) OVER ({earlier_slices}) AS _state")
-        .where("_has_events AND _state IS NOT NULL")
-        .selectExpr(key, "_lane", f"_state.{state_time} AS _time", "_state")
-    )
-
-    so_far = f"PARTITION BY {key}, _lane ORDER BY _time NULLS FIRST, _state IS NULL ROWS UNBOUNDED PRECEDING"
-    merged = union_all([asked, marks, openings]).repartition(key, "_lane")
-    return (
-        derive(merged, _found=f"last(_state, true) OVER ({so_far})")
-        .where("_state IS NULL")
-        .selectExpr(*events.columns, "_found.*")
-    )
+    is_hot = is_among(key, hot_values)
+    lane = F.when(is_hot, _slice_of("_time")).otherwise(0)
+    can_match = all_present(key, "_time")
+    asked = events.withColumn("_time", F.col(event_time))
+    asked = asked.withColumn("_lane", F.when(can_match, lane).otherwise(F.hash(*events.columns)))
+    state = F.struct(*[name for name in states.columns if name != key])
+    marks = states.select(key, *named(_time=F.col(state_time), _state=state)).withColumn("_lane", lane)
+    merged = union_all([asked, marks])
+
+    if hot_values:
+        earlier_slices = Window.partitionBy(key).orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
+        openings = (
+            merged.where(is_hot & can_match)
+            .groupBy(key, "_lane")
+            .agg(F.max_by("_state", f"_state.{state_time}").alias("_closing"))
+            .select(key, "_lane", F.last("_closing", ignorenulls=True).over(earlier_slices).alias("_state"))
+            .where(F.isnotnull("_state"))
+        )
+        merged = union_all([merged, openings.withColumn("_time", F.col("_state")[state_time])])
+
+    states_first = Window.partitionBy(key, "_lane").orderBy(F.asc_nulls_first("_time"), F.isnull("_state"))
+    so_far = states_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = merged.withColumn("_found", F.last("_state", ignorenulls=True).over(so_far))
+    return found.where(F.isnull("_state")).select(*events.columns, "_found.*")

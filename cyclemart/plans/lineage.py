@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclemart.features import cycles as cycle_features
-from cyclemart.features import engagement as engagement_features
-from cyclemart.features import payments as payment_features
-from cyclemart.features import training_table
 from cyclemart.marts import activity, churn, dimensions, payment_fact, subscriptions
+from cyclemart.operators.skew import spread
+from cyclemart.operators.timeline import Timeline
 from cyclemart.periods import Periods
 from cyclemart.sources.tables import read_table
-from cyclemart.staging import conformance, crm, engagement, payments, providers
-from cyclemart.storage.concurrency import run_together
-from cyclemart.storage.scratch import materialize
+from cyclemart.staging import conformance, crm, payments, providers
 from cyclemart.vault import history, stage
+from cyclemart.vault.model import SUBSCRIPTION_STATE
 
 Sources = Callable[[str], DataFrame]
 
@@ -31,43 +27,59 @@ def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
 class Models:
     """The models from staging to the marts, over ``source``, which gives a source table by its name.
 
-    Nothing runs until a frame is used, and Spark then plans it from the sources in one piece. A job
-    that has stored a model assigns the stored frame to its attribute, and later models read that.
+    No model is computed until it is used, and Spark then plans it from the sources in one piece.
+    Models that are given as ``stored`` frames are read from those instead.
     """
 
-    def __init__(self, source: Sources, periods: Periods = Periods()) -> None:
+    def __init__(self, source: Sources, periods: Periods = Periods(), **stored: DataFrame) -> None:
+        if unknown := [name for name in stored if not isinstance(getattr(Models, name, None), cached_property)]:
+            raise ValueError(f"unknown models: {', '.join(unknown)}")
         self.source = source
         self.periods = periods
+        self._stored = stored
+        vars(self).update(stored)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Models:
         """The models over the source tables in ``data_dir``."""
         return cls(folder_sources(spark, data_dir))
 
+    def reading(self, **stored: DataFrame) -> Models:
+        """The same models, with more of them read from ``stored`` frames."""
+        return Models(self.source, self.periods, **(self._stored | stored))
+
+    # Payments
+
+    @cached_property
+    def raw_payments(self) -> DataFrame:
+        return spread(self.source("payments_raw"), *payments.VERSION_KEY)
+
     @cached_property
     def typed_payments(self) -> DataFrame:
-        return payments.type_payments(self.source("payments_raw"))
+        return payments.type_payments(self.raw_payments)
 
     @cached_property
     def staged_payments(self) -> DataFrame:
         return payments.distinct_versions(self.typed_payments)
 
     @cached_property
-    def payment_versions(self) -> DataFrame:
-        return stage.dated_payments(self.staged_payments)
+    def vault_stage(self) -> DataFrame:
+        return stage.hashed_payments(payments.keyed_versions(self.staged_payments))
 
-    @cached_property
-    def current_payments(self) -> DataFrame:
-        return payment_fact.with_payment_day(payments.current_versions(self.typed_payments))
+    def payment_versions(self, *columns: str) -> Timeline:
+        """The ``columns`` of every payment version."""
+        return payments.version_timeline(self.typed_payments, columns)
+
+    def current_payments(self, *columns: str) -> DataFrame:
+        """The date, the time and the ``columns`` of every payment's newest version."""
+        return payment_fact.with_payment_day(payments.current_versions(self.typed_payments, ["payment_date", *columns]))
+
+    # Providers
 
     @cached_property
     def staged_providers(self) -> DataFrame:
         return providers.stage_providers(self.source("providers_raw"))
 
-    @cached_property
-    def provider_versions(self) -> DataFrame:
-        return stage.dated_providers(providers.provider_versions(self.staged_providers))
-
     @cached_property
     def current_providers(self) -> DataFrame:
         return providers.current_providers(self.staged_providers)
@@ -76,6 +88,10 @@ class Models:
     def provider_ids(self) -> DataFrame:
         return providers.known_provider_ids(self.staged_providers)
 
+    @cached_property
+    def staged_crm_providers(self) -> DataFrame:
+        return crm.stage_crm_providers(self.source("crm_providers"))
+
     @cached_property
     def current_crm_providers(self) -> DataFrame:
         return crm.current_crm_providers(self.source("crm_providers"))
@@ -84,21 +100,24 @@ class Models:
     def conformed_providers(self) -> DataFrame:
         return conformance.conform_providers(self.current_providers, self.current_crm_providers)
 
+    # Subscriptions
+
     @cached_property
     def programs(self) -> DataFrame:
         return crm.stage_programs(self.source("crm_order_types"))
 
     @cached_property
-    def subscription_versions(self) -> DataFrame:
-        return crm.with_program_terms(crm.stage_subscriptions(self.source("crm_providers")), self.programs)
+    def subscription_versions(self) -> Timeline:
+        return crm.subscription_timeline(self.source("crm_providers"), self.programs)
 
     @cached_property
     def subscription_states(self) -> DataFrame:
-        return self.subscription_versions.where(crm.HAS_CYCLE)
+        return self.subscription_versions.rows.where("has_cycle").withColumnRenamed("updated_at", "ldts")
 
     @cached_property
     def subscription_history(self) -> DataFrame:
-        return history.subscription_history(self.subscription_states)
+        states = self.subscription_versions.transform(lambda versions: versions.where("has_cycle"))
+        return history.subscription_history(states.changes(SUBSCRIPTION_STATE))
 
     @cached_property
     def cycles(self) -> DataFrame:
@@ -116,6 +135,8 @@ class Models:
     def monthly_scores(self) -> DataFrame:
         return subscriptions.scores_at(self.source("churn_scores"), self.periods.closes)
 
+    # Marts
+
     @cached_property
     def dim_provider(self) -> DataFrame:
         return dimensions.provider_dimension(self.conformed_providers, self.current_providers)
@@ -134,7 +155,13 @@ class Models:
 
     @cached_property
     def daily_totals(self) -> DataFrame:
-        return activity.of_known_providers(activity.daily_totals(self.current_payments), self.provider_ids)
+        current = self.current_payments("provider_id", "order_id", *payments.AMOUNTS, "is_refund")
+        return activity.of_known_providers(activity.daily_totals(current), self.provider_ids)
+
+    @cached_property
+    def daily_earnings(self) -> DataFrame:
+        current = self.current_payments("provider_id", "total_amount", "profit_amount")
+        return activity.of_known_providers(activity.daily_earnings(current), self.provider_ids)
 
     @cached_property
     def daily_metrics(self) -> DataFrame:
@@ -148,74 +175,13 @@ class Models:
             monthly_scores=self.monthly_scores,
             subscribers=self.subscribers,
             programs=self.programs,
-            daily=self.daily_totals,
+            daily=self.daily_earnings,
         )
 
     @cached_property
     def churn_monthly(self) -> DataFrame:
-        return churn.churn_monthly(self.subscription_mart, self.daily_totals)
+        return churn.churn_monthly(self.subscription_mart, self.daily_earnings)
 
     @cached_property
     def risk_snapshot(self) -> DataFrame:
-        return churn.risk_snapshot(self.subscription_mart, self.daily_totals, self.periods.last_close)
-
-
-class Features:
-    """The feature groups over ``models`` at each of ``snapshots``, by default the feature snapshot alone."""
-
-    def __init__(self, models: Models, snapshots: Sequence[date] | None = None) -> None:
-        self.models = models
-        self.snapshots = snapshots or [models.periods.feature_snapshot]
-
-    @classmethod
-    def over(cls, spark: SparkSession, data_dir: str) -> Features:
-        """The features at the feature snapshot over the source tables in ``data_dir``."""
-        return cls(Models.over(spark, data_dir))
-
-    @cached_property
-    def payments(self) -> DataFrame:
-        return payment_fact.payments_at(self.models.typed_payments, self.snapshots)
-
-    @cached_property
-    def activity(self) -> DataFrame:
-        return activity.order_activity(self.payments, payment_features.KEY)
-
-    @cached_property
-    def recent_payments(self) -> DataFrame:
-        return payment_features.provider_totals(activity.payment_shares(self.payments), payment_features.RECENT_WINDOWS)
-
-    @cached_property
-    def status(self) -> DataFrame:
-        return subscriptions.status_at(self.models.subscription_states, self.snapshots)
-
-    @cached_property
-    def status_with_history(self) -> DataFrame:
-        known_cycles = subscriptions.cycles_at(self.models.subscription_states, self.snapshots)
-        return cycle_features.current_cycles_with_history(known_cycles)
-
-    @cached_property
-    def crm(self) -> DataFrame:
-        activities = engagement.clean_activities(self.models.source("crm_activities"))
-        return engagement_features.crm_features(activities, self.snapshots)
-
-    @cached_property
-    def calls(self) -> DataFrame:
-        calls = engagement.clean_calls(self.models.source("call_center_calls"))
-        return engagement_features.call_features(calls, self.snapshots)
-
-    @cached_property
-    def cases(self) -> DataFrame:
-        return training_table.labelled_cases(self.models.monthly_outcomes, self.models.subscribers, self.snapshots)
-
-    def wide_table(self) -> DataFrame:
-        """All features side by side. This first computes and stores the three inputs that they share."""
-        shared = (self.status_with_history, self.models.subscribers, self.activity)
-        stored = run_together(self.activity.sparkSession, *[partial(materialize, rows) for rows in shared])
-        self.status_with_history, self.models.subscribers, self.activity = stored
-        return training_table.assemble(
-            current=self.status_with_history,
-            subscribers=self.models.subscribers,
-            activity=self.activity,
-            crm=self.crm,
-            calls=self.calls,
-        )
+        return churn.risk_snapshot(self.subscription_mart, self.daily_earnings, self.periods.last_close)

@@ -6,35 +6,45 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cyclemart.analytics import churn_model
-from cyclemart.analytics.churn_model import CHURN_SCORES, LABEL
-from cyclemart.features.payments import KEY
-from cyclemart.functions.expressions import literal
-from cyclemart.plans.lineage import Features, Models
+from cyclemart.features import cycles, payments
+from cyclemart.features.training_table import LABEL
+from cyclemart.marts.churn import expected_lost_profit
+from cyclemart.plans.feature_set import FeatureSet
+from cyclemart.plans.lineage import Models
 from cyclemart.storage.concurrency import run_together
 from cyclemart.storage.scratch import materialize
-from cyclemart.storage.warehouse import Table, Warehouse
+from cyclemart.storage.table import Table
+from cyclemart.storage.warehouse import Warehouse
 
+CHURN_SCORES = Table("churn_model_scores")
 CHURN_FORECAST = Table("churn_forecast")
 
 
+def _subscribed(features: FeatureSet) -> DataFrame:
+    """The training table's rows of the providers that had not churned at their snapshot."""
+    return features.wide_table(*cycles.KEY, "churn_label").where(F.col("churn_label") != "CHURNED")
+
+
 def learn(models: Models) -> tuple[LogisticRegressionModel, DataFrame]:
     """Train on the snapshots before the feature snapshot; return the model and that snapshot's encoded cases.
 
     The last training outcomes are known by the feature snapshot, so its cases are a fair test.
     """
-    features = Features(models, models.periods.training_snapshots)
-    labelled = features.wide_table().join(features.cases.select(*KEY, LABEL), list(KEY))
-    cases = materialize(churn_model.encode(labelled, *KEY, LABEL))
-    is_past = f"snapshot_date < {literal(models.periods.feature_snapshot)}"
-    return churn_model.train(cases.where(is_past)), cases.where(f"NOT {is_past}")
+    rows = _subscribed(FeatureSet(models, models.periods.training_snapshots))
+    labelled = rows.join(models.monthly_outcomes.select(*cycles.KEY, LABEL), list(cycles.KEY))
+    cases = materialize(churn_model.encode(labelled, *payments.KEY, LABEL))
+    is_past = F.col("snapshot_date") < models.periods.feature_snapshot
+    return churn_model.train(cases.where(is_past)), cases.where(~is_past)
 
 
 def train_and_test(warehouse: Warehouse, models: Models) -> DataFrame:
     """Train and save the model, and store its scores for the held-out snapshot beside the true outcomes."""
     model, held_out = learn(models)
-    scores = churn_model.score(model, held_out).select("provider_id", "churn_probability", "churn_probability_band", LABEL)
+    scored = churn_model.score(model, held_out)
+    scores = scored.select("provider_id", "churn_probability", "churn_probability_band", LABEL)
     with warehouse.load() as load:
         run_together(load.spark, lambda: churn_model.save_model(load, model), lambda: load.replace(CHURN_SCORES, scores))
     return warehouse.register(CHURN_SCORES)
@@ -42,10 +52,8 @@ def train_and_test(warehouse: Warehouse, models: Models) -> DataFrame:
 
 def forecast(warehouse: Warehouse, models: Models, snapshot: date) -> DataFrame:
     """Score the providers that have not churned at ``snapshot`` with the saved model, and store the scores."""
-    features = Features(models, [snapshot])
-    table = features.wide_table()
-    subscribed = features.status_with_history.where("churn_label <> 'CHURNED'").join(models.subscribers, "crm_provider_id")
-    cases = churn_model.encode(table.join(subscribed.select(*KEY), list(KEY)), *KEY, "days_to_cycle_end", "cycle_profit_total")
-    scores = churn_model.score(churn_model.current_model(warehouse), cases)
-    at_stake = "churn_probability * double(greatest(cycle_profit_total, 0)) AS lost_profit_expected"
-    return warehouse.publish(CHURN_FORECAST, scores.selectExpr("*", at_stake))
+    model = churn_model.current_model(warehouse)
+    rows = _subscribed(FeatureSet(models, [snapshot]))
+    scores = churn_model.score(model, churn_model.encode(rows, *payments.KEY, "days_to_cycle_end", "cycle_profit_total"))
+    at_stake = scores.withColumn("lost_profit_expected", expected_lost_profit("cycle_profit_total"))
+    return warehouse.save_table(CHURN_FORECAST, at_stake)

@@ -12,7 +12,8 @@ from cyclemart.staging.conformance import conformance_conflicts
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 23 declared tests of the raw payment and provider tables, with their failures."""
-    return checks.source_report(read_table(spark, data_dir, "payments_raw"), read_table(spark, data_dir, "providers_raw"))
+    models = Models.over(spark, data_dir)
+    return checks.source_report(models.raw_payments, models.source("providers_raw"))
 
 
 def dq_duplicate_provider_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,18 +33,20 @@ def dq_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_updated_before_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payment and provider rows that claim an update before their creation."""
-    return listings.backdated_rows(read_table(spark, data_dir, "payments_raw"), read_table(spark, data_dir, "providers_raw"))
+    source = Models.over(spark, data_dir).source
+    return listings.backdated_rows(source("payments_raw"), source("providers_raw"))
 
 
 def dq_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment column, the values that typing silently turns into nulls."""
-    return listings.unreadable_values(read_table(spark, data_dir, "payments_raw"))
+    return listings.unreadable_values(Models.over(spark, data_dir).raw_payments)
 
 
 def orphan_payment_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that the fact credits to no provider, by the id that the payments name."""
     models = Models.over(spark, data_dir)
-    return listings.orphan_providers(models.current_payments, models.provider_ids)
+    current = models.current_payments("provider_id", "updated_at", "total_amount")
+    return listings.orphan_providers(current, models.provider_ids)
 
 
 def provider_conformance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

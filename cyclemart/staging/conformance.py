@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import named, stacked
+from cyclemart.functions.columns import named, stacked
 from cyclemart.operators.joins import union_all
 
 SHARED_FIELDS = ("first_name", "last_name", "city", "state", "email_sha256", "phone_sha256")
@@ -12,12 +13,11 @@ SHARED_FIELDS = ("first_name", "last_name", "city", "state", "email_sha256", "ph
 
 def _paired_by_npi(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
     """Per NPI, the structs ``source`` and ``crm``: each system's record with the least id, or null."""
-    fields = ", ".join(SHARED_FIELDS)
     records = union_all([
-        pharmacy.selectExpr("npi", f"struct(provider_id, {fields}, is_active) AS source"),
-        crm.selectExpr("npi", f"struct(crm_provider_id, {fields}) AS crm"),
+        pharmacy.select("npi", F.struct("provider_id", *SHARED_FIELDS, "is_active").alias("source")),
+        crm.select("npi", F.struct("crm_provider_id", *SHARED_FIELDS).alias("crm")),
     ])
-    return records.where("npi IS NOT NULL").groupBy("npi").agg(*named(source="min(source)", crm="min(crm)"))
+    return records.where(F.isnotnull("npi")).groupBy("npi").agg(*named(source=F.min("source"), crm=F.min("crm")))
 
 
 def conform_providers(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
@@ -25,14 +25,13 @@ def conform_providers(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
 
     A provider that only the CRM knows gets the id ``crm:<crm_provider_id>``.
     """
-    return _paired_by_npi(pharmacy, crm).selectExpr(
+    return _paired_by_npi(pharmacy, crm).select(
         "npi",
-        "coalesce(source.provider_id, concat('crm:', crm.crm_provider_id)) AS provider_id",
+        F.coalesce("source.provider_id", F.concat(F.lit("crm:"), "crm.crm_provider_id")).alias("provider_id"),
         "crm.crm_provider_id",
-        *[f"coalesce(crm.{field}, source.{field}) AS {field}" for field in SHARED_FIELDS],
+        *[F.coalesce(f"crm.{field}", f"source.{field}").alias(field) for field in SHARED_FIELDS],
         "source.is_active",
-        "source IS NOT NULL AS in_source",
-        "crm IS NOT NULL AS in_crm",
+        *named(in_source=F.isnotnull("source"), in_crm=F.isnotnull("crm")),
     )
 
 
@@ -41,7 +40,7 @@ def conformance_conflicts(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
     pairs = {field: [f"source.{field}", f"crm.{field}"] for field in SHARED_FIELDS}
     return (
         _paired_by_npi(pharmacy, crm)
-        .selectExpr("*", stacked(pairs, "field_name", "source_value", "crm_value"))
-        .where("source_value <> crm_value")
-        .selectExpr("npi", "field_name", "source.provider_id", "crm.crm_provider_id", "source_value", "crm_value")
+        .select("*", stacked(pairs, "field_name", "source_value", "crm_value"))
+        .where(F.col("source_value") != F.col("crm_value"))
+        .select("npi", "field_name", "source.provider_id", "crm.crm_provider_id", "source_value", "crm_value")
     )

@@ -5,78 +5,82 @@ The CRM sends a provider's whole record after each change, so its history is the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from cyclemart.functions.expressions import derive, least_first, project
+from cyclemart.functions.columns import all_present, least_first, named
+from cyclemart.functions.money import or_zero
 from cyclemart.functions.text import trimmed
 from cyclemart.operators.joins import lookup
 from cyclemart.operators.ranking import first_per_key
-from cyclemart.staging.providers import PROFILE_CLEANING
+from cyclemart.operators.timeline import Timeline
+from cyclemart.staging.providers import COMMON_PROFILE, profile_cleaning
 
 VERSION_KEY = ("crm_provider_id", "updated_at")
-SUBSCRIPTION = (
+PROGRAM_TERMS = ("cycle_length_months", "grace_period_days")
+
+_SUBSCRIPTION = (
     "program_id", "cycle_start_date", "cycle_end_date", "subscription_status",
     "is_frozen", "frozen_from_date", "frozen_to_date",
 )
 
 # Of the rows of one version the least wins, compared in this order. The subscription comes first,
 # so its history can be settled without reading or hashing the profile.
-_RECORD = (*SUBSCRIPTION, *PROFILE_CLEANING, "created_at")
-
-HAS_CYCLE = "cycle_start_date IS NOT NULL AND cycle_end_date IS NOT NULL"
+_RECORD = (*_SUBSCRIPTION, *COMMON_PROFILE, "created_at")
 
 
-def clean_crm_rows(raw: DataFrame, values: Sequence[str] = _RECORD) -> DataFrame:
-    """The version key and the cleaned ``values`` of every row. PAUSED is another word for FROZEN."""
-    cleaned = project(
-        raw,
-        [*VERSION_KEY, *values],
-        program_id="current_order_id",
-        cycle_start_date="current_cycle_start_date",
-        cycle_end_date="current_cycle_end_date",
-        subscription_status=f"upper({trimmed('current_subscription_status')})",
-        **PROFILE_CLEANING,
-    )
-    return derive(cleaned, subscription_status="IF(subscription_status = 'PAUSED', 'FROZEN', subscription_status)")
+def _cleaned(raw: DataFrame) -> DataFrame:
+    status = F.upper(trimmed("current_subscription_status"))
+    subscription = {
+        "program_id": F.col("current_order_id"),
+        "cycle_start_date": F.col("current_cycle_start_date"),
+        "cycle_end_date": F.col("current_cycle_end_date"),
+        "subscription_status": F.when(status == "PAUSED", "FROZEN").otherwise(status),
+    }
+    return raw.withColumns(subscription | profile_cleaning()).select(*VERSION_KEY, *_RECORD)
 
 
 def stage_crm_providers(raw: DataFrame) -> DataFrame:
-    """One cleaned row per record version, with pseudonymized contacts."""
-    return first_per_key(clean_crm_rows(raw), VERSION_KEY, least_first(_RECORD))
-
-
-def stage_subscriptions(raw: DataFrame) -> DataFrame:
-    """The subscription columns of ``stage_crm_providers``."""
-    return first_per_key(clean_crm_rows(raw, SUBSCRIPTION), VERSION_KEY, least_first(SUBSCRIPTION))
+    """One cleaned row per record version, with pseudonymized contacts. PAUSED is another word for FROZEN."""
+    return first_per_key(_cleaned(raw), VERSION_KEY, least_first(_RECORD))
 
 
 def current_crm_providers(raw: DataFrame) -> DataFrame:
     """Each provider's newest row of ``stage_crm_providers``."""
-    return first_per_key(clean_crm_rows(raw), ["crm_provider_id"], ["updated_at DESC", *least_first(_RECORD)])
+    return first_per_key(_cleaned(raw), ["crm_provider_id"], [F.desc("updated_at"), *least_first(_RECORD)])
 
 
 def stage_programs(raw: DataFrame) -> DataFrame:
     """The programs, which the CRM calls order types, with trimmed names."""
-    return derive(
-        raw,
-        **{column: trimmed(column) for column in ("order_type", "program_name", "program_category")},
-        cycle_length_months="bigint(cycle_length_months)",
-        grace_period_days="bigint(grace_period_days)",
-    )
+    names = {name: trimmed(name) for name in ("order_type", "program_name", "program_category")}
+    return raw.withColumns(names | {name: F.col(name).cast("bigint") for name in PROGRAM_TERMS})
 
 
-def with_program_terms(subscriptions: DataFrame, programs: DataFrame) -> DataFrame:
-    """Add each row's cycle length and grace period, and a missing cycle end where they give one.
+def subscription_rows(raw: DataFrame, programs: DataFrame) -> DataFrame:
+    """The subscription of every CRM row with its program's terms, and whether it ``has_cycle`` dates.
 
-    ``updated_at`` becomes ``ldts``. An unknown program has no length and no days of grace.
+    A missing cycle end follows from the program's length; what the CRM sent stays as
+    ``recorded_end_date``. An unknown program has no length and no days of grace.
     """
-    terms = programs.selectExpr(
-        "order_type_id AS program_id", "cycle_length_months", "grace_period_days", "true AS is_known_program"
-    )
-    return derive(
-        lookup(subscriptions, terms, "program_id").withColumnRenamed("updated_at", "ldts"),
-        grace_period_days="coalesce(grace_period_days, 0)",
-        cycle_end_date="coalesce(cycle_end_date, add_months(cycle_start_date, int(cycle_length_months)))",
+    terms = programs.select(*named(program_id=F.col("order_type_id"), is_known_program=F.lit(True)), *PROGRAM_TERMS)
+    planned_end = F.add_months("cycle_start_date", F.col("cycle_length_months").cast("int"))
+    completed = {
+        "recorded_end_date": F.col("cycle_end_date"),
+        "cycle_end_date": F.coalesce("cycle_end_date", planned_end),
+        "grace_period_days": or_zero("grace_period_days"),
+    }
+    return (
+        lookup(_cleaned(raw).select(*VERSION_KEY, *_SUBSCRIPTION), terms, "program_id")
+        .withColumns(completed)
+        .withColumn("has_cycle", all_present("cycle_start_date", "cycle_end_date"))
     )
+
+
+def subscription_rival_order() -> list[Column]:
+    """Sort terms that choose among ``subscription_rows`` as ``stage_crm_providers`` chooses."""
+    return least_first("recorded_end_date" if name == "cycle_end_date" else name for name in _SUBSCRIPTION)
+
+
+def subscription_timeline(raw: DataFrame, programs: DataFrame) -> Timeline:
+    """One row of ``subscription_rows`` per record version."""
+    return Timeline.of(subscription_rows(raw, programs), *VERSION_KEY, subscription_rival_order())

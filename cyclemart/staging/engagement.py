@@ -3,33 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import one_of
+from cyclemart.functions.columns import all_present, named
 from cyclemart.functions.text import code, has_tag
 
 
 def clean_activities(raw: DataFrame) -> DataFrame:
     """The dated activities of known CRM ids, without their notes. Copies stay, so streams can use it."""
-    return raw.where("crm_provider_id IS NOT NULL AND occurred_at IS NOT NULL").selectExpr(
+    return raw.where(all_present("crm_provider_id", "occurred_at")).select(
         "activity_id",
         "crm_provider_id",
-        "date(occurred_at) AS activity_date",
-        f"{code('activity_type')} AS activity_type",
-        "date(due_at) AS due_date",
-        "date(completed_at) AS completed_date",
-        f"{has_tag('tags', 'renewal_failed')} AS is_failed_renewal",
+        *named(
+            activity_date=F.to_date("occurred_at"),
+            activity_type=code("activity_type"),
+            due_date=F.to_date("due_at"),
+            completed_date=F.to_date("completed_at"),
+            is_failed_renewal=has_tag("tags", "renewal_failed"),
+        ),
     )
 
 
 def clean_calls(raw: DataFrame) -> DataFrame:
     """The dated calls of known callers. A negative duration is unknown. Copies stay."""
-    return raw.where("crm_provider_id IS NOT NULL AND started_at IS NOT NULL").selectExpr(
+    duration = F.col("duration_sec").cast("bigint")
+    return raw.where(all_present("crm_provider_id", "started_at")).select(
         "call_id",
         "crm_provider_id",
-        "date(started_at) AS call_date",
-        f"{code('direction')} AS direction",
-        "IF(duration_sec >= 0, bigint(duration_sec), NULL) AS duration_sec",
-        f"{has_tag('tags', 'issue', 'complaint')} AS is_issue",
-        f"{one_of(code('script_name'), ['RENEWAL', 'RETENTION'])} AS is_retention_script",
-        f"{one_of(code('outcome'), ['RENEWED', 'UPSELL'])} AS is_successful_renewal",
+        *named(
+            call_date=F.to_date("started_at"),
+            direction=code("direction"),
+            duration_sec=F.when(duration >= 0, duration),
+            is_issue=has_tag("tags", "issue", "complaint"),
+            is_retention_script=code("script_name").isin("RENEWAL", "RETENTION"),
+            is_successful_renewal=code("outcome").isin("RENEWED", "UPSELL"),
+        ),
     )

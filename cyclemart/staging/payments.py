@@ -1,49 +1,71 @@
 """Typing raw payments and choosing among the deliveries of a payment.
 
 A version is a ``payment_id`` and its ``updated_at``. Exports overlap and are resent, so a version
-comes several times, now and then with different values. ``RIVAL_ORDER`` ranks such rivals totally,
+comes several times, now and then with different values. ``rival_order`` ranks such rivals totally,
 which makes every choice independent of the order and batching of the input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import derive, least_first, project
+from cyclemart.functions.columns import least_first
 from cyclemart.functions.parsing import parse_amount, parse_flag, parse_time
 from cyclemart.functions.text import blank_to_null, has_text
 from cyclemart.operators.ranking import first_per_key
 from cyclemart.operators.snapshots import best_at_snapshots
+from cyclemart.operators.timeline import Timeline
 from cyclemart.sources.schemas import PAYMENT_FILE_COLUMNS
 
 TIMES = ("created_at", "updated_at", "payment_date", "posting_date")
 AMOUNTS = ("copay_amount", "insurance_amount", "total_amount", "cost_amount", "profit_amount")
 CODES = ("payer_type", "payment_method", "status")
-PAYMENT_COLUMNS = ("payment_id", "order_id", "provider_id", *TIMES, *AMOUNTS, *CODES, "is_refund", "gcs_uri", "payer_id")
-
-# How each converted column is read from its raw text. A payment without a flag is no refund.
-CONVERSIONS = {
-    **{column: parse_time(column) for column in TIMES},
-    **{column: parse_amount(column) for column in AMOUNTS},
-    "is_refund": parse_flag("coalesce(is_refund, 'false')"),
-}
+PAYMENT_COLUMNS = (
+    "payment_id", "order_id", "provider_id", *TIMES, *AMOUNTS, *CODES, "is_refund", "gcs_uri", "payer_id",
+)
 
 VERSION_KEY = ("payment_id", "updated_at")
 
-# The latest creation wins, then the earliest file, then the least values.
-RIVAL_ORDER = (
-    "created_at DESC NULLS LAST",
-    "gcs_uri IS NULL",
-    "arrival ASC NULLS FIRST",
-    *least_first(["gcs_uri", "order_id", "provider_id", "payment_date", "posting_date"]),
-    *least_first([*AMOUNTS, *CODES, "is_refund", "payer_id"]),
+_FOREIGN_IDS = ("order_id", "provider_id", "payer_id")
+_TIE_BREAKERS = (
+    "gcs_uri", "order_id", "provider_id", "payment_date", "posting_date", *AMOUNTS, *CODES, "is_refund", "payer_id",
 )
-NEWEST_FIRST = ("updated_at DESC NULLS LAST", *RIVAL_ORDER)
 
-HAS_VERSION_KEY = f"{has_text('payment_id')} AND updated_at IS NOT NULL"
+
+@cache
+def conversions() -> dict[str, Column]:
+    """How each converted column is read from its raw text. A payment without a flag is no refund."""
+    return {
+        **{name: parse_time(name) for name in TIMES},
+        **{name: parse_amount(name) for name in AMOUNTS},
+        "is_refund": parse_flag(F.coalesce("is_refund", F.lit("false"))),
+    }
+
+
+def rival_order(needed: Collection[str] = PAYMENT_COLUMNS) -> list[Column]:
+    """Sort terms for the rows of one version: the latest creation, then the earliest file, then the least values.
+
+    Rivals that tie up to the last ``needed`` column are the same to the caller, so the order ends
+    there, and the columns after it are never read, typed or shuffled.
+    """
+    last = max((place for place, name in enumerate(_TIE_BREAKERS) if name in needed), default=0)
+    by_origin = [F.desc_nulls_last("created_at"), F.isnull("gcs_uri"), F.asc_nulls_first("arrival")]
+    return [*by_origin, *least_first(_TIE_BREAKERS[: last + 1])]
+
+
+def newest_first(needed: Collection[str] = PAYMENT_COLUMNS) -> list[Column]:
+    """Sort terms that put the winning row of a payment's newest version first."""
+    return [F.desc_nulls_last("updated_at"), *rival_order(needed)]
+
+
+def has_version_key() -> Column:
+    """True for the typed rows that belong to a version."""
+    return has_text("payment_id") & F.isnotnull("updated_at")
 
 
 def type_payments(raw: DataFrame) -> DataFrame:
@@ -52,42 +74,53 @@ def type_payments(raw: DataFrame) -> DataFrame:
     The extra column ``arrival`` orders the files that this library ingested: by load, then by
     path. It is null in rows that were loaded before, which therefore come first.
     """
-    arrival = "concat(load_job_id, source_path)" if "load_job_id" in raw.columns else "string(NULL)"
-    return project(raw, [*PAYMENT_COLUMNS, "arrival"], **CONVERSIONS, arrival=arrival)
+    arrival = F.concat("load_job_id", "source_path") if "load_job_id" in raw.columns else F.lit(None).cast("string")
+    return raw.withColumns({**conversions(), "arrival": arrival}).select(*PAYMENT_COLUMNS, "arrival")
 
 
 def distinct_versions(typed: DataFrame) -> DataFrame:
     """One row per version. Rows without an id or a time stay, null counting as a value."""
-    return first_per_key(typed, VERSION_KEY, RIVAL_ORDER)
+    return first_per_key(typed, VERSION_KEY, rival_order()).drop("arrival")
+
+
+def without_blank_ids(winners: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """The ``columns`` with blank ids turned into null, which must wait until the rivals are ranked."""
+    return winners.select(*[blank_to_null(name).alias(name) if name in _FOREIGN_IDS else name for name in columns])
+
+
+def keyed_versions(versions: DataFrame) -> DataFrame:
+    """The ``distinct_versions`` that have a key, without blank ids."""
+    return without_blank_ids(versions.where(has_version_key()))
 
 
-def without_blank_ids(payments: DataFrame) -> DataFrame:
-    """Turn blank order, provider and payer ids into null. Rivals are ranked before this step."""
-    return derive(payments, **{column: blank_to_null(column) for column in ("order_id", "provider_id", "payer_id")})
+def version_timeline(typed: DataFrame, columns: Sequence[str]) -> Timeline:
+    """The key and the ``columns`` of every version that has a key, in time order."""
+    versions = Timeline.of(typed.where(has_text("payment_id")), *VERSION_KEY, rival_order(columns))
+    return versions.transform(lambda winners: without_blank_ids(winners, list(dict.fromkeys([*VERSION_KEY, *columns]))))
 
 
-def newest_rows(typed: DataFrame) -> DataFrame:
+def newest_rows(typed: DataFrame, needed: Collection[str] = PAYMENT_COLUMNS) -> DataFrame:
     """The winning row of each payment's newest version, as it was delivered, in a single shuffle."""
     # Rows without a time rank last; dropping them afterwards saves parsing every time twice.
-    newest = first_per_key(typed.where(has_text("payment_id")), ["payment_id"], NEWEST_FIRST)
-    return newest.where("updated_at IS NOT NULL")
+    newest = first_per_key(typed.where(has_text("payment_id")), ["payment_id"], newest_first(needed))
+    return newest.where(F.isnotnull("updated_at"))
 
 
-def current_versions(typed: DataFrame) -> DataFrame:
-    """Each payment as its newest version describes it, whatever the order of delivery."""
-    return without_blank_ids(newest_rows(typed))
+def current_versions(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of each payment as its newest version describes it, whatever the order of delivery."""
+    return without_blank_ids(newest_rows(typed, columns), columns)
 
 
-def versions_at(typed: DataFrame, snapshots: Sequence[date]) -> DataFrame:
-    """Each payment's newest version strictly before each ``snapshot_date``."""
+def versions_at(typed: DataFrame, snapshots: Sequence[date], columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of each payment's newest version strictly before each ``snapshot_date``."""
     identified = typed.where(has_text("payment_id"))
-    return without_blank_ids(best_at_snapshots(identified, ["payment_id"], "date(updated_at)", NEWEST_FIRST, snapshots))
+    known = best_at_snapshots(identified, ["payment_id"], F.to_date("updated_at"), newest_first(columns), snapshots)
+    return without_blank_ids(known, [*columns, "snapshot_date"])
 
 
 def keyless_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that belong to no version, as delivered, with the ``error`` that says why."""
-    error = f"""CASE
-        WHEN NOT {has_text('payment_id')} THEN 'payment_id is missing'
-        WHEN {CONVERSIONS['updated_at']} IS NULL THEN 'updated_at is missing or unreadable'
-    END"""
-    return project(raw, [*PAYMENT_FILE_COLUMNS, "gcs_uri", "error"], error=error).where("error IS NOT NULL")
+    error = F.when(~has_text("payment_id"), "payment_id is missing").when(
+        conversions()["updated_at"].isNull(), "updated_at is missing or unreadable"
+    )
+    return raw.select(*PAYMENT_FILE_COLUMNS, "gcs_uri", error.alias("error")).where(F.isnotnull("error"))

@@ -2,35 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from cyclemart.functions.expressions import any_of, least_first, project
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cyclemart.functions.columns import any_of, least_first
 from cyclemart.functions.parsing import parse_flag, parse_time
 from cyclemart.functions.text import email_pseudonym, has_text, phone_pseudonym, trimmed
 from cyclemart.operators.ranking import first_per_key
+from cyclemart.operators.timeline import Timeline
+
+VERSION_KEY = ("provider_id", "updated_at")
+
+_TEXTS = ("npi", "first_name", "last_name", "city", "state")
+_TIMES = ("created_at", "updated_at")
+
+# The part of a profile that the CRM has too.
+COMMON_PROFILE = (*_TEXTS, "email_sha256", "phone_sha256")
+PROFILE = (*COMMON_PROFILE, "is_active")
+
+
+@cache
+def profile_cleaning() -> dict[str, Column]:
+    """The ``COMMON_PROFILE`` from raw columns. Both systems' are cleaned alike, so that they can be compared."""
+    contacts = {"email_sha256": email_pseudonym("email"), "phone_sha256": phone_pseudonym("phone")}
+    return {name: trimmed(name) for name in _TEXTS} | contacts
+
+
+@cache
+def _conversions() -> dict[str, Column]:
+    return {name: parse_time(name) for name in _TIMES} | {"is_active": parse_flag("is_active")}
+
+
+def _is_unreadable(time: str) -> Column:
+    return F.isnotnull(time) & F.isnull(_conversions()[time])
 
-# Both systems' profiles are cleaned alike, so that they can be compared.
-PROFILE_CLEANING = {
-    **{column: trimmed(column) for column in ("npi", "first_name", "last_name", "city", "state")},
-    "email_sha256": email_pseudonym("email"),
-    "phone_sha256": phone_pseudonym("phone"),
-}
-PROFILE = (*PROFILE_CLEANING, "is_active")
 
-# Of the rows that share a provider_id and updated_at, the latest creation wins, then the least values.
-RIVAL_ORDER = ("created_at DESC NULLS LAST", *least_first(PROFILE))
+def rival_order() -> list[Column]:
+    """Sort terms for the rows that share an id and an update time: the latest creation, then the least values."""
+    return [F.desc_nulls_last("created_at"), *least_first(PROFILE)]
 
-HAS_VERSION_KEY = f"{has_text('provider_id')} AND updated_at IS NOT NULL"
 
-_TIMES = {column: parse_time(column) for column in ("created_at", "updated_at")}
-_IS_UNREADABLE = {column: f"{column} IS NOT NULL AND {time} IS NULL" for column, time in _TIMES.items()}
+def has_version_key() -> Column:
+    """True for the rows that have an id and an update time."""
+    return has_text("provider_id") & F.isnotnull("updated_at")
 
 
 def stage_providers(raw: DataFrame) -> DataFrame:
     """Every raw row with a cleaned profile, except those that ``rejected_providers`` finds unreadable."""
-    readable = raw.where(f"NOT {any_of(_IS_UNREADABLE.values())}")
-    columns = ["provider_id", *PROFILE, *_TIMES]
-    return project(readable, columns, **PROFILE_CLEANING, **_TIMES, is_active=parse_flag("is_active"))
+    readable = raw.where(~any_of(map(_is_unreadable, _TIMES)))
+    return readable.withColumns(profile_cleaning() | _conversions()).select("provider_id", *PROFILE, *_TIMES)
 
 
 def rejected_providers(raw: DataFrame, *, keyless_too: bool = False) -> DataFrame:
@@ -39,24 +61,24 @@ def rejected_providers(raw: DataFrame, *, keyless_too: bool = False) -> DataFram
     With ``keyless_too``, also the rows that lack an id or an update time, which staging lets pass
     but the vault cannot place.
     """
-    faults = {f"{column} is unreadable": condition for column, condition in _IS_UNREADABLE.items()}
+    errors = [F.when(_is_unreadable(time), f"{time} is unreadable") for time in _TIMES]
     if keyless_too:
-        faults["provider_id or updated_at is missing"] = f"NOT ({HAS_VERSION_KEY})"
-    error = " ".join(f"WHEN {condition} THEN '{message}'" for message, condition in faults.items())
-    columns = ["provider_id", "npi", *_TIMES, "gcs_uri", "error"]
-    return project(raw, columns, error=f"CASE {error} END").where("error IS NOT NULL")
+        errors.append(F.when(~has_version_key(), "provider_id or updated_at is missing"))
+    rejected = raw.select("provider_id", "npi", *_TIMES, "gcs_uri", F.coalesce(*errors).alias("error"))
+    return rejected.where(F.isnotnull("error"))
 
 
-def provider_versions(staged: DataFrame) -> DataFrame:
+def version_timeline(staged: DataFrame) -> Timeline:
     """One row per provider and update time."""
-    return first_per_key(staged.where(HAS_VERSION_KEY), ["provider_id", "updated_at"], RIVAL_ORDER)
+    return Timeline.of(staged.where(has_text("provider_id")), *VERSION_KEY, rival_order())
 
 
 def current_providers(staged: DataFrame) -> DataFrame:
     """Each provider's newest profile."""
-    return first_per_key(staged.where(HAS_VERSION_KEY), ["provider_id"], ["updated_at DESC", *RIVAL_ORDER])
+    order = [F.desc_nulls_last("updated_at"), *rival_order()]
+    return first_per_key(staged.where(has_text("provider_id")), ["provider_id"], order).where(F.isnotnull("updated_at"))
 
 
 def known_provider_ids(staged: DataFrame) -> DataFrame:
     """The ids that the provider feed has delivered; payments are credited to these only."""
-    return staged.where(HAS_VERSION_KEY).select("provider_id").distinct()
+    return staged.where(has_version_key()).select("provider_id").distinct()

@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.plans.lineage import Models
-from cyclemart.sources.tables import read_table
-from cyclemart.staging.crm import stage_crm_providers
-from cyclemart.staging.payments import PAYMENT_COLUMNS
 from cyclemart.staging.providers import rejected_providers
+from cyclemart.storage.catalog import as_view
 from cyclemart.storage.merge import quarantine
-from cyclemart.storage.warehouse import Warehouse, as_view
+from cyclemart.storage.warehouse import Warehouse
 from cyclemart.vault.model import PROVIDER_QUARANTINE
 
 
 def typed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw payment row with typed times, amounts and refund flag; bad values become null."""
-    return Models.over(spark, data_dir).typed_payments.selectExpr(*PAYMENT_COLUMNS)
+    return Models.over(spark, data_dir).typed_payments.drop("arrival")
 
 
 def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per payment version, however often it was delivered; also a view of this name."""
-    return as_view(Models.over(spark, data_dir).staged_payments.selectExpr(*PAYMENT_COLUMNS), "stg_payments")
+    return as_view(Models.over(spark, data_dir).staged_payments, "stg_payments")
 
 
 def stg_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +33,7 @@ def stg_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_crm_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned, pseudonymized row per version of a CRM provider record."""
-    return as_view(stage_crm_providers(read_table(spark, data_dir, "crm_providers")), "stg_crm_providers")
+    return as_view(Models.over(spark, data_dir).staged_crm_providers, "stg_crm_providers")
 
 
 def stg_order_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,37 +8,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import derive, named
-from cyclemart.functions.hashing import hash_diff
-from cyclemart.operators.joins import matching
+from cyclemart.operators.joins import likely_matches
 from cyclemart.operators.ranking import first_per_key
-from cyclemart.storage.warehouse import IS_WITHDRAWN, Load, Table
+from cyclemart.operators.skew import estimated_bytes
+from cyclemart.storage.table import IS_WITHDRAWN, Table
+from cyclemart.storage.warehouse import Load
+
+# A table this many times the size of the new rows is filtered by their keys before it is shuffled.
+_FILTERING_PAYS_FROM = 4
+
+
+def _rivals(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows that may share a key with ``new`` ones. Both frames have the same columns."""
+    if estimated_bytes(stored) < _FILTERING_PAYS_FROM * estimated_bytes(new):
+        return stored
+    return likely_matches(stored, new.select(*key))
 
 
 def insert_new(load: Load, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append those ``rows`` whose ``key`` the table lacks. Keys are unique and not null."""
     if load.has(table):
-        known = matching(load.read(table).select(*key), rows.select(*key))
-        rows = rows.join(known, list(key), "left_anti").selectExpr(*rows.columns)
+        known = _rivals(load.read(table).select(*key), rows.select(*key), key)
+        rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
     return load.append(table, rows)
 
 
 def quarantine(load: Load, table: Table, rejected: DataFrame) -> DataFrame:
     """Keep each distinct rejected row once, with the number of ``copies`` that first came."""
-    distinct = rejected.groupBy(*rejected.columns).agg(*named(copies="count(*)"))
-    return insert_new(load, table, derive(distinct, row_hash=hash_diff(rejected.columns)), ["row_hash"])
+    distinct = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
+    row_hash = F.md5(F.to_json(F.struct(*rejected.columns)))
+    return insert_new(load, table, distinct.withColumn("row_hash", row_hash), ["row_hash"])
 
 
-def winning_newcomers(new: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def winning_newcomers(new: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Per key, the first of the ``new`` rows by ``order``, unless a ``stored`` row is at least as good."""
-    rivals = matching(stored.selectExpr(*new.columns), new.select(*key))
-    contest = derive(new, _is_new="true").unionByName(derive(rivals, _is_new="false"))
+    rivals = _rivals(stored.select(*new.columns), new, key)
+    contest = new.withColumn("_is_new", F.lit(True)).unionByName(rivals.withColumn("_is_new", F.lit(False)))
     return first_per_key(contest, key, [*order, "_is_new"]).where("_is_new").drop("_is_new")
 
 
-def keep_best(load: Load, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def keep_best(load: Load, table: Table, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Upsert so that the keyed table holds each key's first row by ``order``, however late it comes."""
     if load.has(table):
         return load.append(table, winning_newcomers(rows, load.entries(table), table.key, order))
@@ -55,12 +67,12 @@ def synchronize(
     """
     if not load.has(table):
         return load.append(table, wanted)
-    content = f"struct({', '.join(compared or wanted.columns)})"
-    stored = load.read_matching(table, scope).selectExpr(*table.key, f"{content} AS _stored")
+    content = F.struct(*(compared or wanted.columns))
+    stored = load.read_matching(table, scope).select(*table.key, content.alias("_stored"))
     differences = (
-        derive(wanted, _wanted=content)
+        wanted.withColumn("_wanted", content)
         .join(stored, list(table.key), "full")
-        .where("NOT (_wanted <=> _stored)")
-        .selectExpr(*wanted.columns, f"_wanted IS NULL AS {IS_WITHDRAWN}")
+        .where(~F.equal_null("_wanted", "_stored"))
+        .select(*wanted.columns, F.isnull("_wanted").alias(IS_WITHDRAWN))
     )
     return load.append(table, differences)

@@ -28,13 +28,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/cyclemart/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
-    Parquet also tells the planner the true size, and lets each reader skip the columns it does
-    not need.
+    Parquet also tells the planner the true size, and lets each reader skip the columns and the
+    partitions it does not need.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

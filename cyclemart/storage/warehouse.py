@@ -1,9 +1,10 @@
 """Parquet tables that change together or not at all.
 
-A load writes ordinary Parquet to new folders, ``<root>/<table>/load_id=<id>``, and then publishes
-them all with one small file in ``<root>/_loads`` that names each table's folders. Readers see the
-state before a load or after it. A load that stops half-way leaves only folders that nothing names,
-so running it again is always safe. No file is ever changed or deleted.
+Plain Parquet has neither transactions nor MERGE. So a load writes to new folders,
+``<root>/<table>/load_id=<id>``, and then publishes them all with one small file in ``<root>/_loads``
+that names each table's folders. Readers see the state before a load or after it. A load that stops
+half-way leaves only folders that nothing names, so running it again is always safe. No file is ever
+changed or deleted.
 
 One job writes to a warehouse at a time; a second one fails when it tries to publish.
 """
@@ -16,63 +17,61 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cyclemart.functions.expressions import derive, literal
 from cyclemart.operators.joins import join_null_safe, matching
 from cyclemart.operators.ranking import first_per_key
+from cyclemart.storage.catalog import Database, as_view
 from cyclemart.storage.files import Folder
 from cyclemart.storage.scratch import scratch_path
+from cyclemart.storage.table import IS_WITHDRAWN, LOAD_ID, Table
 
 logger = logging.getLogger(__name__)
 
-LOAD_ID = "load_id"
-IS_WITHDRAWN = "is_withdrawn"
 
+@dataclass
+class Contents:
+    """What a load publishes: each table's load ids and schema, and the positions that jobs have saved."""
 
-@dataclass(frozen=True)
-class Table:
-    """How a table is stored.
-
-    With a ``key``, a later row takes the place of an earlier one with the same key, or withdraws
-    it. ``compact_after`` such loads the table is rewritten in one piece; None keeps every row for
-    good. ``cluster_by`` sorts rows across the files of a ``partition_by`` folder, so that filters
-    skip files; ending it with a unique column spreads a hot value over many files.
-    """
-
-    name: str
-    key: tuple[str, ...] = ()
-    compact_after: int | None = None
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    loads: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+    bookmarks: dict[str, str] = field(default_factory=dict)
 
 
 class Tables:
-    """Read access to one state of a warehouse. A frame keeps its rows whatever is loaded later."""
+    """Read access to a warehouse as its load ``number`` left it. A frame keeps its rows whatever is loaded later."""
 
-    def __init__(self, spark: SparkSession, root: str, state: dict) -> None:
+    def __init__(self, spark: SparkSession, root: str, number: int, contents: Contents) -> None:
         self.spark = spark
         self.root = root
-        self._state = state
+        self.number = number
+        self.contents = contents
 
     def has(self, table: Table) -> bool:
         """Whether a load has made the table."""
-        return bool(self.loads(table))
+        return table.name in self.contents.loads
 
-    def loads(self, table: Table) -> list[str]:
-        """The ids of the loads that make up the table, oldest first."""
-        return list(self._state["loads"].get(table.name, []))
+    def loads(self, table: Table, after: str = "") -> list[str]:
+        """The ids of the loads that make up the table and came ``after`` the given one, oldest first."""
+        return [load_id for load_id in self.contents.loads.get(table.name, []) if load_id > after]
 
     def bookmark(self, name: str) -> str:
         """The position that a job saved with ``Load.set_bookmark``, or an empty string."""
-        return self._state["bookmarks"].get(name, "")
+        return self.contents.bookmarks.get(name, "")
+
+    def schema(self, table: Table) -> StructType:
+        """The columns that were last written to the table."""
+        if table.name not in self.contents.schemas:
+            raise LookupError(f"{self.root} has no table {table.name}")
+        return StructType.fromJson(self.contents.schemas[table.name])
 
     def entries(self, table: Table, after: str = "") -> DataFrame:
         """Every row stored after the load ``after``, superseded ones included, with its ``load_id``."""
-        return self._scan(table, [load for load in self.loads(table) if load > after])
+        return self._scan(table, self.loads(table, after))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Filters reach the files of the first load, which holds most of them."""
@@ -87,23 +86,15 @@ class Tables:
         """The rows of a keyed table that match ``keys``, whose columns are part of the table's key."""
         return _standing(matching(self.entries(table), keys), table, len(self.loads(table)))
 
-    def _folder(self, table: Table, load: str) -> str:
-        return f"{self.root}/{table.name}/{LOAD_ID}={load}"
-
-    def _schema(self, table: Table) -> StructType:
-        if table.name not in self._state["schemas"]:
-            raise LookupError(f"{self.root} has no table {table.name}")
-        return StructType.fromJson(self._state["schemas"][table.name])
-
     def _scan(self, table: Table, loads: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(table).add(LOAD_ID, "string"))
-        folders = [self._folder(table, load) for load in loads]
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        reader = self.spark.read.schema(self.schema(table).add(LOAD_ID, "string"))
+        folders = [table.folder(self.root, load_id) for load_id in loads]
+        return reader.option("basePath", table.folder(self.root)).parquet(*folders)
 
 
 def _standing(entries: DataFrame, table: Table, loads: int) -> DataFrame:
-    latest = first_per_key(entries, table.key, [f"{LOAD_ID} DESC"]) if loads > 1 else entries
-    return latest.where(f"NOT {IS_WITHDRAWN}").drop(LOAD_ID, IS_WITHDRAWN)
+    latest = first_per_key(entries, table.key, [F.desc(LOAD_ID)]) if loads > 1 else entries
+    return latest.where(~F.col(IS_WITHDRAWN)).drop(LOAD_ID, IS_WITHDRAWN)
 
 
 class Load(Tables):
@@ -112,11 +103,10 @@ class Load(Tables):
     Every write returns the rows that it stored, read back from storage.
     """
 
-    def __init__(self, spark: SparkSession, root: str, state: dict) -> None:
-        super().__init__(spark, root, {**copy.deepcopy(state), "number": state["number"] + 1})
-        self.number: int = self._state["number"]
+    def __init__(self, before: Tables) -> None:
+        super().__init__(before.spark, before.root, before.number + 1, copy.deepcopy(before.contents))
         self.id = f"{self.number:09d}-{uuid.uuid4().hex[:8]}"
-        self.tables: list[Table] = []
+        self.changed_tables: list[Table] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``. In a keyed table this is an upsert, and the rows must differ in their keys."""
@@ -126,40 +116,36 @@ class Load(Tables):
         """Make ``rows`` the whole table."""
         return self._write(table, rows, [])
 
-    def changed(self, table: Table) -> bool:
-        """Whether this load has made or replaced the table, or added a row to it."""
-        return self.id in self.loads(table)
-
     def set_bookmark(self, name: str, position: str) -> None:
         """Save how far a job has come, together with the rows it wrote."""
-        self._state["bookmarks"][name] = position
+        self.contents.bookmarks[name] = position
 
     def _write(self, table: Table, rows: DataFrame, kept_loads: list[str]) -> DataFrame:
         if table.key and IS_WITHDRAWN not in rows.columns:
-            rows = derive(rows, **{IS_WITHDRAWN: "false"})
+            rows = rows.withColumn(IS_WITHDRAWN, F.lit(False))
         if layout := [*table.partition_by, *table.cluster_by]:
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
         logger.info("load %s writes %s", self.id, table.name)
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder(table, self.id))
+        rows.write.partitionBy(*table.partition_by).parquet(table.folder(self.root, self.id))
 
-        self._state["schemas"][table.name] = rows.schema.toNullable().jsonValue()
+        self.contents.schemas[table.name] = rows.schema.toNullable().jsonValue()
         written = self._scan(table, [self.id]).drop(LOAD_ID, IS_WITHDRAWN)
         if not kept_loads or not written.isEmpty():
-            self._state["loads"][table.name] = [*kept_loads, self.id]
-            self.tables.append(table)
+            self.contents.loads[table.name] = [*kept_loads, self.id]
+            self.changed_tables.append(table)
         return written
 
 
 class Warehouse(Tables):
-    """The tables below ``root``. Published tables are named in the catalog's ``database``."""
+    """The tables below ``root``. Registered tables are named in the catalog's ``database``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "cyclemart") -> None:
-        self.database = database
         self._published = Folder(spark, f"{root}/_loads")
-        last = self._published.last_name("*.json")
-        empty = {"number": 0, "loads": {}, "schemas": {}, "bookmarks": {}}
-        state = json.loads(self._published.read_text(last)) if last else empty
-        super().__init__(spark, self._published.uri.removesuffix("/_loads"), state)
+        number, contents = 0, Contents()
+        if last := self._published.last_name("*.json"):
+            number, contents = int(last.removesuffix(".json")), Contents(**json.loads(self._published.read_text(last)))
+        super().__init__(spark, self._published.uri.removesuffix("/_loads"), number, contents)
+        self.database = Database(spark, database, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -169,52 +155,24 @@ class Warehouse(Tables):
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Begin a load. It is published when the block ends without an error, if it changed anything."""
-        load = Load(self.spark, self.root, self._state)
+        load = Load(self)
         yield load
-        if load._state == {**self._state, "number": load.number}:
+        if load.contents == self.contents:
             return
-        self._published.create_text(f"{load.number:09d}.json", json.dumps(load._state))
-        self._state = load._state
-        for table in load.tables:
+        self._published.create_text(f"{load.number:09d}.json", json.dumps(asdict(load.contents)))
+        self.number, self.contents = load.number, load.contents
+        for table in load.changed_tables:
             if table.compact_after and len(self.loads(table)) > table.compact_after:
                 with self.load() as compaction:
                     compaction.replace(table, self.read(table))
 
-    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace one table by ``rows``, name it in the catalog and read it back."""
+    def save_table(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace one table by ``rows``, register it and read it back."""
         with self.load() as load:
             load.replace(table, rows)
         return self.register(table)
 
     def register(self, table: Table) -> DataFrame:
-        """Make a table readable by its name in this session, and return it.
-
-        A table that lies in one piece also becomes the external table ``<database>.<name>``.
-        """
-        rows = self.read(table)
-        rows.createOrReplaceTempView(table.name)
-        loads = self.loads(table)
-        if len(loads) == 1:
-            self._name_in_catalog(table, self._folder(table, loads[0]), rows.schema)
-        return rows
-
-    def _name_in_catalog(self, table: Table, folder: str, schema: StructType) -> None:
-        name, catalog = f"{self.database}.{table.name}", self.spark.catalog
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(self.root + '/_catalog')}")
-        if catalog.tableExists(name):
-            # Dropping an external table forgets its name and leaves its files.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {literal(folder)}"
-        )
-        if table.partition_by:
-            catalog.recoverPartitions(name)
-
-
-def as_view(rows: DataFrame, name: str) -> DataFrame:
-    """Publish ``rows`` as a named view of the session and return them."""
-    rows.createOrReplaceTempView(name)
-    return rows
+        """Name the table as it is now ``<database>.<name>`` in the catalog, and ``<name>`` in this session."""
+        self.database.register(table, self.schema(table), self.loads(table))
+        return as_view(self.read(table), table.name)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cyclemart.functions.expressions import all_present, named
+from cyclemart.functions.columns import all_present, named
 from cyclemart.ingestion.loading import ingest
 from cyclemart.marts.activity import DAILY_KEY, daily_totals
 from cyclemart.marts.payment_fact import upsert_fact, with_payment_day
@@ -16,10 +15,11 @@ from cyclemart.quality.checks import FAILURE_COUNTS, flag_failures
 from cyclemart.staging import payments
 from cyclemart.storage.merge import keep_best, synchronize
 from cyclemart.storage.scratch import materialize
-from cyclemart.storage.warehouse import Load, Table
+from cyclemart.storage.table import Table
+from cyclemart.storage.warehouse import Load
 from cyclemart.streaming.runner import Runner
 from cyclemart.vault import feeds
-from cyclemart.vault.model import KeyTable
+from cyclemart.vault.model import PAYMENT_FEED, Feed
 
 STAGED_PAYMENTS = Table("staged_payments", key=payments.VERSION_KEY, compact_after=16)
 NEWEST_PAYMENTS = Table("newest_payments", key=("payment_id",), compact_after=16)
@@ -36,20 +36,27 @@ def stage_payments(runner: Runner, raw: DataFrame) -> StreamingQuery:
     """Keep ``STAGED_PAYMENTS`` at one row per version. A better rival takes an earlier row's place."""
 
     def merge(load: Load, batch: DataFrame) -> None:
-        keep_best(load, STAGED_PAYMENTS, payments.type_payments(batch), payments.RIVAL_ORDER)
+        keep_best(load, STAGED_PAYMENTS, payments.type_payments(batch), payments.rival_order())
 
     return runner.merge("staged_payments", raw, merge)
 
 
-def load_vault(runner: Runner, raw: DataFrame, key_tables: Sequence[KeyTable] = feeds.PAYMENT_KEYS) -> StreamingQuery:
+def load_vault(runner: Runner, raw: DataFrame, feed: Feed = PAYMENT_FEED) -> StreamingQuery:
     """Extend the payment hubs, links and satellites batch by batch."""
-    return runner.merge("payment_vault", raw, lambda load, batch: feeds.load_payments(load, batch, key_tables))
+    return runner.merge("payment_vault", raw, lambda load, batch: feeds.load_payments(load, batch, feed))
 
 
 def maintain_fact(runner: Runner, raw: DataFrame, provider_ids: DataFrame) -> StreamingQuery:
-    """Keep the payment fact equal to what a batch job would build from the payments seen so far."""
+    """Keep the payment fact equal to what a batch job would build from the payments seen so far.
+
+    The providers are read once, when the stream starts.
+    """
     known = materialize(provider_ids)
-    return runner.merge("payment_fact", raw, lambda load, batch: upsert_fact(load, payments.type_payments(batch), known))
+
+    def merge(load: Load, batch: DataFrame) -> None:
+        upsert_fact(load, payments.type_payments(batch), known)
+
+    return runner.merge("payment_fact", raw, merge)
 
 
 def merge_daily_payments(load: Load, raw: DataFrame) -> None:
@@ -59,14 +66,14 @@ def merge_daily_payments(load: Load, raw: DataFrame) -> None:
     anew from each payment's newest version. A day left without payments is withdrawn.
     """
     is_first = not load.has(NEWEST_PAYMENTS)
-    typed = payments.type_payments(raw).where(payments.HAS_VERSION_KEY)
-    changed = keep_best(load, NEWEST_PAYMENTS, typed, payments.NEWEST_FIRST)
+    typed = payments.type_payments(raw).where(payments.has_version_key())
+    changed = keep_best(load, NEWEST_PAYMENTS, typed, payments.newest_first())
     current = with_payment_day(payments.without_blank_ids(load.read(NEWEST_PAYMENTS)))
     if is_first:
         load.append(DAILY_PAYMENTS, daily_totals(current))
-    elif load.changed(NEWEST_PAYMENTS):
+    elif NEWEST_PAYMENTS in load.changed_tables:
         versions = with_payment_day(matching(load.entries(NEWEST_PAYMENTS), changed.select("payment_id")))
-        days = materialize(versions.where(all_present(DAILY_KEY)).select(*DAILY_KEY).distinct())
+        days = materialize(versions.where(all_present(*DAILY_KEY)).select(*DAILY_KEY).distinct())
         synchronize(load, DAILY_PAYMENTS, daily_totals(matching(current, days)), days)
 
 
@@ -81,7 +88,6 @@ def count_failures(runner: Runner, raw: DataFrame) -> StreamingQuery:
     Repeated rows count here, so the running counts live in Spark's state store, a few numbers per
     file. Each batch's totals also appear in the query's progress, as the metrics ``payment_tests``.
     """
-    flags = [*FAILURE_COUNTS, "failed_rows"]
-    counts = named(rows_count="count(*)", **{flag: f"count_if({flag})" for flag in flags})
+    counts = named(rows_count=F.count("*"), **{flag: F.count_if(flag) for flag in (*FAILURE_COUNTS, "failed_rows")})
     per_file = flag_failures(raw).observe("payment_tests", *counts).groupBy("gcs_uri").agg(*counts)
     return runner.merge("file_quality", per_file, lambda load, batch: load.append(FILE_QUALITY, batch), "update")

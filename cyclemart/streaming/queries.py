@@ -16,28 +16,28 @@ from cyclemart.storage.warehouse import Warehouse
 from cyclemart.streaming import crm, payments
 from cyclemart.streaming.runner import Runner, replay_table
 from cyclemart.vault.history import payment_footprints
-from cyclemart.vault.model import PAYMENT_KEY_TABLES
+from cyclemart.vault.model import CORE_PAYMENT_FEED
 
 
 def stream_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load export files as they arrive and return each delivery's outcome from the log."""
     warehouse = Warehouse.scratch(spark)
     payments.load_files(Runner(warehouse), replay_table(spark, data_dir, "export_files")).awaitTermination()
-    return warehouse.read(LOG).selectExpr("source_path", "file_type", "status", "rows_loaded", "rows_rejected")
+    return warehouse.read(LOG).select("source_path", "file_type", "status", "rows_loaded", "rows_rejected")
 
 
 def stream_payment_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage a stream of payments to one row per version, without losing late rows."""
     warehouse = Warehouse.scratch(spark)
     payments.stage_payments(Runner(warehouse), replay_table(spark, data_dir, "payments_raw")).awaitTermination()
-    return warehouse.read(payments.STAGED_PAYMENTS).selectExpr(*PAYMENT_COLUMNS)
+    return warehouse.read(payments.STAGED_PAYMENTS).select(*PAYMENT_COLUMNS)
 
 
 def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payment vault from a stream and return each payment's number of links and versions."""
     warehouse = Warehouse.scratch(spark)
     raw = replay_table(spark, data_dir, "payments_raw")
-    payments.load_vault(Runner(warehouse), raw, PAYMENT_KEY_TABLES).awaitTermination()
+    payments.load_vault(Runner(warehouse), raw, CORE_PAYMENT_FEED).awaitTermination()
     return payment_footprints(warehouse)
 
 

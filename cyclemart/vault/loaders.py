@@ -1,48 +1,55 @@
-"""Loading any hub, link or satellite from rows that carry an ``ldts``. Only inserts are made."""
+"""Loading any hub, link or satellite from versions, which are dated by ``updated_at``. Only inserts are made."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import all_present, any_of, literal, named, project
-from cyclemart.operators.timeline import compare_with_previous, differs_from_previous
-from cyclemart.storage.concurrency import run_together
+from cyclemart.functions.columns import all_of
+from cyclemart.functions.text import has_text
+from cyclemart.operators.timeline import Timeline, differs_from_previous
 from cyclemart.storage.merge import insert_new, synchronize
-from cyclemart.storage.scratch import materialize
 from cyclemart.storage.warehouse import Load
-from cyclemart.vault.model import HASHES, KeyTable, Satellite
+from cyclemart.vault.model import PAYLOADS, KeyTable, Satellite, vault_column
 
 
-def load_keys(load: Load, target: KeyTable, rows: DataFrame) -> None:
-    """Add the business keys that the hub or link lacks, each with the earliest ``ldts`` in ``rows``."""
+def _as_rows_of(target: KeyTable | Satellite, versions: DataFrame) -> DataFrame:
+    return versions.select(*[vault_column(name, target.record_source) for name in target.columns])
+
+
+def load_keys(load: Load, target: KeyTable, versions: DataFrame) -> None:
+    """Add the business keys that the hub or link lacks, each dated by the earliest of its ``versions``."""
     key = target.business_key
-    first_seen = rows.where(f"{target.eligible} AND {all_present(key)}").groupBy(*key).agg(*named(ldts="min(ldts)"))
-    columns = [*target.hash_keys, *key, "ldts", "rsrc"]
-    insert_new(load, target.table, project(first_seen, columns, **HASHES, rsrc=literal(target.record_source)), key)
+    eligible = versions.where(target.only_if or all_of(map(has_text, key)))
+    first_seen = eligible.groupBy(*key).agg(F.min("updated_at").alias("updated_at")).where(F.isnotnull("updated_at"))
+    insert_new(load, target.table, _as_rows_of(target, first_seen), key)
 
 
-def load_satellites(load: Load, satellites: Sequence[Satellite], history: DataFrame, entities: DataFrame) -> None:
-    """Bring the satellites of one hub in line with ``history``, which holds all versions of ``entities``.
+def flag_changes(versions: Timeline, satellites: Sequence[Satellite]) -> DataFrame:
+    """Every version with the ``change_flag`` and the derived columns of each of one entity's satellites.
 
-    Changes are found by ``ldts``, in one pass for all satellites. A late version may so add a row
-    at a later time (A, A becomes A, B, A) or withdraw one (A, B becomes A, B, B).
+    Changes are found by update time, in one pass for all satellites.
+    """
+    if not satellites:
+        return versions.rows
+    (only_if,) = {satellite.only_if for satellite in satellites}
+    required = [only_if] if only_if else []
+    tracked = [name for satellite in satellites for name in satellite.tracked]
+    added = {}
+    for satellite in satellites:
+        added[satellite.change_flag] = all_of([*required, differs_from_previous(satellite.tracked)])
+        added |= {name: compute() for name, compute in satellite.derived.items()}
+    return versions.with_previous(tracked, within=required).rows.withColumns(added).drop("previous")
+
+
+def load_satellite(load: Load, satellite: Satellite, flagged: DataFrame) -> None:
+    """Bring a satellite in line with the ``flagged`` versions, which are all that their entities have.
+
+    A late version may so add a row at a later time (A, A becomes A, B, A) or withdraw one (A, B
+    becomes A, B, B).
     """
-    ((entity, eligible),) = {(satellite.entity, satellite.eligible) for satellite in satellites}
-    tracked = [column for satellite in satellites for column in satellite.tracked]
-    is_change = {f"changes_{satellite.name}": differs_from_previous(satellite.tracked) for satellite in satellites}
-    derived = {name: value for satellite in satellites for name, value in satellite.derived.items()}
-
-    stored_columns = {column for satellite in satellites for column in satellite.columns}
-    versions = history.where(eligible).selectExpr(*[column for column in history.columns if column in stored_columns])
-    changes = compare_with_previous(versions, entity, "ldts", tracked, **is_change, **derived).where(any_of(is_change))
-    if len(satellites) > 1:
-        changes = materialize(changes)
-
-    def store(satellite: Satellite, flag: str) -> None:
-        wanted = project(changes.where(flag), satellite.columns, **HASHES)
-        synchronize(load, satellite.table, wanted, entities, satellite.compared)
-
-    run_together(load.spark, *[partial(store, satellite, flag) for satellite, flag in zip(satellites, is_change)])
+    wanted = _as_rows_of(satellite, flagged.where(satellite.change_flag))
+    change_hashes = [name for name in satellite.columns if name in PAYLOADS]
+    synchronize(load, satellite.table, wanted, flagged.select(satellite.entity), change_hashes)

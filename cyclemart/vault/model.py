@@ -1,22 +1,27 @@
-"""What the vault holds. A new hub, link or satellite needs only an entry here and a feed that loads it.
+"""What the vault holds. A new hub, link or satellite needs only a declaration here and a place in its feed.
 
 A row's load date, ``ldts``, is the time at which the source updated the record, not the time at
-which it arrived. The vault therefore comes out the same however deliveries are delayed.
+which it arrived. A history therefore comes out the same however its deliveries are delayed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from cyclemart.functions.hashing import hash_diff, hash_key
 from cyclemart.staging import crm, payments, providers
-from cyclemart.storage.warehouse import Table
+from cyclemart.storage.table import Table
 
 PAYMENT_SOURCE = "pharmacy/payments"
 PROVIDER_SOURCE = "pharmacy/providers"
 CRM_SOURCE = "crm/providers"
 
+# The inputs of every hash key, and of every change hash.
 BUSINESS_KEYS = {
     "hk_payment_h": ("payment_id",),
     "hk_order_h": ("order_id",),
@@ -32,28 +37,41 @@ PAYLOADS = {
     "hd_payment_technical_s": ("created_at", "gcs_uri"),
     "hd_provider_profile_s": providers.PROFILE,
 }
-HASHES = {
-    **{name: hash_key(columns) for name, columns in BUSINESS_KEYS.items()},
-    **{name: hash_diff(columns) for name, columns in PAYLOADS.items()},
-}
+
+
+@cache
+def vault_column(name: str, record_source: str) -> Column:
+    """A column of a vault table from a row of versions: a hash, ``ldts``, ``rsrc`` or the version's own column."""
+    if name in BUSINESS_KEYS:
+        return hash_key(BUSINESS_KEYS[name]).alias(name)
+    if name in PAYLOADS:
+        return hash_diff(PAYLOADS[name]).alias(name)
+    if name == "rsrc":
+        return F.lit(record_source).alias(name)
+    return F.col("updated_at").alias(name) if name == "ldts" else F.col(name)
 
 
 @dataclass(frozen=True)
 class KeyTable:
-    """A hub or a link: every business key of the ``eligible`` rows once.
+    """A hub or a link: every business key once. A link's own hash key comes before those of its hubs.
 
-    A link's own hash key comes before those of its hubs.
+    Only the versions count in which the column ``only_if`` is true or, without one, no part of the
+    key is blank.
     """
 
     name: str
     hash_keys: tuple[str, ...]
     record_source: str
-    eligible: str = "true"
+    only_if: str | None = None
 
     @property
     def business_key(self) -> tuple[str, ...]:
         return BUSINESS_KEYS[self.hash_keys[0]]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.hash_keys, *self.business_key, "ldts", "rsrc")
+
     @property
     def table(self) -> Table:
         return Table(self.name)
@@ -63,75 +81,136 @@ class KeyTable:
 class Satellite:
     """The history of an ``entity``: one row of ``columns`` for each change of the ``tracked`` ones.
 
-    Only ``eligible`` versions count. A stored row is still right if its ``compared`` columns are.
-    ``derived`` columns are expressions over the row and the tracked values before it, ``previous``.
+    With ``only_if``, just the versions count in which that column is true. ``derived`` columns are
+    computed from the row and the tracked values before it, ``previous``.
     """
 
     name: str
     entity: str
+    record_source: str
     tracked: tuple[str, ...]
     columns: tuple[str, ...]
-    eligible: str = "true"
-    compared: tuple[str, ...] | None = None
-    derived: Mapping[str, str] = field(default_factory=dict)
+    only_if: str | None = None
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+
+    @property
+    def change_flag(self) -> str:
+        """The column that marks the versions which this satellite keeps."""
+        return f"changes_{self.name}"
 
     @property
     def table(self) -> Table:
         return Table(self.name, key=(self.entity, "ldts"))
 
 
-def _hashed_satellite(name: str, change_hash: str, hub_key: str, *lineage: str) -> Satellite:
-    (entity,), payload = BUSINESS_KEYS[hub_key], PAYLOADS[change_hash]
-    columns = (hub_key, entity, "ldts", *lineage, change_hash, *payload)
-    return Satellite(name, entity, payload, columns, compared=(change_hash,))
+@dataclass(frozen=True)
+class Feed:
+    """The tables that one source fills. Every load of a warehouse must use the same feed for it.
+
+    The ``ledger`` holds the winning row of every version, also of versions that changed nothing.
+    The satellites cannot do without: a late version can turn such a row into a change.
+    """
+
+    ledger: Table
+    rival_order: Callable[[], list[Column]]
+    key_tables: tuple[KeyTable, ...]
+    satellites: tuple[Satellite, ...]
+
+    @property
+    def parts(self) -> tuple[KeyTable | Satellite, ...]:
+        return (*self.key_tables, *self.satellites)
+
+    def only(self, *parts: KeyTable | Satellite) -> Feed:
+        """The feed reduced to some of its hubs, links and satellites."""
+        key_tables = tuple(part for part in self.key_tables if part in parts)
+        return replace(self, key_tables=key_tables, satellites=tuple(part for part in self.satellites if part in parts))
+
+
+def _payment_satellite(name: str, change_hash: str) -> Satellite:
+    columns = ("hk_payment_h", "payment_id", "ldts", "rsrc", change_hash, *PAYLOADS[change_hash])
+    return Satellite(name, "payment_id", PAYMENT_SOURCE, PAYLOADS[change_hash], columns)
+
+
+def _subscription_event() -> Column:
+    status, status_before = F.col("subscription_status"), F.col("previous.subscription_status")
+    return (
+        F.when(~F.equal_null("cycle_start_date", "previous.cycle_start_date"), "OPEN")
+        .when(status.eqNullSafe(status_before), "CHANGE")
+        .when(status == "CANCELLED", "CANCEL")
+        .when(status == "FROZEN", "PAUSE")
+        .when((status == "ACTIVE") & (status_before == "FROZEN"), "RESUME")
+        .otherwise("CHANGE")
+    )
 
 
 HUB_PAYMENT = KeyTable("hub_payment", ("hk_payment_h",), PAYMENT_SOURCE)
 HUB_ORDER = KeyTable("hub_order", ("hk_order_h",), PAYMENT_SOURCE)
 HUB_PROVIDER = KeyTable("hub_provider", ("hk_provider_h",), PROVIDER_SOURCE)
 
-LINK_PAYMENT_ORDER = KeyTable("link_payment_order", ("hk_payment_order_l", "hk_payment_h", "hk_order_h"), PAYMENT_SOURCE)
+LINK_PAYMENT_ORDER = KeyTable(
+    "link_payment_order", ("hk_payment_order_l", "hk_payment_h", "hk_order_h"), PAYMENT_SOURCE
+)
 LINK_PAYMENT_PROVIDER = KeyTable(
     "link_payment_provider", ("hk_payment_provider_l", "hk_payment_h", "hk_provider_h"), PAYMENT_SOURCE
 )
 LINK_PAYMENT_PAYER = KeyTable("link_payment_payer", ("hk_payment_payer_l", "hk_payment_h"), PAYMENT_SOURCE)
-LINK_PROVIDER_ORDER = KeyTable("link_provider_order", ("hk_provider_order_l",), CRM_SOURCE, eligible="is_known_program")
-
-SAT_FINANCIALS = _hashed_satellite("sat_payment_financials", "hd_payment_financials_s", "hk_payment_h", "rsrc")
-SAT_CONTEXT = _hashed_satellite("sat_payment_context", "hd_payment_context_s", "hk_payment_h", "rsrc")
-SAT_TECHNICAL = _hashed_satellite("sat_payment_technical", "hd_payment_technical_s", "hk_payment_h", "rsrc")
-SAT_PROFILE = _hashed_satellite("sat_provider_profile", "hd_provider_profile_s", "hk_provider_h")
-
-SUBSCRIPTION_STATE = tuple(column for column in crm.SUBSCRIPTION if column != "is_frozen")
-PROGRAM_TERMS = ("cycle_length_months", "grace_period_days")
+LINK_PROVIDER_ORDER = KeyTable("link_provider_order", ("hk_provider_order_l",), CRM_SOURCE, only_if="is_known_program")
+
+SAT_FINANCIALS = _payment_satellite("sat_payment_financials", "hd_payment_financials_s")
+SAT_CONTEXT = _payment_satellite("sat_payment_context", "hd_payment_context_s")
+SAT_TECHNICAL = _payment_satellite("sat_payment_technical", "hd_payment_technical_s")
+
+# A link only says that a pair occurred. This says which order and provider a payment named when;
+# the hash of a blank id matches no link row.
+SAT_ASSIGNMENT = Satellite(
+    "sat_payment_assignment",
+    "payment_id",
+    PAYMENT_SOURCE,
+    tracked=("order_id", "provider_id"),
+    columns=("hk_payment_h", "payment_id", "ldts", "rsrc", "hk_payment_order_l", "hk_payment_provider_l"),
+)
 
-_SUBSCRIPTION_EVENT = """CASE
-    WHEN previous IS NULL OR previous.cycle_start_date <> cycle_start_date THEN 'OPEN'
-    WHEN previous.subscription_status <=> subscription_status THEN 'CHANGE'
-    WHEN subscription_status = 'CANCELLED' THEN 'CANCEL'
-    WHEN subscription_status = 'FROZEN' THEN 'PAUSE'
-    WHEN subscription_status = 'ACTIVE' AND previous.subscription_status = 'FROZEN' THEN 'RESUME'
-    ELSE 'CHANGE'
-END"""
+SAT_PROFILE = Satellite(
+    "sat_provider_profile",
+    "provider_id",
+    PROVIDER_SOURCE,
+    tracked=providers.PROFILE,
+    columns=("hk_provider_h", "provider_id", "ldts", "hd_provider_profile_s", *providers.PROFILE),
+)
 
+SUBSCRIPTION_STATE = (
+    "program_id", "cycle_start_date", "cycle_end_date", "subscription_status", "frozen_from_date", "frozen_to_date",
+)
 SAT_SUBSCRIPTION = Satellite(
     "sat_provider_subscription",
-    entity="crm_provider_id",
+    "crm_provider_id",
+    CRM_SOURCE,
     tracked=SUBSCRIPTION_STATE,
-    columns=("crm_provider_id", "ldts", *SUBSCRIPTION_STATE, *PROGRAM_TERMS, "event"),
-    eligible=crm.HAS_CYCLE,
-    derived={"event": _SUBSCRIPTION_EVENT},
+    columns=("crm_provider_id", "ldts", *SUBSCRIPTION_STATE, *crm.PROGRAM_TERMS, "event"),
+    only_if="has_cycle",
+    derived={"event": _subscription_event},
 )
 
-# The payment tables that the fact's keys and values live in. The payer link has no hub and stands apart.
-PAYMENT_KEY_TABLES = (HUB_PAYMENT, HUB_ORDER, LINK_PAYMENT_ORDER, LINK_PAYMENT_PROVIDER)
-PAYMENT_SATELLITES = (SAT_FINANCIALS, SAT_CONTEXT, SAT_TECHNICAL)
+PAYMENT_FEED = Feed(
+    Table("ledger_payment_versions", key=payments.VERSION_KEY),
+    payments.rival_order,
+    (HUB_PAYMENT, HUB_ORDER, LINK_PAYMENT_ORDER, LINK_PAYMENT_PROVIDER, LINK_PAYMENT_PAYER),
+    (SAT_FINANCIALS, SAT_CONTEXT, SAT_TECHNICAL, SAT_ASSIGNMENT),
+)
+PROVIDER_FEED = Feed(
+    Table("ledger_provider_versions", key=providers.VERSION_KEY), providers.rival_order, (HUB_PROVIDER,), (SAT_PROFILE,)
+)
+SUBSCRIPTION_FEED = Feed(
+    Table("ledger_subscription_versions", key=crm.VERSION_KEY),
+    crm.subscription_rival_order,
+    (LINK_PROVIDER_ORDER,),
+    (SAT_SUBSCRIPTION,),
+)
 
-# A feed's ledger holds its winning row of every version, also of versions that changed nothing.
-# The satellites cannot do without: a late version can turn such a row into a change.
-PAYMENT_LEDGER = Table("ledger_payment_versions", key=payments.VERSION_KEY)
-PROVIDER_LEDGER = Table("ledger_provider_versions", key=("provider_id", "updated_at"))
-SUBSCRIPTION_LEDGER = Table("ledger_subscription_versions", key=crm.VERSION_KEY)
+# The payment tables that hold a payment's keys, amounts, context and lineage.
+CORE_PAYMENT_FEED = PAYMENT_FEED.only(
+    HUB_PAYMENT, HUB_ORDER, LINK_PAYMENT_ORDER, LINK_PAYMENT_PROVIDER, SAT_FINANCIALS, SAT_CONTEXT, SAT_TECHNICAL
+)
 
 PAYMENT_QUARANTINE = Table("quarantine_payments")
 PROVIDER_QUARANTINE = Table("quarantine_providers")

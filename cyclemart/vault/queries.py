@@ -6,114 +6,118 @@ nightly job uses, and is read back from there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cyclemart.functions.expressions import derive, literal
-from cyclemart.ingestion.log import with_delivery_date
+from cyclemart.ingestion.log import split_by_delivery
 from cyclemart.operators.counting import row_counts
 from cyclemart.operators.joins import union_all
+from cyclemart.operators.timeline import Timeline
 from cyclemart.plans.lineage import Models
-from cyclemart.sources.tables import read_table
-from cyclemart.staging import providers
-from cyclemart.staging.payments import keyless_rows
+from cyclemart.staging import payments, providers
+from cyclemart.storage.catalog import as_view
 from cyclemart.storage.merge import quarantine
-from cyclemart.storage.warehouse import Warehouse, as_view
-from cyclemart.vault import feeds, history, model, stage
-from cyclemart.vault.loaders import load_keys, load_satellites
+from cyclemart.storage.warehouse import Warehouse
+from cyclemart.vault import feeds, history, model
+from cyclemart.vault.loaders import flag_changes, load_keys, load_satellite
 
 # A backfill takes the deliveries in runs: those before each of these days, then all the others.
 BACKFILL_CUTS = (date(2025, 1, 1), date(2025, 7, 1))
 
 
-def _stored_keys(target: model.KeyTable, rows: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(rows.sparkSession)
+def _stored_keys(target: model.KeyTable, versions: DataFrame) -> DataFrame:
+    warehouse = Warehouse.scratch(versions.sparkSession)
     with warehouse.load() as load:
-        load_keys(load, target, rows)
+        load_keys(load, target, versions)
     return warehouse.read(target.table)
 
 
-def _stored_satellite(satellite: model.Satellite, versions: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(versions.sparkSession)
+def _stored_satellite(satellite: model.Satellite, versions: Timeline) -> DataFrame:
+    warehouse = Warehouse.scratch(versions.ordinary.sparkSession)
     with warehouse.load() as load:
-        load_satellites(load, [satellite], versions, versions.select(satellite.entity))
+        load_satellite(load, satellite, flag_changes(versions, [satellite]))
     return warehouse.read(satellite.table)
 
 
-def _backfill_runs(spark: SparkSession, data_dir: str, cuts: Sequence[date] = BACKFILL_CUTS) -> Iterator[DataFrame]:
-    """The raw payments of each run. Rows of undated files come last."""
-    dated = with_delivery_date(read_table(spark, data_dir, "payments_raw"), read_table(spark, data_dir, "ingestion_log"))
-    early = " ".join(f"WHEN delivery_date < {literal(cut)} THEN {run}" for run, cut in enumerate(cuts))
-    numbered = derive(dated, run=f"CASE {early} ELSE {len(cuts)} END")
-    return (numbered.where(f"run = {run}") for run in range(len(cuts) + 1))
+def _payment_keys(spark: SparkSession, data_dir: str, target: model.KeyTable) -> DataFrame:
+    return _stored_keys(target, Models.over(spark, data_dir).payment_versions(*target.business_key).rows)
+
+
+def _payment_satellite(spark: SparkSession, data_dir: str, satellite: model.Satellite) -> DataFrame:
+    return _stored_satellite(satellite, Models.over(spark, data_dir).payment_versions(*satellite.tracked))
+
+
+def _backfill_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    source = Models.over(spark, data_dir).source
+    return split_by_delivery(source("payments_raw"), source("ingestion_log"), BACKFILL_CUTS)
 
 
 def dv_stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment versions with load date, record source and hashes; keyless rows go to ``quarantine_payments``."""
     models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
     with warehouse.load() as load:
-        rejected = quarantine(load, model.PAYMENT_QUARANTINE, keyless_rows(models.source("payments_raw")))
+        rejected = quarantine(load, model.PAYMENT_QUARANTINE, payments.keyless_rows(models.source("payments_raw")))
     as_view(rejected, model.PAYMENT_QUARANTINE.name)
-    return as_view(stage.hashed_payments(models.payment_versions), "dv_stage_payments")
+    return as_view(models.vault_stage, "dv_stage_payments")
 
 
 def hub_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment id once, with when it was first seen."""
     # Rival rows agree on their id and time, so there is no need to choose among them.
-    return _stored_keys(model.HUB_PAYMENT, stage.dated_payments(Models.over(spark, data_dir).typed_payments))
+    return _stored_keys(model.HUB_PAYMENT, Models.over(spark, data_dir).typed_payments)
 
 
 def hub_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order id that a payment version names, once."""
-    return _stored_keys(model.HUB_ORDER, Models.over(spark, data_dir).payment_versions)
+    return _payment_keys(spark, data_dir, model.HUB_ORDER)
 
 
 def hub_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id of the provider feed once."""
-    staged = Models.over(spark, data_dir).staged_providers
-    return _stored_keys(model.HUB_PROVIDER, stage.dated_providers(staged.where(providers.HAS_VERSION_KEY)))
+    return _stored_keys(model.HUB_PROVIDER, Models.over(spark, data_dir).staged_providers)
 
 
 def link_payment_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of a payment with an order."""
-    return _stored_keys(model.LINK_PAYMENT_ORDER, Models.over(spark, data_dir).payment_versions)
+    return _payment_keys(spark, data_dir, model.LINK_PAYMENT_ORDER)
 
 
 def link_payment_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of a payment with a provider, known to the provider feed or not."""
-    return _stored_keys(model.LINK_PAYMENT_PROVIDER, Models.over(spark, data_dir).payment_versions)
+    return _payment_keys(spark, data_dir, model.LINK_PAYMENT_PROVIDER)
 
 
 def link_payment_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of a payment with a payer."""
-    return _stored_keys(model.LINK_PAYMENT_PAYER, Models.over(spark, data_dir).payment_versions)
+    return _payment_keys(spark, data_dir, model.LINK_PAYMENT_PAYER)
 
 
 def link_provider_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known program that a CRM provider has subscribed to."""
-    return _stored_keys(model.LINK_PROVIDER_ORDER, Models.over(spark, data_dir).subscription_versions)
+    return _stored_keys(model.LINK_PROVIDER_ORDER, Models.over(spark, data_dir).subscription_versions.rows)
 
 
 def sat_payment_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's amounts, one row per change."""
-    return _stored_satellite(model.SAT_FINANCIALS, Models.over(spark, data_dir).payment_versions)
+    return _payment_satellite(spark, data_dir, model.SAT_FINANCIALS)
 
 
 def sat_payment_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's dates, status, method, payer type and refund flag, one row per change."""
-    return _stored_satellite(model.SAT_CONTEXT, Models.over(spark, data_dir).payment_versions)
+    return _payment_satellite(spark, data_dir, model.SAT_CONTEXT)
 
 
 def sat_payment_technical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's creation time and source file, one row per change."""
-    return _stored_satellite(model.SAT_TECHNICAL, Models.over(spark, data_dir).payment_versions)
+    return _payment_satellite(spark, data_dir, model.SAT_TECHNICAL)
 
 
 def sat_provider_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pharmacy provider's profile, one row per change."""
-    return _stored_satellite(model.SAT_PROFILE, Models.over(spark, data_dir).provider_versions)
+    versions = providers.version_timeline(Models.over(spark, data_dir).staged_providers)
+    return _stored_satellite(model.SAT_PROFILE, versions)
 
 
 def sat_provider_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,8 @@ def sat_provider_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_financials_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's amounts with their validity intervals; also a view of this name."""
-    return as_view(history.financials_history(Models.over(spark, data_dir).payment_versions), "payment_financials_scd2")
+    changes = Models.over(spark, data_dir).payment_versions(*payments.AMOUNTS).changes(payments.AMOUNTS)
+    return as_view(history.financials_history(changes), "payment_financials_scd2")
 
 
 def provider_subscription_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +141,9 @@ def raw_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, sizes = Warehouse.scratch(spark), []
     for run, delivered in enumerate(_backfill_runs(spark, data_dir), 1):
         with warehouse.load() as load:
-            feeds.load_payments(load, delivered, model.PAYMENT_KEY_TABLES)
-        stored = {part.name: warehouse.read(part.table) for part in (*model.PAYMENT_KEY_TABLES, *model.PAYMENT_SATELLITES)}
-        sizes.append(row_counts(stored).selectExpr(f"{run} AS run", "*"))
+            feeds.load_payments(load, delivered, model.CORE_PAYMENT_FEED)
+        stored = {part.name: warehouse.read(part.table) for part in model.CORE_PAYMENT_FEED.parts}
+        sizes.append(row_counts(stored).select(F.lit(run).alias("run"), "*"))
     return union_all(sizes)
 
 
@@ -147,5 +152,5 @@ def satellite_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for delivered in _backfill_runs(spark, data_dir):
         with warehouse.load() as load:
-            feeds.load_payments(load, delivered, key_tables=(), satellites=[model.SAT_FINANCIALS])
-    return history.financials_history(warehouse.read(model.SAT_FINANCIALS.table))
+            feeds.load_payments(load, delivered, model.PAYMENT_FEED.only(model.SAT_FINANCIALS))
+    return history.financials_history(history.stored_changes(warehouse, model.SAT_FINANCIALS))

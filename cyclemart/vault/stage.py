@@ -1,29 +1,19 @@
-"""Preparing staged versions for the vault."""
+"""The vault's stage: payment versions with everything that the vault adds to them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cyclemart.functions.expressions import derive, literal, project
-from cyclemart.staging.payments import HAS_VERSION_KEY, PAYMENT_COLUMNS, without_blank_ids
-from cyclemart.vault.model import BUSINESS_KEYS, HASHES, PAYLOADS, PAYMENT_SOURCE
+from cyclemart.staging.payments import PAYMENT_COLUMNS
+from cyclemart.vault.model import BUSINESS_KEYS, PAYLOADS, PAYMENT_SOURCE, vault_column
 
 
-def dated_payments(versions: DataFrame) -> DataFrame:
-    """The payment versions that have a key, with load date and record source and without blank ids."""
-    return derive(without_blank_ids(versions.where(HAS_VERSION_KEY)), ldts="updated_at", rsrc=literal(PAYMENT_SOURCE))
+def hashed_payments(versions: DataFrame) -> DataFrame:
+    """Add load date, record source, hash keys and change hashes to payment versions.
 
-
-def dated_providers(versions: DataFrame) -> DataFrame:
-    """Provider versions with their load date."""
-    return derive(versions, ldts="updated_at")
-
-
-def hashed_payments(dated: DataFrame) -> DataFrame:
-    """The vault's stage as analysts see it: ``dated_payments`` with every payment hash.
-
-    The loaders do not read this. They hash last, so that only rows that get stored are hashed and
-    no digest travels through a shuffle.
+    This is the stage as analysts see it. The loaders compute the same columns, but last, so that
+    only rows that get stored are hashed and no digest travels through the large shuffle.
     """
-    hashes = [name for name, inputs in {**BUSINESS_KEYS, **PAYLOADS}.items() if set(inputs) <= set(PAYMENT_COLUMNS)]
-    return project(dated, [*PAYMENT_COLUMNS, "ldts", "rsrc", *hashes], **HASHES)
+    hashes = [name for name, inputs in (BUSINESS_KEYS | PAYLOADS).items() if set(inputs) <= set(PAYMENT_COLUMNS)]
+    added = [vault_column(name, PAYMENT_SOURCE) for name in ("ldts", "rsrc", *hashes)]
+    return versions.select(*PAYMENT_COLUMNS, *added)
