@@ -18,6 +18,13 @@ def churn_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.train_and_test(Warehouse.scratch(spark), Models.over(spark, data_dir))
 
 
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the model, then score the last close with it: who will churn, and what profit is at stake."""
+    models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
+    scoring.train_and_test(warehouse, models)
+    return scoring.forecast(warehouse, models)
+
+
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their effect on predicted churn: per provider, and overall under a null id."""
     return churn_model.explain(*scoring.learn(Models.over(spark, data_dir)))
@@ -34,6 +41,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_curves(Models.over(spark, data_dir).monthly_status)
 
 
+def program_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which program providers take next after each program, by renewal or by reactivation."""
+    return retention.transitions(Models.over(spark, data_dir).cycles)
+
+
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying provider's totals and its segment, from 1 for the smallest to 5."""
     models = Models.over(spark, data_dir)

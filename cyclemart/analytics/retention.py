@@ -1,4 +1,4 @@
-"""How churn played out: retention by cohort, and the outside scores against the churn that followed."""
+"""How churn played out: retention by cohort, moves between programs, and outside scores against outcomes."""
 
 from __future__ import annotations
 
@@ -44,3 +44,20 @@ def calibration(outcomes: DataFrame, monthly_scores: DataFrame, last_snapshot: d
     )
     scored = cases.select(*key, "churned_next_3m").join(monthly_scores, key)
     return scored.groupBy("churn_probability_band").agg(*figures)
+
+
+def transitions(cycles: DataFrame) -> DataFrame:
+    """Per program and the program that followed it, how often that happened and how promptly.
+
+    ``share_of_program`` is the pair's share of all cycles that followed one of the first program.
+    """
+    event = F.col("start_event")
+    pair = named(from_program_id=F.col("previous.program_id"), to_program_id=F.col("program_id"))
+    figures = named(
+        cycles_count=F.count("*"),
+        renewals_count=F.count_if(event == "RENEWAL"),
+        reactivations_count=F.count_if(event == "REACTIVATED"),
+        avg_gap_days=F.avg("gap_days"),
+    )
+    share = F.col("cycles_count") / F.sum("cycles_count").over(Window.partitionBy("from_program_id"))
+    return cycles.where(event != "NEW").groupBy(*pair).agg(*figures).withColumn("share_of_program", share)

@@ -24,12 +24,12 @@ def provider_totals(payments: DataFrame) -> DataFrame:
 
 
 def _coordinates(totals: DataFrame) -> list[Column]:
-    """The measures on a standardized signed log scale, as they are heavy-tailed and may be negative."""
+    """The measures that vary, on a standardized signed log scale, as they are heavy-tailed and may be negative."""
     logs = [signed_log(measure) for measure in MEASURES]
     means = F.array(*map(F.avg, logs))
     spreads = F.array(*[F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in logs])
     scales = zip(logs, *totals.select(means, spreads).first())
-    return [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in scales]
+    return [(value - mean) / spread for value, mean, spread in scales if spread]
 
 
 def with_segment(totals: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
@@ -38,10 +38,10 @@ def with_segment(totals: DataFrame, segments: int = 5, starts: int = 3) -> DataF
     K-means can stall in a poor split, so the best of several seeded ``starts`` is kept.
     """
     totals = materialize(totals)
-    if totals.isEmpty():
+    point = _coordinates(totals)
+    if not point:
         return totals.withColumn("segment", F.lit(1))
 
-    point = _coordinates(totals)
     vectors = totals.select(array_to_vector(F.array(*point)).alias("features"))
     fits = [partial(KMeans(k=segments, seed=seed, tol=0.02).fit, vectors) for seed in range(starts)]
     best = min(run_together(totals.sparkSession, *fits), key=lambda model: model.summary.trainingCost)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
-from cyclemart.operators.joins import lookup
+from cyclemart.operators.joins import lookup, matching
+from cyclemart.operators.skew import is_small
 from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 
@@ -31,8 +32,11 @@ LANDED_OR_LOADED = ("UPLOADED", "SUCCESS")
 
 def without_logged(files: DataFrame, log: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """The ``files`` whose path has no attempt in one of ``statuses``."""
-    logged = log.where(F.col("status").isin(*statuses)).select("source_path").distinct()
-    return files.join(logged, "source_path", "left_anti")
+    logged = log.where(F.col("status").isin(*statuses)).select("source_path")
+    if is_small(logged):
+        return files.join(logged, "source_path", "left_anti")
+    # Only the paths meet a large log, so that the content of files that are done is never shuffled.
+    return matching(files, files.select("source_path").join(logged.distinct(), "source_path", "left_anti"))
 
 
 def with_delivery_date(rows: DataFrame, log: DataFrame) -> DataFrame:

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import all_present, named
 from cyclemart.functions.dates import days_between
+from cyclemart.functions.money import or_zero
 from cyclemart.ingestion.deliveries import FILE_KINDS, deliveries
-from cyclemart.ingestion.log import LANDED_OR_LOADED, LOADED, with_delivery_date
+from cyclemart.ingestion.log import LANDED_OR_LOADED, LOADED, current_state, with_delivery_date
 from cyclemart.operators.joins import lookup, union_all
 from cyclemart.staging.payments import VERSION_KEY
 
+# How long the export server keeps a file.
+RETENTION_MONTHS = 1
+
 
 def changed_files(exports: DataFrame, log: DataFrame) -> DataFrame:
     """Tell by checksum whether each delivery is UNCHANGED, CHANGED, a COPY of an ingested file, or NEW.
@@ -40,6 +44,23 @@ def changed_files(exports: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def unloaded_files(exports: DataFrame, log: DataFrame) -> DataFrame:
+    """The deliveries that were never loaded, with their last attempt and the day the export server drops them."""
+    return (
+        deliveries(exports)
+        .join(current_state(log), "source_path", "left")
+        .where("ever_loaded IS NOT TRUE")
+        .select(
+            "source_path",
+            "file_type",
+            "size_bytes",
+            F.col("status").alias("last_status"),
+            or_zero("attempts_count").alias("attempts_count"),
+            F.add_months(F.to_date("modified_at"), RETENTION_MONTHS).alias("expires_on"),
+        )
+    )
+
+
 def daily_deliveries(log: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """For every kind of file and day, whether its files are MISSING, INCOMPLETE or COMPLETE. An empty file counts."""
     day = ["file_type", "file_date"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclemart.ingestion import landing, loading, log, monitoring
 from cyclemart.ingestion.deliveries import PAYMENTS, PROVIDERS, FileKind, deliveries
 from cyclemart.periods import Periods, month_start
-from cyclemart.plans.lineage import folder_sources
+from cyclemart.sources.tables import folder_sources
 from cyclemart.staging.payments import type_payments
 from cyclemart.storage.warehouse import Warehouse
 
@@ -60,6 +60,12 @@ def changed_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.changed_files(source("export_files"), source("ingestion_log"))
 
 
+def expiring_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that were never loaded, and when the export server will drop each for good."""
+    source = folder_sources(spark, data_dir)
+    return monitoring.unloaded_files(source("export_files"), source("ingestion_log"))
+
+
 def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's files came and were loaded, for every day of the reported months and the open one."""
     periods = Periods()

@@ -10,11 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.ingestion.log import split_by_delivery
-from cyclemart.marts import activity, churn, dimensions, payment_fact, revenue, subscriptions
+from cyclemart.marts import activity, churn, dimensions, payment_fact, revenue, subscriptions, vault_fact
 from cyclemart.marts.payment_fact import FACT, FACT_COLUMNS
 from cyclemart.plans.lineage import Models
 from cyclemart.staging.payments import AMOUNTS, CODES, type_payments
 from cyclemart.storage.warehouse import Warehouse
+from cyclemart.vault.feeds import load_pharmacy
 
 # fact_payment_events_merge starts from the files delivered before this day and merges in the rest.
 MERGE_CUT = date(2025, 7, 1)
@@ -48,6 +49,14 @@ def fact_payment_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_fact.with_merge_action(merge(late), before)
 
 
+def fact_payment_events_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment fact joined together from a stored vault's hubs, links and satellites."""
+    models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
+    with warehouse.load() as load:
+        load_pharmacy(load, models.raw_payments, models.source("providers_raw"))
+    return vault_fact.fact_from_vault(warehouse)
+
+
 def payments_at_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers' payments as they stood at the feature snapshot, untouched by later corrections."""
     models = Models.over(spark, data_dir)
@@ -73,6 +82,12 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.restatements(Models.over(spark, data_dir).payment_versions("payment_date", "total_amount"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returning, expanded, contracted and lost."""
+    models = Models.over(spark, data_dir)
+    return revenue.bridge(models.daily_earnings, models.periods)
+
+
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's current conformed profile and its ids in both systems."""
     return Warehouse.scratch(spark).save_table(dimensions.DIM_PROVIDER, Models.over(spark, data_dir).dim_provider)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
 from cyclemart.functions.dates import month_of
 from cyclemart.functions.money import exact_sum, total
 from cyclemart.operators.timeline import Timeline
+from cyclemart.periods import Periods
 
 
 def monthly_summary(stored_fact: DataFrame) -> DataFrame:
@@ -40,3 +41,36 @@ def restatements(versions: Timeline) -> DataFrame:
         .agg(*figures)
         .withColumn("restated_amount", exact_sum(F.col("revenue_now"), -F.col("revenue_at_close")))
     )
+
+
+def bridge(daily: DataFrame, periods: Periods) -> DataFrame:
+    """How each reported month's revenue came from that of the month before, provider by provider.
+
+    A provider's first month with payments is new, and one after a month without is returning. In
+    two such months running its revenue expands or contracts, and after the last it is lost. The
+    opening revenue and these five add up to the closing revenue.
+    """
+    month, revenue, before = F.col("month"), F.col("revenue"), F.col("revenue_before")
+    earned = daily.groupBy("provider_id", month_of("payment_date").alias("month")).agg(
+        F.sum("revenue_total").alias("revenue")
+    )
+    by_month = Window.partitionBy("provider_id").orderBy("month")
+    compared = earned.withColumns({
+        "is_first": F.lag("month").over(by_month).isNull(),
+        "revenue_before": F.when(F.lag("month").over(by_month) == F.add_months(month, -1), F.lag(revenue).over(by_month)),
+        "continues": F.lead("month").over(by_month).eqNullSafe(F.add_months(month, 1)),
+    })
+    # Each provider-month closes its own month and opens the next.
+    both_ends = compared.withColumn("period_month", F.explode(F.array(month, F.add_months(month, 1))))
+    closes, change = F.col("period_month") == month, exact_sum(revenue, -before)
+    movements = named(
+        opening_revenue=total(revenue, ~closes),
+        new_revenue=total(revenue, closes & F.col("is_first")),
+        returning_revenue=total(revenue, closes & ~F.col("is_first") & before.isNull()),
+        expansion_revenue=total(change, closes & (revenue > before)),
+        contraction_revenue=total(change, closes & (revenue < before)),
+        lost_revenue=total(-revenue, ~closes & ~F.col("continues")),
+        closing_revenue=total(revenue, closes),
+    )
+    reported = both_ends.where(F.col("period_month").between(periods.first_month, periods.last_month))
+    return reported.groupBy("period_month").agg(*movements)

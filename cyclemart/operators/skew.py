@@ -14,7 +14,8 @@ HOT_KEY_ROWS = 50_000
 # Bounds the list of hot keys. Any further key holds under a thousandth of the rows and takes the ordinary way.
 MAX_HOT_KEYS = 1_000
 
-_PROBED_SHARE = 0.001
+# The share of the rows in which keys are counted to find the hot ones.
+PROBED_SHARE = 0.001
 
 # Below this size, dealing rows out to the cores costs more than it saves.
 _WORTH_SPREADING_BYTES = 2 << 20
@@ -44,8 +45,8 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """
     if is_small(rows):
         return []
-    counts = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") > HOT_KEY_ROWS * _PROBED_SHARE).orderBy(F.desc("count"), key)
+    counts = rows.select(key).sample(PROBED_SHARE, seed=0).groupBy(key).count()
+    hottest = counts.where(F.col("count") > HOT_KEY_ROWS * PROBED_SHARE).orderBy(F.desc("count"), key)
     return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +10,11 @@ from cyclemart.marts import activity, churn, dimensions, payment_fact, subscript
 from cyclemart.operators.skew import spread
 from cyclemart.operators.timeline import Timeline
 from cyclemart.periods import Periods
-from cyclemart.sources.tables import read_table
+from cyclemart.sources.tables import Sources, folder_sources
 from cyclemart.staging import conformance, crm, payments, providers
 from cyclemart.vault import history, stage
 from cyclemart.vault.model import SUBSCRIPTION_STATE
 
-Sources = Callable[[str], DataFrame]
-
-
-def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """The source tables of a folder, by name."""
-    return partial(read_table, spark, data_dir)
-
 
 class Models:
     """The models from staging to the marts, over ``source``, which gives a source table by its name.

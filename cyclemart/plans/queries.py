@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.plans.build import build
-from cyclemart.plans.lineage import folder_sources
 from cyclemart.plans.nightly import refresh
+from cyclemart.sources.tables import folder_sources
 from cyclemart.storage.warehouse import Warehouse
 
 

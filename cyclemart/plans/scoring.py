@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +48,10 @@ def train_and_test(warehouse: Warehouse, models: Models) -> DataFrame:
     return warehouse.register(CHURN_SCORES)
 
 
-def forecast(warehouse: Warehouse, models: Models, snapshot: date) -> DataFrame:
-    """Score the providers that have not churned at ``snapshot`` with the saved model, and store the scores."""
+def forecast(warehouse: Warehouse, models: Models) -> DataFrame:
+    """Score the providers that have not churned at the last close with the saved model, and store the scores."""
     model = churn_model.current_model(warehouse)
-    rows = _subscribed(FeatureSet(models, [snapshot]))
+    rows = _subscribed(FeatureSet(models, [models.periods.last_close]))
     scores = churn_model.score(model, churn_model.encode(rows, *payments.KEY, "days_to_cycle_end", "cycle_profit_total"))
     at_stake = scores.withColumn("lost_profit_expected", expected_lost_profit("cycle_profit_total"))
     return warehouse.save_table(CHURN_FORECAST, at_stake)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.plans.lineage import Models
-from cyclemart.quality import checks, listings
+from cyclemart.quality import checks, listings, vault_checks
 from cyclemart.sources.tables import read_table
 from cyclemart.staging.conformance import conformance_conflicts
+from cyclemart.storage.warehouse import Warehouse
+from cyclemart.vault.feeds import load_pharmacy
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +55,11 @@ def provider_conformance_conflicts(spark: SparkSession, data_dir: str) -> DataFr
     """The profile fields on which the CRM and the pharmacy system disagree about one NPI."""
     models = Models.over(spark, data_dir)
     return conformance_conflicts(models.current_providers, models.current_crm_providers)
+
+
+def vault_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pharmacy system's part of the vault and test its keys, references and histories."""
+    models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
+    with warehouse.load() as load:
+        load_pharmacy(load, models.raw_payments, models.source("providers_raw"))
+    return vault_checks.vault_report(warehouse)

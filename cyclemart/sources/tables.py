@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.sources.schemas import SCHEMAS
 
+# Gives a source table by its name. For tables that live in the catalog, ``spark.table`` will do.
+Sources = Callable[[str], DataFrame]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder of a source table."""
@@ -15,3 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table, read by its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """The source tables of a folder."""
+    return partial(read_table, spark, data_dir)
+
+
+def empty_sources(spark: SparkSession) -> Sources:
+    """Source tables without rows, for a warehouse that starts from delivered files alone."""
+    return lambda name: spark.read.schema(SCHEMAS[name]).parquet()

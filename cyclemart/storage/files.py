@@ -5,27 +5,55 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+Connections = dict[str, tuple[fs.FileSystem, str]]
+
+
+def _hadoop_path(spark: SparkSession, location: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+
+
+def _hadoop_files(spark: SparkSession, location: str):
+    return _hadoop_path(spark, location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI, with the scheme and host of the default file system if it names none."""
+    qualified = _hadoop_files(spark, location).makeQualified(_hadoop_path(spark, location))
+    return re.sub("^file:/+", "file:///", qualified.toString())
+
+
+def locate(uri: str, connections: Connections | None = None) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a full URI; usable in tasks. ``connections`` keeps one per host or bucket."""
+    connections = {} if connections is None else connections
+    scheme, _, rest = uri.partition("://")
+    authority, _, path = rest.partition("/")
+    root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if root not in connections:
+        connections[root] = fs.FileSystem.from_uri(root)
+    files, base = connections[root]
+    return files, f"{base.rstrip('/')}/{path}"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It is made if it does not exist."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        path = self._path_of(str(location))
-        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._files.mkdirs(path)
-        self.uri = re.sub("^file:/+", "file:///", self._files.makeQualified(path).toString())
+        self.uri = qualified_uri(spark, location)
+        self._spark = spark
+        self._files = _hadoop_files(spark, self.uri)
+        self._files.mkdirs(_hadoop_path(spark, self.uri))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches the glob ``pattern``."""
-        found = self._files.globStatus(self._path_of(self.uri, pattern))
+        found = self._files.globStatus(self._path_of(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._path_of(self.uri, name))
+        stream = self._files.open(self._path_of(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -33,7 +61,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
-        draft, target = self._path_of(self.uri, f"_{uuid.uuid4().hex}"), self._path_of(self.uri, name)
+        draft, target = self._path_of(f"_{uuid.uuid4().hex}"), self._path_of(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -41,3 +69,6 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
+
+    def _path_of(self, name: str):
+        return _hadoop_path(self._spark, f"{self.uri}/{name}")

@@ -12,7 +12,7 @@ from cyclemart.functions.text import has_text
 from cyclemart.operators.timeline import Timeline, differs_from_previous
 from cyclemart.storage.merge import insert_new, synchronize
 from cyclemart.storage.warehouse import Load
-from cyclemart.vault.model import PAYLOADS, KeyTable, Satellite, vault_column
+from cyclemart.vault.model import KeyTable, Satellite, vault_column
 
 
 def _as_rows_of(target: KeyTable | Satellite, versions: DataFrame) -> DataFrame:
@@ -51,5 +51,4 @@ def load_satellite(load: Load, satellite: Satellite, flagged: DataFrame) -> None
     becomes A, B, B).
     """
     wanted = _as_rows_of(satellite, flagged.where(satellite.change_flag))
-    change_hashes = [name for name in satellite.columns if name in PAYLOADS]
-    synchronize(load, satellite.table, wanted, flagged.select(satellite.entity), change_hashes)
+    synchronize(load, satellite.table, wanted, flagged.select(satellite.entity), satellite.change_hashes)

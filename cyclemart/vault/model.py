@@ -93,6 +93,11 @@ class Satellite:
     only_if: str | None = None
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
+    @property
+    def change_hashes(self) -> list[str]:
+        """The satellite's change hash, if it has one."""
+        return [name for name in self.columns if name in PAYLOADS]
+
     @property
     def change_flag(self) -> str:
         """The column that marks the versions which this satellite keeps."""

@@ -1,13 +1,17 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and looking at plans and stored files."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclemart.sources.schemas import SCHEMAS
 from cyclemart.sources.tables import table_path
@@ -57,3 +61,49 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
         types = [_SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types)), frame.dtypes
         assert_rows(frame, expected.fetchall())
+
+
+def assert_same_rows(frame: DataFrame, expected: DataFrame) -> None:
+    """The two frames hold the same rows in the columns of ``expected``."""
+    assert_rows(frame.select(*expected.columns), rows_of(expected))
+
+
+def only_row(frame: DataFrame) -> dict:
+    """The frame's single row."""
+    (row,) = frame.toArrow().to_pylist()
+    return row
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan with the details of every step."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def shuffles_in(frame: DataFrame) -> int:
+    """How many shuffles the frame's plan has."""
+    return plan_of(frame).count(") Exchange\n")
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that come out of the busiest task of the last stage."""
+    with session_setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def local_path(uri: str) -> Path:
+    """The path behind a ``file:`` URI."""
+    return Path(uri.removeprefix("file://"))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
