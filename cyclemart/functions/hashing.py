@@ -1,24 +1,31 @@
-"""Hash keys and change hashes of the Data Vault."""
+"""Hash keys and change hashes of the Data Vault.
+
+Text that is followed by more values has its length put in front, so that no value can pass for
+two, whatever characters it holds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _field(name: str) -> Column:
-    # With its length in front, no value can pass for two, whatever characters it holds.
-    text = F.col(name).cast("string")
+def _delimited(text: str) -> Column:
     return F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
 
 
 def hash_key(names: Sequence[str]) -> Column:
-    """32 hex digits that identify a business key; null if a part of the key is null."""
-    return F.md5(F.concat(*map(_field, names)))
+    """32 hex digits that identify a business key of text columns; null if a part of the key is null."""
+    *leading, last = names
+    return F.md5(F.concat(*map(_delimited, leading), last) if leading else last)
+
 
+def hash_diff(names: Sequence[str], typed: Collection[str] = ()) -> Column:
+    """32 hex digits that change when a value does. Null equals null, and differs from 0 and ''.
 
-def hash_diff(names: Sequence[str]) -> Column:
-    """32 hex digits that change when a value does. Null equals null, and differs from 0 and ''."""
-    return F.md5(F.concat(*[F.coalesce(_field(name), F.lit("-")) for name in names]))
+    The columns are text, except for the ``typed`` ones: numbers, times and flags.
+    """
+    fields = [F.col(name).cast("string") if name in typed else _delimited(name) for name in names]
+    return F.md5(F.concat_ws("|", *[F.coalesce(field, F.lit("")) for field in fields]))

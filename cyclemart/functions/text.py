@@ -21,7 +21,7 @@ DIGITLESS_PHONE = hashlib.sha256(b"").hexdigest()
 
 def has_text(text: ColumnOrName) -> Column:
     """True if ``text`` holds more than white space; never null."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))
+    return F.isnotnull(text) & as_column(text).rlike(r"\P{IsWhite_Space}")
 
 
 def blank_to_null(text: ColumnOrName) -> Column:

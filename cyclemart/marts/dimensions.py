@@ -19,7 +19,8 @@ DIM_PROGRAM = Table("dim_program_cycle")
 
 def _as_dimension(profiles: DataFrame) -> DataFrame:
     name = full_name("first_name", "last_name").alias("provider_name")
-    return profiles.select("provider_id", "crm_provider_id", name, *PROFILE)
+    fields = [field for field in PROFILE if field in profiles.columns]
+    return profiles.select("provider_id", "crm_provider_id", name, *fields)
 
 
 def provider_dimension(conformed: DataFrame, pharmacy: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def provider_dimension(conformed: DataFrame, pharmacy: DataFrame) -> DataFrame:
 
     A pharmacy id has no conformed record if it lacks an NPI or shares it with a lesser id.
     """
-    candidates = union_all([conformed, pharmacy.select("provider_id", *PROFILE)])
+    candidates = union_all([conformed, pharmacy])
     return _as_dimension(first_per_key(candidates, ["provider_id"], [F.desc_nulls_last("in_source")]))
 
 

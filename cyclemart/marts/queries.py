@@ -53,7 +53,7 @@ def fact_payment_events_from_vault(spark: SparkSession, data_dir: str) -> DataFr
     """The payment fact joined together from a stored vault's hubs, links and satellites."""
     models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
     with warehouse.load() as load:
-        load_pharmacy(load, models.raw_payments, models.source("providers_raw"))
+        load_pharmacy(load, models.source("payments_raw"), models.source("providers_raw"))
     return vault_fact.fact_from_vault(warehouse)
 
 
@@ -72,7 +72,7 @@ def payment_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
         models.current_payments("payment_id", "provider_id", "total_amount"),
         models.provider_ids,
         models.subscribers,
-        models.subscription_history,
+        models.subscription_changes,
         keys_like=models.source("payments_raw"),
     )
 

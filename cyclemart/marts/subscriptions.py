@@ -24,7 +24,7 @@ from cyclemart.marts.payment_fact import credit_providers
 from cyclemart.operators.ranking import first_per_key
 from cyclemart.operators.skew import hot_keys
 from cyclemart.operators.snapshots import best_at_snapshots
-from cyclemart.operators.timeline import OPEN_END, as_of_join
+from cyclemart.operators.timeline import OPEN_END, Timeline, as_of_join
 from cyclemart.periods import CHURN_HORIZON_MONTHS
 
 CYCLE_COLUMNS = (
@@ -148,20 +148,21 @@ def cycle_totals(numbered_cycles: DataFrame, subscribers: DataFrame, activity: D
 
 
 def state_when_paid(
-    payments: DataFrame, provider_ids: DataFrame, subscribers: DataFrame, history: DataFrame, *, keys_like: DataFrame
+    payments: DataFrame, provider_ids: DataFrame, subscribers: DataFrame, changes: Timeline, *, keys_like: DataFrame
 ) -> DataFrame:
-    """Every payment with the state of the subscription ``history`` that was valid at its time, or nulls.
+    """Every payment with the last of its provider's subscription ``changes`` up to its time, or nulls.
 
     As in the fact, a payment keeps its provider only if that is among ``provider_ids``. Busy
     providers are sought in ``keys_like``, a cheaper frame with about the payments' providers.
     """
     state = ["valid_from", "program_id", "cycle_start_date", "subscription_status"]
     accounts = provider_ids.join(subscribers.select("provider_id", "crm_provider_id"), "provider_id", "left")
+    history = changes.rows.withColumnRenamed(changes.time, "valid_from")
     states = history.join(accounts, "crm_provider_id").select("provider_id", *state)
     # The intervals have no gaps, so only the open end of the last one can exclude a payment.
     paid_at = F.when(F.col("payment_datetime") < time_literal(OPEN_END), F.col("payment_datetime"))
     credited = credit_providers(payments, accounts, keys_like=keys_like).select(
         "payment_id", "provider_id", "payment_datetime", "total_amount", "crm_provider_id", paid_at.alias("paid_at")
     )
-    hot = hot_keys(keys_like, "provider_id") + hot_keys(states, "provider_id")
+    hot = hot_keys(keys_like, "provider_id") + ([] if changes.hot is None else hot_keys(states, "provider_id"))
     return as_of_join(credited, states, "provider_id", "paid_at", "valid_from", hot).drop("paid_at")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +15,39 @@ from cyclemart.functions.columns import named
 from cyclemart.operators.joins import lookup
 from cyclemart.storage.scratch import materialize
 
+# _merge_leaders travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _with_leader(memberships: DataFrame, seed: int) -> DataFrame:
-    """The memberships of shared ties, each with the tie's first node in the hash order of ``seed``."""
-    place = F.struct(F.xxhash64("node", F.lit(seed)).alias("hash"), "node")
+
+def _with_leader(memberships: DataFrame, seed: int, keys_like: DataFrame) -> DataFrame:
+    """The memberships of shared ties, each with the tie's first node in the hash order of ``seed``, and its place."""
+    place = F.struct(*named(place=F.xxhash64("node", F.lit(seed)), leader=F.col("node")))
     leaders = (
         memberships.groupBy("tie")
-        .agg(*named(leader=F.min(place), is_shared=F.min("node") != F.max("node")))
+        .agg(*named(first=F.min(place), is_shared=F.min("node") != F.max("node")))
         .where("is_shared")
     )
-    return lookup(memberships, leaders, "tie").where("is_shared").select("node", "tie", "leader")
+    return lookup(memberships, leaders, "tie", keys_like=keys_like).where("is_shared").select("node", "tie", "first.*")
+
+
+def _merge_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each batch, give the ties that share a node the first of their leaders, by union-find."""
+    for batch in batches:
+        leaders = list(zip(batch["place"].to_pylist(), batch["leader"].to_pylist()))
+        parents, met_through = {leader: leader for leader in leaders}, {}
+        for node, leader in zip(batch["node"].to_pylist(), leaders):
+            first, second = sorted((_root(parents, leader), _root(parents, met_through.setdefault(node, leader))))
+            parents[second] = first
+        roots = [_root(parents, leader) for leader in leaders]
+        merged = [[place for place, _ in roots], [leader for _, leader in roots]]
+        yield pa.record_batch([batch["node"], batch["tie"], *merged], schema=batch.schema)
+
+
+def _root(parents: dict, member: tuple) -> tuple:
+    while parents[member] != member:
+        parents[member] = parents[parents[member]]
+        member = parents[member]
+    return member
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -32,12 +59,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     In each pass a node merges into the first of its neighbours in a fresh hash order, and ties
     left with one node drop out. Any graph, a long chain included, is expected to shrink by a
     constant share per pass (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020), so the number of passes is logarithmic and the first does most of the work.
+    2020), so the number of passes is logarithmic and the first does most of the work. Chains that
+    happen to lie within one Arrow batch merge at once, which cuts off the tail of tiny passes.
     """
-    merges = []
+    merges, tied = [], memberships
     for seed in count():
-        tied = materialize(_with_leader(memberships, seed))
-        moves = tied.groupBy("node").agg(F.min("leader")["node"].alias("component"))
+        led = _with_leader(memberships, seed, keys_like=tied)
+        if merges:
+            # Spark coalesces the partitions of this shuffle, so a small remainder comes together.
+            led = led.repartition(*led.columns).mapInArrow(_merge_leaders, led.schema)
+        tied = materialize(led)
+        moves = tied.groupBy("node").agg(F.min(F.struct("place", "leader"))["leader"].alias("component"))
         if tied.isEmpty():
             break
         merges.append(moves)

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is not left to a single task.
+# A key with no more rows than this is never hot.
 HOT_KEY_ROWS = 50_000
 
 # Bounds the list of hot keys. Any further key holds under a thousandth of the rows and takes the ordinary way.
@@ -17,9 +17,6 @@ MAX_HOT_KEYS = 1_000
 # The share of the rows in which keys are counted to find the hot ones.
 PROBED_SHARE = 0.001
 
-# Below this size, dealing rows out to the cores costs more than it saves.
-_WORTH_SPREADING_BYTES = 2 << 20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which follows from the input files and runs no job.
@@ -38,29 +35,21 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key``, None included, that have more than about ``HOT_KEY_ROWS`` rows.
+    """The values of ``key``, None included, that have more rows than a whole shuffle partition should.
 
     This scans the one column and counts in a sample of it. A small frame fits any task, so it has
     no hot keys and is not read.
     """
     if is_small(rows):
         return []
-    counts = rows.select(key).sample(PROBED_SHARE, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") > HOT_KEY_ROWS * PROBED_SHARE).orderBy(F.desc("count"), key)
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+    counts = rows.select(key).sample(PROBED_SHARE, seed=0).rollup(key).count()
+    # The first row is the total.
+    hottest = counts.orderBy(F.desc("count"), F.desc(F.grouping(key))).take(1 + MAX_HOT_KEYS)
+    fair_share = hottest[0]["count"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if hottest else 0
+    return [value for value, count in hottest[1:] if count > max(fair_share, HOT_KEY_ROWS * PROBED_SHARE)]
 
 
 def is_among(key: str, values: Sequence[Any]) -> Column:
     """True if the column ``key`` holds one of ``values``, null matching None; never null."""
     is_listed = F.col(key).isin([value for value in values if value is not None])
     return F.isnull(key) | is_listed if None in values else F.isnotnull(key) & is_listed
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly row-wise work; it would be read by one or two tasks.
-
-    A large table has splits enough and is returned as it is.
-    """
-    if is_small(rows) and estimated_bytes(rows) >= _WORTH_SPREADING_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-    return rows

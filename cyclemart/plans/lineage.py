@@ -7,12 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.marts import activity, churn, dimensions, payment_fact, subscriptions
-from cyclemart.operators.skew import spread
 from cyclemart.operators.timeline import Timeline
 from cyclemart.periods import Periods
 from cyclemart.sources.tables import Sources, folder_sources
 from cyclemart.staging import conformance, crm, payments, providers
-from cyclemart.vault import history, stage
+from cyclemart.vault import stage
 from cyclemart.vault.model import SUBSCRIPTION_STATE
 
 
@@ -42,13 +41,9 @@ class Models:
 
     # Payments
 
-    @cached_property
-    def raw_payments(self) -> DataFrame:
-        return spread(self.source("payments_raw"), *payments.VERSION_KEY)
-
     @cached_property
     def typed_payments(self) -> DataFrame:
-        return payments.type_payments(self.raw_payments)
+        return payments.type_payments(self.source("payments_raw"))
 
     @cached_property
     def staged_payments(self) -> DataFrame:
@@ -107,9 +102,8 @@ class Models:
         return self.subscription_versions.rows.where("has_cycle").withColumnRenamed("updated_at", "ldts")
 
     @cached_property
-    def subscription_history(self) -> DataFrame:
-        states = self.subscription_versions.transform(lambda versions: versions.where("has_cycle"))
-        return history.subscription_history(states.changes(SUBSCRIPTION_STATE))
+    def subscription_changes(self) -> Timeline:
+        return self.subscription_versions.transform(lambda rows: rows.where("has_cycle")).changes(SUBSCRIPTION_STATE)
 
     @cached_property
     def cycles(self) -> DataFrame:
@@ -135,7 +129,9 @@ class Models:
 
     @cached_property
     def subscribers(self) -> DataFrame:
-        return dimensions.subscribers(self.conformed_providers)
+        pharmacy = providers.current_providers(self.staged_providers, providers.IDENTITY)
+        accounts = crm.current_crm_providers(self.source("crm_providers"), providers.IDENTITY)
+        return dimensions.subscribers(conformance.conform_providers(pharmacy, accounts))
 
     @cached_property
     def dim_program(self) -> DataFrame:

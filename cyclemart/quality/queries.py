@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.plans.lineage import Models
 from cyclemart.quality import checks, listings, vault_checks
-from cyclemart.sources.tables import read_table
+from cyclemart.sources.tables import folder_sources, read_table
 from cyclemart.staging.conformance import conformance_conflicts
 from cyclemart.storage.warehouse import Warehouse
 from cyclemart.vault.feeds import load_pharmacy
@@ -14,8 +14,8 @@ from cyclemart.vault.feeds import load_pharmacy
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 23 declared tests of the raw payment and provider tables, with their failures."""
-    models = Models.over(spark, data_dir)
-    return checks.source_report(models.raw_payments, models.source("providers_raw"))
+    source = folder_sources(spark, data_dir)
+    return checks.source_report(source("payments_raw"), source("providers_raw"))
 
 
 def dq_duplicate_provider_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +35,13 @@ def dq_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_updated_before_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payment and provider rows that claim an update before their creation."""
-    source = Models.over(spark, data_dir).source
+    source = folder_sources(spark, data_dir)
     return listings.backdated_rows(source("payments_raw"), source("providers_raw"))
 
 
 def dq_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment column, the values that typing silently turns into nulls."""
-    return listings.unreadable_values(Models.over(spark, data_dir).raw_payments)
+    return listings.unreadable_values(read_table(spark, data_dir, "payments_raw"))
 
 
 def orphan_payment_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def provider_conformance_conflicts(spark: SparkSession, data_dir: str) -> DataFr
 
 def vault_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pharmacy system's part of the vault and test its keys, references and histories."""
-    models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = folder_sources(spark, data_dir), Warehouse.scratch(spark)
     with warehouse.load() as load:
-        load_pharmacy(load, models.raw_payments, models.source("providers_raw"))
+        load_pharmacy(load, source("payments_raw"), source("providers_raw"))
     return vault_checks.vault_report(warehouse)

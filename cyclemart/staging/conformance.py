@@ -1,4 +1,8 @@
-"""Matching the pharmacy system's providers with the CRM's. The two share no id but the NPI."""
+"""Matching the pharmacy system's providers with the CRM's. The two share no id but the NPI.
+
+``pharmacy`` and ``crm`` are current profiles: the system's id first, then ``npi`` and any other
+fields, the CRM's being among the pharmacy system's.
+"""
 
 from __future__ import annotations
 
@@ -8,36 +12,41 @@ from pyspark.sql import functions as F
 from cyclemart.functions.columns import named, stacked
 from cyclemart.operators.joins import union_all
 
-SHARED_FIELDS = ("first_name", "last_name", "city", "state", "email_sha256", "phone_sha256")
+
+def _fields(profiles: DataFrame) -> list[str]:
+    return profiles.columns[2:]
 
 
 def _paired_by_npi(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
     """Per NPI, the structs ``source`` and ``crm``: each system's record with the least id, or null."""
     records = union_all([
-        pharmacy.select("npi", F.struct("provider_id", *SHARED_FIELDS, "is_active").alias("source")),
-        crm.select("npi", F.struct("crm_provider_id", *SHARED_FIELDS).alias("crm")),
+        pharmacy.select("npi", F.struct("*").alias("source")),
+        crm.select("npi", F.struct("*").alias("crm")),
     ])
     return records.where(F.isnotnull("npi")).groupBy("npi").agg(*named(source=F.min("source"), crm=F.min("crm")))
 
 
 def conform_providers(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
-    """One record per NPI from both systems' current profiles; where both have a value, the CRM's counts.
+    """One record per NPI; where both systems have a value, the CRM's counts.
 
     A provider that only the CRM knows gets the id ``crm:<crm_provider_id>``.
     """
+    values = [
+        F.coalesce(f"crm.{field}", f"source.{field}").alias(field) if field in crm.columns else f"source.{field}"
+        for field in _fields(pharmacy)
+    ]
     return _paired_by_npi(pharmacy, crm).select(
         "npi",
         F.coalesce("source.provider_id", F.concat(F.lit("crm:"), "crm.crm_provider_id")).alias("provider_id"),
         "crm.crm_provider_id",
-        *[F.coalesce(f"crm.{field}", f"source.{field}").alias(field) for field in SHARED_FIELDS],
-        "source.is_active",
+        *values,
         *named(in_source=F.isnotnull("source"), in_crm=F.isnotnull("crm")),
     )
 
 
 def conformance_conflicts(pharmacy: DataFrame, crm: DataFrame) -> DataFrame:
     """One row per NPI and field for which the two conformed records hold different values."""
-    pairs = {field: [f"source.{field}", f"crm.{field}"] for field in SHARED_FIELDS}
+    pairs = {field: [f"source.{field}", f"crm.{field}"] for field in _fields(crm)}
     return (
         _paired_by_npi(pharmacy, crm)
         .select("*", stacked(pairs, "field_name", "source_value", "crm_value"))

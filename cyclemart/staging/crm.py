@@ -5,6 +5,8 @@ The CRM sends a provider's whole record after each change, so its history is the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,10 @@ def stage_crm_providers(raw: DataFrame) -> DataFrame:
     return first_per_key(_cleaned(raw), VERSION_KEY, least_first(_RECORD))
 
 
-def current_crm_providers(raw: DataFrame) -> DataFrame:
-    """Each provider's newest row of ``stage_crm_providers``."""
-    return first_per_key(_cleaned(raw), ["crm_provider_id"], [F.desc("updated_at"), *least_first(_RECORD)])
+def current_crm_providers(raw: DataFrame, profile: Sequence[str] = COMMON_PROFILE) -> DataFrame:
+    """The ``profile``, whole or its first columns, of each provider's newest row of ``stage_crm_providers``."""
+    order = [F.desc("updated_at"), *least_first([*_SUBSCRIPTION, *profile])]
+    return first_per_key(_cleaned(raw), ["crm_provider_id"], order).select("crm_provider_id", *profile)
 
 
 def stage_programs(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +16,11 @@ from cyclemart.operators.timeline import Timeline
 
 VERSION_KEY = ("provider_id", "updated_at")
 
-_TEXTS = ("npi", "first_name", "last_name", "city", "state")
 _TIMES = ("created_at", "updated_at")
 
-# The part of a profile that the CRM has too.
-COMMON_PROFILE = (*_TEXTS, "email_sha256", "phone_sha256")
+# Each of these continues the one before. The CRM has the common profile too.
+IDENTITY = ("npi", "first_name", "last_name", "city", "state")
+COMMON_PROFILE = (*IDENTITY, "email_sha256", "phone_sha256")
 PROFILE = (*COMMON_PROFILE, "is_active")
 
 
@@ -27,7 +28,7 @@ PROFILE = (*COMMON_PROFILE, "is_active")
 def profile_cleaning() -> dict[str, Column]:
     """The ``COMMON_PROFILE`` from raw columns. Both systems' are cleaned alike, so that they can be compared."""
     contacts = {"email_sha256": email_pseudonym("email"), "phone_sha256": phone_pseudonym("phone")}
-    return {name: trimmed(name) for name in _TEXTS} | contacts
+    return {name: trimmed(name) for name in IDENTITY} | contacts
 
 
 @cache
@@ -39,9 +40,9 @@ def _is_unreadable(time: str) -> Column:
     return F.isnotnull(time) & F.isnull(_conversions()[time])
 
 
-def rival_order() -> list[Column]:
+def rival_order(profile: Sequence[str] = PROFILE) -> list[Column]:
     """Sort terms for the rows that share an id and an update time: the latest creation, then the least values."""
-    return [F.desc_nulls_last("created_at"), *least_first(PROFILE)]
+    return [F.desc_nulls_last("created_at"), *least_first(profile)]
 
 
 def has_version_key() -> Column:
@@ -73,10 +74,11 @@ def version_timeline(staged: DataFrame) -> Timeline:
     return Timeline.of(staged.where(has_text("provider_id")), *VERSION_KEY, rival_order())
 
 
-def current_providers(staged: DataFrame) -> DataFrame:
-    """Each provider's newest profile."""
-    order = [F.desc_nulls_last("updated_at"), *rival_order()]
-    return first_per_key(staged.where(has_text("provider_id")), ["provider_id"], order).where(F.isnotnull("updated_at"))
+def current_providers(staged: DataFrame, profile: Sequence[str] = PROFILE) -> DataFrame:
+    """Each provider's newest ``profile``. Asking for ``IDENTITY`` alone saves hashing the contacts."""
+    order = [F.desc_nulls_last("updated_at"), *rival_order(profile)]
+    newest = first_per_key(staged.where(has_text("provider_id")), ["provider_id"], order)
+    return newest.where(F.isnotnull("updated_at")).select("provider_id", *profile)
 
 
 def known_provider_ids(staged: DataFrame) -> DataFrame:

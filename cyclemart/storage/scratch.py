@@ -28,13 +28,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/cyclemart/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_scratch(rows: DataFrame, *partition_by: str, **options: object) -> str:
+    """Write ``rows`` as Parquet to a new folder and return its path."""
+    path = scratch_path(rows.sparkSession, "rows")
+    # Dictionaries would take a third of the time, to shrink files that are read once or twice.
+    rows.write.options(**options).option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
+    return path
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
     Parquet also tells the planner the true size, and lets each reader skip the columns and the
     partitions it does not need.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, *partition_by))

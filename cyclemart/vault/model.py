@@ -37,6 +37,7 @@ PAYLOADS = {
     "hd_payment_technical_s": ("created_at", "gcs_uri"),
     "hd_provider_profile_s": providers.PROFILE,
 }
+_TYPED = (*payments.TIMES, *payments.AMOUNTS, "is_refund", "is_active")
 
 
 @cache
@@ -45,7 +46,7 @@ def vault_column(name: str, record_source: str) -> Column:
     if name in BUSINESS_KEYS:
         return hash_key(BUSINESS_KEYS[name]).alias(name)
     if name in PAYLOADS:
-        return hash_diff(PAYLOADS[name]).alias(name)
+        return hash_diff(PAYLOADS[name], _TYPED).alias(name)
     if name == "rsrc":
         return F.lit(record_source).alias(name)
     return F.col("updated_at").alias(name) if name == "ldts" else F.col(name)

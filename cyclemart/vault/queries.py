@@ -133,7 +133,8 @@ def payment_financials_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_subscription_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscription state with its validity interval; also a view of this name."""
-    return as_view(Models.over(spark, data_dir).subscription_history, "provider_subscription_scd2")
+    changes = Models.over(spark, data_dir).subscription_changes
+    return as_view(history.subscription_history(changes), "provider_subscription_scd2")
 
 
 def raw_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make a few rows take the plans meant for many: nothing is broadcast, and a key of 25 rows is hot."""
+    """Make a few rows take the plans meant for many: nothing is broadcast, and frequent keys are hot."""
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 24)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
     monkeypatch.setattr(joins, "FILTER_WORDS", 2)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield

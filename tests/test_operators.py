@@ -136,10 +136,12 @@ def test_range_sums_include_the_start_and_exclude_the_end(spark):
     assert_rows(summed, [(*span, between(*span), between(span[0], days[0], span[2])) for span in spans])
 
 
-def test_components_follow_long_chains_and_large_ties(spark):
+@pytest.mark.parametrize("batch_rows", ["5", "10000"])
+def test_components_follow_long_chains_and_large_ties(spark, batch_rows):
     chain = [(f"chain{place + end:03d}", f"link{place}") for place in range(60) for end in (0, 1)]
     crowd = [(f"crowd{member}", "shared") for member in range(200)]
-    labels = connected_components(frame(spark, "node string, tie string", [*chain, *crowd, ("loner", "own")]))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        labels = connected_components(frame(spark, "node string, tie string", [*chain, *crowd, ("loner", "own")]))
     components = {}
     for node, component in rows_of(labels):
         components.setdefault(component, set()).add(node)
