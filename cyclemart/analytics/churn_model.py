@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclemart.features.training_table import COLUMN_GROUPS, LABEL
+from cyclemart.features.training_table import COLUMN_GROUPS, KEY_FEATURES, LABEL
 from cyclemart.functions.columns import named
 from cyclemart.functions.display import risk_band
 from cyclemart.functions.money import or_zero, signed_log
@@ -46,28 +47,29 @@ class Input(NamedTuple):
 # Most churn is a cycle that lapses, so what matters first is whether that can happen within the horizon.
 _HORIZON_DAYS = f"datediff(add_months(snapshot_date, {CHURN_HORIZON_MONTHS}), snapshot_date)"
 
-INPUTS = (
+ALL_INPUTS = (
     *(Input(name, name) for name in _QUANTITIES),
     Input("days_to_cycle_end", f"days_to_cycle_end + grace_period_days < {_HORIZON_DAYS}"),
     Input("days_to_cycle_end", f"days_to_cycle_end < {_HORIZON_DAYS}"),
     Input("days_to_cycle_end", "days_to_cycle_end < 0"),
     Input("current_subscription_status", "current_subscription_status = 'FROZEN'"),
 )
+KEY_INPUTS = tuple(model_input for model_input in ALL_INPUTS if model_input.feature in KEY_FEATURES)
 
 
-def encode(rows: DataFrame, *kept: str) -> DataFrame:
+def encode(rows: DataFrame, inputs: Sequence[Input], *kept: str) -> DataFrame:
     """The ``kept`` columns of training table rows, and the array ``inputs``: log-scaled, with 0 for unknown."""
-    values = F.array(*[F.expr(f"double({model_input.sql})") for model_input in INPUTS])
+    values = F.array(*[F.expr(f"double({model_input.sql})") for model_input in inputs])
     return rows.select(*kept, F.transform(values, lambda value: or_zero(signed_log(value))).alias("inputs"))
 
 
-def train(cases: DataFrame) -> LogisticRegressionModel:
+def train(cases: DataFrame, inputs: Sequence[Input]) -> LogisticRegressionModel:
     """Learn the outcome of encoded ``cases``.
 
     One case of each outcome with next to no weight acts as a prior. With it there is a model even
     if only one outcome has been seen, or none; the latter gives everyone 0.5.
     """
-    blank = F.array_repeat(F.lit(0.0), len(INPUTS))
+    blank = F.array_repeat(F.lit(0.0), len(inputs))
     prior = cases.sparkSession.range(2, numPartitions=1).select(blank, "id", F.lit(0.001))
     examples = cases.select("inputs", *named(label=F.col(LABEL).cast("bigint"), weight=F.lit(1.0))).union(prior)
     learner = LogisticRegression(weightCol="weight", regParam=0.03, maxIter=40, tol=1e-3)
@@ -96,24 +98,25 @@ def score(model: LogisticRegressionModel, encoded: DataFrame) -> DataFrame:
 
     The model is applied as a plain expression, so that no model object is shipped to the tasks.
     """
-    log_odds = F.aggregate(_weighted(F.col("inputs"), model), F.lit(model.intercept), lambda so_far, term: so_far + term)
+    terms = _weighted(F.col("inputs"), model)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
     scored = encoded.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds))).drop("inputs")
     return scored.withColumn("churn_probability_band", risk_band("churn_probability"))
 
 
-def explain(model: LogisticRegressionModel, encoded: DataFrame) -> DataFrame:
+def explain(model: LogisticRegressionModel, encoded: DataFrame, inputs: Sequence[Input]) -> DataFrame:
     """Rank the features by how much they move the scores of encoded rows, per provider and overall.
 
     A provider's ``contribution`` is what the feature adds to its log-odds of churn, compared with
     the average of these providers, and ``importance`` is the size of that. Rows with a null
     ``provider_id`` are the overall ranking, by mean importance.
     """
-    means = dict(encoded.select(F.posexplode("inputs")).groupBy("pos").avg("col").take(len(INPUTS)))
-    average = F.lit([means.get(place, 0.0) for place in range(len(INPUTS))])
+    means = dict(encoded.select(F.posexplode("inputs")).groupBy("pos").avg("col").take(len(inputs)))
+    average = F.lit([means.get(place, 0.0) for place in range(len(inputs))])
     terms = _weighted(F.zip_with("inputs", average, lambda value, mean: value - mean), model)
 
     terms_of = defaultdict(list)
-    for place, model_input in enumerate(INPUTS):
+    for place, model_input in enumerate(inputs):
         terms_of[model_input.feature].append(F.get("terms", place))
     shares = F.zip_with(
         F.lit(list(terms_of)),

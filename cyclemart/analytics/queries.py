@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclemart.analytics import churn_model, estimates, identity, retention, segments
+from cyclemart.analytics import estimates, identity, retention, segments
 from cyclemart.marts.activity import of_known_providers
 from cyclemart.marts.payment_fact import credit_providers
 from cyclemart.plans import scoring
@@ -27,7 +27,7 @@ def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their effect on predicted churn: per provider, and overall under a null id."""
-    return churn_model.explain(*scoring.learn(Models.over(spark, data_dir)))
+    return scoring.rank_features(Models.over(spark, data_dir))
 
 
 def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,9 @@ def _selected_rows(mart: DataFrame, groups: Sequence[str], filters: Mapping[str,
     return mart
 
 
-def _aggregated(rows: DataFrame, groups: Sequence[str], measures: Sequence[str], filters: Mapping[str, Any]) -> DataFrame:
+def _aggregated(
+    rows: DataFrame, groups: Sequence[str], measures: Sequence[str], filters: Mapping[str, Any]
+) -> DataFrame:
     if not measures and not filters:
         return rows.select(*groups).distinct()
     result = rows.groupBy(*groups).agg(*[fields.measures()[name].alias(name) for name in sorted({*measures, *filters})])

@@ -73,5 +73,5 @@ def provider_cycle_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key features at quarterly snapshots, each with whether the provider churned in the next three months."""
     models = Models.over(spark, data_dir)
-    cases = FeatureSet(models, models.periods.training_snapshots).key_features()
+    cases = FeatureSet(models, models.periods.training_snapshots).key_features(training_table.LABEL)
     return Warehouse.scratch(spark).save_table(training_table.TRAINING_SNAPSHOTS, cases)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cyclemart.functions.columns import named
 from cyclemart.operators.joins import lookup, matching
 from cyclemart.operators.skew import is_small
-from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 
 LOG = Table("ingestion_log", key=("source_path", "started_at"), compact_after=16)
@@ -45,14 +44,13 @@ def with_delivery_date(rows: DataFrame, log: DataFrame) -> DataFrame:
     return lookup(rows, dates, "gcs_uri")
 
 
-def split_by_delivery(rows: DataFrame, log: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
-    """The raw ``rows`` delivered before each of the ascending ``cuts`` and not earlier, then all others.
+def with_backfill_run(rows: DataFrame, log: DataFrame, cuts: Sequence[date]) -> DataFrame:
+    """Add ``run``: 1 for the raw rows delivered before the first of the ascending ``cuts``, and so on.
 
-    They are dated once and stored by part, so that a backfill reads each part alone.
+    Rows delivered after all cuts, and those of undated files, share the last run.
     """
-    part = F.coalesce(*[F.when(F.col("delivery_date") < cut, place) for place, cut in enumerate(cuts)], F.lit(len(cuts)))
-    parts = materialize(with_delivery_date(rows, log).select(*rows.columns, part.alias("part")), "part")
-    return [parts.where(F.col("part") == place).drop("part") for place in range(len(cuts) + 1)]
+    early = [F.when(F.col("delivery_date") < cut, run) for run, cut in enumerate(cuts, 1)]
+    return with_delivery_date(rows, log).select(*rows.columns, F.coalesce(*early, F.lit(len(cuts) + 1)).alias("run"))
 
 
 def current_state(log: DataFrame) -> DataFrame:

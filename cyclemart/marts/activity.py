@@ -41,8 +41,8 @@ def daily_totals(payments: DataFrame) -> DataFrame:
 
 def daily_earnings(payments: DataFrame) -> DataFrame:
     """Only the payments, revenue and profit of ``daily_totals``, which are all that most marts need."""
-    totals = named(payments_count=F.count("*"), revenue_total=total("total_amount"), profit_total=total("profit_amount"))
-    return payments.where(all_present(*DAILY_KEY)).groupBy(*DAILY_KEY).agg(*totals)
+    sums = named(revenue_total=total("total_amount"), profit_total=total("profit_amount"))
+    return payments.where(all_present(*DAILY_KEY)).groupBy(*DAILY_KEY).agg(F.count("*").alias("payments_count"), *sums)
 
 
 def order_activity(payments: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ _DESCRIPTION = (
 )
 
 
-def expected_lost_profit(cycle_profit: str) -> Column:
-    """What a churn is expected to cost: the cycle's profit so far, if positive, times the ``churn_probability``."""
-    return F.col("churn_probability") * F.greatest(cycle_profit, F.lit(0)).cast("double")
+def expected_loss(profit: str) -> Column:
+    """What a churn is expected to cost: ``profit``, if positive, times the ``churn_probability``."""
+    return F.col("churn_probability") * F.greatest(profit, F.lit(0)).cast("double")
 
 
 def _event_type() -> Column:
@@ -85,7 +85,7 @@ def subscription_mart(
         *named(current_cycle_start_date=F.col("cycle_start_date"), current_cycle_end_date=F.col("cycle_end_date")),
         "cycle_revenue",
         "lifetime_revenue",
-        expected_lost_profit("cycle_profit").alias("lost_profit_expected"),
+        expected_loss("cycle_profit").alias("lost_profit_expected"),
     )
 
 

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclemart.ingestion.log import split_by_delivery
+from cyclemart.ingestion.log import with_backfill_run
 from cyclemart.marts import activity, churn, dimensions, payment_fact, revenue, subscriptions, vault_fact
 from cyclemart.marts.payment_fact import FACT, FACT_COLUMNS
 from cyclemart.plans.lineage import Models
@@ -44,9 +44,9 @@ def fact_payment_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             payment_fact.upsert_fact(load, type_payments(raw), models.provider_ids)
         return payment_fact.read_fact(warehouse)
 
-    early, late = split_by_delivery(models.source("payments_raw"), models.source("ingestion_log"), [MERGE_CUT])
-    before = merge(early)
-    return payment_fact.with_merge_action(merge(late), before)
+    rows = with_backfill_run(models.source("payments_raw"), models.source("ingestion_log"), [MERGE_CUT])
+    before = merge(rows.where("run = 1"))
+    return payment_fact.with_merge_action(merge(rows.where("run = 2")), before)
 
 
 def fact_payment_events_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:

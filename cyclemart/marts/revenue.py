@@ -55,9 +55,10 @@ def bridge(daily: DataFrame, periods: Periods) -> DataFrame:
         F.sum("revenue_total").alias("revenue")
     )
     by_month = Window.partitionBy("provider_id").orderBy("month")
+    month_before = F.lag("month").over(by_month)
     compared = earned.withColumns({
-        "is_first": F.lag("month").over(by_month).isNull(),
-        "revenue_before": F.when(F.lag("month").over(by_month) == F.add_months(month, -1), F.lag(revenue).over(by_month)),
+        "is_first": month_before.isNull(),
+        "revenue_before": F.when(month_before == F.add_months(month, -1), F.lag(revenue).over(by_month)),
         "continues": F.lead("month").over(by_month).eqNullSafe(F.add_months(month, 1)),
     })
     # Each provider-month closes its own month and opens the next.

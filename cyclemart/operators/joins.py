@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import all_of
-from cyclemart.operators.skew import hot_keys, is_among, is_small
+from cyclemart.operators.skew import hot_keys, is_among, is_small, shuffle_partitions
 
-# The number of parts that a join splits a hot key into.
-SALT_LANES = 1_024
+# A join splits a hot key into one part per shuffle partition, and into at least this many.
+LEAST_SALT_LANES = 256
 
 # Bounds the broadcast key filter: at most this many 64-bit words, however many keys there are.
 FILTER_WORDS = 1 << 22
@@ -30,30 +30,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), is_equal, how).drop(*aliases.values())
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *key: str, keys_like: DataFrame | None = None) -> DataFrame:
-    """Left-join ``facts`` to ``dimension``, which has one row per ``key``.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *key: str, keys_like: DataFrame | None = None, how: str = "left"
+) -> DataFrame:
+    """Join ``facts`` to ``dimension``, which has one row per ``key``, by a left, inner or semi join.
 
     Spark broadcasts a small dimension. With a larger one, the facts of each hot value of the key's
-    first column are salted into ``SALT_LANES`` parts, and only that value's dimension rows are
-    repeated. Hot values are sought in ``keys_like``, any cheaper frame with about the same keys.
+    first column are salted over all tasks, and only that value's dimension rows are repeated. Hot
+    values are sought in ``keys_like``, any cheaper frame with about the same keys.
     """
     probed = facts if keys_like is None else keys_like
     hot = [] if is_small(probed) or is_small(dimension) else hot_keys(probed, key[0])
     if not hot:
-        return facts.join(dimension, list(key), "left")
+        return facts.join(dimension, list(key), how)
 
-    lanes = F.when(is_among(key[0], hot), SALT_LANES).otherwise(1)
-    # The salt follows from the row, so a task that is run again sends it the same way.
-    salted = facts.withColumn("_lane", F.pmod(F.hash(*facts.columns), lanes))
+    lanes = F.when(is_among(key[0], hot), max(shuffle_partitions(facts), LEAST_SALT_LANES)).otherwise(1)
+    # The salt is not random, so a task that is run again sends each row the same way. The partition parts copies.
+    salted = facts.withColumn("_lane", F.pmod(F.hash(*facts.columns, F.spark_partition_id()), lanes))
     repeated = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(repeated, [*key, "_lane"], "left").drop("_lane")
+    return salted.join(repeated, [*key, "_lane"], how).drop("_lane")
 
 
 def likely_matches(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``stored`` whose key occurs in ``keys``, and maybe others, without shuffling ``stored``.
 
     This is how a small load finds its rows in a large table. Few keys are broadcast. More are
-    folded into a Bloom filter of a fixed size, which drops most of the table at the scan.
+    folded into a Bloom filter of a fixed size, which drops most of the table at the scan. Null
+    matches null.
     """
     key = keys.columns
     if is_small(keys):
@@ -72,6 +75,8 @@ def likely_matches(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows of ``stored`` whose key occurs in ``keys``, null matching null."""
+    """Exactly the rows of ``stored`` whose key occurs in ``keys``, which has no nulls."""
     likely = likely_matches(stored, keys)
-    return likely if is_small(keys) else join_null_safe(likely, keys.distinct(), keys.columns, "left_semi")
+    if is_small(keys):
+        return likely
+    return lookup(likely, keys.distinct(), *keys.columns, keys_like=stored, how="left_semi").select(*stored.columns)

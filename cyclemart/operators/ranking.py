@@ -28,8 +28,10 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
     The rows are range-sorted across the cluster and stored, which fixes each row's chunk and its
     place there. A window over the chunks' sizes then tells how many rows precede each chunk.
     """
+    # A range sort reads its input twice, first to find the ranges.
+    stored = materialize(rows)
     placed = materialize(
-        rows.repartitionByRange(*group, *order)
+        stored.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_chunk": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )

@@ -34,6 +34,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` starts with."""
+    return rows.sparkSession._jconf.numShufflePartitions()
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The values of ``key``, None included, that have more rows than a whole shuffle partition should.
 
@@ -45,7 +50,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     counts = rows.select(key).sample(PROBED_SHARE, seed=0).rollup(key).count()
     # The first row is the total.
     hottest = counts.orderBy(F.desc("count"), F.desc(F.grouping(key))).take(1 + MAX_HOT_KEYS)
-    fair_share = hottest[0]["count"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if hottest else 0
+    fair_share = hottest[0]["count"] / shuffle_partitions(rows) if hottest else 0
     return [value for value, count in hottest[1:] if count > max(fair_share, HOT_KEY_ROWS * PROBED_SHARE)]
 
 

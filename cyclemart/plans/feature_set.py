@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.features import cycles, engagement, payments, training_table
+from cyclemart.functions.dates import within_days
 from cyclemart.marts import payment_fact, subscriptions
+from cyclemart.marts.activity import WINDOW_DAYS
 from cyclemart.plans.lineage import Models
 from cyclemart.staging.engagement import clean_activities, clean_calls
 from cyclemart.storage.concurrency import run_together
@@ -49,13 +51,16 @@ class FeatureSet:
         """The features of call center calls."""
         return engagement.call_features(clean_calls(self.models.source("call_center_calls")), self.snapshots)
 
-    def key_features(self) -> DataFrame:
-        """The key features and the outcome of the providers that had not churned, without the whole table's cost."""
+    def key_features(self, *extra_columns: str) -> DataFrame:
+        """The key features of the providers that had not churned, without the cost of the whole table.
+
+        ``extra_columns`` may name the outcome, and other features of the groups that the key ones belong to.
+        """
         cases = training_table.labelled_cases(self.models.monthly_outcomes, self.models.subscribers, self.snapshots)
-        recent = payments.recent_window_features(self.payments())
+        recent = payments.recent_window_features(self.payments().where(within_days("payment_date", max(WINDOW_DAYS))))
         described = cycles.with_current_cycle_features(cases)
         table = training_table.with_feature_groups(described, self.crm(), self.calls(), recent)
-        return table.select(*payments.KEY, *training_table.KEY_FEATURES, training_table.LABEL)
+        return table.select(*payments.KEY, *training_table.KEY_FEATURES, *extra_columns)
 
     def wide_table(self, *extra_columns: str) -> DataFrame:
         """All features of every conformed provider with a cycle, churned ones included.
@@ -63,11 +68,13 @@ class FeatureSet:
         ``extra_columns`` may name columns of ``status``. The three inputs that the groups share are
         computed and stored first.
         """
-        current, subscribers, paid = run_together(
-            self.models.programs.sparkSession,
+        paid = self.payments().drop("payment_datetime")
+        identity = ("crm_provider_id", *training_table.COLUMN_GROUPS["identity"])
+        paid, current, subscribers = run_together(
+            paid.sparkSession,
+            partial(materialize, paid),
             lambda: materialize(self.status_with_history()),
-            lambda: materialize(self.models.subscribers.select("crm_provider_id", "provider_id", "npi", "state", "city")),
-            partial(materialize, self.payments().drop("payment_datetime")),
+            lambda: materialize(self.models.subscribers.select(*identity)),
         )
         described = cycles.with_previous_cycle_profit(cycles.with_current_cycle_features(current), subscribers, paid)
         table = training_table.with_feature_groups(

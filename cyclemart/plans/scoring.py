@@ -1,15 +1,24 @@
-"""The churn jobs: train on past snapshots, and score a snapshot with the saved model."""
+"""The churn jobs: train on past snapshots, score a snapshot with the saved model, and rank the features.
+
+Scores come from the key features alone: on held-out snapshots they predict as well as the whole
+training table, at a fraction of its cost. The ranking has a model of its own on the whole table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.analytics import churn_model
+from cyclemart.analytics.churn_model import ALL_INPUTS, KEY_INPUTS, Input
 from cyclemart.features import cycles, payments
 from cyclemart.features.training_table import LABEL
-from cyclemart.marts.churn import expected_lost_profit
+from cyclemart.marts.churn import expected_loss
 from cyclemart.plans.feature_set import FeatureSet
 from cyclemart.plans.lineage import Models
 from cyclemart.storage.concurrency import run_together
@@ -21,37 +30,43 @@ CHURN_SCORES = Table("churn_model_scores")
 CHURN_FORECAST = Table("churn_forecast")
 
 
-def _subscribed(features: FeatureSet) -> DataFrame:
-    """The training table's rows of the providers that had not churned at their snapshot."""
-    return features.wide_table(*cycles.KEY, "churn_label").where(F.col("churn_label") != "CHURNED")
-
-
-def learn(models: Models) -> tuple[LogisticRegressionModel, DataFrame]:
-    """Train on the snapshots before the feature snapshot; return the model and that snapshot's encoded cases.
+def learn(labelled: DataFrame, inputs: Sequence[Input], held_out: date) -> tuple[LogisticRegressionModel, DataFrame]:
+    """Train on the snapshots before ``held_out``; return the model and the other cases, encoded.
 
-    The last training outcomes are known by the feature snapshot, so its cases are a fair test.
+    Snapshots lie a churn horizon apart, so all training outcomes are known by then and the test is fair.
     """
-    rows = _subscribed(FeatureSet(models, models.periods.training_snapshots))
-    labelled = rows.join(models.monthly_outcomes.select(*cycles.KEY, LABEL), list(cycles.KEY))
-    cases = materialize(churn_model.encode(labelled, *payments.KEY, LABEL))
-    is_past = F.col("snapshot_date") < models.periods.feature_snapshot
-    return churn_model.train(cases.where(is_past)), cases.where(~is_past)
+    cases = materialize(churn_model.encode(labelled, inputs, *payments.KEY, LABEL))
+    is_past = F.col("snapshot_date") < held_out
+    return churn_model.train(cases.where(is_past), inputs), cases.where(~is_past)
 
 
 def train_and_test(warehouse: Warehouse, models: Models) -> DataFrame:
-    """Train and save the model, and store its scores for the held-out snapshot beside the true outcomes."""
-    model, held_out = learn(models)
+    """Train and save the model, and store its scores for the feature snapshot beside the true outcomes."""
+    labelled = FeatureSet(models, models.periods.training_snapshots).key_features(LABEL)
+    model, held_out = learn(labelled, KEY_INPUTS, models.periods.feature_snapshot)
     scored = churn_model.score(model, held_out)
     scores = scored.select("provider_id", "churn_probability", "churn_probability_band", LABEL)
     with warehouse.load() as load:
-        run_together(load.spark, lambda: churn_model.save_model(load, model), lambda: load.replace(CHURN_SCORES, scores))
+        steps = (partial(churn_model.save_model, load, model), partial(load.replace, CHURN_SCORES, scores))
+        run_together(load.spark, *steps)
     return warehouse.register(CHURN_SCORES)
 
 
 def forecast(warehouse: Warehouse, models: Models) -> DataFrame:
-    """Score the providers that have not churned at the last close with the saved model, and store the scores."""
+    """Score the providers that have not churned at the last close with the saved model, and store the scores.
+
+    ``profit_at_risk`` weighs the last 90 days' profit, if positive, by the chance of losing the provider.
+    """
     model = churn_model.current_model(warehouse)
-    rows = _subscribed(FeatureSet(models, [models.periods.last_close]))
-    scores = churn_model.score(model, churn_model.encode(rows, *payments.KEY, "days_to_cycle_end", "cycle_profit_total"))
-    at_stake = scores.withColumn("lost_profit_expected", expected_lost_profit("cycle_profit_total"))
-    return warehouse.save_table(CHURN_FORECAST, at_stake)
+    rows = FeatureSet(models, [models.periods.last_close]).key_features("profit_90d_total")
+    cases = churn_model.encode(rows, KEY_INPUTS, *payments.KEY, "days_to_cycle_end", "profit_90d_total")
+    scores = churn_model.score(model, cases).withColumn("profit_at_risk", expected_loss("profit_90d_total"))
+    return warehouse.save_table(CHURN_FORECAST, scores)
+
+
+def rank_features(models: Models) -> DataFrame:
+    """Every feature of the training table by its effect on the churn predicted at the feature snapshot."""
+    table = FeatureSet(models, models.periods.training_snapshots).wide_table(*cycles.KEY)
+    outcomes = models.monthly_outcomes.where(F.col("churn_label") != "CHURNED").select(*cycles.KEY, LABEL)
+    model, held_out = learn(table.join(outcomes, list(cycles.KEY)), ALL_INPUTS, models.periods.feature_snapshot)
+    return churn_model.explain(model, held_out, ALL_INPUTS)

@@ -36,8 +36,8 @@ class Database:
         if len(loads) == 1:
             self._create_external(name, schema.toDDL(), table.partition_by, table.folder(self.root, loads[0]))
             return
-        partitions = (LOAD_ID, *table.partition_by)
-        self._create_external(f"{name}_loads", f"{schema.toDDL()}, {LOAD_ID} string", partitions, table.folder(self.root))
+        columns, partitions = f"{schema.toDDL()}, {LOAD_ID} string", (LOAD_ID, *table.partition_by)
+        self._create_external(f"{name}_loads", columns, partitions, table.folder(self.root))
         self._forget(name)
         self.spark.sql(f"CREATE VIEW {name} AS {_published_rows(f'{name}_loads', schema, table.key, loads)}")
 

@@ -14,7 +14,7 @@ class Table:
     """How a table is stored.
 
     With a ``key``, a later row takes the place of an earlier one with the same key, or withdraws
-    it. ``compact_after`` such loads the table is rewritten in one piece; None keeps every row for
+    it. ``compact_after`` such loads they are merged into fewer; None keeps every row for
     good. ``cluster_by`` sorts rows across the files of a ``partition_by`` folder, so that filters
     skip files; ending it with a unique column spreads a hot value over many files.
     """

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from cyclemart.operators.joins import join_null_safe, matching
 from cyclemart.operators.ranking import first_per_key
+from cyclemart.operators.skew import estimated_bytes
 from cyclemart.storage.catalog import Database, as_view
 from cyclemart.storage.files import Folder
 from cyclemart.storage.scratch import scratch_path
@@ -32,6 +33,9 @@ from cyclemart.storage.table import IS_WITHDRAWN, LOAD_ID, Table
 
 logger = logging.getLogger(__name__)
 
+# Compaction rewrites a table's first load only once the later ones have reached this share of its size.
+_REWRITE_FROM_SHARE = 0.25
+
 
 @dataclass
 class Contents:
@@ -92,8 +96,12 @@ class Tables:
         return reader.option("basePath", table.folder(self.root)).parquet(*folders)
 
 
+def _latest(entries: DataFrame, table: Table) -> DataFrame:
+    return first_per_key(entries, table.key, [F.desc(LOAD_ID)]).drop(LOAD_ID)
+
+
 def _standing(entries: DataFrame, table: Table, loads: int) -> DataFrame:
-    latest = first_per_key(entries, table.key, [F.desc(LOAD_ID)]) if loads > 1 else entries
+    latest = _latest(entries, table) if loads > 1 else entries
     return latest.where(~F.col(IS_WITHDRAWN)).drop(LOAD_ID, IS_WITHDRAWN)
 
 
@@ -116,6 +124,15 @@ class Load(Tables):
         """Make ``rows`` the whole table."""
         return self._write(table, rows, [])
 
+    def compact(self, table: Table) -> None:
+        """Merge the later loads of a keyed table into one or, once they have grown large, all of its loads."""
+        first, *later = self.loads(table)
+        changes = self._scan(table, later)
+        if estimated_bytes(changes) < _REWRITE_FROM_SHARE * estimated_bytes(self._scan(table, [first])):
+            self._write(table, _latest(changes, table), [first])
+        else:
+            self.replace(table, self.read(table))
+
     def set_bookmark(self, name: str, position: str) -> None:
         """Save how far a job has come, together with the rows it wrote."""
         self.contents.bookmarks[name] = position
@@ -164,7 +181,7 @@ class Warehouse(Tables):
         for table in load.changed_tables:
             if table.compact_after and len(self.loads(table)) > table.compact_after:
                 with self.load() as compaction:
-                    compaction.replace(table, self.read(table))
+                    compaction.compact(table)
 
     def save_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table by ``rows``, register it and read it back."""

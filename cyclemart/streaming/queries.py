@@ -52,7 +52,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily payment totals per provider current from a stream with corrections."""
     warehouse = Warehouse.scratch(spark)
-    payments.maintain_daily_payments(Runner(warehouse), replay_table(spark, data_dir, "payments_raw")).awaitTermination()
+    raw = replay_table(spark, data_dir, "payments_raw")
+    payments.maintain_daily_payments(Runner(warehouse), raw).awaitTermination()
     return warehouse.read(payments.DAILY_PAYMENTS)
 
 

@@ -44,11 +44,16 @@ def flag_changes(versions: Timeline, satellites: Sequence[Satellite]) -> DataFra
     return versions.with_previous(tracked, within=required).rows.withColumns(added).drop("previous")
 
 
+def satellite_rows(satellite: Satellite, flagged: DataFrame) -> DataFrame:
+    """What the satellite keeps of the ``flagged`` versions."""
+    return _as_rows_of(satellite, flagged.where(satellite.change_flag))
+
+
 def load_satellite(load: Load, satellite: Satellite, flagged: DataFrame) -> None:
     """Bring a satellite in line with the ``flagged`` versions, which are all that their entities have.
 
     A late version may so add a row at a later time (A, A becomes A, B, A) or withdraw one (A, B
     becomes A, B, B).
     """
-    wanted = _as_rows_of(satellite, flagged.where(satellite.change_flag))
-    synchronize(load, satellite.table, wanted, flagged.select(satellite.entity), satellite.change_hashes)
+    entities = flagged.select(satellite.entity)
+    synchronize(load, satellite.table, satellite_rows(satellite, flagged), entities, satellite.change_hashes)

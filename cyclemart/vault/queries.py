@@ -11,14 +11,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclemart.ingestion.log import split_by_delivery
+from cyclemart.ingestion.log import with_backfill_run
 from cyclemart.operators.counting import row_counts
 from cyclemart.operators.joins import union_all
 from cyclemart.operators.timeline import Timeline
 from cyclemart.plans.lineage import Models
+from cyclemart.sources.tables import folder_sources
 from cyclemart.staging import payments, providers
 from cyclemart.storage.catalog import as_view
 from cyclemart.storage.merge import quarantine
+from cyclemart.storage.scratch import materialize
 from cyclemart.storage.warehouse import Warehouse
 from cyclemart.vault import feeds, history, model
 from cyclemart.vault.loaders import flag_changes, load_keys, load_satellite
@@ -50,8 +52,10 @@ def _payment_satellite(spark: SparkSession, data_dir: str, satellite: model.Sate
 
 
 def _backfill_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    source = Models.over(spark, data_dir).source
-    return split_by_delivery(source("payments_raw"), source("ingestion_log"), BACKFILL_CUTS)
+    """The raw payments of each run. A load reads its rows several times, so they are stored by run."""
+    source = folder_sources(spark, data_dir)
+    rows = materialize(with_backfill_run(source("payments_raw"), source("ingestion_log"), BACKFILL_CUTS), "run")
+    return [rows.where(F.col("run") == run) for run in range(1, len(BACKFILL_CUTS) + 2)]
 
 
 def dv_stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def provider(provider_id: str | None = "D1", updated_at: str | None = "2024-01-0
     } | values
 
 
-def crm_row(updated_at: str, start: str | None, end: str | None = None, status: str | None = "ACTIVE", **values) -> dict:
+def crm_row(updated_at: str, start: str | None, end: str | None = None, status: str = "ACTIVE", **values) -> dict:
     """A CRM record of provider C1, who is D1, in the quarterly program."""
     return {
         "crm_provider_id": "C1", "npi": "0000000001", "current_order_id": "Q",
@@ -77,7 +77,8 @@ def attempt(name: str, status: str, started_at: str = "2025-12-30T23:45", **valu
 
 def _arrow_table(schema: str, rows: Sequence[dict | tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    by_name = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(by_name, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[dict | tuple]) -> DataFrame:

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from cyclemart.analytics import churn_model, estimates, queries, segments
+from cyclemart.features.queries import churn_training_snapshots
+from cyclemart.features.training_table import COLUMN_GROUPS
 from cyclemart.plans import scoring
-from cyclemart.plans.lineage import Models
 from cyclemart.sql_definitions import sql_for
 from tests.builders import crm_row, frame, on, provider, write_tables
 from tests.support import assert_rows, connect, only_row, rows_of
@@ -51,12 +52,17 @@ def test_the_churn_model_ranks_held_out_providers_and_is_calibrated(spark, mediu
 
 
 def test_contributions_add_up_to_each_providers_score(spark, small_dir):
-    model, cases = scoring.learn(Models.over(spark, small_dir))
-    ranking = churn_model.explain(model, cases).toPandas()
+    labelled = churn_training_snapshots(spark, small_dir)
+    model, cases = scoring.learn(labelled, churn_model.KEY_INPUTS, on("2025-09-01"))
+    ranking = churn_model.explain(model, cases, churn_model.KEY_INPUTS).toPandas()
     chance = churn_model.score(model, cases).toPandas().set_index("provider_id")["churn_probability"].sort_index()
     log_odds = np.log(chance / (1 - chance))
     assert np.allclose(ranking.groupby("provider_id")["contribution"].sum(), log_odds - log_odds.mean())
 
+
+def test_features_of_every_topic_are_ranked_for_each_provider_and_overall(spark, small_dir):
+    ranking = queries.churn_drivers(spark, small_dir).toPandas()
+    assert set(ranking["topic"]) == set(COLUMN_GROUPS) - {"identity"}
     for _, rows in ranking.sort_values("rank").groupby("provider_id", dropna=False):
         assert list(rows["rank"]) == list(range(1, len(rows) + 1)) and rows["importance"].is_monotonic_decreasing
     overall = ranking[ranking["provider_id"].isna()].sort_values("rank")
@@ -67,7 +73,7 @@ def test_with_nothing_to_learn_from_the_saved_model_gives_even_odds(spark, tmp_p
     folder = write_tables(tmp_path, crm_providers=[crm_row("2025-08-01", "2025-08-01", "2026-02-01")])
     forecast = only_row(queries.churn_forecast(spark, folder))
     assert (forecast["provider_id"], forecast["snapshot_date"]) == ("crm:C1", on("2025-12-01"))
-    assert forecast["churn_probability"] == pytest.approx(0.5) and forecast["lost_profit_expected"] == 0
+    assert forecast["churn_probability"] == pytest.approx(0.5) and forecast["profit_at_risk"] == 0
 
 
 def test_segments_are_nearly_as_tight_as_the_best_split_found(spark, medium_dir):
@@ -92,7 +98,7 @@ def test_equal_providers_share_a_segment(spark, providers):
 
 def test_active_counts_are_close_to_the_exact_ones(spark, medium_dir):
     counts = """SELECT period, count(*), count(DISTINCT provider_id), count(DISTINCT order_id)
-        FROM (SELECT *, unnest([strftime(payment_date, '%Y-%m'), strftime(payment_date, '%Y'), 'all']) AS period FROM {})
+        FROM {}, unnest([strftime(payment_date, '%Y-%m'), strftime(payment_date, '%Y'), 'all']) periods (period)
         WHERE payment_date IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     estimated = rows_of(queries.approx_active_counts(spark, medium_dir))
     for estimate, truth in zip(estimated, exact(medium_dir, counts, "fact_payment_events"), strict=True):
@@ -127,6 +133,7 @@ def test_records_are_chained_across_systems_but_not_by_phones_without_digits(spa
         provider("D3", npi="3", phone="none"),
     ]
     crm = [crm_row("2024-01-01", None, npi=None, phone="(555) 0100", email="ADA@x.example")]
-    clusters = queries.provider_identity_clusters(spark, write_tables(tmp_path, providers_raw=pharmacy, crm_providers=crm))
+    folder = write_tables(tmp_path, providers_raw=pharmacy, crm_providers=crm)
+    clusters = queries.provider_identity_clusters(spark, folder)
     expected = [("C1", "crm:C1", 3), ("D1", "crm:C1", 3), ("D2", "crm:C1", 3), ("D3", "pharmacy:D3", 1)]
     assert_rows(clusters.drop("source_system"), expected)

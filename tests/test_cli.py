@@ -50,8 +50,8 @@ def test_from_delivered_files_to_a_dashboard_answer(spark, warehouse, run, expor
 
     answer = sorted(tuple(row.values()) for row in pq.read_table(tmp_path / "answer").to_pylist())
     assert answer == [("2025-02", 0, None), ("2025-03", 20, None)]
-    stored = Warehouse(spark, warehouse.root)
-    assert_rows(stored.read(CRM_PROVIDERS).select("npi", "first_name", "last_name"), [("0000000001", " Ada ", 'Example,\n"Jr"')])
+    extract = Warehouse(spark, warehouse.root).read(CRM_PROVIDERS)
+    assert_rows(extract.select("npi", "first_name", "last_name"), [("0000000001", " Ada ", 'Example,\n"Jr"')])
     assert (run("check-sources"), run("check-sources", "--strict"), run("check-vault", "--strict")) == (0, 1, 0)
 
 

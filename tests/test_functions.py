@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cyclemart.functions import display, hashing, money, parsing, text
 from tests.builders import at, frame
-from tests.support import only_row, rows_of, session_setting
+from tests.support import assert_rows, rows_of, session_setting
 
 
 def assert_maps(spark, function, expected: dict, kind: str = "string") -> None:
@@ -101,9 +101,5 @@ def test_display_formats(spark):
 
 def test_money_arithmetic_keeps_the_ninth_place(spark):
     rows = frame(spark, "a decimal(38,9), b decimal(38,9), n bigint", [(Decimal(2), Decimal("1e-9"), 3)])
-    figures = rows.select(
-        money.exact_sum(F.col("a"), -F.col("b")).alias("difference"),
-        money.amount_per("a", "n").alias("each"),
-        money.ratio("a", F.lit(0)).alias("undefined"),
-    )
-    assert only_row(figures) == {"difference": Decimal("1.999999999"), "each": Decimal("0.666666667"), "undefined": None}
+    figures = [money.exact_sum(F.col("a"), -F.col("b")), money.amount_per("a", "n"), money.ratio("a", F.lit(0))]
+    assert_rows(rows.select(*figures), [(Decimal("1.999999999"), Decimal("0.666666667"), None)])

@@ -26,7 +26,8 @@ def test_status_and_label_around_the_end_of_a_cycle(spark):
     }
     rows = [crm_row("2025-01-01", "2025-01-01", end, "EXPIRED", crm_provider_id=end) for end in ends]
     unseen = [crm_row("2025-03-01", "2025-01-01"), crm_row("2025-01-01", "2025-03-01", crm_provider_id="early")]
-    status = subscriptions.status_at(models_of(spark, crm_providers=rows + unseen).subscription_states, [on("2025-03-01")])
+    states = models_of(spark, crm_providers=rows + unseen).subscription_states
+    status = subscriptions.status_at(states, [on("2025-03-01")])
     judged = status.select("crm_provider_id", "subscription_status", "is_in_grace_period", "churn_label")
     assert_rows(judged, [(end, *verdict) for end, verdict in ends.items()])
 
@@ -85,8 +86,9 @@ def test_the_stored_fact_is_pruned_by_month_and_keeps_undated_payments(spark, wa
 
 
 def test_a_correction_at_the_close_restates_the_month(spark):
-    rows = [payment("P1", "2025-03-31T23:59:59"), payment("P1", "2025-04-01", payment_date="2025-03-05", total_amount="7")]
-    restated = revenue.restatements(models_of(spark, payments_raw=rows).payment_versions("payment_date", "total_amount"))
+    correction = payment("P1", "2025-04-01", payment_date="2025-03-05", total_amount="7")
+    models = models_of(spark, payments_raw=[payment("P1", "2025-03-31T23:59:59"), correction])
+    restated = revenue.restatements(models.payment_versions("payment_date", "total_amount"))
     assert_rows(restated, [(on("2025-03-01"), 1, 1, 10, 7, -3)])
 
 

@@ -57,12 +57,18 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large):
     assert largest_task_share(lookup(facts, frame(spark, "key string, name string", [("hot", "H")]), "key")) < 0.25
 
 
-def test_matching_is_exact_and_takes_null_for_a_value(spark, either_size):
+def test_lookup_spreads_exact_copies_too(spark, as_if_large):
+    copies = spark.range(6_400, numPartitions=64).select(F.when(F.col("id") >= 0, "hot").alias("key"))
+    assert largest_task_share(lookup(copies, frame(spark, "key string, name string", [("hot", "H")]), "key")) < 0.3
+
+
+def test_matching_is_exact_and_its_filter_drops_most_rows(spark, either_size):
     stored = frame(spark, "key int, n int", [(key, n) for key in [*range(400), None] for n in (1, 2)])
-    wanted = [*range(0, 400, 16), None]
+    wanted = range(0, 400, 16)
     keys = frame(spark, "key int", [(key,) for key in [*wanted, *wanted, -1]])
     assert_rows(matching(stored, keys), [(key, n) for key in wanted for n in (1, 2)])
     assert 2 * len(wanted) <= likely_matches(stored, keys).count() < 300
+    assert likely_matches(stored, frame(spark, "key int", [(None,)])).where("key IS NULL").count() == 2
 
 
 @pytest.mark.parametrize("hot_values", [[], ["hot"], ["hot", "a", "b", "c", "d"]])
@@ -97,7 +103,8 @@ def test_as_of_join_finds_the_latest_state(spark, hot_values):
     events = [*random_versions(7, 300, ("hot", "hot", "a", "b", "stateless", None)), ("hot", None, 1)]
 
     def latest(key, time):
-        return max((state[1:] for state in states if state[0] == key and time and state[1] <= time), default=(None, None))
+        earlier = [state[1:] for state in states if state[0] == key and time and state[1] <= time]
+        return max(earlier, default=(None, None))
 
     state_frame = frame(spark, "key string, since timestamp_ntz, state int", states)
     joined = as_of_join(frame(spark, VERSIONS, events), state_frame, "key", "time", "since", hot_values)

@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from cyclemart.marts.payment_fact import FACT, upsert_fact
+from cyclemart.plans.lineage import Models
 from cyclemart.query_index import QUERIES
+from cyclemart.storage.warehouse import Load
+from cyclemart.streaming.payments import maintain_fact
+from cyclemart.streaming.runner import Runner, watch_table
+from tests.builders import payment, sources, write_batch
 from tests.support import plan_of, session_setting, shuffles_in
 
 
@@ -37,7 +43,7 @@ def test_columns_that_only_break_irrelevant_ties_are_not_read(spark, small_dir):
     assert payment_columns_read(QUERIES["feat_order_gaps"](spark, small_dir)) == needed
 
 
-def test_a_tile_without_amounts_types_no_amounts(spark, small_dir):
+def test_a_tile_without_amounts_sums_none(spark, small_dir):
     assert "sum(" not in plan_of(QUERIES["kpi_risk_tiles"](spark, small_dir))
 
 
@@ -48,3 +54,19 @@ def test_no_growing_table_is_broadcast_or_paired_in_full(spark, small_dir, name)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = plan_of(QUERIES[name](spark, small_dir))
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan)
+
+
+def test_a_small_delivery_does_not_shuffle_the_stored_fact(spark, medium_dir, warehouse, monkeypatch, tmp_path):
+    models, plans = Models.over(spark, medium_dir), []
+    warehouse.save_table(FACT, models.fact)
+    monkeypatch.setattr(Load, "append", lambda load, table, rows: plans.append(plan_of(rows)))
+
+    with warehouse.load() as load:
+        delivered = Models(sources(spark, payments_raw=[payment()])).typed_payments
+        upsert_fact(load, delivered, models.provider_ids, newly_known=models.provider_ids)
+    write_batch(tmp_path / "arrivals", "payments_raw", [payment()])
+    arrivals = watch_table(spark, str(tmp_path / "arrivals"), "payments_raw", files_per_batch=1)
+    maintain_fact(Runner(warehouse), arrivals, models.provider_ids).awaitTermination()
+
+    filter_by_new_ids = r"BroadcastHashJoin\nLeft keys.*payment_id.*\nRight keys.*\nJoin type: LeftSemi"
+    assert len(plans) == 2 and all(re.search(filter_by_new_ids, plan) for plan in plans)

@@ -22,8 +22,8 @@ from tests.support import assert_rows, only_row
     ],
 )
 def test_which_rival_stands_for_a_version(spark, winner, loser):
-    rivals = [payment(payer_id="loser", **loser), payment("P1", "2025-02-28T19:00:00-05:00", payer_id="winner", **winner)]
-    rivals = [row | {"payment_date": None} for row in rivals]
+    same_instant = {"updated_at": "2025-02-28T19:00:00-05:00"}
+    rivals = [payment(payer_id="loser", **loser), payment(payer_id="winner", **winner) | same_instant]
     assert only_row(Models(sources(spark, payments_raw=rivals)).staged_payments)["payer_id"] == "winner"
 
 
@@ -73,7 +73,8 @@ def test_a_missing_cycle_end_follows_from_the_program(spark):
 
 def test_a_recorded_cycle_end_beats_a_rival_without_one(spark):
     rows = [crm_row("2024-01-01", "2024-01-01"), crm_row("2024-01-01", "2024-01-01", "2024-12-31")]
-    assert only_row(Models(sources(spark, crm_providers=rows)).subscription_states)["cycle_end_date"] == on("2024-12-31")
+    state = only_row(Models(sources(spark, crm_providers=rows)).subscription_states)
+    assert state["cycle_end_date"] == on("2024-12-31")
 
 
 def test_providers_are_conformed_by_npi_and_the_crm_wins(spark):

@@ -21,6 +21,10 @@ def pairs(spark, *rows):
     return frame(spark, "key string, value int", rows)
 
 
+def many_pairs(spark):
+    return spark.range(50_000).selectExpr("string(id) AS key", "0 AS value")
+
+
 def append(warehouse, table, *rows):
     with warehouse.load() as load:
         load.append(table, pairs(warehouse.spark, *rows))
@@ -66,6 +70,17 @@ def test_compaction_keeps_the_rows(warehouse):
     assert_rows(warehouse.read(table), [(None, 3), ("k1", 1), ("k2", 2), ("k3", 3)])
 
 
+def test_compaction_leaves_a_large_first_load_alone_and_keeps_withdrawals(spark, warehouse):
+    table = Table("compacted", key=("key",), compact_after=2)
+    warehouse.save_table(table, many_pairs(spark))
+    (first,) = warehouse.loads(table)
+    with warehouse.load() as load:
+        synchronize(load, table, pairs(spark, ("1", 1)), frame(spark, "key string", [("1",), ("2",)]))
+    append(warehouse, table, ("1", 2))
+    assert warehouse.loads(table)[:-1] == [first]
+    assert_rows(warehouse.read(table).where("key IN ('1', '2', '3')"), [("1", 2), ("3", 0)])
+
+
 def test_the_catalog_shows_published_loads_only(spark, warehouse, stopping):
     for table in (PLAIN, KEYED):
         warehouse.save_table(table, pairs(spark, ("a", 1), ("b", 1)))
@@ -87,7 +102,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
 
 def test_a_small_load_finds_its_keys_in_a_large_table(spark, warehouse, either_size):
     with warehouse.load() as load:
-        load.append(PLAIN, spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
+        load.append(PLAIN, many_pairs(spark))
     with warehouse.load() as load:
         assert_rows(insert_new(load, PLAIN, pairs(spark, ("7", 1), ("new", 1)), ["key"]), [("new", 1)])
 
