@@ -27,5 +27,6 @@ def hash_diff(names: Sequence[str], typed: Collection[str] = ()) -> Column:
 
     The columns are text, except for the ``typed`` ones: numbers, times and flags.
     """
-    fields = [F.col(name).cast("string") if name in typed else _delimited(name) for name in names]
+    # A plain cast would write small decimals with an exponent or without, depending on the session's ANSI mode.
+    fields = [F.col(name).try_cast("string") if name in typed else _delimited(name) for name in names]
     return F.md5(F.concat_ws("|", *[F.coalesce(field, F.lit("")) for field in fields]))

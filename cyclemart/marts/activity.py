@@ -68,7 +68,8 @@ def orders_since(start: str) -> Column:
 
 def of_known_providers(totals: DataFrame, provider_ids: DataFrame) -> DataFrame:
     """The totals that the fact credits to a provider. Checking after summing keeps the join even."""
-    return totals.join(provider_ids, "provider_id", "left_semi")
+    # Not a semi join: Spark may move one below the aggregation and then still fail to broadcast it.
+    return totals.join(provider_ids, "provider_id")
 
 
 def daily_metrics(daily: DataFrame, dim_provider: DataFrame) -> DataFrame:

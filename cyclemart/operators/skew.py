@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with no more rows than this is never hot.
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 20_000
 
 # Bounds the list of hot keys. Any further key holds under a thousandth of the rows and takes the ordinary way.
 MAX_HOT_KEYS = 1_000

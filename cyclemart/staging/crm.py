@@ -15,6 +15,7 @@ from cyclemart.functions.money import or_zero
 from cyclemart.functions.text import trimmed
 from cyclemart.operators.joins import lookup
 from cyclemart.operators.ranking import first_per_key
+from cyclemart.operators.skew import hot_keys
 from cyclemart.operators.timeline import Timeline
 from cyclemart.staging.providers import COMMON_PROFILE, profile_cleaning
 
@@ -86,4 +87,5 @@ def subscription_rival_order() -> list[Column]:
 
 def subscription_timeline(raw: DataFrame, programs: DataFrame) -> Timeline:
     """One row of ``subscription_rows`` per record version."""
-    return Timeline.of(subscription_rows(raw, programs), *VERSION_KEY, subscription_rival_order())
+    hot_providers = hot_keys(raw, "crm_provider_id")
+    return Timeline.of(subscription_rows(raw, programs), *VERSION_KEY, subscription_rival_order(), hot_providers)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cyclemart.storage.table import IS_WITHDRAWN, LOAD_ID, Table
 
+# Repointing a name takes several statements, which threads that register the same name must not interleave.
+_NAME_LOCKS: dict[str, Lock] = defaultdict(Lock)
+
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish ``rows`` as a named view of the session and return them."""
@@ -33,9 +38,13 @@ class Database:
         """Point the table's name at ``loads``: an external table for one load, else a view over ``<name>_loads``."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {{folder}}", folder=f"{self.root}/_catalog")
         name = f"{self.name}.{table.name}"
-        if len(loads) == 1:
-            self._create_external(name, schema.toDDL(), table.partition_by, table.folder(self.root, loads[0]))
-            return
+        with _NAME_LOCKS[name]:
+            if len(loads) == 1:
+                self._create_external(name, schema.toDDL(), table.partition_by, table.folder(self.root, loads[0]))
+            else:
+                self._create_view(name, table, schema, loads)
+
+    def _create_view(self, name: str, table: Table, schema: StructType, loads: Sequence[str]) -> None:
         columns, partitions = f"{schema.toDDL()}, {LOAD_ID} string", (LOAD_ID, *table.partition_by)
         self._create_external(f"{name}_loads", columns, partitions, table.folder(self.root))
         self._forget(name)

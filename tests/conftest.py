@@ -10,13 +10,12 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
-from cyclemart.operators import joins, skew
 from cyclemart.session import build_session
 from cyclemart.storage.files import Folder
 from cyclemart.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
-from tests.support import session_setting
+from tests.support import plans_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -49,18 +48,19 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), "test")
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make a few rows take the plans meant for many: nothing is broadcast, and frequent keys are hot."""
-    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
-    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def as_if_large(spark) -> Iterator[None]:
+    with plans_for_large_data(spark):
         yield
 
 

@@ -89,6 +89,14 @@ def test_hashes_tell_apart_whatever_differs(spark):
     assert all((key is None) == (None in (x, y)) for x, y, key in keys)
 
 
+@pytest.mark.parametrize("ansi_mode", ["true", "false"])
+def test_a_change_hash_is_the_same_in_every_session(spark, ansi_mode):
+    rows = frame(spark, "amount decimal(38,9), time timestamp_ntz, code string", [(0, at("2025-01-02"), "é")])
+    with session_setting(spark, "spark.sql.ansi.enabled", ansi_mode):
+        digests = rows.select(hashing.hash_diff(rows.columns, typed=["amount", "time"]))
+        assert_rows(digests, [(hashlib.md5("0.000000000|2025-01-02 00:00:00|2:é".encode()).hexdigest(),)])
+
+
 def test_risk_bands_at_their_edges(spark):
     expected = {0.149: "<15%", 0.15: "15–35%", 0.35: "35–60%", 0.6: "35–60%", 0.601: ">60%", None: None}
     assert_maps(spark, display.risk_band, expected, "double")

@@ -43,6 +43,13 @@ def test_columns_that_only_break_irrelevant_ties_are_not_read(spark, small_dir):
     assert payment_columns_read(QUERIES["feat_order_gaps"](spark, small_dir)) == needed
 
 
+@pytest.mark.parametrize("name", ["provider_trailing_windows", "orphan_payment_providers"])
+def test_payments_are_summed_before_they_are_joined_by_provider(spark, small_dir, name):
+    # Steps are described in the order in which rows pass through them.
+    plan = plan_of(QUERIES[name](spark, small_dir))
+    assert plan.index("partial_sum(total_amount") < plan.index("Join type")
+
+
 def test_a_tile_without_amounts_sums_none(spark, small_dir):
     assert "sum(" not in plan_of(QUERIES["kpi_risk_tiles"](spark, small_dir))
 
