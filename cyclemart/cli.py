@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cyclemart.dashboards.explore import Between, Pivot, explore
 from cyclemart.ingestion.crm_extracts import load_extracts
@@ -24,13 +25,31 @@ from cyclemart.quality.vault_checks import vault_report
 from cyclemart.query_index import QUERIES
 from cyclemart.session import build_session
 from cyclemart.sources.export_folder import read_export_folder, watch_export_folder
-from cyclemart.sources.tables import Sources, empty_sources, folder_sources
+from cyclemart.sources.tables import Sources, empty_sources, folder_sources, table_path, watch_table
 from cyclemart.storage.warehouse import Warehouse
-from cyclemart.streaming.payments import load_files
+from cyclemart.streaming import crm as crm_streams
+from cyclemart.streaming import payments as payment_streams
 from cyclemart.streaming.runner import Runner
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+# How each streaming job starts, given a runner, a source of streams and the static models.
+_STREAMS: dict[str, Callable[[Runner, Sources, Models], StreamingQuery]] = {
+    "staging": lambda runner, watch, _: payment_streams.stage_payments(runner, watch("payments_raw")),
+    "quality": lambda runner, watch, _: payment_streams.count_failures(runner, watch("payments_raw")),
+    "vault": lambda runner, watch, _: payment_streams.load_vault(runner, watch("payments_raw")),
+    "daily": lambda runner, watch, _: payment_streams.maintain_daily_payments(runner, watch("payments_raw")),
+    "fact": lambda runner, watch, models: payment_streams.maintain_fact(
+        runner, watch("payments_raw"), models.provider_ids
+    ),
+    "subscriptions": lambda runner, watch, models: crm_streams.track_subscriptions(
+        runner, watch("crm_providers"), models.programs
+    ),
+    "engagement": lambda runner, watch, _: crm_streams.track_engagement(
+        runner, watch("crm_activities"), watch("call_center_calls")
+    ),
+}
+
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
@@ -59,7 +78,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load export files as they arrive."""
     runner = Runner(_warehouse(spark, args), args.interval)
-    load_files(runner, watch_export_folder(spark, args.exports)).awaitTermination()
+    payment_streams.load_files(runner, watch_export_folder(spark, args.exports)).awaitTermination()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep stored tables current from the Parquet files that arrive in the source tables' folders."""
+
+    def watch(name: str) -> DataFrame:
+        return watch_table(spark, table_path(args.sources, name), name, args.files_per_batch)
+
+    runner = Runner(_warehouse(spark, args), args.interval)
+    _STREAMS[args.job](runner, watch, Models.over(spark, args.sources)).awaitTermination()
 
 
 def _load_crm(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -158,6 +187,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--exports", required=True, help="mounted folder of the export server")
     watch.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
 
+    stream = add("stream", _stream, warehouse)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--sources", required=True, help="folder with a folder <table>.parquet per source table")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
+
     load_crm = add("load-crm", _load_crm, warehouse)
     load_crm.add_argument("--providers", required=True, help="CSV file or folder with all provider extracts so far")
     load_crm.add_argument("--programs", required=True, help="CSV file or folder with the program extract")

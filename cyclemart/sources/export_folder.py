@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
 from cyclemart.functions.dates import time_literal
+from cyclemart.sources.tables import FILES_OF_ANY_AGE
 from cyclemart.storage.files import locate, qualified_uri
 
 _FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
@@ -39,4 +40,4 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 def watch_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the files that arrive below ``folder``. Files of no bytes are left to the next batch run."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_exports(reader.load(folder))
+    return _as_exports(reader.options(**FILES_OF_ANY_AGE).load(folder))

@@ -12,6 +12,9 @@ from cyclemart.sources.schemas import SCHEMAS
 # Gives a source table by its name. For tables that live in the catalog, ``spark.table`` will do.
 Sources = Callable[[str], DataFrame]
 
+# By default a file stream ignores a file that arrives with a modification time a week behind the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder of a source table."""
@@ -23,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``folder``, by the declared schema of the table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, **FILES_OF_ANY_AGE)
+    return reader.parquet(folder)
+
+
 def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
     """The source tables of a folder."""
     return partial(read_table, spark, data_dir)

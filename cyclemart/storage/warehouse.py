@@ -117,7 +117,14 @@ class Load(Tables):
         self.changed_tables: list[Table] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``. In a keyed table this is an upsert, and the rows must differ in their keys."""
+        """Add ``rows``. In a keyed table this is an upsert, and the rows must differ in their keys.
+
+        The rows may bring new columns, which are null in older rows, but cannot drop or retype one.
+        """
+        if self.has(table):
+            stored = [(column.name, column.dataType.simpleString()) for column in self.schema(table)]
+            if lost := [name for name, kind in stored if (name, kind) not in rows.dtypes and name != IS_WITHDRAWN]:
+                raise ValueError(f"the rows for {table.name} lack or retype {', '.join(lost)}")
         return self._write(table, rows, self.loads(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:

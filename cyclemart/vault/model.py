@@ -111,7 +111,7 @@ class Satellite:
 
 @dataclass(frozen=True)
 class Feed:
-    """The tables that one source fills. Every load of a warehouse must use the same feed for it.
+    """The tables that one source fills. A later load of a warehouse may add to them, but not leave one out.
 
     The ``ledger`` holds the winning row of every version, also of versions that changed nothing.
     The satellites cannot do without: a late version can turn such a row into a change.

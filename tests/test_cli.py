@@ -1,5 +1,7 @@
 """The command line, from CSV files to a dashboard answer. All names and files are made up for the tests."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +10,8 @@ from cyclemart.ingestion.crm_extracts import CRM_PROVIDERS
 from cyclemart.ingestion.log import LOG
 from cyclemart.query_index import QUERIES
 from cyclemart.storage.warehouse import Warehouse
-from tests.builders import csv_text, payment, provider
+from cyclemart.streaming.payments import STAGED_PAYMENTS
+from tests.builders import csv_text, payment, provider, write_batch
 from tests.support import assert_rows
 
 PROGRAMS_CSV = """\
@@ -63,6 +66,16 @@ def test_a_batch_run_logs_the_empty_files_that_watching_leaves(spark, warehouse,
     assert_rows(loaded, [(f"{export_folder}/site 1/{name}", rows) for name, rows in files.items()])
 
 
+def test_a_stream_takes_a_file_however_old_its_modification_time(spark, warehouse, run, tmp_path):
+    arrivals = tmp_path / "payments_raw.parquet"
+    write_batch(arrivals, "payments_raw", [payment("P1")])
+    run("stream", "staging", "--sources", tmp_path)
+    write_batch(arrivals, "payments_raw", [payment("P2")])
+    os.utime(arrivals / "1.parquet", (1, 1))
+    run("stream", "staging", "--sources", tmp_path)
+    assert Warehouse(spark, warehouse.root).read(STAGED_PAYMENTS).count() == 2
+
+
 def test_an_extract_with_the_wrong_header_replaces_nothing(spark, warehouse, run, tmp_path):
     (tmp_path / "programs.csv").write_text(PROGRAMS_CSV)
     with pytest.raises(Exception, match="header"):

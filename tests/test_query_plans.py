@@ -7,9 +7,10 @@ import pytest
 from cyclemart.marts.payment_fact import FACT, upsert_fact
 from cyclemart.plans.lineage import Models
 from cyclemart.query_index import QUERIES
+from cyclemart.sources.tables import watch_table
 from cyclemart.storage.warehouse import Load
 from cyclemart.streaming.payments import maintain_fact
-from cyclemart.streaming.runner import Runner, watch_table
+from cyclemart.streaming.runner import Runner
 from tests.builders import payment, sources, write_batch
 from tests.support import plan_of, session_setting, shuffles_in
 

@@ -62,6 +62,15 @@ def test_reading_a_missing_table_names_it(warehouse):
         warehouse.read(PLAIN)
 
 
+def test_appended_rows_may_add_a_column_but_not_retype_one(spark, warehouse):
+    append(warehouse, PLAIN, ("a", 1))
+    with warehouse.load() as load:
+        with pytest.raises(ValueError, match="lack or retype value"):
+            load.append(PLAIN, frame(spark, "key string, value string", []))
+        load.append(PLAIN, frame(spark, "key string, value int, note string", [("b", 2, "new")]))
+    assert_rows(warehouse.read(PLAIN), [("a", 1, None), ("b", 2, "new")])
+
+
 def test_compaction_keeps_the_rows(warehouse):
     table = Table("compacted", key=("key",), compact_after=2)
     for value in (1, 2, 3):
