@@ -110,12 +110,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _check_sources(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the tests of the raw tables."""
     source = with_ingested_rows(_warehouse(spark, args), _sources(spark, args))
-    return source_report(source("payments_raw"), source("providers_raw")).cache()
+    return source_report(source("payments_raw"), source("providers_raw")).cache().orderBy("passed", "test_name")
 
 
 def _check_vault(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the tests of the stored vault."""
-    return vault_report(_warehouse(spark, args)).cache()
+    return vault_report(_warehouse(spark, args)).cache().orderBy("passed", "test")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -31,7 +31,7 @@ def blank_to_null(text: ColumnOrName) -> Column:
 
 def trimmed(text: ColumnOrName) -> Column:
     """``text`` without outer white space, or null if nothing is left."""
-    return F.nullif(F.trim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def code(text: ColumnOrName) -> Column:

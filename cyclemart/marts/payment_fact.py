@@ -17,7 +17,6 @@ from cyclemart.operators.joins import lookup, matching
 from cyclemart.staging import payments
 from cyclemart.staging.payments import AMOUNTS, CODES
 from cyclemart.storage.merge import winning_newcomers
-from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 from cyclemart.storage.warehouse import Load, Tables
 
@@ -88,8 +87,9 @@ def upsert_fact(load: Load, typed: DataFrame, provider_ids: DataFrame, newly_kno
     stored = _as_delivered(load.entries(FACT))
     newcomers = typed.where(payments.has_version_key()).withColumn("is_credited", F.lit(False))
     if newly_known is not None:
+        creditable = matching(stored.where("NOT is_credited"), newly_known.select("provider_id"))
         # Stored, because the planner would take these few rows to be as large as the fact they come from.
-        creditable = materialize(matching(stored.where("NOT is_credited"), newly_known.select("provider_id")))
+        creditable = load.working_copies.materialize(creditable)
         newcomers = newcomers.unionByName(creditable.withColumn("is_credited", F.lit(True)))
     winners = winning_newcomers(newcomers, stored, FACT.key, [*payments.newest_first(), F.desc("is_credited")])
     load.append(FACT, _fact_rows(winners, provider_ids, typed))

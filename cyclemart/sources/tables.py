@@ -39,4 +39,5 @@ def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
 
 def empty_sources(spark: SparkSession) -> Sources:
     """Source tables without rows, for a warehouse that starts from delivered files alone."""
-    return lambda name: spark.read.schema(SCHEMAS[name]).parquet()
+    # The filter lets the planner know that there are no rows.
+    return lambda name: spark.createDataFrame([], SCHEMAS[name]).where("false")

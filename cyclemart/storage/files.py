@@ -5,23 +5,26 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 Connections = dict[str, tuple[fs.FileSystem, str]]
 
 
-def _hadoop_path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str) -> JavaObject:
+    """``location`` as a Hadoop ``Path``."""
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
 
 
-def _hadoop_files(spark: SparkSession, location: str):
-    return _hadoop_path(spark, location).getFileSystem(spark._jsc.hadoopConfiguration())
+def hadoop_files(spark: SparkSession, location: str) -> JavaObject:
+    """The Hadoop ``FileSystem`` that holds ``location``."""
+    return hadoop_path(spark, location).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI, with the scheme and host of the default file system if it names none."""
-    qualified = _hadoop_files(spark, location).makeQualified(_hadoop_path(spark, location))
+    qualified = hadoop_files(spark, location).makeQualified(hadoop_path(spark, location))
     return re.sub("^file:/+", "file:///", qualified.toString())
 
 
@@ -43,8 +46,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.uri = qualified_uri(spark, location)
         self._spark = spark
-        self._files = _hadoop_files(spark, self.uri)
-        self._files.mkdirs(_hadoop_path(spark, self.uri))
+        self._files = hadoop_files(spark, self.uri)
+        self._files.mkdirs(hadoop_path(spark, self.uri))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches the glob ``pattern``."""
@@ -71,4 +74,4 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name}")
 
     def _path_of(self, name: str):
-        return _hadoop_path(self._spark, f"{self.uri}/{name}")
+        return hadoop_path(self._spark, f"{self.uri}/{name}")

@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Results are read lazily from this space, so the library never clears it; give the folder an
-expiry rule.
+A query's result is read lazily from this space, so the library cannot know when its copies are no
+longer needed; give the folder an expiry rule. Only ``WorkingCopies`` clears what it has made.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclemart.storage.files import hadoop_files, hadoop_path
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -43,3 +45,23 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     partitions it does not need.
     """
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, *partition_by))
+
+
+class WorkingCopies:
+    """Materialized frames that are needed for a known while, so that a job that never ends does not pile them up."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like the function ``materialize``, but the result can be read only until ``close``."""
+        path = write_scratch(rows)
+        self._made.append(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def close(self) -> None:
+        """Remove the folders that this object made, and no others."""
+        while self._made:
+            path = self._made.pop()
+            hadoop_files(self._spark, path).delete(hadoop_path(self._spark, path), True)

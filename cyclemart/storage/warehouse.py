@@ -3,8 +3,8 @@
 Plain Parquet has neither transactions nor MERGE. So a load writes to new folders,
 ``<root>/<table>/load_id=<id>``, and then publishes them all with one small file in ``<root>/_loads``
 that names each table's folders. Readers see the state before a load or after it. A load that stops
-half-way leaves only folders that nothing names, so running it again is always safe. No file is ever
-changed or deleted.
+half-way leaves only folders that nothing names, so running it again is always safe. No file of a
+table is ever changed or deleted.
 
 One job writes to a warehouse at a time; a second one fails when it tries to publish.
 """
@@ -16,7 +16,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from cyclemart.operators.ranking import first_per_key
 from cyclemart.operators.skew import estimated_bytes
 from cyclemart.storage.catalog import Database, as_view
 from cyclemart.storage.files import Folder
-from cyclemart.storage.scratch import scratch_path
+from cyclemart.storage.scratch import WorkingCopies, scratch_path
 from cyclemart.storage.table import IS_WITHDRAWN, LOAD_ID, Table
 
 logger = logging.getLogger(__name__)
@@ -108,13 +108,15 @@ def _standing(entries: DataFrame, table: Table, loads: int) -> DataFrame:
 class Load(Tables):
     """Writes that become visible together. A load reads its own writes, and writes a table once.
 
-    Every write returns the rows that it stored, read back from storage.
+    Every write returns the rows that it stored, read back from storage. The frames made by
+    ``working_copies`` last as long as the load.
     """
 
     def __init__(self, before: Tables) -> None:
         super().__init__(before.spark, before.root, before.number + 1, copy.deepcopy(before.contents))
         self.id = f"{self.number:09d}-{uuid.uuid4().hex[:8]}"
         self.changed_tables: list[Table] = []
+        self.working_copies = WorkingCopies(self.spark)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``. In a keyed table this is an upsert, and the rows must differ in their keys.
@@ -180,7 +182,8 @@ class Warehouse(Tables):
     def load(self) -> Iterator[Load]:
         """Begin a load. It is published when the block ends without an error, if it changed anything."""
         load = Load(self)
-        yield load
+        with closing(load.working_copies):
+            yield load
         if load.contents == self.contents:
             return
         self._published.create_text(f"{load.number:09d}.json", json.dumps(asdict(load.contents)))

@@ -73,7 +73,7 @@ def merge_daily_payments(load: Load, raw: DataFrame) -> None:
         load.append(DAILY_PAYMENTS, daily_totals(current))
     elif NEWEST_PAYMENTS in load.changed_tables:
         versions = with_payment_day(matching(load.entries(NEWEST_PAYMENTS), changed.select("payment_id")))
-        days = materialize(versions.where(all_present(*DAILY_KEY)).select(*DAILY_KEY).distinct())
+        days = load.working_copies.materialize(versions.where(all_present(*DAILY_KEY)).select(*DAILY_KEY).distinct())
         synchronize(load, DAILY_PAYMENTS, daily_totals(matching(current, days)), days)
 
 

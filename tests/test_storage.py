@@ -11,7 +11,7 @@ from cyclemart.storage.scratch import materialize, scratch_path
 from cyclemart.storage.table import Table
 from cyclemart.storage.warehouse import Warehouse
 from tests.builders import frame
-from tests.support import assert_rows
+from tests.support import assert_rows, local_path
 
 PLAIN = Table("plain")
 KEYED = Table("keyed", key=("key",))
@@ -145,11 +145,20 @@ def test_the_quarantine_holds_each_row_once(spark, warehouse):
     assert_rows(warehouse.read(PLAIN).drop("row_hash"), [(None, 1, 2), ("", 1, 1)])
 
 
-def test_working_copies_go_to_the_shared_folder(spark):
+def test_materialized_rows_go_to_the_shared_folder(spark):
     files = materialize(pairs(spark, ("a", 1))).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_load_removes_its_own_working_copies_only(spark, warehouse):
+    lasting = materialize(pairs(spark, ("a", 1)))
+    with warehouse.load() as load:
+        working = load.working_copies.materialize(lasting)
+        stored = load.append(PLAIN, working)
+    assert not any(local_path(name).exists() for name in working.inputFiles())
+    assert_rows(stored.union(lasting), [("a", 1), ("a", 1)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
