@@ -20,14 +20,14 @@ def feat_cycle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CRM provider's onboarding, earlier churn, previous cycle and program mix."""
     features = FeatureSet.over(spark, data_dir)
     described = cycles.with_previous_cycle_profit(
-        features.status_with_history(), features.models.subscribers, features.payments(["profit_amount"])
+        features.status_with_history(), features.models.subscribers, features.known_payments(["profit_amount"])
     )
     return described.select("crm_provider_id", *cycles.CYCLE_HISTORY)
 
 
 def feat_lifetime_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's lifetime orders, revenue, profit, refunds and payer mix."""
-    return payments.lifetime_features(FeatureSet.over(spark, data_dir).payments()).drop("snapshot_date")
+    return payments.lifetime_features(FeatureSet.over(spark, data_dir).known_payments()).drop("snapshot_date")
 
 
 def feat_cycle_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +35,23 @@ def feat_cycle_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     features = FeatureSet.over(spark, data_dir)
     current = features.status().join(features.models.subscribers, "crm_provider_id")
     raw = features.models.source("payments_raw")
-    return payments.cycle_features(features.payments(), current, keys_like=raw).drop("snapshot_date")
+    return payments.cycle_features(features.known_payments(), current, keys_like=raw).drop("snapshot_date")
 
 
 def feat_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency and regularity of each provider's orders."""
-    return payments.order_gap_features(FeatureSet.over(spark, data_dir).payments(["order_id"])).drop("snapshot_date")
+    paid = FeatureSet.over(spark, data_dir).known_payments(["order_id"])
+    return payments.order_gap_features(paid).drop("snapshot_date")
 
 
 def feat_recent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's payments, revenue, profit and refunds in the last 30, 60 and 90 days."""
-    return payments.recent_window_features(FeatureSet.over(spark, data_dir).payments()).drop("snapshot_date")
+    return payments.recent_window_features(FeatureSet.over(spark, data_dir).known_payments()).drop("snapshot_date")
 
 
 def feat_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's revenue and orders of the last three months against the three before."""
-    paid = FeatureSet.over(spark, data_dir).payments(["order_id", "total_amount"])
+    paid = FeatureSet.over(spark, data_dir).known_payments(["order_id", "total_amount"])
     return payments.trend_features(paid).drop("snapshot_date")
 
 

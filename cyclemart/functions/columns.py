@@ -42,6 +42,11 @@ def least_first(names: Iterable[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def computed_once(value: ColumnOrName) -> Column:
+    """``value`` itself, but from a generator, so that a filter on it is not pushed down to compute it anew."""
+    return F.explode(F.array(value))
+
+
 def stacked(cells: Mapping[str, Sequence[ColumnOrName]], *names: str) -> Column:
     """Generator: one row per entry of ``cells``, holding its label and its values under ``names``."""
     values = [value for label, row in cells.items() for value in (F.lit(label), *row)]

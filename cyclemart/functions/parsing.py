@@ -6,17 +6,20 @@ padding), so a pattern decides what is readable and the cast only converts it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import ColumnOrName, as_column
+from cyclemart.functions.dates import time_literal
 from cyclemart.functions.money import MONEY
 
 # How the feeds spell a flag, in lower case.
 TRUE_WORDS = ("true", "t", "1", "yes", "y")
 FALSE_WORDS = ("false", "f", "0", "no", "n")
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"[+-]\d\d:\d\d"
 
@@ -30,14 +33,23 @@ def _spells(text: Column, pattern: str) -> Column:
     return text.rlike(rf"^ *+{pattern} *\z")
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """An ISO date or time of the years 1 to 9999 as a UTC ``timestamp_ntz``. Without an offset it is UTC already."""
-    text = as_column(text)
+def _instant(text: Column) -> Column:
+    """The time that ``text`` spells, in UTC. An offset can carry it a year beyond the four-digit ones."""
     as_written = text.try_cast("timestamp_ntz")
     shifted = F.convert_timezone(F.substring(F.rtrim(text), -6, 6), F.lit("UTC"), as_written)
-    is_utc = _spells(text, f"{_DATE}(?:{_CLOCK}Z?)?")
-    is_shiftable = _spells(text, _DATE + _CLOCK + _OFFSET) & ~F.year(shifted).isin(0, 10_000)
-    return F.when(is_utc, as_written).when(is_shiftable, shifted)
+    is_utc, has_offset = _spells(text, f"{_DATE}(?:{_CLOCK}Z?)?"), _spells(text, _DATE + _CLOCK + _OFFSET)
+    return F.when(is_utc, as_written).when(has_offset, shifted)
+
+
+def parse_time(text: ColumnOrName) -> Column:
+    """An ISO date or time of the years 1 to 9999 as a UTC ``timestamp_ntz``. Without an offset it is UTC already."""
+    instant = _instant(as_column(text))
+    return F.when(instant.between(time_literal(datetime.min), time_literal(datetime.max)), instant)
+
+
+def is_readable_time(text: ColumnOrName) -> Column:
+    """Whether ``parse_time`` gives a value; never null. For filters, in which Spark would parse three times."""
+    return F.coalesce(~F.year(_instant(as_column(text))).isin(-1, 0, 10_000), F.lit(False))
 
 
 def parse_amount(text: ColumnOrName) -> Column:

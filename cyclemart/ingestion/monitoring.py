@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclemart.functions.columns import all_present, named
+from cyclemart.functions.columns import named
 from cyclemart.functions.dates import days_between
 from cyclemart.functions.money import or_zero
+from cyclemart.functions.parsing import is_readable_time
 from cyclemart.ingestion.deliveries import FILE_KINDS, deliveries
 from cyclemart.ingestion.log import LANDED_OR_LOADED, LOADED, current_state, with_delivery_date
 from cyclemart.operators.joins import lookup, union_all
-from cyclemart.staging.payments import VERSION_KEY
+from cyclemart.staging.payments import VERSION_KEY, type_payments
 
 # How long the export server keeps a file.
 RETENTION_MONTHS = 1
@@ -104,13 +105,13 @@ def reconcile(payments_raw: DataFrame, providers_raw: DataFrame, log: DataFrame)
     return mentions.groupBy("gcs_uri").agg(*counts).withColumn("verdict", verdict)
 
 
-def overlap_by_day(typed_payments: DataFrame, log: DataFrame) -> DataFrame:
+def overlap_by_day(payments_raw: DataFrame, log: DataFrame) -> DataFrame:
     """Per delivery day, how many payment rows were repeats and how late its new versions came.
 
     A version is late if it comes more than a day after its update; the exports' overlap explains one day.
     """
-    dated = with_delivery_date(typed_payments.select(*VERSION_KEY, "gcs_uri"), log)
-    delivered = dated.where(all_present(*VERSION_KEY, "delivery_date"))
+    keyed = type_payments(payments_raw.where(F.isnotnull("payment_id") & is_readable_time("updated_at")))
+    delivered = with_delivery_date(keyed.select(*VERSION_KEY, "gcs_uri"), log).where(F.isnotnull("delivery_date"))
     first_deliveries = delivered.groupBy(*VERSION_KEY).agg(F.min("delivery_date").alias("delivery_date"))
     mentions = union_all([
         delivered.select("delivery_date", F.lit(True).alias("is_row")),

@@ -14,7 +14,6 @@ from cyclemart.ingestion import landing, loading, log, monitoring
 from cyclemart.ingestion.deliveries import PAYMENTS, PROVIDERS, FileKind, deliveries
 from cyclemart.periods import Periods, month_start
 from cyclemart.sources.tables import folder_sources
-from cyclemart.staging.payments import type_payments
 from cyclemart.storage.warehouse import Warehouse
 
 
@@ -82,4 +81,4 @@ def raw_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery day, how many payment rows were repeats and how late new versions came."""
     source = folder_sources(spark, data_dir)
-    return monitoring.overlap_by_day(type_payments(source("payments_raw")), source("ingestion_log"))
+    return monitoring.overlap_by_day(source("payments_raw"), source("ingestion_log"))

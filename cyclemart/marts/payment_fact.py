@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.functions.dates import month_of
-from cyclemart.functions.text import blank_to_null
+from cyclemart.functions.text import blank_to_null, has_text
 from cyclemart.operators.joins import lookup, matching
 from cyclemart.staging import payments
 from cyclemart.staging.payments import AMOUNTS, CODES
@@ -67,7 +67,7 @@ def _as_delivered(fact_rows: DataFrame) -> DataFrame:
         "payment_date": F.col("payment_datetime"),
         "is_credited": F.isnotnull("provider_id"),
     }
-    return fact_rows.withColumns(delivered).select(*payments.PAYMENT_COLUMNS, "arrival", "is_credited")
+    return fact_rows.withColumns(delivered).select(*payments.TYPED_COLUMNS, "is_credited")
 
 
 def build_fact(typed: DataFrame, provider_ids: DataFrame) -> DataFrame:
@@ -75,24 +75,25 @@ def build_fact(typed: DataFrame, provider_ids: DataFrame) -> DataFrame:
     return _fact_rows(payments.newest_rows(typed), provider_ids, typed)
 
 
-def upsert_fact(load: Load, typed: DataFrame, provider_ids: DataFrame, newly_known: DataFrame | None = None) -> None:
-    """Merge typed payment rows into the stored fact, writing only the payments that change.
+def upsert_fact(
+    load: Load, typed: DataFrame, provider_ids: DataFrame, newly_known: DataFrame | None = None
+) -> DataFrame:
+    """Merge typed payment rows into the stored fact, writing, and returning, only the payments that change.
 
     A late older version loses to the stored row. Stored payments that name one of the
     ``newly_known`` providers, which are among ``provider_ids``, are credited to it.
     """
     if not load.has(FACT):
-        load.append(FACT, build_fact(typed, provider_ids))
-        return
+        return load.append(FACT, build_fact(typed, provider_ids))
     stored = _as_delivered(load.entries(FACT))
-    newcomers = typed.where(payments.has_version_key()).withColumn("is_credited", F.lit(False))
+    newcomers = typed.where(has_text("payment_id")).withColumn("is_credited", F.lit(False))
     if newly_known is not None:
         creditable = matching(stored.where("NOT is_credited"), newly_known.select("provider_id"))
         # Stored, because the planner would take these few rows to be as large as the fact they come from.
         creditable = load.working_copies.materialize(creditable)
         newcomers = newcomers.unionByName(creditable.withColumn("is_credited", F.lit(True)))
     winners = winning_newcomers(newcomers, stored, FACT.key, [*payments.newest_first(), F.desc("is_credited")])
-    load.append(FACT, _fact_rows(winners, provider_ids, typed))
+    return load.append(FACT, _fact_rows(winners.where(F.isnotnull("updated_at")), provider_ids, typed))
 
 
 def read_fact(tables: Tables) -> DataFrame:
@@ -100,12 +101,17 @@ def read_fact(tables: Tables) -> DataFrame:
     return tables.read(FACT).select(*FACT_COLUMNS)
 
 
-def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Tell for each row of ``after`` whether it was INSERTED, UPDATED or UNCHANGED since ``before``."""
-    values, earlier = F.struct(*FACT_COLUMNS[1:]), F.col("earlier")
+def with_merge_action(before: DataFrame, upserted: DataFrame) -> DataFrame:
+    """The fact after ``upserted`` rows came into it, with whether each payment was INSERTED, UPDATED or UNCHANGED.
+
+    Only the upserted payments are compared. One whose new version has the same values is unchanged.
+    """
+    values, earlier, ids = F.struct(*FACT_COLUMNS[1:]), F.col("earlier"), upserted.select("payment_id")
     action = F.when(earlier.isNull(), "INSERTED").when(earlier == values, "UNCHANGED").otherwise("UPDATED")
-    compared = after.join(before.select("payment_id", values.alias("earlier")), "payment_id", "left")
-    return compared.select(*FACT_COLUMNS, action.alias("merge_action"))
+    replaced = matching(before, ids).select("payment_id", values.alias("earlier"))
+    compared = upserted.join(replaced, "payment_id", "left").select(*FACT_COLUMNS, action.alias("merge_action"))
+    untouched = before.join(ids, "payment_id", "left_anti").withColumn("merge_action", F.lit("UNCHANGED"))
+    return compared.unionByName(untouched)
 
 
 def payments_at(typed: DataFrame, snapshots: Sequence[date], columns: Sequence[str]) -> DataFrame:

@@ -41,12 +41,12 @@ def fact_payment_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def merge(raw: DataFrame) -> DataFrame:
         with warehouse.load() as load:
-            payment_fact.upsert_fact(load, type_payments(raw), models.provider_ids)
-        return payment_fact.read_fact(warehouse)
+            return payment_fact.upsert_fact(load, type_payments(raw), models.provider_ids)
 
     rows = with_backfill_run(models.source("payments_raw"), models.source("ingestion_log"), [MERGE_CUT])
-    before = merge(rows.where("run = 1"))
-    return payment_fact.with_merge_action(merge(rows.where("run = 2")), before)
+    merge(rows.where("run = 1"))
+    before = payment_fact.read_fact(warehouse)
+    return payment_fact.with_merge_action(before, merge(rows.where("run = 2")))
 
 
 def fact_payment_events_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``dimension``, which has one row per ``key``, by a left, inner or semi join.
 
-    Spark broadcasts a small dimension. With a larger one, the facts of each hot value of the key's
+    A small dimension is broadcast. With a larger one, the facts of each hot value of the key's
     first column are salted over all tasks, and only that value's dimension rows are repeated. Hot
     values are sought in ``keys_like``, any cheaper frame with about the same keys.
     """
-    probed = facts if keys_like is None else keys_like
-    hot = [] if is_small(probed) or is_small(dimension) else hot_keys(probed, key[0])
+    if is_small(dimension):
+        return facts.join(F.broadcast(dimension), list(key), how)
+    hot = hot_keys(facts if keys_like is None else keys_like, key[0])
     if not hot:
         return facts.join(dimension, list(key), how)
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclemart.functions.columns import ColumnOrName
+from cyclemart.functions.columns import ColumnOrName, computed_once
 from cyclemart.operators.ranking import first_per_key
 
 
@@ -37,7 +37,7 @@ def best_at_snapshots(
     window per key sees at most one row per snapshot.
     """
     snapshots = sorted(set(snapshots))
-    known = rows.withColumn("_known_on", known_on).where(F.col("_known_on") < snapshots[-1])
+    known = rows.withColumn("_known_on", computed_once(known_on)).where(F.col("_known_on") < snapshots[-1])
     if len(snapshots) == 1:
         return first_per_key(known, key, order).drop("_known_on").withColumn("snapshot_date", F.lit(snapshots[0]))
 

@@ -1,9 +1,9 @@
 """Operators over the versions of a key in time order.
 
 Ordinary keys take a plain window: one shuffle and one sort, which every later step reuses. That
-would put all versions of a hot key in one task, so its timeline is cut into slices of an hour
-instead. Only the rows at the edges of the slices meet in a window per key, and their number is
-bounded by the calendar and not by the data.
+would put all versions of a hot key in one task, so its timeline is cut into slices of a second
+instead. Only the rows at their edges meet in slices of an hour, and only the edges of those in a
+window per key. The clock and the calendar thus bound every window, whatever the data.
 """
 
 from __future__ import annotations
@@ -26,10 +26,14 @@ from cyclemart.operators.skew import hot_keys, is_among
 OPEN_END = datetime(9999, 12, 31)
 
 
-def _slice_of(time: str) -> Column:
+def _hour_of(time: str) -> Column:
     return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
 
 
+def _second_of(time: str) -> Column:
+    return _hour_of(time).cast("bigint") * 3600 + F.minute(time) * 60 + F.second(time)
+
+
 def differs_from_previous(tracked: Sequence[str]) -> Column:
     """After ``Timeline.with_previous``: true in a key's first row and wherever one of ``tracked`` changed."""
     return F.isnull("previous") | ~all_of(F.equal_null(name, f"previous.{name}") for name in tracked)
@@ -110,13 +114,16 @@ class Timeline:
         if self.hot is None:
             return replace(self, ordinary=ordinary)
 
-        lane = Window.partitionBy(*line, "_lane").orderBy(self.time)
-        is_inside = F.lag(self.time).over(lane).isNotNull() & F.lead(self.time).over(lane).isNotNull()
-        sliced = self.hot.withColumn("_lane", _slice_of(self.time))
-        # The first and last row of every slice move to the lane null, where they find the neighbour they lack.
-        edges_apart = sliced.withColumns({name: neighbour.over(lane), "_lane": F.when(is_inside, F.col("_lane"))})
-        stitched = edges_apart.withColumn(name, F.coalesce(name, neighbour.over(lane)))
-        return replace(self, ordinary=ordinary, hot=stitched.drop("_lane"))
+        within_slice = Window.partitionBy(*line, "_is_edge", "_slice").orderBy(self.time)
+        found = F.coalesce(name, neighbour.over(within_slice))
+        is_outermost = F.lag(self.time).over(within_slice).isNull() | F.lead(self.time).over(within_slice).isNull()
+        is_edge = F.col("_is_edge") & is_outermost
+        hot = self.hot.withColumns({name: F.lit(None), "_is_edge": F.lit(True), "_slice": _second_of(self.time)})
+        # The first and last row of every slice move up to a wider one, where they find the neighbour they lack.
+        for wider in (_hour_of(self.time), F.lit(0)):
+            moved = F.when(is_edge, wider).otherwise(F.col("_slice"))
+            hot = hot.withColumns({name: found, "_is_edge": is_edge, "_slice": moved})
+        return replace(self, ordinary=ordinary, hot=hot.withColumn(name, found).drop("_is_edge", "_slice"))
 
 
 def as_of_join(
@@ -125,11 +132,11 @@ def as_of_join(
     """Give every event the columns of its key's latest state at or before the event, else nulls.
 
     Events and states are sorted together instead of being joined, so the work is linear in both.
-    The ``hot_values`` of the key are sorted slice by slice, each slice being given the state that
+    The ``hot_values`` of the key are sorted hour by hour, each hour being given the state that
     held when it began. Events may repeat and may lack a key or a time; states may not.
     """
     is_hot = is_among(key, hot_values)
-    lane = F.when(is_hot, _slice_of("_time")).otherwise(0)
+    lane = F.when(is_hot, _hour_of("_time")).otherwise(0)
     can_match = all_present(key, "_time")
     asked = events.withColumn("_time", F.col(event_time))
     asked = asked.withColumn("_lane", F.when(can_match, lane).otherwise(F.hash(*events.columns)))

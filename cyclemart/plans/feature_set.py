@@ -30,7 +30,7 @@ class FeatureSet:
         """The features at the feature snapshot over the source tables in ``data_dir``."""
         return cls(Models.over(spark, data_dir))
 
-    def payments(self, columns: Sequence[str] = payments.INPUTS) -> DataFrame:
+    def known_payments(self, columns: Sequence[str] = payments.INPUTS) -> DataFrame:
         """The payments as they stood at each snapshot."""
         return payment_fact.payments_at(self.models.typed_payments, self.snapshots, columns)
 
@@ -57,7 +57,8 @@ class FeatureSet:
         ``extra_columns`` may name the outcome, and other features of the groups that the key ones belong to.
         """
         cases = training_table.labelled_cases(self.models.monthly_outcomes, self.models.subscribers, self.snapshots)
-        recent = payments.recent_window_features(self.payments().where(within_days("payment_date", max(WINDOW_DAYS))))
+        in_a_window = self.known_payments().where(within_days("payment_date", max(WINDOW_DAYS)))
+        recent = payments.recent_window_features(in_a_window)
         described = cycles.with_current_cycle_features(cases)
         table = training_table.with_feature_groups(described, self.crm(), self.calls(), recent)
         return table.select(*payments.KEY, *training_table.KEY_FEATURES, *extra_columns)
@@ -68,7 +69,7 @@ class FeatureSet:
         ``extra_columns`` may name columns of ``status``. The three inputs that the groups share are
         computed and stored first.
         """
-        paid = self.payments().drop("payment_datetime")
+        paid = self.known_payments().drop("payment_datetime")
         identity = ("crm_provider_id", *training_table.COLUMN_GROUPS["identity"])
         paid, current, subscribers = run_together(
             paid.sparkSession,

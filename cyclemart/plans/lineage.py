@@ -51,7 +51,7 @@ class Models:
 
     @cached_property
     def vault_stage(self) -> DataFrame:
-        return stage.hashed_payments(payments.keyed_versions(self.staged_payments))
+        return stage.hashed_payments(self.payment_versions(*payments.PAYMENT_COLUMNS).rows)
 
     def payment_versions(self, *columns: str) -> Timeline:
         """The ``columns`` of every payment version."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import least_first
-from cyclemart.functions.parsing import parse_amount, parse_flag, parse_time
+from cyclemart.functions.parsing import is_readable_time, parse_amount, parse_flag, parse_time
 from cyclemart.functions.text import blank_to_null, has_text
 from cyclemart.operators.ranking import first_per_key
 from cyclemart.operators.snapshots import best_at_snapshots
@@ -29,6 +29,10 @@ PAYMENT_COLUMNS = (
     "payment_id", "order_id", "provider_id", *TIMES, *AMOUNTS, *CODES, "is_refund", "gcs_uri", "payer_id",
 )
 
+# ``arrival`` orders the files that this library ingested: by load, then by path. It is null in rows
+# that were loaded before, which therefore come first.
+TYPED_COLUMNS = (*PAYMENT_COLUMNS, "arrival")
+
 VERSION_KEY = ("payment_id", "updated_at")
 
 _FOREIGN_IDS = ("order_id", "provider_id", "payer_id")
@@ -63,19 +67,15 @@ def newest_first(needed: Collection[str] = PAYMENT_COLUMNS) -> list[Column]:
     return [F.desc_nulls_last("updated_at"), *rival_order(needed)]
 
 
-def has_version_key() -> Column:
-    """True for the typed rows that belong to a version."""
-    return has_text("payment_id") & F.isnotnull("updated_at")
+def belongs_to_version() -> Column:
+    """True for the raw rows that have a payment id and a readable update time."""
+    return has_text("payment_id") & is_readable_time("updated_at")
 
 
 def type_payments(raw: DataFrame) -> DataFrame:
-    """Every raw row with typed times, amounts and refund flag; unreadable values become null.
-
-    The extra column ``arrival`` orders the files that this library ingested: by load, then by
-    path. It is null in rows that were loaded before, which therefore come first.
-    """
+    """Every raw row with typed times, amounts and refund flag; unreadable values become null."""
     arrival = F.concat("load_job_id", "source_path") if "load_job_id" in raw.columns else F.lit(None).cast("string")
-    return raw.withColumns({**conversions(), "arrival": arrival}).select(*PAYMENT_COLUMNS, "arrival")
+    return raw.withColumns({**conversions(), "arrival": arrival}).select(*TYPED_COLUMNS)
 
 
 def distinct_versions(typed: DataFrame) -> DataFrame:
@@ -88,11 +88,6 @@ def without_blank_ids(winners: DataFrame, columns: Sequence[str] = PAYMENT_COLUM
     return winners.select(*[blank_to_null(name).alias(name) if name in _FOREIGN_IDS else name for name in columns])
 
 
-def keyed_versions(versions: DataFrame) -> DataFrame:
-    """The ``distinct_versions`` that have a key, without blank ids."""
-    return without_blank_ids(versions.where(has_version_key()))
-
-
 def version_timeline(typed: DataFrame, columns: Sequence[str]) -> Timeline:
     """The key and the ``columns`` of every version that has a key, in time order."""
     versions = Timeline.of(typed.where(has_text("payment_id")), *VERSION_KEY, rival_order(columns))
@@ -101,7 +96,7 @@ def version_timeline(typed: DataFrame, columns: Sequence[str]) -> Timeline:
 
 def newest_rows(typed: DataFrame, needed: Collection[str] = PAYMENT_COLUMNS) -> DataFrame:
     """The winning row of each payment's newest version, as it was delivered, in a single shuffle."""
-    # Rows without a time rank last; dropping them afterwards saves parsing every time twice.
+    # Rows without a time rank last; dropping them afterwards saves parsing every time again.
     newest = first_per_key(typed.where(has_text("payment_id")), ["payment_id"], newest_first(needed))
     return newest.where(F.isnotnull("updated_at"))
 
@@ -121,6 +116,6 @@ def versions_at(typed: DataFrame, snapshots: Sequence[date], columns: Sequence[s
 def keyless_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that belong to no version, as delivered, with the ``error`` that says why."""
     error = F.when(~has_text("payment_id"), "payment_id is missing").when(
-        conversions()["updated_at"].isNull(), "updated_at is missing or unreadable"
+        ~is_readable_time("updated_at"), "updated_at is missing or unreadable"
     )
     return raw.select(*PAYMENT_FILE_COLUMNS, "gcs_uri", error.alias("error")).where(F.isnotnull("error"))

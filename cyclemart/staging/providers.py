@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import any_of, least_first
-from cyclemart.functions.parsing import parse_flag, parse_time
+from cyclemart.functions.parsing import is_readable_time, parse_flag, parse_time
 from cyclemart.functions.text import email_pseudonym, has_text, phone_pseudonym, trimmed
 from cyclemart.operators.ranking import first_per_key
 from cyclemart.operators.timeline import Timeline
@@ -37,7 +37,7 @@ def _conversions() -> dict[str, Column]:
 
 
 def _is_unreadable(time: str) -> Column:
-    return F.isnotnull(time) & F.isnull(_conversions()[time])
+    return F.isnotnull(time) & ~is_readable_time(time)
 
 
 def rival_order(profile: Sequence[str] = PROFILE) -> list[Column]:
@@ -83,4 +83,5 @@ def current_providers(staged: DataFrame, profile: Sequence[str] = PROFILE) -> Da
 
 def known_provider_ids(staged: DataFrame) -> DataFrame:
     """The ids that the provider feed has delivered; payments are credited to these only."""
-    return staged.where(has_version_key()).select("provider_id").distinct()
+    providers = staged.groupBy("provider_id").agg(F.min("updated_at").alias("updated_at"))
+    return providers.where(has_version_key()).select("provider_id")

@@ -66,7 +66,7 @@ def merge_daily_payments(load: Load, raw: DataFrame) -> None:
     anew from each payment's newest version. A day left without payments is withdrawn.
     """
     is_first = not load.has(NEWEST_PAYMENTS)
-    typed = payments.type_payments(raw).where(payments.has_version_key())
+    typed = payments.type_payments(raw.where(payments.belongs_to_version()))
     changed = keep_best(load, NEWEST_PAYMENTS, typed, payments.newest_first())
     current = with_payment_day(payments.without_blank_ids(load.read(NEWEST_PAYMENTS)))
     if is_first:

@@ -63,12 +63,12 @@ def test_a_backfill_gives_each_snapshot_what_it_would_get_alone(spark, awkward_d
 def test_order_gaps_date_an_order_by_its_first_payment(spark):
     paid = [("A", "2025-01-01"), ("A", "2025-08-30"), ("B", "2025-03-04"), ("C", "2025-03-05"), ("D", "2025-03-05")]
     rows = [payment(f"{order} {day}", day, order_id=order) for order, day in [*paid, (None, "2025-08-31")]]
-    gaps = payments.order_gap_features(features_of(spark, payments_raw=rows).payments()).drop(*payments.KEY)
+    gaps = payments.order_gap_features(features_of(spark, payments_raw=rows).known_payments()).drop(*payments.KEY)
     assert_rows(gaps, [(180, on("2025-03-05"), 21, 1, statistics.stdev([1, 0]), True)])
 
 
 def test_an_order_counts_in_both_periods_of_a_trend(spark):
     paid = {"2025-02-28": "50", "2025-03-01": "-4", "2025-06-01": "1", "2025-08-31": "1"}
     rows = [payment(day, day, total_amount=amount) for day, amount in paid.items()]
-    trends = payments.trend_features(features_of(spark, payments_raw=rows).payments()).drop(*payments.KEY)
+    trends = payments.trend_features(features_of(spark, payments_raw=rows).known_payments()).drop(*payments.KEY)
     assert_rows(trends, [(2, -4, 1, 1, -1.5, 0.0)])

@@ -34,6 +34,7 @@ def test_times_are_read_as_utc_in_any_session_zone(spark, zone):
     }
     with session_setting(spark, "spark.sql.session.timeZone", zone):
         assert_maps(spark, parsing.parse_time, readable)
+        assert_maps(spark, parsing.is_readable_time, dict.fromkeys(readable, True))
 
 
 def test_times_outside_the_agreed_form_are_unreadable(spark):
@@ -41,9 +42,10 @@ def test_times_outside_the_agreed_form_are_unreadable(spark):
         None, "", "2025", "2025-3-4", "03/04/2025", "2025-02-30", "2025-03-04T24:00:00", "2025-03-04T17:20",
         "2025-03-04T17:20:60", "2025-03-04T17:20:05.1234567", "2025-03-04T17:20:05.", "2025-03-04Z", "\t2025-03-04",
         "2025-03-04\n", "2025-03-04T17:20:05 UTC", "2025-03-04T17:20:05+0500", "2025-03-04T17:20:05+05:60", "now",
-        "0000-01-01", "0001-01-01T00:00:00+01:00", "9999-12-31T23:00:00-05:00",
+        "0000-01-01", "0000-01-01T00:00:00+01:00", "0001-01-01T00:00:00+01:00", "9999-12-31T23:00:00-05:00",
     ]
     assert_maps(spark, parsing.parse_time, dict.fromkeys(unreadable))
+    assert_maps(spark, parsing.is_readable_time, dict.fromkeys(unreadable, False))
 
 
 def test_amounts_are_rounded_to_nine_places(spark):

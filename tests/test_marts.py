@@ -9,7 +9,7 @@ from cyclemart.marts.payment_fact import FACT
 from cyclemart.periods import Periods
 from cyclemart.plans.lineage import Models
 from tests.builders import at, crm_row, on, payment, provider, sources
-from tests.support import assert_rows, local_path, plan_of
+from tests.support import assert_rows, assert_same_rows, local_path, plan_of
 
 
 def models_of(spark, **tables):
@@ -63,12 +63,14 @@ def test_an_upsert_stores_only_the_payments_that_change(spark, warehouse):
     def merge(*rows):
         models = models_of(spark, payments_raw=rows)
         with warehouse.load() as load:
-            payment_fact.upsert_fact(load, models.typed_payments, models.provider_ids)
-        return payment_fact.read_fact(warehouse)
+            return payment_fact.upsert_fact(load, models.typed_payments, models.provider_ids)
 
-    before = merge(payment("kept"), payment("moved"))
+    merge(payment("kept"), payment("moved"))
+    before = payment_fact.read_fact(warehouse)
     later = [payment("kept", "2025-02-01", total_amount="1"), payment("moved", "2025-04-01"), payment("new")]
-    actions = payment_fact.with_merge_action(merge(*later), before).select("payment_id", "total_amount", "merge_action")
+    merged = payment_fact.with_merge_action(before, merge(*later))
+    assert_same_rows(merged, payment_fact.read_fact(warehouse))
+    actions = merged.select("payment_id", "total_amount", "merge_action")
     assert_rows(actions, [("kept", 10, "UNCHANGED"), ("moved", 10, "UPDATED"), ("new", 10, "INSERTED")])
     merge(*later)
     assert warehouse.entries(FACT).count() == 4

@@ -20,9 +20,9 @@ VERSIONS = "key string, time timestamp_ntz, value int"
 
 
 def random_versions(seed: int, size: int, keys=("hot", "hot", "hot", "a", "b", "c", "d")) -> list[tuple]:
-    """Times on a ten-minute grid, so that rivals occur and an hour holds from no to six versions of a key."""
-    rng = random.Random(seed)
-    times = [at("2025-01-31T20:00") + timedelta(minutes=10 * step) for step in range(200)]
+    """Times on a grid, so that rivals occur and an hour, or a second, holds from no to several versions of a key."""
+    rng, start = random.Random(seed), at("1969-12-31T20:00")
+    times = [start + timedelta(minutes=15 * (step // 5), milliseconds=step % 5) for step in range(200)]
     return [(rng.choice(keys), rng.choice(times), rng.choice([1, 1, 2, 3])) for _ in range(size)]
 
 
@@ -92,8 +92,9 @@ def test_a_timeline_without_hot_keys_shuffles_once(spark):
     assert shuffles_in(timeline.changes(["value"]).intervals()) == 1
 
 
-def test_a_timeline_spreads_a_hot_key_over_the_tasks(spark, as_if_large):
-    rows = [("hot", at("2025-01-01") + timedelta(minutes=step), step) for step in range(3_000)]
+@pytest.mark.parametrize("apart", [timedelta(minutes=1), timedelta(milliseconds=20)])
+def test_a_timeline_spreads_a_hot_key_over_the_tasks(spark, as_if_large, apart):
+    rows = [("hot", at("2025-01-01") + step * apart, step) for step in range(3_000)]
     assert largest_task_share(Timeline.of(frame(spark, VERSIONS, rows), "key", "time").intervals()) < 0.3
 
 
