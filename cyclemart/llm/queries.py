@@ -6,16 +6,21 @@ runs can be compared without storing the corpus again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
 from cyclemart.llm.bpe import Vocabulary, encode_and_decode
 from cyclemart.llm.corpus import texts
+from cyclemart.llm.decontamination import find_contamination
 from cyclemart.llm.exact_dedup import find_exact_copies
 from cyclemart.llm.jaccard_join import near_duplicate_classes
+from cyclemart.llm.pii import find_personal_data
+from cyclemart.llm.pii_labelers import KINDS
+from cyclemart.llm.quality import QualityModel, train_quality_model
 from cyclemart.llm.sharding import assign_shards, shard_of
 from cyclemart.llm.substring_dedup import remove_repeated_passages
+from cyclemart.llm.toxicity import train_toxicity_model
 from cyclemart.sources.tables import table_path
 
 SHARDS = 24
@@ -23,6 +28,9 @@ SHARDS = 24
 # What a stored document takes besides its text: its 64-bit id.
 _ID_BYTES = 8
 
+# For each label, into how many folds the CRC-32 of the ids deals the documents, and the fold that is not learned from.
+_HELD_OUT_FOLDS = {"toxic": (5, 0), "quality": (3, 1)}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables ``documents``, ``labels`` and ``benchmark``."""
@@ -34,21 +42,40 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus_table(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
-def token_digests(tokenized: DataFrame) -> DataFrame:
-    """The result of ``encode_and_decode`` as a count of tokens and digests of the ids and the decoded text."""
-    return tokenized.select(
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the base spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
         "doc_id",
-        *named(
-            n_tokens=F.size("ids").cast("long"),
-            ids_sha256=F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256),
-            decoded_sha256=F.sha2("decoded", 256),
-        ),
+        *(count(kind.name) for kind in KINDS if kind.is_valid),
+        *named(base_sha256=F.sha2(listed(base), 256), spans=listed(F.col("spans"))),
+    )
+
+
+def token_digests() -> list[Column]:
+    """For a result of ``encode_and_decode``: the count of tokens, and digests of the ids and of the decoded text."""
+    return named(
+        n_tokens=F.size("ids").cast("long"),
+        ids_sha256=F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256),
+        decoded_sha256=F.sha2("decoded", 256),
     )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with the default byte-level BPE vocabulary, and decoded again."""
-    return token_digests(encode_and_decode(read_corpus_table(spark, data_dir), Vocabulary.read()))
+    return encode_and_decode(read_corpus_table(spark, data_dir), Vocabulary.read()).select("doc_id", *token_digests())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which."""
+    return find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +96,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that occur twice in the corpus."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir), window=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _is_held_out(label: str) -> Column:
+    folds, held_out = _HELD_OUT_FOLDS[label]
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(held_out)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~_is_held_out(label)).select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(docs: DataFrame, label: str, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", *named(held_out=_is_held_out(label), score=score))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that saw no label of the ``held_out`` fifth."""
+    docs = read_corpus_table(spark, data_dir)
+    return _predictions(docs, "toxic", train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic")).score())
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The quality model for ``docs``, from the labels in ``data_dir`` without their held-out third."""
+    return train_quality_model(docs, _training_labels(docs.sparkSession, data_dir, "quality"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, by a model that saw no label of the ``held_out`` third."""
+    docs = read_corpus_table(spark, data_dir)
+    return _predictions(docs, "quality", quality_model(docs, data_dir).score())

@@ -70,6 +70,16 @@ def map_slices(
     return rows.mapInArrow(run, result)
 
 
+def score_column(score: Callable[[pa.Array], np.ndarray], text: Column, slice_bytes: int = SLICE_BYTES) -> Column:
+    """The number that ``score`` gives each text of a slice."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = _slices([pa.record_batch({"text": texts})], slice_bytes)
+        return pa.array(np.concatenate([[], *(score(part["text"]) for part in parts)]))
+
+    return F.arrow_udf(run, "double")(text)
+
+
 def merge_arrays(
     rows: DataFrame,
     summarize: Callable[[Slices], np.ndarray],
