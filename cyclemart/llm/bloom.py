@@ -66,6 +66,11 @@ def filter_of_keys(rows: DataFrame, key: Column) -> BloomFilter:
     return BloomFilter(rows.groupBy(_word(key, size).alias("word")).agg(F.bit_or(_bits(key)).alias("bits")), size)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose column ``name`` may occur in the stored table ``keys``, and those where it does not."""
+    return filter_of_keys(keys, F.col(name)).split(rows, F.col(name))
+
+
 def _add_counters(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Add counters that stop at two. Each word is followed by a second with the bits that were set twice."""
     total = left | right

@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
 from cyclemart.llm.arrays import bounds_of, from_lists, gram_hashes, pair_hashes, to_lists
+from cyclemart.llm.bloom import split_by_keys
 from cyclemart.llm.corpus import keyed_texts, one_per_group, texts_with
 from cyclemart.llm.divide_skip import InvertedIndex
 from cyclemart.llm.tasks import Store, map_slices, working_tables
 from cyclemart.llm.words import split_words
 from cyclemart.operators.components import connected_components
-from cyclemart.operators.joins import lookup
+from cyclemart.operators.joins import lookup, union_all
 from cyclemart.storage.scratch import materialize
 
 # A part has about this many nodes, or fewer if they have more shingles than this. A tile is two parts at most.
@@ -120,8 +121,8 @@ class _Join:
         self.is_linkable = (F.col("size") > 0) & F.isnotnull("row_key.doc_id")
 
         first = F.min(F.struct("row_key", F.col("serial").alias("node"), "size")).alias("first")
-        distinct = self.rows.where(self.is_linkable).groupBy("digest").agg(first, F.count("*").alias("copies"))
-        self.nodes = store(distinct.select("digest", "first.*", "copies"))
+        distinct = self.rows.where(self.is_linkable).groupBy("digest").agg(first)
+        self.nodes = store(distinct.select("digest", "first.*"))
         with_text = texts_with(docs, store(self._not_isolated())).dropDuplicates(["row_key"])
         self._sets = store(map_slices(with_text, self._similarity.shingle, "shingles array<long>", ["node", "size"]))
 
@@ -131,7 +132,10 @@ class _Join:
         return F.expr(f"size * {below - above} div {below}")
 
     def _not_isolated(self) -> DataFrame:
-        firsts = self.rows.select(F.col("serial").alias("node"), "in_range").join(self.nodes, "node", "left_semi")
+        rows = self.rows.select(F.col("serial").alias("node"), "in_range")
+        copies = self._store(rows.select("node").join(self.nodes, "node", "left_anti"))
+        likely_copies, others = split_by_keys(rows, copies, "node")
+        firsts = others.union(likely_copies.join(copies, "node", "left_anti"))
         postings = firsts.select("node", F.explode("in_range").alias("shingle"))
         lists = postings.groupBy("shingle").agg(*named(length=F.count("*"), node=F.min("node")))
         own = lists.where("length = 1").groupBy("node").agg(F.count("*").alias("own"))
@@ -143,8 +147,11 @@ class _Join:
         postings = self._sets.select("node", F.explode("shingles").alias("shingle"))
         frequent = self._store(postings.groupBy("shingle").count().where(F.col("count") > _RARE_UP_TO))
         by_frequency = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("common")
-        common = lookup(postings, frequent, "shingle", how="inner").groupBy("node").agg(by_frequency)
-        sets = self._sets.join(common, "node", "left").withColumn("common", F.coalesce("common", F.array()))
+        likely_frequent, _ = split_by_keys(postings, frequent, "shingle")
+        common = self._store(lookup(likely_frequent, frequent, "shingle", how="inner").groupBy("node").agg(by_frequency))
+        likely, others = split_by_keys(self._sets, common, "node")
+        sets = union_all([likely.join(common, "node", "left"), others])
+        sets = sets.withColumn("common", F.coalesce("common", F.array()))
         ordered = F.concat(F.array_except("shingles", "common"), "common")
         rarest = F.slice(ordered, 1, (self._spare() + 1).cast("int"))
         return sets.select("node", "size", *named(oddity=F.col("size") - F.size("common"), rarest=rarest))
@@ -157,14 +164,15 @@ class _Join:
         leaders = self._store(lists.where("length > 1").drop("length"))
         return self._store(lookup(postings, leaders, "shingle", how="inner").select("leader", "node", "size").distinct())
 
-    def _search(self, tiles: DataFrame, every_link: bool) -> DataFrame:
+    def _search(self, members: DataFrame, tiles: DataFrame, every_link: bool) -> DataFrame:
         similarity = self._similarity
 
         def search(tile: pa.Table) -> pa.Table:
             return similarity.search(tile, every_link)
 
         # A set is joined once per neighbourhood, and only then repeated for its tiles.
-        filled = tiles.select("leader", "node", "component", "tiles").join(self._sets, "node")
+        sets, _ = split_by_keys(self._sets, members, "node")
+        filled = tiles.select("leader", "node", "component", "tiles").join(sets, "node")
         grouped = filled.select("*", F.inline("tiles")).drop("tiles").groupBy("leader", "low", "high")
         return self._store(grouped.applyInArrow(search, "node long, other long, overlap long, union long"))
 
@@ -175,8 +183,8 @@ class _Join:
         own_part = F.array(F.pmod(F.xxhash64("node"), "parts"))
         parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part)
         tiles = F.transform(parts, lambda part: F.struct(*named(low=part, high=part, side=part)))
-        links = self._search(sized.withColumns({"component": F.col("node"), "tiles": tiles}), every_link=False)
-        return links, sized.where("parts > 1").drop("parts")
+        tiled = sized.withColumns({"component": F.col("node"), "tiles": tiles})
+        return self._search(members, tiled, every_link=False), sized.where("parts > 1").drop("parts")
 
     def links_of_strays(self, members: DataFrame, every_link: bool) -> DataFrame:
         """The links of each member that ``is_stray`` with the members of another ``component`` of its neighbourhood."""
@@ -189,7 +197,7 @@ class _Join:
         tiles = F.transform(
             partners, lambda part: F.struct(*named(low=F.least(own, part), high=F.greatest(own, part), side=own))
         )
-        return self._search(sized.withColumn("tiles", tiles), every_link)
+        return self._search(members, sized.withColumn("tiles", tiles), every_link)
 
     def _components_of(self, links: DataFrame) -> DataFrame:
         ends = links.select(F.col("node").alias("tie"), F.explode(F.array("node", "other")).alias("node"))
