@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import all_present, named
 from cyclemart.functions.dates import month_of
-from cyclemart.functions.money import MONEY
-from cyclemart.operators.joins import join_null_safe
+from cyclemart.operators.joins import lookup
+from cyclemart.storage.scratch import materialize
 
 # 2 to this power is the number of HyperLogLog buckets, for a standard error of about 0.8%.
 _LOG_BUCKETS = 14
@@ -42,28 +42,30 @@ def active_counts(payments: DataFrame) -> DataFrame:
 def payment_quantiles(payments: DataFrame) -> DataFrame:
     """Approximate median and tail amounts of the payments that are no refunds, per month and payer type.
 
-    Each quantile is an amount that occurs. The sketch holds doubles, so the rare amounts with more
-    digits than a double keeps are looked up again by their double.
+    Each quantile is an amount that occurs. The sketch holds doubles, and several amounts may share
+    the double that it picks; of those, the exact rank decides.
     """
     group = ["payment_month", "payer_type"]
     amounts = payments.where(all_present("payment_date", "total_amount")).where("is_refund IS NOT TRUE")
-    amounts = amounts.withColumns({
-        "payment_month": month_of("payment_date"),
-        "rough": F.col("total_amount").cast("double"),
-    })
-    sketch = F.approx_percentile("rough", list(QUANTILES.values()), _RANK_ACCURACY)
-    quantiles = (
-        amounts.groupBy(*group)
-        .agg(*named(payments_count=F.count("*"), quantiles=sketch))
-        .select(*group, "payments_count", F.posexplode("quantiles").alias("place", "rough"))
-    )
-    from_double = F.col("rough").try_cast(MONEY)
-    long_amounts = (
-        amounts.where(~F.equal_null(from_double, "total_amount"))
-        .groupBy(*group, "rough")
-        .agg(F.min("total_amount").alias("exact"))
+    amounts = materialize(amounts.select(month_of("payment_date").alias("payment_month"), "payer_type", "total_amount"))
+    rough, shares = F.col("total_amount").cast("double"), list(QUANTILES.values())
+    sketches = named(payments_count=F.count("*"), picks=F.approx_percentile(rough, shares, _RANK_ACCURACY))
+    picked = lookup(amounts, materialize(amounts.groupBy(*group).agg(*sketches)), *group, null_safe=True)
+
+    # All lesser amounts count in one row without an amount, which sorts first.
+    candidates = (
+        picked.select("*", F.posexplode("picks").alias("place", "pick"))
+        .where(rough <= F.col("pick"))
+        .withColumn("amount", F.when(rough == F.col("pick"), F.col("total_amount")))
+        .groupBy(*group, "payments_count", "place", "amount")
+        .count()
+        .withColumn("rank", F.sum("count").over(Window.partitionBy(*group, "place").orderBy("amount")))
     )
-    amount = F.coalesce("exact", from_double)
-    cells = [F.max(F.when(F.col("place") == place, amount)).alias(name) for place, name in enumerate(QUANTILES)]
-    restored = join_null_safe(quantiles, long_amounts, [*group, "rough"], "left")
-    return restored.groupBy(*group, "payments_count").agg(*cells)
+
+    def quantile(place: int) -> Column:
+        amount = F.when(F.col("place") == place, F.col("amount"))
+        is_reached = F.col("rank") >= shares[place] * F.col("payments_count")
+        return F.coalesce(F.min(F.when(is_reached, amount)), F.max(amount))
+
+    cells = [quantile(place).alias(name) for place, name in enumerate(QUANTILES)]
+    return candidates.groupBy(*group, "payments_count").agg(*cells)

@@ -76,6 +76,22 @@ def test_with_nothing_to_learn_from_the_saved_model_gives_even_odds(spark, tmp_p
     assert forecast["churn_probability"] == pytest.approx(0.5) and forecast["profit_at_risk"] == 0
 
 
+def test_the_forecast_has_learned_that_cycles_about_to_end_are_the_risky_ones(spark, medium_dir):
+    forecast = queries.churn_forecast(spark, medium_dir).toPandas()
+    ending, safe = (forecast.query(f"days_to_cycle_end {test}")["churn_probability"] for test in ("< 30", "> 120"))
+    assert ending.mean() > 2 * safe.mean()
+    at_risk = forecast["churn_probability"] * forecast["profit_90d_total"].astype(float).clip(lower=0)
+    assert np.allclose(forecast["profit_at_risk"], at_risk) and at_risk.sum() > 0
+
+
+def test_quantiles_keep_their_rank_among_amounts_that_share_a_double(spark):
+    amounts = [Decimal(20_000_000_000) + Decimal(step).scaleb(-9) for step in range(1, 1001)]
+    schema = "payment_date date, payer_type string, total_amount decimal(38,9), is_refund boolean"
+    payments = frame(spark, schema, [(on("2025-01-01"), None, amount, None) for amount in amounts])
+    found = only_row(estimates.payment_quantiles(payments))
+    assert [amounts.index(found[name]) + 1 for name in estimates.QUANTILES] == [500, 900, 990]
+
+
 def test_segments_are_nearly_as_tight_as_the_best_split_found(spark, medium_dir):
     segmented = queries.provider_segments(spark, medium_dir)
     totals = """SELECT provider_id, count(*), coalesce(sum(COLUMNS('^(total|cost|profit)_amount')), 0)
