@@ -82,10 +82,8 @@ class FeatureSet:
             described.join(subscribers, "crm_provider_id"),
             self.crm(),
             self.calls(),
-            payments.lifetime_features(paid),
+            payments.history_features(paid),
             payments.cycle_features(paid, current.join(subscribers, "crm_provider_id")),
             payments.order_gap_features(paid),
-            payments.recent_window_features(paid),
-            payments.trend_features(paid),
         )
         return table.select(*training_table.COLUMNS, *extra_columns)
