@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclemart.analytics import estimates, identity, retention, segments
 from cyclemart.marts.activity import of_known_providers
 from cyclemart.marts.payment_fact import credit_providers
+from cyclemart.periods import month_start
 from cyclemart.plans import scoring
 from cyclemart.plans.lineage import Models
+from cyclemart.staging.engagement import clean_activities, clean_calls
 from cyclemart.staging.payments import AMOUNTS
 from cyclemart.storage.warehouse import Warehouse
 
@@ -46,6 +48,15 @@ def program_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.transitions(Models.over(spark, data_dir).cycles)
 
 
+def renewal_outreach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewal rates per program for cycles with and without a retention call or a meeting shortly before their end."""
+    models = Models.over(spark, data_dir)
+    activities = clean_activities(models.source("crm_activities"))
+    calls = clean_calls(models.source("call_center_calls"))
+    end_of_open_month = month_start(models.periods.last_close, 1)
+    return retention.outreach_outcomes(models.cycles, activities, calls, end_of_open_month)
+
+
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying provider's totals and its segment, from 1 for the smallest to 5."""
     models = Models.over(spark, data_dir)

@@ -1,4 +1,4 @@
-"""How churn played out: retention by cohort, moves between programs, and outside scores against outcomes."""
+"""How churn played out: retention by cohort, moves between programs, and scores and outreach against outcomes."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
+from cyclemart.functions.dates import days_between
+from cyclemart.operators.joins import union_all
+
+# A contact counts as outreach for a cycle if it lies within this many days before the cycle's end.
+OUTREACH_DAYS = 30
 
 
 def retention_curves(monthly_status: DataFrame) -> DataFrame:
@@ -61,3 +66,29 @@ def transitions(cycles: DataFrame) -> DataFrame:
     )
     share = F.col("cycles_count") / F.sum("cycles_count").over(Window.partitionBy("from_program_id"))
     return cycles.where(event != "NEW").groupBy(*pair).agg(*figures).withColumn("share_of_program", share)
+
+
+def outreach_outcomes(cycles: DataFrame, activities: DataFrame, calls: DataFrame, today: date) -> DataFrame:
+    """Per program, how often cycles were renewed with and without a retention call or a meeting before their end.
+
+    Cycles whose grace period has not ended before ``today`` are undecided and do not count. Contacts
+    are reduced to days and sorted together with the cycles' ends, so the calendar bounds each window.
+    """
+    next_event = F.lead("start_event").over(Window.partitionBy("crm_provider_id").orderBy("cycle_start_date"))
+    is_decided = days_between("cycle_end_date", F.lit(today)) > F.col("grace_period_days")
+    ends = named(day=F.col("cycle_end_date"), was_renewed=next_event.eqNullSafe("RENEWAL"), is_decided=is_decided)
+    meetings = activities.where("activity_type = 'MEETING'")
+    contacts = {
+        "had_retention_call": calls.where("is_retention_script").selectExpr("crm_provider_id", "call_date AS day"),
+        "had_meeting": meetings.selectExpr("crm_provider_id", "activity_date AS day"),
+    }
+    days = [rows.distinct().withColumn(flag, F.lit(True)) for flag, rows in contacts.items()]
+    shortly_before = Window.partitionBy("crm_provider_id").orderBy(F.unix_date("day")).rangeBetween(-OUTREACH_DAYS, -1)
+    renewed = F.count_if("was_renewed")
+    return (
+        union_all([cycles.select("crm_provider_id", "program_id", *ends), *days])
+        .withColumns({flag: F.count(flag).over(shortly_before) > 0 for flag in contacts})
+        .where("is_decided")
+        .groupBy("program_id", *contacts)
+        .agg(*named(cycles_count=F.count("*"), renewed_count=renewed, renewal_rate=renewed / F.count("*")))
+    )

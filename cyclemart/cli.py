@@ -6,7 +6,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,22 +14,25 @@ from cyclemart.dashboards.explore import Between, Pivot, explore
 from cyclemart.ingestion.crm_extracts import load_extracts
 from cyclemart.ingestion.loading import ingest_with_report
 from cyclemart.marts.churn import SUBSCRIPTION_MART
-from cyclemart.periods import Periods
+from cyclemart.periods import MONTH_SETTINGS, Periods, parse_month
 from cyclemart.plans import scoring
-from cyclemart.plans.build import build
+from cyclemart.plans.build import build, rebuild
 from cyclemart.plans.lineage import Models
-from cyclemart.plans.nightly import refresh, with_ingested_rows
+from cyclemart.plans.nightly import refresh, refresh_marts, with_ingested_rows
+from cyclemart.plans.reload import reload_corrections
 from cyclemart.quality.checks import source_report
 from cyclemart.quality.vault_checks import vault_report
 from cyclemart.query_index import QUERIES
 from cyclemart.session import build_session
-from cyclemart.sources.export_folder import read_export_folder, watch_export_folder
+from cyclemart.sources.export_folder import read_export_folder
 from cyclemart.sources.tables import Sources, empty_sources, folder_sources, table_path, watch_table
 from cyclemart.storage.warehouse import Warehouse
 from cyclemart.streaming import crm as crm_streams
 from cyclemart.streaming import payments as payment_streams
 from cyclemart.streaming.runner import Runner
 
+logger = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 # How each streaming job starts, given a runner, a source of streams and the static models.
@@ -78,7 +80,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load export files as they arrive."""
     runner = Runner(_warehouse(spark, args), args.interval)
-    payment_streams.load_files(runner, watch_export_folder(spark, args.exports)).awaitTermination()
+    payment_streams.watch_folder(runner, args.exports).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,10 +100,22 @@ def _load_crm(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Take the pending export files through the vault to the payment fact."""
+    """Take the pending export files to the payment fact and, given the months, on to the marts and features."""
+    if args.first_month:
+        return refresh_marts(_warehouse(spark, args), _sources(spark, args), _periods(args))
     return refresh(_warehouse(spark, args), _sources(spark, args))
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Reload the export files that were corrected after loading, and restate the payment fact."""
+    return reload_corrections(_warehouse(spark, args), _sources(spark, args)).where("reload_action <> 'UNCHANGED'")
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build again, as after a change of programs, and list the provider months that this restates."""
+    return rebuild(_warehouse(spark, args), _sources(spark, args), _periods(args))
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build every model from staging to the marts."""
     return build(_warehouse(spark, args), _sources(spark, args), _periods(args))
@@ -139,6 +153,9 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query over a folder of source tables."""
+    for name, setting in MONTH_SETTINGS.items():
+        spark.conf.set(setting, getattr(args, name).isoformat()[:7])
+    logger.info("monthly results run from %s to %s", args.first_month, args.last_month)
     return QUERIES[args.name](spark, args.sources)
 
 
@@ -150,20 +167,22 @@ def _field_values(text: str) -> tuple[str, list[str] | Between]:
     return field, values.split(",")
 
 
-def _month(text: str) -> date:
-    return date.fromisoformat(f"{text}-01")
+def _month_options(*, required: bool) -> argparse.ArgumentParser:
+    months = argparse.ArgumentParser(add_help=False)
+    for option in ("--first-month", "--last-month"):
+        months.add_argument(option, type=parse_month, metavar="YYYY-MM", required=required)
+    return months
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, warehouse, sources, exports, months, tests = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    common, warehouse, sources, exports, tests = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    months = _month_options(required=True)
     common.add_argument("--master", help="Spark master; by default spark-submit chooses it")
     common.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse, on shared storage")
     warehouse.add_argument("--database", default="cyclemart", help="catalog database that names the tables")
     sources.add_argument("--sources", help="folder with a <table>.parquet per source table; by default all are empty")
     exports.add_argument("--exports", help="mounted folder of the export server; by default the table export_files")
-    months.add_argument("--first-month", type=_month, default=Periods.first_month, metavar="YYYY-MM")
-    months.add_argument("--last-month", type=_month, default=Periods.last_month, metavar="YYYY-MM")
     tests.add_argument("--strict", action="store_true", help="exit with status 1 if a test fails")
 
     parser = argparse.ArgumentParser(prog="cyclemart", description="Payment, subscription and churn analytics.")
@@ -176,8 +195,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("ingest", _ingest, warehouse, sources, exports)
-    add("nightly", _nightly, warehouse, sources, exports)
+    add("nightly", _nightly, warehouse, sources, exports, _month_options(required=False))
+    add("reload", _reload, warehouse, sources, exports)
     add("build", _build, warehouse, sources, months)
+    add("rebuild", _rebuild, warehouse, sources, months)
     add("check-sources", _check_sources, warehouse, sources, tests)
     add("check-vault", _check_vault, warehouse, tests)
     add("train", _train, warehouse, sources, months)
@@ -204,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--pivot", type=_field_values, metavar="DIMENSION=A,B")
     question.add_argument("--sort", action="append", default=[], help="a result column; --sort=-COLUMN descends")
 
-    query = add("query", _query)
+    query = add("query", _query, _month_options(required=False))
+    query.set_defaults(first_month=Periods.first_month, last_month=Periods.last_month)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--sources", required=True, help="folder with a <table>.parquet per source table")
     return parser
@@ -212,7 +234,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the command that ``argv`` names, in ``spark`` or a new session, and return the exit status."""
-    args = _parser().parse_args(argv)
+    args = (parser := _parser()).parse_args(argv)
+    if (vars(args).get("first_month") is None) != (vars(args).get("last_month") is None):
+        parser.error("--first-month and --last-month go together")
     if args.command is None:
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query)}")

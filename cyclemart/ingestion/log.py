@@ -17,7 +17,7 @@ from cyclemart.operators.joins import lookup, matching
 from cyclemart.operators.skew import is_small
 from cyclemart.storage.table import Table
 
-LOG = Table("ingestion_log", key=("source_path", "started_at"), compact_after=16)
+LOG = Table("ingestion_log", key=("source_path", "started_at"), partition_by="start_month", dated_by="started_at")
 
 LOG_COLUMNS = (
     "file_type", "file_date", "source_system", "source_path", "gcs_uri", "gcs_generation", "gcs_md5",
@@ -25,8 +25,11 @@ LOG_COLUMNS = (
     "error_message", "rows_loaded", "rows_rejected",
 )
 
+LANDED = ("UPLOADED",)
 LOADED = ("SUCCESS",)
-LANDED_OR_LOADED = ("UPLOADED", "SUCCESS")
+LANDED_OR_LOADED = (*LANDED, *LOADED)
+
+WRONG_HEADER = "the header does not match the declared columns"
 
 
 def without_logged(files: DataFrame, log: DataFrame, statuses: Sequence[str]) -> DataFrame:

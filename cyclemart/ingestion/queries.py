@@ -29,7 +29,7 @@ def land_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loaded_rows(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
     source, warehouse = folder_sources(spark, data_dir), Warehouse.scratch(spark)
     loading.ingest(warehouse, source("export_files"), source("ingestion_log"), [kind])
-    return warehouse.read(kind.raw_table).drop("load_job_id")
+    return warehouse.read(kind.raw_table).drop("load_job_id", "file_date")
 
 
 def load_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def expiring_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's files came and were loaded, for every day of the reported months and the open one."""
-    periods = Periods()
+    periods = Periods.of_session(spark)
     last_day = month_start(periods.last_close, 1) - timedelta(days=1)
     return monitoring.daily_deliveries(folder_sources(spark, data_dir)("ingestion_log"), periods.first_month, last_day)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
 from cyclemart.functions.dates import days_between, month_of, within_days
+from cyclemart.functions.display import risk_band
 from cyclemart.functions.money import or_zero, total
 from cyclemart.operators.ranges import RangeSum, with_range_sums
 from cyclemart.periods import month_start
@@ -52,35 +53,45 @@ def _churned_once(monthly_status: DataFrame) -> DataFrame:
 def subscription_mart(
     *,
     monthly_status: DataFrame,
-    cycles: DataFrame,
     monthly_scores: DataFrame,
     subscribers: DataFrame,
     programs: DataFrame,
     daily: DataFrame,
 ) -> DataFrame:
-    """Each subscribed provider's event, status, churn risk and revenue per month."""
-    cycle_key, month_key = ["crm_provider_id", "cycle_start_date"], ["crm_provider_id", "snapshot_date"]
-    # A cycle that ends before it starts is empty.
-    passed_until = F.greatest("cycle_start_date", F.least("cycle_end_date", "snapshot_date"))
+    """Each subscribed provider's event, status, churn risk and revenue per month.
+
+    Status, scores and identity meet on the CRM id alone, and the revenue then on the conformed id.
+    Scores and program names are grouped by their join key, which tells Spark that they add no
+    rows; it leaves them out of a query that does not use them.
+    """
+    score_at_close = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "churn_probability")))
+    scores = monthly_scores.groupBy("crm_provider_id").agg(score_at_close.alias("scores"))
+    by_program = programs.groupBy(F.col("order_type_id").alias("program_id"))
+    names = by_program.agg(F.min("program_name").alias("program_name"))
+    derived = {
+        "subscription_event_type": _event_type(),
+        "churn_probability": F.col("scores")[F.col("snapshot_date")],
+        # A cycle that ends before it starts is empty.
+        "passed_until": F.greatest("cycle_start_date", F.least("cycle_end_date", "snapshot_date")),
+    }
     described = (
         _churned_once(monthly_status)
-        .join(programs.select(F.col("order_type_id").alias("program_id"), "program_name"), "program_id", "left")
+        .join(scores, "crm_provider_id", "left")
+        .withColumns(derived)
         .join(subscribers.select("crm_provider_id", "provider_id", "provider_name", "npi", "state"), "crm_provider_id")
-        .join(cycles.select(*cycle_key, "start_event"), cycle_key, "left")
-        .join(monthly_scores.select(*month_key, "churn_probability", "churn_probability_band"), month_key, "left")
-        .withColumns({"subscription_event_type": _event_type(), "passed_until": passed_until})
-        .select(*_DESCRIPTION, "cycle_start_date", "cycle_end_date", "passed_until", "snapshot_date")
     )
     valued = with_range_sums(
         described,
         daily,
         "provider_id",
         "payment_date",
+        identity=["snapshot_date"],
         cycle_revenue=RangeSum("revenue_total", "cycle_start_date", "passed_until"),
         cycle_profit=RangeSum("profit_total", "cycle_start_date", "passed_until"),
         lifetime_revenue=RangeSum("revenue_total", None, "snapshot_date"),
     )
-    return valued.select(
+    banded = valued.withColumn("churn_probability_band", risk_band("churn_probability"))
+    return banded.join(names, "program_id", "left").select(
         *_DESCRIPTION,
         *named(current_cycle_start_date=F.col("cycle_start_date"), current_cycle_end_date=F.col("cycle_end_date")),
         "cycle_revenue",
@@ -89,6 +100,16 @@ def subscription_mart(
     )
 
 
+def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The provider months in which two states of the subscription mart differ in label, event or cycle end."""
+    key = ["provider_id", "period_month"]
+    compared = ("churn_label", "subscription_event_type", "current_cycle_end_date")
+    sides = {"before": before, "after": after}
+    old, new = (mart.select(*key, F.struct(*compared).alias(side)) for side, mart in sides.items())
+    values = [F.col(side)[name].alias(f"{name}_{side}") for name in compared for side in sides]
+    return old.join(new, key, "full").where(~F.equal_null(*sides)).select(*key, *values)
+
+
 def churn_monthly(mart: DataFrame, daily: DataFrame) -> DataFrame:
     """Churn and revenue by month, cycle length and state. Payments count in the months their provider has a row."""
     earned = daily.groupBy("provider_id", month_of("payment_date").alias("period_month")).agg(

@@ -23,18 +23,22 @@ def _as_dimension(profiles: DataFrame) -> DataFrame:
     return profiles.select("provider_id", "crm_provider_id", name, *fields)
 
 
+def _one_per_id(candidates: DataFrame) -> DataFrame:
+    """A pharmacy id may look like the id given to a provider that only the CRM knows; the pharmacy's record wins."""
+    return first_per_key(candidates, ["provider_id"], [F.desc_nulls_last("in_source")])
+
+
 def provider_dimension(conformed: DataFrame, pharmacy: DataFrame) -> DataFrame:
     """Every provider once: its conformed record, or else its current profile in the pharmacy system.
 
     A pharmacy id has no conformed record if it lacks an NPI or shares it with a lesser id.
     """
-    candidates = union_all([conformed, pharmacy])
-    return _as_dimension(first_per_key(candidates, ["provider_id"], [F.desc_nulls_last("in_source")]))
+    return _as_dimension(_one_per_id(union_all([conformed, pharmacy])))
 
 
 def subscribers(conformed: DataFrame) -> DataFrame:
     """The rows of the provider dimension that have a CRM id, without building the others."""
-    return _as_dimension(conformed.where("in_crm"))
+    return _as_dimension(_one_per_id(conformed).where("in_crm"))
 
 
 def program_dimension(programs: DataFrame, states: DataFrame) -> DataFrame:

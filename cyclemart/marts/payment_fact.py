@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cyclemart.functions.dates import month_of
 from cyclemart.functions.text import blank_to_null, has_text
-from cyclemart.operators.joins import lookup, matching
+from cyclemart.operators.joins import lookup
 from cyclemart.staging import payments
 from cyclemart.staging.payments import AMOUNTS, CODES
-from cyclemart.storage.merge import winning_newcomers
+from cyclemart.storage.merge import partitions_with, stored_matches, upsert, winning_newcomers
 from cyclemart.storage.table import Table
 from cyclemart.storage.warehouse import Load, Tables
 
@@ -29,11 +29,7 @@ FACT_COLUMNS = (
 _LINEAGE = ("delivered_order_id", "delivered_provider_id", "payer_id", "created_at", "updated_at", "gcs_uri", "arrival")
 
 FACT = Table(
-    "fact_payment_events",
-    key=("payment_id",),
-    compact_after=16,
-    partition_by=("payment_month",),
-    cluster_by=("provider_id", "payment_id"),
+    "fact_payment_events", key=("payment_id",), partition_by="payment_month", cluster_by=("provider_id", "payment_id")
 )
 
 
@@ -78,22 +74,26 @@ def build_fact(typed: DataFrame, provider_ids: DataFrame) -> DataFrame:
 def upsert_fact(
     load: Load, typed: DataFrame, provider_ids: DataFrame, newly_known: DataFrame | None = None
 ) -> DataFrame:
-    """Merge typed payment rows into the stored fact, writing, and returning, only the payments that change.
+    """Merge typed payment rows into the stored fact, and return the payments that change, readable until the load ends.
 
     A late older version loses to the stored row. Stored payments that name one of the
-    ``newly_known`` providers, which are among ``provider_ids``, are credited to it.
+    ``newly_known`` providers, which are among ``provider_ids``, are credited to it. Only the
+    ids of the whole fact are scanned, and only the months with a change are rewritten.
     """
     if not load.has(FACT):
         return load.append(FACT, build_fact(typed, provider_ids))
-    stored = _as_delivered(load.entries(FACT))
     newcomers = typed.where(has_text("payment_id")).withColumn("is_credited", F.lit(False))
     if newly_known is not None:
-        creditable = matching(stored.where("NOT is_credited"), newly_known.select("provider_id"))
+        orphans = newly_known.selectExpr("provider_id AS delivered_provider_id", "string(NULL) AS provider_id")
         # Stored, because the planner would take these few rows to be as large as the fact they come from.
-        creditable = load.working_copies.materialize(creditable)
+        creditable = load.working_copies.materialize(_as_delivered(stored_matches(load, FACT, orphans)))
         newcomers = newcomers.unionByName(creditable.withColumn("is_credited", F.lit(True)))
+    months = partitions_with(load, FACT, newcomers.select(*FACT.key))
+    stored = _as_delivered(load.read(FACT, months))
     winners = winning_newcomers(newcomers, stored, FACT.key, [*payments.newest_first(), F.desc("is_credited")])
-    return load.append(FACT, _fact_rows(winners.where(F.isnotnull("updated_at")), provider_ids, typed))
+    changed = load.working_copies.materialize(_fact_rows(winners.where(F.isnotnull("updated_at")), provider_ids, typed))
+    upsert(load, FACT, changed, within=months)
+    return changed
 
 
 def read_fact(tables: Tables) -> DataFrame:
@@ -101,17 +101,23 @@ def read_fact(tables: Tables) -> DataFrame:
     return tables.read(FACT).select(*FACT_COLUMNS)
 
 
-def with_merge_action(before: DataFrame, upserted: DataFrame) -> DataFrame:
-    """The fact after ``upserted`` rows came into it, with whether each payment was INSERTED, UPDATED or UNCHANGED.
+def compare_facts(before: Tables, after: Tables, name: str) -> DataFrame:
+    """Every payment of either state, with whether it was INSERTED, UPDATED, DELETED or UNCHANGED as ``name``.
 
-    Only the upserted payments are compared. One whose new version has the same values is unchanged.
+    A deleted payment has its old values. Only the months that were rewritten are compared.
     """
-    values, earlier, ids = F.struct(*FACT_COLUMNS[1:]), F.col("earlier"), upserted.select("payment_id")
-    action = F.when(earlier.isNull(), "INSERTED").when(earlier == values, "UNCHANGED").otherwise("UPDATED")
-    replaced = matching(before, ids).select("payment_id", values.alias("earlier"))
-    compared = upserted.join(replaced, "payment_id", "left").select(*FACT_COLUMNS, action.alias("merge_action"))
-    untouched = before.join(ids, "payment_id", "left_anti").withColumn("merge_action", F.lit("UNCHANGED"))
-    return compared.unionByName(untouched)
+    rewritten = {month for _, month in set(before.folders(FACT)) ^ set(after.folders(FACT))}
+    values, old, new = F.struct(*FACT_COLUMNS[1:]), F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "INSERTED").when(new.isNull(), "DELETED").when(old != new, "UPDATED")
+    compared = (
+        before.read(FACT, rewritten)
+        .select("payment_id", values.alias("old"))
+        .join(after.read(FACT, rewritten).select("payment_id", values.alias("new")), "payment_id", "full")
+        .withColumn("latest", F.coalesce(new, old))
+        .select("payment_id", "latest.*", action.otherwise("UNCHANGED").alias(name))
+    )
+    untouched = after.read(FACT, after.partitions(FACT) - rewritten)
+    return compared.unionByName(untouched.select(*FACT_COLUMNS, F.lit("UNCHANGED").alias(name)))
 
 
 def payments_at(typed: DataFrame, snapshots: Sequence[date], columns: Sequence[str]) -> DataFrame:

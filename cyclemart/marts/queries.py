@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.ingestion.log import with_backfill_run
-from cyclemart.marts import activity, churn, dimensions, payment_fact, revenue, subscriptions, vault_fact
+from cyclemart.marts import activity, churn, dimensions, engagement, payment_fact, revenue, subscriptions, vault_fact
 from cyclemart.marts.payment_fact import FACT, FACT_COLUMNS
 from cyclemart.plans.lineage import Models
 from cyclemart.staging.payments import AMOUNTS, CODES, type_payments
-from cyclemart.storage.warehouse import Warehouse
+from cyclemart.storage.warehouse import Tables, Warehouse
 from cyclemart.vault.feeds import load_pharmacy
 
 # fact_payment_events_merge starts from the files delivered before this day and merges in the rest.
@@ -39,14 +39,13 @@ def fact_payment_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the later deliveries into a fact stored from the earlier ones, and tell what each payment underwent."""
     models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
 
-    def merge(raw: DataFrame) -> DataFrame:
+    def merge(raw: DataFrame) -> Tables:
         with warehouse.load() as load:
-            return payment_fact.upsert_fact(load, type_payments(raw), models.provider_ids)
+            payment_fact.upsert_fact(load, type_payments(raw), models.provider_ids)
+        return warehouse.snapshot()
 
     rows = with_backfill_run(models.source("payments_raw"), models.source("ingestion_log"), [MERGE_CUT])
-    merge(rows.where("run = 1"))
-    before = payment_fact.read_fact(warehouse)
-    return payment_fact.with_merge_action(before, merge(rows.where("run = 2")))
+    return payment_fact.compare_facts(merge(rows.where("run = 1")), merge(rows.where("run = 2")), "merge_action")
 
 
 def fact_payment_events_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +142,12 @@ def fact_provider_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return Warehouse.scratch(spark).save_table(activity.DAILY_MART, Models.over(spark, data_dir).daily_metrics)
 
 
+def fact_provider_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM activities, meetings and calls beside payments, orders and revenue, per provider and day."""
+    daily = Models.over(spark, data_dir).daily_engagement
+    return Warehouse.scratch(spark).save_table(engagement.ENGAGEMENT_MART, daily)
+
+
 def provider_trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of a provider's payment days, its activity in the 30, 60 and 90 days before."""
     return activity.trailing_windows(Models.over(spark, data_dir).daily_earnings)

@@ -50,17 +50,21 @@ def _month_before_snapshot() -> Column:
     return month_of(F.date_sub("snapshot_date", 1))
 
 
-def _numbered(cycles: DataFrame, key: Sequence[str]) -> DataFrame:
-    by_start = Window.partitionBy(*key).orderBy("cycle_start_date")
-    terms = F.struct("program_id", "cycle_start_date", "cycle_end_date", "cycle_length_months", "grace_period_days")
-    places = {"cycle_number": F.row_number().over(by_start).cast("bigint"), "previous": F.lag(terms).over(by_start)}
+def _with_start_event(cycles: DataFrame) -> DataFrame:
     gap_days = days_between("previous.cycle_end_date", "cycle_start_date")
     start_event = (
         F.when(F.isnull("previous"), "NEW")
         .when(gap_days <= F.col("previous.grace_period_days"), "RENEWAL")
         .otherwise("REACTIVATED")
     )
-    return cycles.withColumns(places).withColumns({"gap_days": gap_days, "start_event": start_event})
+    return cycles.withColumns({"gap_days": gap_days, "start_event": start_event})
+
+
+def _numbered(cycles: DataFrame, key: Sequence[str]) -> DataFrame:
+    by_start = Window.partitionBy(*key).orderBy("cycle_start_date")
+    terms = F.struct("program_id", "cycle_start_date", "cycle_end_date", "cycle_length_months", "grace_period_days")
+    places = {"cycle_number": F.row_number().over(by_start).cast("bigint"), "previous": F.lag(terms).over(by_start)}
+    return _with_start_event(cycles.withColumns(places))
 
 
 def cycles(states: DataFrame) -> DataFrame:
@@ -108,6 +112,19 @@ def status_at(states: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     return with_status(best_at_snapshots(states, ["crm_provider_id"], _in_force_on(), [F.desc("ldts")], snapshots))
 
 
+def status_with_start_event(states: DataFrame, closes: Sequence[date]) -> DataFrame:
+    """``status_at`` the ``closes`` of months, with the ``start_event`` that ``cycles`` gives each current cycle.
+
+    Both need only a cycle's last state of each month, so one pass by provider serves both, without a join.
+    """
+    by_month = states.withColumn("recorded_month", month_of("ldts"))
+    monthly = first_per_key(by_month, ["crm_provider_id", "cycle_start_date", "recorded_month"], [F.desc("ldts")])
+    by_start = Window.partitionBy("crm_provider_id").orderBy(F.unix_date("cycle_start_date"))
+    last_recorded = F.max(F.struct("cycle_start_date", "ldts", "cycle_end_date", "grace_period_days"))
+    previous = last_recorded.over(by_start.rangeBetween(Window.unboundedPreceding, -1))
+    return status_at(_with_start_event(monthly.withColumn("previous", previous)), closes)
+
+
 def with_churn_outcome(monthly_status: DataFrame) -> DataFrame:
     """Add ``churned_next_3m``: whether one of the provider's next three monthly rows is CHURNED."""
     ahead = Window.partitionBy("crm_provider_id").orderBy("snapshot_date").rowsBetween(1, CHURN_HORIZON_MONTHS)

@@ -14,8 +14,10 @@ from cyclemart.operators.skew import hot_keys, is_among, is_small, shuffle_parti
 # A join splits a hot key into one part per shuffle partition, and into at least this many.
 LEAST_SALT_LANES = 256
 
-# Bounds the broadcast key filter: at most this many 64-bit words, however many keys there are.
-FILTER_WORDS = 1 << 22
+
+def salt_lanes(rows: DataFrame) -> int:
+    """Into how many parts a hot key of ``rows`` is split."""
+    return max(shuffle_partitions(rows), LEAST_SALT_LANES)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,60 +26,50 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null matches null. The key columns are the left side's."""
+    """An inner, left, semi or anti join in which null matches null. The key columns are the left side's."""
     aliases = {name: f"_right_{name}" for name in key}
     is_equal = all_of(F.equal_null(name, alias) for name, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), is_equal, how).drop(*aliases.values())
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, *key: str, keys_like: DataFrame | None = None, how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    *key: str,
+    keys_like: DataFrame | None = None,
+    how: str = "left",
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Join ``facts`` to ``dimension``, which has one row per ``key``, by a left, inner or semi join.
+    """Join ``facts`` to ``dimension``, which has one row per ``key``, by a left, inner, semi or anti join.
 
     A small dimension is broadcast. With a larger one, the facts of each hot value of the key's
     first column are salted over all tasks, and only that value's dimension rows are repeated. Hot
     values are sought in ``keys_like``, any cheaper frame with about the same keys.
     """
+    join = join_null_safe if null_safe else type(facts).join
     if is_small(dimension):
-        return facts.join(F.broadcast(dimension), list(key), how)
+        return join(facts, F.broadcast(dimension), list(key), how)
     hot = hot_keys(facts if keys_like is None else keys_like, key[0])
     if not hot:
-        return facts.join(dimension, list(key), how)
+        return join(facts, dimension, list(key), how)
 
-    lanes = F.when(is_among(key[0], hot), max(shuffle_partitions(facts), LEAST_SALT_LANES)).otherwise(1)
+    lanes = F.when(is_among(key[0], hot), salt_lanes(facts)).otherwise(1)
     # The salt is not random, so a task that is run again sends each row the same way. The partition parts copies.
     salted = facts.withColumn("_lane", F.pmod(F.hash(*facts.columns, F.spark_partition_id()), lanes))
     repeated = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(repeated, [*key, "_lane"], how).drop("_lane")
+    return join(salted, repeated, [*key, "_lane"], how).drop("_lane")
 
 
-def likely_matches(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``stored`` whose key occurs in ``keys``, and maybe others, without shuffling ``stored``.
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    distinct = keys if is_small(keys) else keys.distinct()
+    return lookup(rows, distinct, *keys.columns, how=how, null_safe=True)
 
-    This is how a small load finds its rows in a large table. Few keys are broadcast. More are
-    folded into a Bloom filter of a fixed size, which drops most of the table at the scan. Null
-    matches null.
-    """
-    key = keys.columns
-    if is_small(keys):
-        return join_null_safe(stored, F.broadcast(keys), key, "left_semi")
-
-    word = F.pmod(F.xxhash64(*key), F.lit(FILTER_WORDS))
-    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(*key, F.lit(n))) for n in (1, 2))
-    bits = first.bitwiseOR(second)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return (
-        stored.withColumn("_word", word)
-        .join(F.broadcast(bloom), "_word")
-        .where(F.col("_bits").bitwiseAND(bits) == bits)
-        .drop("_word", "_bits")
-    )
-
-
-def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows of ``stored`` whose key occurs in ``keys``, which has no nulls."""
-    likely = likely_matches(stored, keys)
-    if is_small(keys):
-        return likely
-    return lookup(likely, keys.distinct(), *keys.columns, keys_like=stored, how="left_semi").select(*stored.columns)
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in all its columns. Null matches null."""
+    return _filtered(rows, keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that ``matching`` leaves out."""
+    return _filtered(rows, keys, "left_anti")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclemart.functions.money import total
+from cyclemart.functions.money import exact_sum, or_zero
 from cyclemart.operators.joins import union_all
 
 
@@ -22,30 +23,35 @@ class RangeSum(NamedTuple):
     end: str
 
 
-def with_range_sums(rows: DataFrame, daily: DataFrame, key: str, day: str, **sums: RangeSum) -> DataFrame:
-    """Add ``sums`` over ``daily``, which has one row per ``key`` and ``day``, to the distinct ``rows``.
+def with_range_sums(
+    rows: DataFrame, daily: DataFrame, key: str, day: str, identity: Sequence[str] | None = None, **sums: RangeSum
+) -> DataFrame:
+    """Add ``sums`` of the amounts in ``daily``, which has one row per ``key`` and ``day``, to ``rows``.
 
     Each row drops a probe at each of its bounds into its key's running totals; a sum is the
     difference of two probes. That is one shuffle and linear work, where a join would pair every
     row with every day. A key's window is bounded by the calendar, because ``daily`` is aggregated.
+    The columns ``identity``, by default all, tell a key's rows apart; only one probe carries the others.
     """
     bounds = list(dict.fromkeys(bound for span in sums.values() for bound in (span.start, span.end) if bound))
     measures = list(dict.fromkeys(span.measure for span in sums.values()))
+    identity, is_carrier = identity or rows.columns, F.col("_bound") == 0
 
-    probes = rows.select(key, F.struct("*").alias("_row"), F.posexplode(F.array(*bounds)).alias("_bound", day))
+    carried = {name: F.when(is_carrier, F.col(name)) for name in rows.columns if name not in (key, *identity)}
+    probes = rows.select("*", F.posexplode(F.array(*bounds)).alias("_bound", day)).withColumns(carried)
     probes_first = Window.partitionBy(key).orderBy(day, F.asc_nulls_last("_bound"))
     days_before = probes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     readings = (
         union_all([probes, daily.select(key, day, *measures)])
-        .withColumns({measure: F.sum(measure).over(days_before) for measure in measures})
+        .withColumns({measure: or_zero(F.sum(measure).over(days_before)) for measure in measures})
         .where(F.isnotnull("_bound"))
     )
-    is_at = {bound: F.col("_bound") == place for place, bound in enumerate(bounds)}
+
+    def reading(span: RangeSum, bound: str) -> Column:
+        return F.lead(span.measure, bounds.index(bound)).over(Window.partitionBy(key).orderBy(*identity, "_bound"))
 
     def difference(span: RangeSum) -> Column:
-        reading = F.col(span.measure)
-        signed = F.when(is_at[span.end], reading)
-        return total(signed.when(is_at[span.start], -reading) if span.start else signed)
+        return exact_sum(reading(span, span.end), -reading(span, span.start)) if span.start else reading(span, span.end)
 
-    differences = [difference(span).alias(name) for name, span in sums.items()]
-    return readings.groupBy(key, "_row").agg(*differences).select("_row.*", *sums)
+    summed = readings.withColumns({name: difference(span) for name, span in sums.items()})
+    return summed.where(is_carrier).select(*rows.columns, *sums)

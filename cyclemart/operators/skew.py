@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 # A key with no more rows than this is never hot.
 HOT_KEY_ROWS = 20_000
 
-# Bounds the list of hot keys. Any further key holds under a thousandth of the rows and takes the ordinary way.
-MAX_HOT_KEYS = 1_000
-
 # The share of the rows in which keys are counted to find the hot ones.
 PROBED_SHARE = 0.001
 
@@ -40,7 +37,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key``, None included, that have more rows than a whole shuffle partition should.
+    """All values of ``key``, None included, that have more rows than a whole shuffle partition should.
 
     This scans the one column and counts in a sample of it. A small frame fits any task, so it has
     no hot keys and is not read.
@@ -48,8 +45,8 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     if is_small(rows):
         return []
     counts = rows.select(key).sample(PROBED_SHARE, seed=0).rollup(key).count()
-    # The first row is the total.
-    hottest = counts.orderBy(F.desc("count"), F.desc(F.grouping(key))).take(1 + MAX_HOT_KEYS)
+    # The first row is the total. Fewer keys than there are partitions can each exceed a partition's share.
+    hottest = counts.orderBy(F.desc("count"), F.desc(F.grouping(key))).take(1 + shuffle_partitions(rows))
     fair_share = hottest[0]["count"] / shuffle_partitions(rows) if hottest else 0
     return [value for value, count in hottest[1:] if count > max(fair_share, HOT_KEY_ROWS * PROBED_SHARE)]
 

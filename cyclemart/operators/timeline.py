@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import all_of, all_present, named
 from cyclemart.functions.dates import time_literal
-from cyclemart.operators.joins import union_all
+from cyclemart.operators.joins import join_null_safe, salt_lanes, union_all
 from cyclemart.operators.ranking import first_per_key
 from cyclemart.operators.skew import hot_keys, is_among
 
@@ -93,6 +93,16 @@ class Timeline:
         """
         return self._with_neighbour("previous", F.lag(F.struct(*remembered)), within)
 
+    def with_totals(self, **aggregates: Column) -> Timeline:
+        """Add ``aggregates`` over all rows of each row's key."""
+        whole_key = Window.partitionBy(self.key)
+        ordinary = self.ordinary.withColumns({name: total.over(whole_key) for name, total in aggregates.items()})
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        # There are fewer hot keys than shuffle partitions.
+        totals = F.broadcast(self.hot.groupBy(self.key).agg(*named(**aggregates)))
+        return replace(self, ordinary=ordinary, hot=join_null_safe(self.hot, totals, [self.key]))
+
     def changes(self, tracked: Sequence[str]) -> Timeline:
         """Keep each key's first row and those in which one of ``tracked`` differs from the row before."""
         is_change = differs_from_previous(tracked)
@@ -133,7 +143,8 @@ def as_of_join(
 
     Events and states are sorted together instead of being joined, so the work is linear in both.
     The ``hot_values`` of the key are sorted hour by hour, each hour being given the state that
-    held when it began. Events may repeat and may lack a key or a time; states may not.
+    held when it began. All events of an hour may share one instant, so they are salted as well, and
+    every salt gets the hour's states. Events may repeat and may lack a key or a time; states may not.
     """
     is_hot = is_among(key, hot_values)
     lane = F.when(is_hot, _hour_of("_time")).otherwise(0)
@@ -142,20 +153,24 @@ def as_of_join(
     asked = asked.withColumn("_lane", F.when(can_match, lane).otherwise(F.hash(*events.columns)))
     state = F.struct(*[name for name in states.columns if name != key])
     marks = states.select(key, *named(_time=F.col(state_time), _state=state)).withColumn("_lane", lane)
-    merged = union_all([asked, marks])
+    salt = F.pmod(F.hash(*events.columns), F.lit(salt_lanes(events)))
+    asked = asked.withColumn("_salt", F.when(is_hot, salt) if hot_values else F.lit(None).cast("int"))
 
     if hot_values:
+        used_salts = asked.where(is_hot & can_match).select(key, "_lane", "_salt").distinct()
         earlier_slices = Window.partitionBy(key).orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
         openings = (
-            merged.where(is_hot & can_match)
+            union_all([used_salts, marks.where(is_hot)])
             .groupBy(key, "_lane")
-            .agg(F.max_by("_state", f"_state.{state_time}").alias("_closing"))
+            .agg(F.max_by("_state", "_time").alias("_closing"))
             .select(key, "_lane", F.last("_closing", ignorenulls=True).over(earlier_slices).alias("_state"))
             .where(F.isnotnull("_state"))
         )
-        merged = union_all([merged, openings.withColumn("_time", F.col("_state")[state_time])])
+        hot_marks = union_all([marks.where(is_hot), openings.withColumn("_time", F.col("_state")[state_time])])
+        marks = union_all([marks.where(~is_hot), hot_marks.join(used_salts, [key, "_lane"])])
 
-    states_first = Window.partitionBy(key, "_lane").orderBy(F.asc_nulls_first("_time"), F.isnull("_state"))
+    merged = union_all([asked, marks])
+    states_first = Window.partitionBy(key, "_lane", "_salt").orderBy(F.asc_nulls_first("_time"), F.isnull("_state"))
     so_far = states_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = merged.withColumn("_found", F.last("_state", ignorenulls=True).over(so_far))
     return found.where(F.isnull("_state")).select(*events.columns, "_found.*")

@@ -5,9 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 # A provider counts as churned after a snapshot if one of this many monthly closes finds it churned.
 CHURN_HORIZON_MONTHS = 3
 
+# The session settings, as YYYY-MM, that give the named queries other months than their default ones.
+MONTH_SETTINGS = {"first_month": "cyclemart.firstMonth", "last_month": "cyclemart.lastMonth"}
+
+
+def parse_month(text: str) -> date:
+    """First day of the month written as YYYY-MM."""
+    return date.fromisoformat(f"{text}-01")
+
 
 def month_start(day: date, months_later: int = 0) -> date:
     """First day of the month that lies ``months_later`` after the month of ``day``."""
@@ -33,6 +43,12 @@ class Periods:
         if self.last_month < self.first_month:
             raise ValueError("last_month lies before first_month")
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Periods:
+        """The months that the session's ``MONTH_SETTINGS`` name."""
+        given = {name: spark.conf.get(setting, None) for name, setting in MONTH_SETTINGS.items()}
+        return cls(**{name: parse_month(text) for name, text in given.items() if text})
+
     @property
     def closes(self) -> list[date]:
         """The close of every reported month, in order."""

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclemart.marts import activity, churn, dimensions, payment_fact, subscriptions
+from cyclemart.marts import activity, churn, dimensions, engagement, payment_fact, subscriptions
 from cyclemart.operators.timeline import Timeline
 from cyclemart.periods import Periods
 from cyclemart.sources.tables import Sources, folder_sources
@@ -33,7 +33,7 @@ class Models:
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Models:
         """The models over the source tables in ``data_dir``."""
-        return cls(folder_sources(spark, data_dir))
+        return cls(folder_sources(spark, data_dir), Periods.of_session(spark))
 
     def reading(self, **stored: DataFrame) -> Models:
         """The same models, with more of them read from ``stored`` frames."""
@@ -75,13 +75,17 @@ class Models:
     def provider_ids(self) -> DataFrame:
         return providers.known_provider_ids(self.staged_providers)
 
+    @cached_property
+    def crm_records(self) -> DataFrame:
+        return crm.cleaned(self.source("crm_providers"))
+
     @cached_property
     def staged_crm_providers(self) -> DataFrame:
         return crm.stage_crm_providers(self.source("crm_providers"))
 
     @cached_property
     def current_crm_providers(self) -> DataFrame:
-        return crm.current_crm_providers(self.source("crm_providers"))
+        return crm.current_crm_providers(self.crm_records)
 
     @cached_property
     def conformed_providers(self) -> DataFrame:
@@ -130,7 +134,7 @@ class Models:
     @cached_property
     def subscribers(self) -> DataFrame:
         pharmacy = providers.current_providers(self.staged_providers, providers.IDENTITY)
-        accounts = crm.current_crm_providers(self.source("crm_providers"), providers.IDENTITY)
+        accounts = crm.current_crm_providers(self.crm_records, providers.IDENTITY)
         return dimensions.subscribers(conformance.conform_providers(pharmacy, accounts))
 
     @cached_property
@@ -155,11 +159,15 @@ class Models:
     def daily_metrics(self) -> DataFrame:
         return activity.daily_metrics(self.daily_totals, self.dim_provider)
 
+    @cached_property
+    def daily_engagement(self) -> DataFrame:
+        contacts = engagement.contacts(self.source("crm_activities"), self.source("call_center_calls")).distinct()
+        return engagement.daily_engagement(self.daily_totals, engagement.contact_totals(contacts), self.dim_provider)
+
     @cached_property
     def subscription_mart(self) -> DataFrame:
         return churn.subscription_mart(
-            monthly_status=self.monthly_status,
-            cycles=self.cycles,
+            monthly_status=subscriptions.status_with_start_event(self.subscription_states, self.periods.closes),
             monthly_scores=self.monthly_scores,
             subscribers=self.subscribers,
             programs=self.programs,

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cyclemart.plans.build import build
-from cyclemart.plans.nightly import refresh
-from cyclemart.sources.tables import folder_sources
+from cyclemart.periods import Periods
+from cyclemart.plans.build import build, build_tables
+from cyclemart.plans.nightly import refresh, refresh_marts
+from cyclemart.plans.reload import reload_corrections
+from cyclemart.sources.tables import folder_sources, with_tables
 from cyclemart.storage.warehouse import Warehouse
 
+# In nightly_marts_refresh, the CRM rows updated from this day on come with the night.
+CRM_CUT = date(2025, 12, 21)
+
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the vault and fact from the raw tables, run the nightly job on the pending files, and return the fact."""
@@ -17,4 +26,18 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all 26 models from staging to the marts and return each one's size."""
-    return build(Warehouse.scratch(spark), folder_sources(spark, data_dir))
+    return build(Warehouse.scratch(spark), folder_sources(spark, data_dir), Periods.of_session(spark))
+
+
+def nightly_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, run a night that brings files and CRM changes and closes a month, and return the mart."""
+    source, warehouse, periods = folder_sources(spark, data_dir), Warehouse.scratch(spark), Periods.of_session(spark)
+    records, is_new = source("crm_providers"), F.to_date("updated_at") >= CRM_CUT
+    build_tables(warehouse, with_tables(source, crm_providers=records.where(~is_new)), periods)
+    night = with_tables(source, crm_providers=records.where(is_new))
+    return refresh_marts(warehouse, night, replace(periods, last_month=periods.last_close))
+
+
+def changed_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the export files that were corrected after loading, and tell what happened to each payment."""
+    return reload_corrections(Warehouse.scratch(spark), folder_sources(spark, data_dir))

@@ -49,7 +49,8 @@ def train_and_test(warehouse: Warehouse, models: Models) -> DataFrame:
     with warehouse.load() as load:
         steps = (partial(churn_model.save_model, load, model), partial(load.replace, CHURN_SCORES, scores))
         run_together(load.spark, *steps)
-    return warehouse.register(CHURN_SCORES)
+    warehouse.database.shorten(CHURN_SCORES.name)
+    return warehouse.read(CHURN_SCORES)
 
 
 def forecast(warehouse: Warehouse, models: Models) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclemart.plans.lineage import Models
 from cyclemart.quality import checks, listings, vault_checks
 from cyclemart.sources.tables import folder_sources, read_table
 from cyclemart.staging.conformance import conformance_conflicts
+from cyclemart.storage.concurrency import run_together
 from cyclemart.storage.warehouse import Warehouse
-from cyclemart.vault.feeds import load_pharmacy
+from cyclemart.vault.feeds import load_pharmacy, load_subscriptions
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +61,12 @@ def provider_conformance_conflicts(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def vault_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the pharmacy system's part of the vault and test its keys, references and histories."""
-    source, warehouse = folder_sources(spark, data_dir), Warehouse.scratch(spark)
+    """Load the whole vault and test its keys, references and histories."""
+    models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
     with warehouse.load() as load:
-        load_pharmacy(load, source("payments_raw"), source("providers_raw"))
+        run_together(
+            spark,
+            partial(load_pharmacy, load, models.source("payments_raw"), models.source("providers_raw")),
+            partial(load_subscriptions, load, models.source("crm_providers"), models.programs),
+        )
     return vault_checks.vault_report(warehouse)

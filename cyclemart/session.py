@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs share most of their generated code, far more than the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A table has a folder per month and load, and a few dozen are listed faster than a job can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

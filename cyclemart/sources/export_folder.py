@@ -1,43 +1,71 @@
-"""The export server as a mounted or mirrored folder, read in the shape of the ``export_files`` table."""
+"""The export server as a mounted or mirrored folder, read in the shape of the ``export_files`` table.
+
+Spark's file sources skip files of no bytes and everything below a name that starts with an
+underscore or a dot. Here an empty file is a delivery, which says that nothing happened, and a site
+may have any name. So tasks list and read the files themselves.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclemart.functions.columns import named
-from cyclemart.functions.dates import time_literal
-from cyclemart.sources.tables import FILES_OF_ANY_AGE
-from cyclemart.storage.files import locate, qualified_uri
+from cyclemart.storage.files import Connections, locate, qualified_uri
 
-_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+# The functions travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[locate.__module__])
 
+_ENTRY = "uri string, source_path string, is_file boolean, modified_at timestamp_ntz"
 
-def _as_exports(files: DataFrame) -> DataFrame:
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), time_literal(datetime(1970, 1, 1)))
-    without_host = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
-    return files.select(*named(source_path=without_host, modified_at=in_utc, content=F.col("content").cast("string")))
 
+def _expand(batches: Iterator[pa.RecordBatch], *, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among the entries by what it holds."""
+    connections: Connections = {}
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for folder in (entry["uri"] for entry in batch.to_pylist() if not entry["is_file"]):
+            files, path = locate(folder, connections)
+            found = files.get_file_info(fs.FileSelector(path, recursive=recursive))
+            uris = [folder + info.path.removeprefix(path) for info in found]
+            without_host = [re.sub("^[^:/]+://[^/]*", "", uri) for uri in uris]
+            columns = [uris, without_host, [info.is_file for info in found], [info.mtime for info in found]]
+            yield pa.record_batch(columns, schema=batch.schema)
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's file sources skip files of no bytes, but here one is a delivery: it says that nothing happened."""
-    uri = qualified_uri(spark, folder)
-    files, path = locate(uri)
-    listed = files.get_file_info(fs.FileSelector(path, recursive=True))
-    empty = [(uri + info.path.removeprefix(path), info.mtime, 0, b"") for info in listed if info.size == 0]
-    return spark.createDataFrame(empty, _FILE_SCHEMA)
 
+def _contents(uris: pa.Array) -> pa.Array:
+    connections: Connections = {}
+
+    def read(uri: str) -> bytes:
+        files, path = locate(uri, connections)
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+
+    return pa.array(map(read, uris.to_pylist()), pa.binary())
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below ``folder``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _as_exports(files.union(_empty_files(spark, folder)))
 
+def list_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source_path`` and ``modified_at`` of all files below ``folder``. Its subfolders are listed in parallel."""
+    top = spark.createDataFrame([(qualified_uri(spark, folder), "", False, None)], _ENTRY).coalesce(1)
+    sites = top.mapInArrow(partial(_expand, recursive=False), _ENTRY)
+    spread = sites.repartition(spark.sparkContext.defaultParallelism, "uri")
+    return spread.mapInArrow(partial(_expand, recursive=True), _ENTRY).where("is_file")
 
-def watch_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the files that arrive below ``folder``. Files of no bytes are left to the next batch run."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_exports(reader.options(**FILES_OF_ANY_AGE).load(folder))
+
+def with_content(listed: DataFrame) -> DataFrame:
+    """Open the files that are left of a listing."""
+    content = F.arrow_udf(_contents, "binary")("uri").cast("string")
+    return listed.select("source_path", "modified_at", content.alias("content"))
+
+
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below ``folder``."""
+    return with_content(list_export_folder(spark, folder))

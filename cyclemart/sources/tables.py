@@ -37,6 +37,11 @@ def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
     return partial(read_table, spark, data_dir)
 
 
+def with_tables(source: Sources, **tables: DataFrame) -> Sources:
+    """``source`` with some of its tables replaced."""
+    return lambda name: tables[name] if name in tables else source(name)
+
+
 def empty_sources(spark: SparkSession) -> Sources:
     """Source tables without rows, for a warehouse that starts from delivered files alone."""
     # The filter lets the planner know that there are no rows.

@@ -32,7 +32,8 @@ _SUBSCRIPTION = (
 _RECORD = (*_SUBSCRIPTION, *COMMON_PROFILE, "created_at")
 
 
-def _cleaned(raw: DataFrame) -> DataFrame:
+def cleaned(raw: DataFrame) -> DataFrame:
+    """Every row cleaned, with pseudonymized contacts. PAUSED is another word for FROZEN."""
     status = F.upper(trimmed("current_subscription_status"))
     subscription = {
         "program_id": F.col("current_order_id"),
@@ -43,15 +44,20 @@ def _cleaned(raw: DataFrame) -> DataFrame:
     return raw.withColumns(subscription | profile_cleaning()).select(*VERSION_KEY, *_RECORD)
 
 
+def rival_order() -> list[Column]:
+    """Sort terms for the ``cleaned`` rows of one record version."""
+    return least_first(_RECORD)
+
+
 def stage_crm_providers(raw: DataFrame) -> DataFrame:
-    """One cleaned row per record version, with pseudonymized contacts. PAUSED is another word for FROZEN."""
-    return first_per_key(_cleaned(raw), VERSION_KEY, least_first(_RECORD))
+    """One ``cleaned`` row per record version."""
+    return first_per_key(cleaned(raw), VERSION_KEY, rival_order())
 
 
-def current_crm_providers(raw: DataFrame, profile: Sequence[str] = COMMON_PROFILE) -> DataFrame:
-    """The ``profile``, whole or its first columns, of each provider's newest row of ``stage_crm_providers``."""
+def current_crm_providers(records: DataFrame, profile: Sequence[str] = COMMON_PROFILE) -> DataFrame:
+    """The ``profile``, whole or its first columns, of each provider's newest version among ``cleaned`` records."""
     order = [F.desc("updated_at"), *least_first([*_SUBSCRIPTION, *profile])]
-    return first_per_key(_cleaned(raw), ["crm_provider_id"], order).select("crm_provider_id", *profile)
+    return first_per_key(records, ["crm_provider_id"], order).select("crm_provider_id", *profile)
 
 
 def stage_programs(raw: DataFrame) -> DataFrame:
@@ -60,8 +66,13 @@ def stage_programs(raw: DataFrame) -> DataFrame:
     return raw.withColumns(names | {name: F.col(name).cast("bigint") for name in PROGRAM_TERMS})
 
 
-def subscription_rows(raw: DataFrame, programs: DataFrame) -> DataFrame:
-    """The subscription of every CRM row with its program's terms, and whether it ``has_cycle`` dates.
+def recorded_subscriptions(raw: DataFrame) -> DataFrame:
+    """The subscription of every CRM row, in the CRM's own values."""
+    return cleaned(raw).select(*VERSION_KEY, *_SUBSCRIPTION)
+
+
+def with_terms(recorded: DataFrame, programs: DataFrame) -> DataFrame:
+    """Add to ``recorded_subscriptions`` their program's terms, and whether each ``has_cycle`` dates.
 
     A missing cycle end follows from the program's length; what the CRM sent stays as
     ``recorded_end_date``. An unknown program has no length and no days of grace.
@@ -74,18 +85,18 @@ def subscription_rows(raw: DataFrame, programs: DataFrame) -> DataFrame:
         "grace_period_days": or_zero("grace_period_days"),
     }
     return (
-        lookup(_cleaned(raw).select(*VERSION_KEY, *_SUBSCRIPTION), terms, "program_id")
+        lookup(recorded, terms, "program_id")
         .withColumns(completed)
         .withColumn("has_cycle", all_present("cycle_start_date", "cycle_end_date"))
     )
 
 
 def subscription_rival_order() -> list[Column]:
-    """Sort terms that choose among ``subscription_rows`` as ``stage_crm_providers`` chooses."""
+    """Sort terms that choose among subscriptions ``with_terms`` as ``stage_crm_providers`` chooses."""
     return least_first("recorded_end_date" if name == "cycle_end_date" else name for name in _SUBSCRIPTION)
 
 
 def subscription_timeline(raw: DataFrame, programs: DataFrame) -> Timeline:
-    """One row of ``subscription_rows`` per record version."""
-    hot_providers = hot_keys(raw, "crm_provider_id")
-    return Timeline.of(subscription_rows(raw, programs), *VERSION_KEY, subscription_rival_order(), hot_providers)
+    """One subscription ``with_terms`` per record version."""
+    rows, hot_providers = with_terms(recorded_subscriptions(raw), programs), hot_keys(raw, "crm_provider_id")
+    return Timeline.of(rows, *VERSION_KEY, subscription_rival_order(), hot_providers)

@@ -1,19 +1,20 @@
-"""Naming stored tables in Spark's catalog, where SQL users and BI tools find them."""
+"""Naming stored tables in Spark's catalog, where SQL users and BI tools find them.
+
+A table's name is a view that picks the published folders from an external table over all of them.
+The view is replaced by one statement, so a name never shows half a load.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cyclemart.storage.table import IS_WITHDRAWN, LOAD_ID, Table
+from cyclemart.storage.table import LOAD_ID, UNDATED, WHOLE, Table
 
-# Repointing a name takes several statements, which threads that register the same name must not interleave.
-_NAME_LOCKS: dict[str, Lock] = defaultdict(Lock)
+Folders = Sequence[tuple[str, str]]
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:
@@ -22,63 +23,57 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
 class Database:
     """The catalog's database ``name`` for the warehouse at ``root``. It holds names only and owns no files."""
 
-    spark: SparkSession
-    name: str
-    root: str
-
-    def __post_init__(self) -> None:
-        if not self.name.isidentifier():
-            raise ValueError(f"{self.name!r} cannot name a database")
-
-    def register(self, table: Table, schema: StructType, loads: Sequence[str]) -> None:
-        """Point the table's name at ``loads``: an external table for one load, else a view over ``<name>_loads``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {{folder}}", folder=f"{self.root}/_catalog")
-        name = f"{self.name}.{table.name}"
-        with _NAME_LOCKS[name]:
-            if len(loads) == 1:
-                self._create_external(name, schema.toDDL(), table.partition_by, table.folder(self.root, loads[0]))
-            else:
-                self._create_view(name, table, schema, loads)
-
-    def _create_view(self, name: str, table: Table, schema: StructType, loads: Sequence[str]) -> None:
-        columns, partitions = f"{schema.toDDL()}, {LOAD_ID} string", (LOAD_ID, *table.partition_by)
-        self._create_external(f"{name}_loads", columns, partitions, table.folder(self.root))
-        self._forget(name)
-        self.spark.sql(f"CREATE VIEW {name} AS {_published_rows(f'{name}_loads', schema, table.key, loads)}")
-
-    def _create_external(self, name: str, columns: str, partitions: Sequence[str], folder: str) -> None:
-        self._forget(name)
-        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {{folder}}", folder=folder)
-        if partitions:
-            self.spark.catalog.recoverPartitions(name)
-
-    def _forget(self, name: str) -> None:
-        """Drop a view or an external table, which leaves all files. A managed table is not ours to drop."""
-        if not self.spark.catalog.tableExists(name):
-            return
-        kind = self.spark.catalog.getTable(name).tableType
-        if kind not in ("VIEW", "EXTERNAL"):
-            raise ValueError(f"{name} exists and is neither a view nor an external table")
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-
-
-def _published_rows(all_loads: str, schema: StructType, key: Sequence[str], loads: Sequence[str]) -> str:
-    """The SQL form of ``Tables.read``."""
-    columns = ", ".join(name for name in schema.names if name != IS_WITHDRAWN)
-    first, *later = (f"'{load_id}'" for load_id in loads)
-    if not key:
-        return f"SELECT {columns} FROM {all_loads} WHERE {LOAD_ID} IN ({', '.join([first, *later])})"
-    return f"""
-        WITH base AS (SELECT * FROM {all_loads} WHERE {LOAD_ID} = {first}),
-            changes AS (SELECT * FROM {all_loads} WHERE {LOAD_ID} IN ({", ".join(later)}))
-        SELECT {columns}
-        FROM base LEFT ANTI JOIN changes ON {" AND ".join(f"base.{name} <=> changes.{name}" for name in key)}
-        UNION ALL
-        SELECT {columns}
-        FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {LOAD_ID} DESC) AS _rank FROM changes)
-        WHERE _rank = 1 AND NOT {IS_WITHDRAWN}"""
+    def __init__(self, spark: SparkSession, name: str, root: str) -> None:
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} cannot name a database")
+        self.name = name
+        self._spark = spark
+        self._root = root
+        self._shown: dict[str, object] = {}
+
+    def create(self) -> None:
+        """Make the database, unless it exists."""
+        folder = f"{self._root}/_catalog"
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {{folder}}", folder=folder)
+
+    def table(self, name: str) -> DataFrame:
+        """A table or view by its name."""
+        return self._spark.table(f"{self.name}.{name}")
+
+    def shorten(self, name: str) -> None:
+        """Let this session use ``name`` without the database."""
+        self._spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {self.name}.{name}")
+
+    def shows(self, table: Table, schema: StructType, folders: Folders) -> bool:
+        """Whether this object has already named the table in this state."""
+        return self._shown.get(table.name) == (schema, folders)
+
+    def name_table(self, table: Table, schema: StructType, folders: Folders) -> None:
+        """Point the table's name at ``folders``. Anything but a view that has the name is left alone, with an error."""
+        sql, columns, month = self._spark.sql, schema.toDDL(), table.partition_by
+        files = f"{self.name}.{table.name}_files_{hashlib.md5((self._root + columns).encode()).hexdigest()[:8]}"
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, {LOAD_ID} string) USING parquet"
+            f" PARTITIONED BY ({', '.join(filter(None, (LOAD_ID, month)))}) LOCATION {{folder}}",
+            folder=table.folder(self._root),
+        )
+        if folders:
+            sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(_partition(month, *folder) for folder in folders)}")
+        place = f"{LOAD_ID} || coalesce(string({month}), '{UNDATED}')" if month else LOAD_ID
+        published = ", ".join(f"'{load_id}{partition}'" for load_id, partition in folders) or "NULL"
+        self.name_view(table.name, f"SELECT * EXCEPT ({LOAD_ID}) FROM {files} WHERE {place} IN ({published})")
+        self._shown[table.name] = (schema, folders)
+
+    def name_view(self, name: str, statement: str) -> None:
+        """Point ``name`` at a statement in which ``$db`` stands for this database."""
+        if self._shown.get(name) != statement:
+            self._spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {statement.replace('$db', self.name)}")
+            self._shown[name] = statement
+
+
+def _partition(month: str | None, load_id: str, partition: str) -> str:
+    of_month = {WHOLE: "", UNDATED: f", {month} = null"}.get(partition, f", {month} = '{partition}'")
+    return f"PARTITION ({LOAD_ID} = '{load_id}'{of_month})"

@@ -49,10 +49,13 @@ class Folder:
         self._files = hadoop_files(spark, self.uri)
         self._files.mkdirs(hadoop_path(spark, self.uri))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches the glob ``pattern``."""
-        found = self._files.globStatus(self._path_of(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file of this name."""
+        return self._files.exists(self._path_of(name))
+
+    def partitions(self) -> set[str]:
+        """The values in the names of the subfolders ``<column>=<value>``."""
+        return {entry.getPath().getName().partition("=")[2] for entry in self._files.globStatus(self._path_of("*=*"))}
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -1,78 +1,96 @@
 """Ways to bring new rows into a stored table.
 
-Each writes only what differs from the table, so its output is as small as the change, and giving
-it the same rows again stores nothing. Each returns the rows that it stored.
+Each reads whole rows only from the partitions that the new keys belong to, and rewrites only those
+in which something changes. Giving it the same rows again stores nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclemart.operators.joins import likely_matches
+from cyclemart.operators.joins import matching, not_matching
 from cyclemart.operators.ranking import first_per_key
-from cyclemart.operators.skew import estimated_bytes
-from cyclemart.storage.table import IS_WITHDRAWN, Table
-from cyclemart.storage.warehouse import Load
+from cyclemart.operators.skew import is_small
+from cyclemart.storage.table import Table
+from cyclemart.storage.warehouse import Load, Tables
 
-# A table this many times the size of the new rows is filtered by their keys before it is shuffled.
-_FILTERING_PAYS_FROM = 4
 
+def partitions_with(tables: Tables, table: Table, keys: DataFrame) -> set[str]:
+    """The partitions that may hold a row that matches ``keys``. At most the columns of ``keys`` are scanned."""
+    if not table.partition_by:
+        return tables.partitions(table)
+    return table.partitions_of(keys if table.dated_by in keys.columns else matching(tables.read(table), keys))
 
-def _rivals(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows that may share a key with ``new`` ones. Both frames have the same columns."""
-    if estimated_bytes(stored) < _FILTERING_PAYS_FROM * estimated_bytes(new):
-        return stored
-    return likely_matches(stored, new.select(*key))
 
+def stored_matches(tables: Tables, table: Table, keys: DataFrame) -> DataFrame:
+    """The stored rows that match ``keys``."""
+    return matching(tables.read(table, partitions_with(tables, table, keys)), keys)
 
-def insert_new(load: Load, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Append those ``rows`` whose ``key`` the table lacks. Keys are unique and not null."""
+
+def insert_new(
+    load: Load, table: Table, rows: DataFrame, key: Sequence[str], within: Collection[str] | None = None
+) -> DataFrame:
+    """Append, and return, those ``rows`` whose ``key`` the table lacks. Keys are unique and not null.
+
+    If the stored keys can only lie ``within`` some partitions, no others are read.
+    """
     if load.has(table):
-        known = _rivals(load.read(table).select(*key), rows.select(*key), key)
-        rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
+        rows = rows.join(load.read(table, within), list(key), "left_anti").select(*rows.columns)
     return load.append(table, rows)
 
 
 def quarantine(load: Load, table: Table, rejected: DataFrame) -> DataFrame:
-    """Keep each distinct rejected row once, with the number of ``copies`` that first came."""
-    distinct = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
+    """Keep each distinct rejected row once, however often and in whichever loads it comes."""
     row_hash = F.md5(F.to_json(F.struct(*rejected.columns)))
-    return insert_new(load, table, distinct.withColumn("row_hash", row_hash), ["row_hash"])
+    return insert_new(load, table, rejected.distinct().withColumn("row_hash", row_hash), ["row_hash"])
+
+
+def upsert(
+    load: Load, table: Table, rows: DataFrame, keys: DataFrame | None = None, within: Collection[str] | None = None
+) -> None:
+    """Let ``rows`` take the place of the stored rows that match ``keys``, by default their own.
+
+    Both frames are read twice, so they should be stored. ``within`` is as for ``insert_new``.
+    """
+    if not load.has(table):
+        load.append(table, rows)
+        return
+    keys = rows.select(*table.key) if keys is None else keys
+    dated = keys if table.dated_by in keys.columns else matching(load.read(table, within), keys).unionByName(rows)
+    if touched := table.partitions_of(dated):
+        load.append(table, not_matching(load.read(table, touched), keys).unionByName(rows), instead_of=touched)
 
 
 def winning_newcomers(new: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Per key, the first of the ``new`` rows by ``order``, unless a ``stored`` row is at least as good."""
-    rivals = _rivals(stored.select(*new.columns), new, key)
+    rivals, keys = stored.select(*new.columns), new.select(*key)
+    if is_small(keys) and not is_small(rivals):
+        rivals = matching(rivals, keys)
     contest = new.withColumn("_is_new", F.lit(True)).unionByName(rivals.withColumn("_is_new", F.lit(False)))
     return first_per_key(contest, key, [*order, "_is_new"]).where("_is_new").drop("_is_new")
 
 
 def keep_best(load: Load, table: Table, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Upsert so that the keyed table holds each key's first row by ``order``, however late it comes."""
-    if load.has(table):
-        return load.append(table, winning_newcomers(rows, load.entries(table), table.key, order))
-    return load.append(table, first_per_key(rows, table.key, order))
-
+    """Upsert so that the table holds each key's first row by ``order``, however late it comes; return the winners."""
+    if not load.has(table):
+        return load.append(table, first_per_key(rows, table.key, order))
+    within = partitions_with(load, table, rows.select(*table.key))
+    winners = load.working_copies.materialize(winning_newcomers(rows, load.read(table, within), table.key, order))
+    upsert(load, table, winners, within=within)
+    return winners
 
-def synchronize(
-    load: Load, table: Table, wanted: DataFrame, scope: DataFrame, compared: Sequence[str] | None = None
-) -> DataFrame:
-    """Make the part of a keyed table that matches ``scope`` equal to ``wanted``, by inserts alone.
 
-    A row that is new, or differs in the ``compared`` columns (default: all), is stored. A stored
-    row that is no longer wanted gets a later row that withdraws it. Keys are not null.
-    """
+def synchronize(load: Load, table: Table, wanted: DataFrame, scope: DataFrame) -> None:
+    """Make the part of the table that matches ``scope`` equal to ``wanted``. Keys are not null."""
     if not load.has(table):
-        return load.append(table, wanted)
-    content = F.struct(*(compared or wanted.columns))
-    stored = load.read_matching(table, scope).select(*table.key, content.alias("_stored"))
-    differences = (
-        wanted.withColumn("_wanted", content)
-        .join(stored, list(table.key), "full")
-        .where(~F.equal_null("_wanted", "_stored"))
-        .select(*wanted.columns, F.isnull("_wanted").alias(IS_WITHDRAWN))
-    )
-    return load.append(table, differences)
+        load.append(table, wanted)
+        return
+    within, content = partitions_with(load, table, scope), F.struct(*wanted.columns)
+    stored = matching(load.read(table, within), scope).select(*table.key, content.alias("_stored"))
+    compared = wanted.withColumn("_wanted", content).join(stored, list(table.key), "full")
+    changes = compared.where(~F.equal_null("_wanted", "_stored")).select(*table.key, "_wanted")
+    changes = load.working_copies.materialize(changes)
+    upsert(load, table, changes.where("_wanted IS NOT NULL").select("_wanted.*"), changes.select(*table.key), within)

@@ -4,27 +4,43 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# The load that stored a row, and in keyed tables whether the row only withdraws an earlier one.
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cyclemart.functions.dates import month_of
+
+# The load that stored a row.
 LOAD_ID = "load_id"
-IS_WITHDRAWN = "is_withdrawn"
+
+# A partition is named by its month. These name the rows without a month, and all rows of an unpartitioned table.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+WHOLE = ""
 
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is stored.
+    """How a table is stored. Its ``key`` is what an upsert goes by.
 
-    With a ``key``, a later row takes the place of an earlier one with the same key, or withdraws
-    it. ``compact_after`` such loads they are merged into fewer; None keeps every row for
-    good. ``cluster_by`` sorts rows across the files of a ``partition_by`` folder, so that filters
-    skip files; ending it with a unique column spreads a hot value over many files.
+    ``partition_by`` is a column of months; a load reads and rewrites only the months that it
+    touches. With ``dated_by`` it is the month of that column, and neither writers nor readers see
+    it. ``cluster_by`` sorts rows across a partition's files, so that filters skip files; ending it
+    with a unique column spreads a hot value over many files.
     """
 
     name: str
     key: tuple[str, ...] = ()
-    compact_after: int | None = None
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
+    dated_by: str | None = None
     cluster_by: tuple[str, ...] = ()
 
-    def folder(self, root: str, load_id: str | None = None) -> str:
-        """The table's folder in the warehouse at ``root``, or that of one of its loads."""
-        return f"{root}/{self.name}" if load_id is None else f"{root}/{self.name}/{LOAD_ID}={load_id}"
+    def folder(self, root: str, load_id: str | None = None, partition: str = WHOLE) -> str:
+        """The table's folder in the warehouse at ``root``, that of one of its loads, or of a partition in it."""
+        parts = (root, self.name, load_id and f"{LOAD_ID}={load_id}", partition and f"{self.partition_by}={partition}")
+        return "/".join(filter(None, parts))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in. The calendar bounds their number, and only their dates are read."""
+        if not self.partition_by:
+            return set() if rows.isEmpty() else {WHOLE}
+        month = F.coalesce(month_of(self.dated_by or self.partition_by).cast("string"), F.lit(UNDATED))
+        return {name for (name,) in rows.select(month).distinct().collect()}

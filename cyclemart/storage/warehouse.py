@@ -1,10 +1,10 @@
 """Parquet tables that change together or not at all.
 
-Plain Parquet has neither transactions nor MERGE. So a load writes to new folders,
-``<root>/<table>/load_id=<id>``, and then publishes them all with one small file in ``<root>/_loads``
-that names each table's folders. Readers see the state before a load or after it. A load that stops
-half-way leaves only folders that nothing names, so running it again is always safe. No file of a
-table is ever changed or deleted.
+Plain Parquet has no transactions. So a load writes to new folders, ``<root>/<table>/load_id=<id>``,
+and then publishes them all with one small file in ``<root>/_loads`` that names the folders of each
+partition. Readers see the state before a load or after it, and a read is a plain scan. A load that
+stops half-way leaves only folders that nothing names, so running it again is always safe. No file
+of a table is ever changed or deleted.
 
 One job writes to a warehouse at a time; a second one fails when it tries to publish.
 """
@@ -15,34 +15,35 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cyclemart.operators.joins import join_null_safe, matching
-from cyclemart.operators.ranking import first_per_key
-from cyclemart.operators.skew import estimated_bytes
-from cyclemart.storage.catalog import Database, as_view
+from cyclemart.functions.dates import month_of
+from cyclemart.storage.catalog import Database
+from cyclemart.storage.concurrency import run_together
 from cyclemart.storage.files import Folder
 from cyclemart.storage.scratch import WorkingCopies, scratch_path
-from cyclemart.storage.table import IS_WITHDRAWN, LOAD_ID, Table
+from cyclemart.storage.table import LOAD_ID, Table
 
 logger = logging.getLogger(__name__)
 
-# Compaction rewrites a table's first load only once the later ones have reached this share of its size.
-_REWRITE_FROM_SHARE = 0.25
+_LOAD_NUMBERS = range(1, 10**9)
 
 
 @dataclass
 class Contents:
-    """What a load publishes: each table's load ids and schema, and the positions that jobs have saved."""
+    """What a load publishes: each table's load ids by partition and its columns, views, and jobs' saved positions."""
 
-    loads: dict[str, list[str]] = field(default_factory=dict)
+    loads: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    partition_columns: dict[str, str | None] = field(default_factory=dict)
+    views: dict[str, str] = field(default_factory=dict)
     bookmarks: dict[str, str] = field(default_factory=dict)
 
 
@@ -59,9 +60,14 @@ class Tables:
         """Whether a load has made the table."""
         return table.name in self.contents.loads
 
-    def loads(self, table: Table, after: str = "") -> list[str]:
-        """The ids of the loads that make up the table and came ``after`` the given one, oldest first."""
-        return [load_id for load_id in self.contents.loads.get(table.name, []) if load_id > after]
+    def folders(self, table: Table, after: str = "") -> list[tuple[str, str]]:
+        """The load id and the partition of each folder of the table that was written ``after`` the given load."""
+        partitions = self.contents.loads.get(table.name, {})
+        return sorted((load_id, name) for name, loads in partitions.items() for load_id in loads if load_id > after)
+
+    def partitions(self, table: Table, after: str = "") -> set[str]:
+        """The table's partitions that have rows written ``after`` the given load."""
+        return {name for _, name in self.folders(table, after)}
 
     def bookmark(self, name: str) -> str:
         """The position that a job saved with ``Load.set_bookmark``, or an empty string."""
@@ -73,110 +79,101 @@ class Tables:
             raise LookupError(f"{self.root} has no table {table.name}")
         return StructType.fromJson(self.contents.schemas[table.name])
 
-    def entries(self, table: Table, after: str = "") -> DataFrame:
-        """Every row stored after the load ``after``, superseded ones included, with its ``load_id``."""
-        return self._scan(table, self.loads(table, after))
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. Filters reach the files of the first load, which holds most of them."""
-        loads = self.loads(table)
-        if not table.key or len(loads) < 2:
-            return self._scan(table, loads).drop(LOAD_ID, IS_WITHDRAWN)
-        changes = self._scan(table, loads[1:])
-        untouched = join_null_safe(self._scan(table, loads[:1]), changes.select(*table.key), table.key, "left_anti")
-        return untouched.drop(LOAD_ID, IS_WITHDRAWN).unionByName(_standing(changes, table, len(loads) - 1))
+    def entries(self, table: Table, partitions: Collection[str] | None = None, after: str = "") -> DataFrame:
+        """The rows of ``read`` that were written ``after`` the given load, each with its ``load_id``."""
+        folders = [folder for folder in self.folders(table, after) if partitions is None or folder[1] in partitions]
+        return self._scan(table, folders)
 
-    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows of a keyed table that match ``keys``, whose columns are part of the table's key."""
-        return _standing(matching(self.entries(table), keys), table, len(self.loads(table)))
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows. With ``partitions``, the files of all others are not even listed."""
+        return self.entries(table, partitions).drop(LOAD_ID)
 
-    def _scan(self, table: Table, loads: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Iterable[tuple[str, ...]]) -> DataFrame:
         reader = self.spark.read.schema(self.schema(table).add(LOAD_ID, "string"))
-        folders = [table.folder(self.root, load_id) for load_id in loads]
-        return reader.option("basePath", table.folder(self.root)).parquet(*folders)
-
-
-def _latest(entries: DataFrame, table: Table) -> DataFrame:
-    return first_per_key(entries, table.key, [F.desc(LOAD_ID)]).drop(LOAD_ID)
-
-
-def _standing(entries: DataFrame, table: Table, loads: int) -> DataFrame:
-    latest = _latest(entries, table) if loads > 1 else entries
-    return latest.where(~F.col(IS_WITHDRAWN)).drop(LOAD_ID, IS_WITHDRAWN)
+        paths = [table.folder(self.root, *folder) for folder in folders]
+        rows = reader.option("basePath", table.folder(self.root)).parquet(*paths)
+        return rows.drop(table.partition_by) if table.dated_by else rows
 
 
 class Load(Tables):
     """Writes that become visible together. A load reads its own writes, and writes a table once.
 
-    Every write returns the rows that it stored, read back from storage. The frames made by
-    ``working_copies`` last as long as the load.
+    Every write returns the rows that it stored, read back from storage. ``changes`` names the
+    partitions that changed, by table. The frames made by ``working_copies`` last as long as the load.
     """
 
     def __init__(self, before: Tables) -> None:
         super().__init__(before.spark, before.root, before.number + 1, copy.deepcopy(before.contents))
         self.id = f"{self.number:09d}-{uuid.uuid4().hex[:8]}"
-        self.changed_tables: list[Table] = []
+        self.changes: dict[str, set[str]] = {}
         self.working_copies = WorkingCopies(self.spark)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``. In a keyed table this is an upsert, and the rows must differ in their keys.
+    def append(
+        self, table: Table, rows: DataFrame, *, instead_of: Collection[str] = (), is_arranged: bool = False
+    ) -> DataFrame:
+        """Add ``rows``, ``instead_of`` the given partitions. Rows that come by month already are ``is_arranged``.
 
         The rows may bring new columns, which are null in older rows, but cannot drop or retype one.
         """
+        if table.dated_by:
+            rows = rows.withColumn(table.partition_by, month_of(table.dated_by))
         if self.has(table):
             stored = [(column.name, column.dataType.simpleString()) for column in self.schema(table)]
-            if lost := [name for name, kind in stored if (name, kind) not in rows.dtypes and name != IS_WITHDRAWN]:
+            if lost := [name for name, kind in stored if (name, kind) not in rows.dtypes]:
                 raise ValueError(f"the rows for {table.name} lack or retype {', '.join(lost)}")
-        return self._write(table, rows, self.loads(table))
+
+        logger.info("load %s writes %s", self.id, table.name)
+        folder, by_month = table.folder(self.root, self.id), [table.partition_by] if table.partition_by else []
+        if table.cluster_by:
+            layout = [*by_month, *table.cluster_by]
+            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        elif by_month and not is_arranged:
+            rows = rows.hint("rebalance", *by_month)
+        rows.write.partitionBy(*by_month).parquet(folder)
+
+        self.contents.schemas[table.name] = rows.schema.toNullable().jsonValue()
+        self.contents.partition_columns[table.name] = table.partition_by
+        written = self._scan(table, [(self.id,)]).drop(LOAD_ID)
+        filled = Folder(self.spark, folder).partitions() if by_month else table.partitions_of(written)
+        if filled or instead_of or not self.has(table):
+            before = self.contents.loads.get(table.name, {})
+            kept = {name: ids for name, ids in before.items() if name not in instead_of}
+            self.contents.loads[table.name] = kept | {name: [*kept.get(name, []), self.id] for name in filled}
+            self.changes[table.name] = {*filled, *instead_of}
+        return written
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, [])
+        self.contents.loads.pop(table.name, None)
+        return self.append(table, rows)
 
-    def compact(self, table: Table) -> None:
-        """Merge the later loads of a keyed table into one or, once they have grown large, all of its loads."""
-        first, *later = self.loads(table)
-        changes = self._scan(table, later)
-        if estimated_bytes(changes) < _REWRITE_FROM_SHARE * estimated_bytes(self._scan(table, [first])):
-            self._write(table, _latest(changes, table), [first])
-        else:
-            self.replace(table, self.read(table))
+    def define_view(self, name: str, statement: str) -> None:
+        """Name a SQL statement in the catalog. It calls the warehouse's tables and earlier views ``$db.<name>``."""
+        self.contents.views[name] = statement
 
     def set_bookmark(self, name: str, position: str) -> None:
         """Save how far a job has come, together with the rows it wrote."""
         self.contents.bookmarks[name] = position
 
-    def _write(self, table: Table, rows: DataFrame, kept_loads: list[str]) -> DataFrame:
-        if table.key and IS_WITHDRAWN not in rows.columns:
-            rows = rows.withColumn(IS_WITHDRAWN, F.lit(False))
-        if layout := [*table.partition_by, *table.cluster_by]:
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        logger.info("load %s writes %s", self.id, table.name)
-        rows.write.partitionBy(*table.partition_by).parquet(table.folder(self.root, self.id))
-
-        self.contents.schemas[table.name] = rows.schema.toNullable().jsonValue()
-        written = self._scan(table, [self.id]).drop(LOAD_ID, IS_WITHDRAWN)
-        if not kept_loads or not written.isEmpty():
-            self.contents.loads[table.name] = [*kept_loads, self.id]
-            self.changed_tables.append(table)
-        return written
-
 
 class Warehouse(Tables):
-    """The tables below ``root``. Registered tables are named in the catalog's ``database``."""
+    """The tables below ``root``. Every load names what it changed in the catalog's ``database``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "cyclemart") -> None:
         self._published = Folder(spark, f"{root}/_loads")
-        number, contents = 0, Contents()
-        if last := self._published.last_name("*.json"):
-            number, contents = int(last.removesuffix(".json")), Contents(**json.loads(self._published.read_text(last)))
+        number = bisect_left(_LOAD_NUMBERS, True, key=lambda number: not self._published.has(f"{number:09d}.json"))
+        contents = Contents(**json.loads(self._published.read_text(f"{number:09d}.json"))) if number else Contents()
         super().__init__(spark, self._published.uri.removesuffix("/_loads"), number, contents)
         self.database = Database(spark, database, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared working space."""
-        return cls(spark, scratch_path(spark, "warehouse"), "cyclemart_scratch")
+        """A new, empty warehouse in the cluster's shared working space, with a database of its own."""
+        return cls(spark, scratch_path(spark, "warehouse"), f"cyclemart_scratch_{uuid.uuid4().hex[:12]}")
+
+    def snapshot(self) -> Tables:
+        """The tables as they are now, whatever is loaded later."""
+        return Tables(self.spark, self.root, self.number, self.contents)
 
     @contextmanager
     def load(self) -> Iterator[Load]:
@@ -188,18 +185,21 @@ class Warehouse(Tables):
             return
         self._published.create_text(f"{load.number:09d}.json", json.dumps(asdict(load.contents)))
         self.number, self.contents = load.number, load.contents
-        for table in load.changed_tables:
-            if table.compact_after and len(self.loads(table)) > table.compact_after:
-                with self.load() as compaction:
-                    compaction.compact(table)
+        self.register()
 
     def save_table(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace one table by ``rows``, register it and read it back."""
+        """Replace one table by ``rows``, let this session use its bare name, and read it back."""
         with self.load() as load:
-            load.replace(table, rows)
-        return self.register(table)
-
-    def register(self, table: Table) -> DataFrame:
-        """Name the table as it is now ``<database>.<name>`` in the catalog, and ``<name>`` in this session."""
-        self.database.register(table, self.schema(table), self.loads(table))
-        return as_view(self.read(table), table.name)
+            stored = load.replace(table, rows)
+        self.database.shorten(table.name)
+        return stored
+
+    def register(self) -> None:
+        """Bring the catalog's names up to date. Every load does; call it for a catalog that is new or missed one."""
+        tables = [Table(name, partition_by=column) for name, column in self.contents.partition_columns.items()]
+        states = [(table, self.schema(table), self.folders(table)) for table in tables]
+        stale = [state for state in states if not self.database.shows(*state)]
+        self.database.create()
+        run_together(self.spark, *(partial(self.database.name_table, *state) for state in stale))
+        for name, statement in self.contents.views.items():
+            self.database.name_view(name, statement)

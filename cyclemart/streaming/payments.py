@@ -6,30 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cyclemart.functions.columns import all_present, named
+from cyclemart.functions.columns import named
+from cyclemart.ingestion.deliveries import deliveries
+from cyclemart.ingestion.landing import without_done, without_rejected
 from cyclemart.ingestion.loading import ingest
+from cyclemart.ingestion.log import LOADED
 from cyclemart.marts.activity import DAILY_KEY, daily_totals
 from cyclemart.marts.payment_fact import upsert_fact, with_payment_day
-from cyclemart.operators.joins import matching
 from cyclemart.quality.checks import FAILURE_COUNTS, flag_failures
+from cyclemart.sources.export_folder import list_export_folder, with_content
 from cyclemart.staging import payments
-from cyclemart.storage.merge import keep_best, synchronize
-from cyclemart.storage.scratch import materialize
+from cyclemart.storage.merge import insert_new, keep_best, upsert
 from cyclemart.storage.table import Table
 from cyclemart.storage.warehouse import Load
 from cyclemart.streaming.runner import Runner
 from cyclemart.vault import feeds
 from cyclemart.vault.model import PAYMENT_FEED, Feed
 
-STAGED_PAYMENTS = Table("staged_payments", key=payments.VERSION_KEY, compact_after=16)
-NEWEST_PAYMENTS = Table("newest_payments", key=("payment_id",), compact_after=16)
-DAILY_PAYMENTS = Table("daily_payments", key=DAILY_KEY, compact_after=16)
-FILE_QUALITY = Table("payment_file_quality", key=("gcs_uri",), compact_after=16)
+STAGED_PAYMENTS = Table("staged_payments", payments.VERSION_KEY, partition_by="update_month", dated_by="updated_at")
+NEWEST_PAYMENTS = Table("newest_payments", ("payment_id",), partition_by="payment_month", dated_by="payment_date")
+DAILY_PAYMENTS = Table("daily_payments", DAILY_KEY, partition_by="payment_month", dated_by="payment_date")
+FILE_QUALITY = Table("payment_file_quality", ("gcs_uri",))
+CREDITED_PROVIDERS = Table("credited_providers")
 
 
 def load_files(runner: Runner, exports: DataFrame) -> StreamingQuery:
-    """Land, load, log and archive export files as they arrive, each exactly once."""
-    return runner.start("file_loads", exports, lambda batch: ingest(runner.warehouse, batch))
+    """Land, load, log and archive export files as they arrive, each exactly once. Only failed transfers are retried."""
+
+    def load_batch(batch: DataFrame) -> None:
+        ingest(runner.warehouse, without_rejected(runner.warehouse, deliveries(batch)))
+
+    return runner.start("file_loads", exports, load_batch)
+
+
+def watch_folder(runner: Runner, folder: str) -> StreamingQuery:
+    """Load the export files that arrive below ``folder``, each exactly once.
+
+    Spark's file stream skips files of no bytes and folders whose name starts with an underscore, and
+    both can hold deliveries. So each trigger lists the folder itself, and the log tells what is new.
+    """
+    warehouse = runner.warehouse
+
+    def load_pending(_: DataFrame) -> None:
+        unloaded = without_done(warehouse, list_export_folder(warehouse.spark, folder), LOADED)
+        pending = without_rejected(warehouse, deliveries(with_content(unloaded)))
+        if not pending.isEmpty():
+            ingest(warehouse, pending)
+
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return runner.start("folder_loads", ticks, load_pending)
 
 
 def stage_payments(runner: Runner, raw: DataFrame) -> StreamingQuery:
@@ -49,12 +74,16 @@ def load_vault(runner: Runner, raw: DataFrame, feed: Feed = PAYMENT_FEED) -> Str
 def maintain_fact(runner: Runner, raw: DataFrame, provider_ids: DataFrame) -> StreamingQuery:
     """Keep the payment fact equal to what a batch job would build from the payments seen so far.
 
-    The providers are read once, when the stream starts.
+    The providers are read once per start and kept in the warehouse. Those that are new since the
+    last start are credited with their stored payments.
     """
-    known = materialize(provider_ids)
+    is_starting = True
 
     def merge(load: Load, batch: DataFrame) -> None:
-        upsert_fact(load, payments.type_payments(batch), known)
+        nonlocal is_starting
+        newly_known = insert_new(load, CREDITED_PROVIDERS, provider_ids, ["provider_id"]) if is_starting else None
+        upsert_fact(load, payments.type_payments(batch), load.read(CREDITED_PROVIDERS), newly_known)
+        is_starting = False
 
     return runner.merge("payment_fact", raw, merge)
 
@@ -62,19 +91,14 @@ def maintain_fact(runner: Runner, raw: DataFrame, provider_ids: DataFrame) -> St
 def merge_daily_payments(load: Load, raw: DataFrame) -> None:
     """Bring ``DAILY_PAYMENTS`` up to date with more raw rows.
 
-    Distinct orders cannot be added up, so the days that a changed payment is or was on are counted
-    anew from each payment's newest version. A day left without payments is withdrawn.
+    Distinct orders cannot be added up, so the months that a changed payment is or was in are counted
+    anew from each payment's newest version. A day left without payments goes.
     """
-    is_first = not load.has(NEWEST_PAYMENTS)
     typed = payments.type_payments(raw.where(payments.belongs_to_version()))
-    changed = keep_best(load, NEWEST_PAYMENTS, typed, payments.newest_first())
-    current = with_payment_day(payments.without_blank_ids(load.read(NEWEST_PAYMENTS)))
-    if is_first:
-        load.append(DAILY_PAYMENTS, daily_totals(current))
-    elif NEWEST_PAYMENTS in load.changed_tables:
-        versions = with_payment_day(matching(load.entries(NEWEST_PAYMENTS), changed.select("payment_id")))
-        days = load.working_copies.materialize(versions.where(all_present(*DAILY_KEY)).select(*DAILY_KEY).distinct())
-        synchronize(load, DAILY_PAYMENTS, daily_totals(matching(current, days)), days)
+    keep_best(load, NEWEST_PAYMENTS, typed, payments.newest_first())
+    if (months := load.changes.get(NEWEST_PAYMENTS.name)) is not None:
+        current = with_payment_day(payments.without_blank_ids(load.read(NEWEST_PAYMENTS, months)))
+        load.append(DAILY_PAYMENTS, daily_totals(current), instead_of=months)
 
 
 def maintain_daily_payments(runner: Runner, raw: DataFrame) -> StreamingQuery:
@@ -90,4 +114,8 @@ def count_failures(runner: Runner, raw: DataFrame) -> StreamingQuery:
     """
     counts = named(rows_count=F.count("*"), **{flag: F.count_if(flag) for flag in (*FAILURE_COUNTS, "failed_rows")})
     per_file = flag_failures(raw).observe("payment_tests", *counts).groupBy("gcs_uri").agg(*counts)
-    return runner.merge("file_quality", per_file, lambda load, batch: load.append(FILE_QUALITY, batch), "update")
+
+    def merge(load: Load, batch: DataFrame) -> None:
+        upsert(load, FILE_QUALITY, load.working_copies.materialize(batch))
+
+    return runner.merge("file_quality", per_file, merge, "update")

@@ -7,9 +7,11 @@ at the end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclemart.ingestion.log import LOG
 from cyclemart.marts.payment_fact import read_fact
+from cyclemart.operators.ranking import first_per_key
 from cyclemart.plans.lineage import Models
 from cyclemart.staging.payments import PAYMENT_COLUMNS
 from cyclemart.storage.warehouse import Warehouse
@@ -23,7 +25,8 @@ def stream_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load export files as they arrive and return each delivery's outcome from the log."""
     warehouse = Warehouse.scratch(spark)
     payments.load_files(Runner(warehouse), replay_table(spark, data_dir, "export_files")).awaitTermination()
-    return warehouse.read(LOG).select("source_path", "file_type", "status", "rows_loaded", "rows_rejected")
+    latest = first_per_key(warehouse.read(LOG), ["source_path"], [F.desc("started_at")])
+    return latest.select("source_path", "file_type", "status", "rows_loaded", "rows_rejected")
 
 
 def stream_payment_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,43 @@
-"""Loading any hub, link or satellite from versions, which are dated by ``updated_at``. Only inserts are made."""
+"""Loading any hub, link or satellite from versions, which are dated by ``updated_at``. Only inserts are made.
+
+A satellite row that a late version makes wrong stays stored, and a row in the satellite's small
+table of withdrawals says that it no longer counts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import all_of
 from cyclemart.functions.text import has_text
+from cyclemart.operators.joins import matching, not_matching
 from cyclemart.operators.timeline import Timeline, differs_from_previous
-from cyclemart.storage.merge import insert_new, synchronize
-from cyclemart.storage.warehouse import Load
-from cyclemart.vault.model import KeyTable, Satellite, vault_column
+from cyclemart.storage.concurrency import run_together
+from cyclemart.storage.merge import insert_new
+from cyclemart.storage.warehouse import Load, Tables
+from cyclemart.vault.model import LOAD_NUMBER, KeyTable, Satellite, vault_column
 
 
 def _as_rows_of(target: KeyTable | Satellite, versions: DataFrame) -> DataFrame:
-    return versions.select(*[vault_column(name, target.record_source) for name in target.columns])
+    columns = filter(None, (*target.columns, target.partition_by))
+    return versions.select(*[vault_column(name, target.record_source) for name in columns])
+
 
+def load_keys(load: Load, target: KeyTable, versions: DataFrame, months: Collection[str] | None = None) -> None:
+    """Add the business keys that the hub or link lacks, each dated by the earliest of its ``versions``.
 
-def load_keys(load: Load, target: KeyTable, versions: DataFrame) -> None:
-    """Add the business keys that the hub or link lacks, each dated by the earliest of its ``versions``."""
+    Of a partitioned link, only the ``months`` in which the versions' entities are at home are read.
+    """
     key = target.business_key
     eligible = versions.where(target.only_if or all_of(map(has_text, key)))
-    first_seen = eligible.groupBy(*key).agg(F.min("updated_at").alias("updated_at")).where(F.isnotnull("updated_at"))
-    insert_new(load, target.table, _as_rows_of(target, first_seen), key)
+    by_key = eligible.groupBy(*filter(None, (*key, target.partition_by)))
+    first_seen = by_key.agg(F.min("updated_at").alias("updated_at"))
+    dated = first_seen if target.only_if else first_seen.where(F.isnotnull("updated_at"))
+    insert_new(load, target.table, _as_rows_of(target, dated), key, months if target.partition_by else None)
 
 
 def flag_changes(versions: Timeline, satellites: Sequence[Satellite]) -> DataFrame:
@@ -49,11 +62,43 @@ def satellite_rows(satellite: Satellite, flagged: DataFrame) -> DataFrame:
     return _as_rows_of(satellite, flagged.where(satellite.change_flag))
 
 
-def load_satellite(load: Load, satellite: Satellite, flagged: DataFrame) -> None:
+def _standing(vault: Tables, satellite: Satellite, months: Collection[str] | None = None) -> DataFrame:
+    rows = vault.read(satellite.table, months)
+    return not_matching(rows, vault.read(satellite.withdrawals)) if vault.partitions(satellite.withdrawals) else rows
+
+
+def read_part(vault: Tables, part: KeyTable | Satellite) -> DataFrame:
+    """The rows of a hub or link, or those of a satellite that are not withdrawn."""
+    return (_standing(vault, part) if isinstance(part, Satellite) else vault.read(part.table)).select(*part.columns)
+
+
+def load_satellite(load: Load, satellite: Satellite, flagged: DataFrame, months: Collection[str] | None = None) -> None:
     """Bring a satellite in line with the ``flagged`` versions, which are all that their entities have.
 
     A late version may so add a row at a later time (A, A becomes A, B, A) or withdraw one (A, B
-    becomes A, B, B).
+    becomes A, B, B). Only the ``months`` in which these entities are at home are read.
     """
-    entities = flagged.select(satellite.entity)
-    synchronize(load, satellite.table, satellite_rows(satellite, flagged), entities, satellite.change_hashes)
+    wanted, key = satellite_rows(satellite, flagged), [satellite.entity, "ldts"]
+    stamped = wanted.withColumn(LOAD_NUMBER, F.lit(load.number))
+    standing = f"SELECT {', '.join(satellite.columns)} FROM $db.{satellite.table.name}"
+    if not load.has(satellite.table):
+        load.append(satellite.table, stamped, is_arranged=True)
+        load.define_view(satellite.name, standing)
+        return
+
+    content = F.struct(*(satellite.change_hashes or satellite.columns))
+    stored = matching(_standing(load, satellite, months), flagged.select(satellite.entity))
+    stored = stored.select(*key, content.alias("_stored"), F.col(LOAD_NUMBER).alias("_stored_by"))
+    compared = stamped.withColumn("_wanted", content).join(stored, key, "full")
+    changes = compared.where(~F.equal_null("_wanted", "_stored")).select(*stamped.columns, "_stored_by")
+    changes = load.working_copies.materialize(changes)
+
+    def withdraw() -> None:
+        withdrawn = changes.select(*key, F.col("_stored_by").alias(LOAD_NUMBER)).dropna()
+        if not withdrawn.isEmpty():
+            load.append(satellite.withdrawals, withdrawn)
+            unless = f"LEFT ANTI JOIN $db.{satellite.withdrawals.name} USING ({', '.join(withdrawn.columns)})"
+            load.define_view(satellite.name, f"{standing} {unless}")
+
+    inserted = changes.where(F.isnotnull(LOAD_NUMBER)).drop("_stored_by")
+    run_together(load.spark, withdraw, partial(load.append, satellite.table, inserted))

@@ -2,6 +2,10 @@
 
 A row's load date, ``ldts``, is the time at which the source updated the record, not the time at
 which it arrived. A history therefore comes out the same however its deliveries are delayed.
+
+The payment tables are partitioned by home month: the month of the payment's ``ldts`` in its hub.
+All rows of a payment lie in one partition for good, so a load asks the narrow hub where its
+payments are at home and reads no other month.
 """
 
 from __future__ import annotations
@@ -21,11 +25,18 @@ PAYMENT_SOURCE = "pharmacy/payments"
 PROVIDER_SOURCE = "pharmacy/providers"
 CRM_SOURCE = "crm/providers"
 
+HOME_MONTH = "home_month"
+
+# Which load stored a row of a satellite or a ledger.
+LOAD_NUMBER = "load_number"
+
 # The inputs of every hash key, and of every change hash.
 BUSINESS_KEYS = {
     "hk_payment_h": ("payment_id",),
     "hk_order_h": ("order_id",),
     "hk_provider_h": ("provider_id",),
+    "hk_crm_provider_h": ("crm_provider_id",),
+    "hk_program_h": ("program_id",),
     "hk_payment_order_l": ("payment_id", "order_id"),
     "hk_payment_provider_l": ("payment_id", "provider_id"),
     "hk_payment_payer_l": ("payment_id", "payer_id"),
@@ -56,14 +67,15 @@ def vault_column(name: str, record_source: str) -> Column:
 class KeyTable:
     """A hub or a link: every business key once. A link's own hash key comes before those of its hubs.
 
-    Only the versions count in which the column ``only_if`` is true or, without one, no part of the
-    key is blank.
+    Only the versions count that meet the SQL condition ``only_if`` or, without one, that are dated
+    and have no blank part in their key.
     """
 
     name: str
     hash_keys: tuple[str, ...]
     record_source: str
     only_if: str | None = None
+    partition_by: str | None = None
 
     @property
     def business_key(self) -> tuple[str, ...]:
@@ -75,7 +87,7 @@ class KeyTable:
 
     @property
     def table(self) -> Table:
-        return Table(self.name)
+        return Table(self.name, partition_by=self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -93,6 +105,7 @@ class Satellite:
     columns: tuple[str, ...]
     only_if: str | None = None
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    partition_by: str | None = None
 
     @property
     def change_hashes(self) -> list[str]:
@@ -106,15 +119,22 @@ class Satellite:
 
     @property
     def table(self) -> Table:
-        return Table(self.name, key=(self.entity, "ldts"))
+        """Every row that was ever stored. The satellite's own name is a view of those that count."""
+        return Table(f"{self.name}_inserts", partition_by=self.partition_by)
+
+    @property
+    def withdrawals(self) -> Table:
+        """The entity, ``ldts`` and load number of each stored row that no longer counts."""
+        return Table(f"{self.name}_withdrawals")
 
 
 @dataclass(frozen=True)
 class Feed:
     """The tables that one source fills. A later load of a warehouse may add to them, but not leave one out.
 
-    The ``ledger`` holds the winning row of every version, also of versions that changed nothing.
-    The satellites cannot do without: a late version can turn such a row into a change.
+    The ``ledger`` holds every row that won its version, also of versions that changed nothing.
+    The satellites cannot do without: a late version can turn such a row into a change. The first
+    of the ``key_tables`` is the entity's hub.
     """
 
     ledger: Table
@@ -127,14 +147,18 @@ class Feed:
         return (*self.key_tables, *self.satellites)
 
     def only(self, *parts: KeyTable | Satellite) -> Feed:
-        """The feed reduced to some of its hubs, links and satellites."""
-        key_tables = tuple(part for part in self.key_tables if part in parts)
+        """The feed reduced to the entity's hub and some of its other tables."""
+        key_tables = tuple(part for part in self.key_tables if part in (self.key_tables[0], *parts))
         return replace(self, key_tables=key_tables, satellites=tuple(part for part in self.satellites if part in parts))
 
 
 def _payment_satellite(name: str, change_hash: str) -> Satellite:
     columns = ("hk_payment_h", "payment_id", "ldts", "rsrc", change_hash, *PAYLOADS[change_hash])
-    return Satellite(name, "payment_id", PAYMENT_SOURCE, PAYLOADS[change_hash], columns)
+    return Satellite(name, "payment_id", PAYMENT_SOURCE, PAYLOADS[change_hash], columns, partition_by=HOME_MONTH)
+
+
+def _payment_link(name: str, *hash_keys: str) -> KeyTable:
+    return KeyTable(name, hash_keys, PAYMENT_SOURCE, partition_by=HOME_MONTH)
 
 
 def _subscription_event() -> Column:
@@ -152,14 +176,12 @@ def _subscription_event() -> Column:
 HUB_PAYMENT = KeyTable("hub_payment", ("hk_payment_h",), PAYMENT_SOURCE)
 HUB_ORDER = KeyTable("hub_order", ("hk_order_h",), PAYMENT_SOURCE)
 HUB_PROVIDER = KeyTable("hub_provider", ("hk_provider_h",), PROVIDER_SOURCE)
+HUB_CRM_PROVIDER = KeyTable("hub_crm_provider", ("hk_crm_provider_h",), CRM_SOURCE, "crm_provider_id IS NOT NULL")
+HUB_PROGRAM = KeyTable("hub_program", ("hk_program_h",), CRM_SOURCE, "program_id IS NOT NULL")
 
-LINK_PAYMENT_ORDER = KeyTable(
-    "link_payment_order", ("hk_payment_order_l", "hk_payment_h", "hk_order_h"), PAYMENT_SOURCE
-)
-LINK_PAYMENT_PROVIDER = KeyTable(
-    "link_payment_provider", ("hk_payment_provider_l", "hk_payment_h", "hk_provider_h"), PAYMENT_SOURCE
-)
-LINK_PAYMENT_PAYER = KeyTable("link_payment_payer", ("hk_payment_payer_l", "hk_payment_h"), PAYMENT_SOURCE)
+LINK_PAYMENT_ORDER = _payment_link("link_payment_order", "hk_payment_order_l", "hk_payment_h", "hk_order_h")
+LINK_PAYMENT_PROVIDER = _payment_link("link_payment_provider", "hk_payment_provider_l", "hk_payment_h", "hk_provider_h")
+LINK_PAYMENT_PAYER = _payment_link("link_payment_payer", "hk_payment_payer_l", "hk_payment_h")
 LINK_PROVIDER_ORDER = KeyTable("link_provider_order", ("hk_provider_order_l",), CRM_SOURCE, only_if="is_known_program")
 
 SAT_FINANCIALS = _payment_satellite("sat_payment_financials", "hd_payment_financials_s")
@@ -174,6 +196,7 @@ SAT_ASSIGNMENT = Satellite(
     PAYMENT_SOURCE,
     tracked=("order_id", "provider_id"),
     columns=("hk_payment_h", "payment_id", "ldts", "rsrc", "hk_payment_order_l", "hk_payment_provider_l"),
+    partition_by=HOME_MONTH,
 )
 
 SAT_PROFILE = Satellite(
@@ -198,7 +221,7 @@ SAT_SUBSCRIPTION = Satellite(
 )
 
 PAYMENT_FEED = Feed(
-    Table("ledger_payment_versions", key=payments.VERSION_KEY),
+    Table("ledger_payment_versions", key=payments.VERSION_KEY, partition_by=HOME_MONTH),
     payments.rival_order,
     (HUB_PAYMENT, HUB_ORDER, LINK_PAYMENT_ORDER, LINK_PAYMENT_PROVIDER, LINK_PAYMENT_PAYER),
     (SAT_FINANCIALS, SAT_CONTEXT, SAT_TECHNICAL, SAT_ASSIGNMENT),
@@ -209,7 +232,7 @@ PROVIDER_FEED = Feed(
 SUBSCRIPTION_FEED = Feed(
     Table("ledger_subscription_versions", key=crm.VERSION_KEY),
     crm.subscription_rival_order,
-    (LINK_PROVIDER_ORDER,),
+    (HUB_CRM_PROVIDER, LINK_PROVIDER_ORDER),
     (SAT_SUBSCRIPTION,),
 )
 
@@ -218,5 +241,11 @@ CORE_PAYMENT_FEED = PAYMENT_FEED.only(
     HUB_PAYMENT, HUB_ORDER, LINK_PAYMENT_ORDER, LINK_PAYMENT_PROVIDER, SAT_FINANCIALS, SAT_CONTEXT, SAT_TECHNICAL
 )
 
+# The staged payment rows that have no place in the ledger, because they lack an id or an update time.
+KEYLESS_VERSIONS = Table("keyless_payment_versions", key=payments.VERSION_KEY)
+
+# The terms under which the subscription satellite was last stated.
+STATED_TERMS = Table("stated_program_terms")
+
 PAYMENT_QUARANTINE = Table("quarantine_payments")
 PROVIDER_QUARANTINE = Table("quarantine_providers")

@@ -1,11 +1,12 @@
 """The vault models as queries over a folder of source tables.
 
 Each stored model is loaded into a new, empty warehouse by the same insert-only loaders that the
-nightly job uses, and is read back from there.
+nightly job uses, and is read back from there. A table loaded without its hub has no home months.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,24 +24,24 @@ from cyclemart.storage.merge import quarantine
 from cyclemart.storage.scratch import materialize
 from cyclemart.storage.warehouse import Warehouse
 from cyclemart.vault import feeds, history, model
-from cyclemart.vault.loaders import flag_changes, load_keys, load_satellite
+from cyclemart.vault.loaders import flag_changes, load_keys, load_satellite, read_part
 
 # A backfill takes the deliveries in runs: those before each of these days, then all the others.
 BACKFILL_CUTS = (date(2025, 1, 1), date(2025, 7, 1))
 
 
 def _stored_keys(target: model.KeyTable, versions: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(versions.sparkSession)
+    warehouse, target = Warehouse.scratch(versions.sparkSession), replace(target, partition_by=None)
     with warehouse.load() as load:
         load_keys(load, target, versions)
-    return warehouse.read(target.table)
+    return read_part(warehouse, target)
 
 
 def _stored_satellite(satellite: model.Satellite, versions: Timeline) -> DataFrame:
-    warehouse = Warehouse.scratch(versions.ordinary.sparkSession)
+    warehouse, satellite = Warehouse.scratch(versions.ordinary.sparkSession), replace(satellite, partition_by=None)
     with warehouse.load() as load:
         load_satellite(load, satellite, flag_changes(versions, [satellite]))
-    return warehouse.read(satellite.table)
+    return read_part(warehouse, satellite)
 
 
 def _payment_keys(spark: SparkSession, data_dir: str, target: model.KeyTable) -> DataFrame:
@@ -83,6 +84,19 @@ def hub_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_keys(model.HUB_PROVIDER, Models.over(spark, data_dir).staged_providers)
 
 
+def hub_crm_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CRM provider's id once, with when it was first seen."""
+    return _stored_keys(model.HUB_CRM_PROVIDER, folder_sources(spark, data_dir)("crm_providers"))
+
+
+def hub_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every program's id once, inactive and unused ones included."""
+    warehouse = Warehouse.scratch(spark)
+    with warehouse.load() as load:
+        feeds.load_programs(load, Models.over(spark, data_dir).programs)
+    return read_part(warehouse, model.HUB_PROGRAM)
+
+
 def link_payment_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of a payment with an order."""
     return _payment_keys(spark, data_dir, model.LINK_PAYMENT_ORDER)
@@ -147,7 +161,7 @@ def raw_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for run, delivered in enumerate(_backfill_runs(spark, data_dir), 1):
         with warehouse.load() as load:
             feeds.load_payments(load, delivered, model.CORE_PAYMENT_FEED)
-        stored = {part.name: warehouse.read(part.table) for part in model.CORE_PAYMENT_FEED.parts}
+        stored = {part.name: read_part(warehouse, part) for part in model.CORE_PAYMENT_FEED.parts}
         sizes.append(row_counts(stored).select(F.lit(run).alias("run"), "*"))
     return union_all(sizes)
 

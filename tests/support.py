@@ -14,7 +14,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclemart.operators import joins, skew
+from cyclemart.operators import skew
 from cyclemart.sources.schemas import SCHEMAS
 from cyclemart.sources.tables import table_path
 
@@ -115,11 +115,10 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the plans meant for many.
 
-    No table counts as small, frequent keys are hot, and the key filter lets many wrong rows pass.
+    No table counts as small, and frequent keys are hot.
     """
     with (
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         patch.multiple(skew, PROBED_SHARE=1.0, HOT_KEY_ROWS=0),
-        patch.object(joins, "FILTER_WORDS", 2),
     ):
         yield

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -34,7 +35,7 @@ def run(spark, warehouse):
 
 @pytest.fixture
 def export_folder(tmp_path):
-    site = tmp_path / "exports" / "site 1"
+    site = tmp_path / "exports" / "_site 1"
     site.mkdir(parents=True)
     (site / "payment_1.csv").write_text(csv_text(payment("P1"), payment("P2", status="LOST")))
     (site / "payment_2.csv").write_text("")
@@ -58,12 +59,35 @@ def test_from_delivered_files_to_a_dashboard_answer(spark, warehouse, run, expor
     assert (run("check-sources"), run("check-sources", "--strict"), run("check-vault", "--strict")) == (0, 1, 0)
 
 
-def test_a_batch_run_logs_the_empty_files_that_watching_leaves(spark, warehouse, run, export_folder):
-    run("watch", "--exports", export_folder)
-    run("ingest", "--exports", export_folder)
+@pytest.mark.parametrize("command", ["watch", "ingest"])
+def test_empty_files_and_those_in_underscore_folders_are_logged_once(spark, warehouse, run, export_folder, command):
+    run(command, "--exports", export_folder)
+    (export_folder / "_site 1" / "payment_3.csv").write_text("")
+    run(command, "--exports", export_folder)
     loaded = Warehouse(spark, warehouse.root).read(LOG).select("source_path", "rows_loaded")
-    files = {"payment_1.csv": 2, "payment_2.csv": 0, "provider_1.csv": 1}
-    assert_rows(loaded, [(f"{export_folder}/site 1/{name}", rows) for name, rows in files.items()])
+    files = {"payment_1.csv": 2, "payment_2.csv": 0, "payment_3.csv": 0, "provider_1.csv": 1}
+    assert_rows(loaded, [(f"{export_folder}/_site 1/{name}", rows) for name, rows in files.items()])
+
+
+def test_watching_does_not_open_loaded_files_again(run, export_folder, monkeypatch):
+    def refuse(uris: pa.Array) -> pa.Array:
+        raise OSError(f"opened {uris}")
+
+    run("watch", "--exports", export_folder)
+    monkeypatch.setattr("cyclemart.sources.export_folder._contents", refuse)
+    assert run("watch", "--exports", export_folder) == 0
+
+
+@pytest.mark.parametrize("argv", [["build"], ["train"], ["forecast"], ["nightly", "--last-month", "2026-03"]])
+def test_no_job_picks_its_months_unasked(run, argv):
+    with pytest.raises(SystemExit):
+        run(*argv)
+
+
+def test_a_query_takes_other_months(spark, small_dir, tmp_path):
+    months = ["--first-month", "2026-02", "--last-month", "2026-03", "--output", str(tmp_path / "status")]
+    main(["query", "provider_month_status", "--sources", small_dir, *months], spark.newSession())
+    assert set(map(str, pq.read_table(tmp_path / "status")["period_month"])) == {"2026-02-01", "2026-03-01"}
 
 
 def test_a_stream_takes_a_file_however_old_its_modification_time(spark, warehouse, run, tmp_path):

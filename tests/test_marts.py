@@ -1,5 +1,6 @@
 """The rules of the marts, on histories small enough to follow by hand."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -59,21 +60,29 @@ def test_the_months_of_a_subscription_that_lapses(spark):
     )
 
 
+def test_a_pharmacy_id_that_looks_like_a_crm_only_id_leaves_the_mart_its_key(spark):
+    accounts = [crm_row("2025-07-01", "2025-07-01"), crm_row("2025-07-01", "2025-07-01", crm_provider_id="77", npi="2")]
+    source = sources(spark, providers_raw=[provider("crm:77")], crm_providers=accounts)
+    models = Models(source, Periods(on("2025-07-01"), on("2025-07-01")))
+    for model in (models.subscription_mart, models.dim_provider):
+        assert_rows(model.select("provider_id", "npi"), [("crm:77", "0000000001")])
+
+
 def test_an_upsert_stores_only_the_payments_that_change(spark, warehouse):
     def merge(*rows):
         models = models_of(spark, payments_raw=rows)
         with warehouse.load() as load:
-            return payment_fact.upsert_fact(load, models.typed_payments, models.provider_ids)
+            payment_fact.upsert_fact(load, models.typed_payments, models.provider_ids)
+        return warehouse.snapshot()
 
-    merge(payment("kept"), payment("moved"))
-    before = payment_fact.read_fact(warehouse)
+    before = merge(payment("kept"), payment("moved"))
     later = [payment("kept", "2025-02-01", total_amount="1"), payment("moved", "2025-04-01"), payment("new")]
-    merged = payment_fact.with_merge_action(before, merge(*later))
+    merged = payment_fact.compare_facts(before, merge(*later), "merge_action")
     assert_same_rows(merged, payment_fact.read_fact(warehouse))
     actions = merged.select("payment_id", "total_amount", "merge_action")
     assert_rows(actions, [("kept", 10, "UNCHANGED"), ("moved", 10, "UPDATED"), ("new", 10, "INSERTED")])
     merge(*later)
-    assert warehouse.entries(FACT).count() == 4
+    assert warehouse.number == 2
 
 
 def test_the_stored_fact_is_pruned_by_month_and_keeps_undated_payments(spark, warehouse):
@@ -82,9 +91,10 @@ def test_the_stored_fact_is_pruned_by_month_and_keeps_undated_payments(spark, wa
         warehouse.save_table(FACT, fact)
     stored = spark.table("test.fact_payment_events")
     assert_rows(stored.select("provider_id", "payment_month"), [("D1", on("2025-03-01")), (None, None)])
-    assert (local_path(FACT.folder(warehouse.root, warehouse.loads(FACT)[0])) / "payment_month=2025-03-01").is_dir()
+    load_id, _ = warehouse.folders(FACT)[0]
+    assert (local_path(FACT.folder(warehouse.root, load_id)) / "payment_month=2025-03-01").is_dir()
     plan = plan_of(stored.where("payment_month = '2025-03-01' AND provider_id = 'D1'"))
-    assert "PartitionFilters: [isnotnull(payment_month" in plan and "EqualTo(provider_id,D1)" in plan
+    assert re.search(r"PartitionFilters: .*payment_month#\d+ = 2025-03-01", plan) and "EqualTo(provider_id,D1)" in plan
 
 
 def test_a_correction_at_the_close_restates_the_month(spark):

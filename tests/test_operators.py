@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclemart.operators.components import connected_components
-from cyclemart.operators.joins import likely_matches, lookup, matching
+from cyclemart.operators.joins import lookup, matching, not_matching
 from cyclemart.operators.ranges import RangeSum, with_range_sums
 from cyclemart.operators.ranking import first_per_key, with_position
 from cyclemart.operators.skew import hot_keys
@@ -32,6 +32,12 @@ def test_hot_keys_are_found_in_large_data_only(spark):
     assert hot_keys(spark.range(3_000).select(key), "key") == []
 
 
+def test_no_hot_key_is_left_out_however_many_there_are(spark, as_if_large):
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3000"):
+        rows = spark.range(12_000, numPartitions=1).selectExpr("id % 1200 AS key")
+        assert sorted(hot_keys(rows, "key")) == [*range(1200)]
+
+
 def test_first_per_key_cuts_groups_down_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 50, "hot").alias("key"), "id")
     firsts = first_per_key(rows, ["key"], [F.desc("id")])
@@ -62,13 +68,13 @@ def test_lookup_spreads_exact_copies_too(spark, as_if_large):
     assert largest_task_share(lookup(copies, frame(spark, "key string, name string", [("hot", "H")]), "key")) < 0.3
 
 
-def test_matching_is_exact_and_its_filter_drops_most_rows(spark, either_size):
-    stored = frame(spark, "key int, n int", [(key, n) for key in [*range(400), None] for n in (1, 2)])
-    wanted = range(0, 400, 16)
+def test_null_matches_null_at_any_size(spark, either_size):
+    rows = [(key, n) for key in [*range(400), *[None] * 200] for n in (1, 2)]
+    wanted = [*range(0, 400, 16), None]
+    stored = frame(spark, "key int, n int", rows)
     keys = frame(spark, "key int", [(key,) for key in [*wanted, *wanted, -1]])
-    assert_rows(matching(stored, keys), [(key, n) for key in wanted for n in (1, 2)])
-    assert 2 * len(wanted) <= likely_matches(stored, keys).count() < 300
-    assert likely_matches(stored, frame(spark, "key int", [(None,)])).where("key IS NULL").count() == 2
+    assert_rows(matching(stored, keys), [row for row in rows if row[0] in wanted])
+    assert_rows(not_matching(stored, keys), [row for row in rows if row[0] not in wanted])
 
 
 @pytest.mark.parametrize("hot_values", [[], ["hot"], ["hot", "a", "b", "c", "d"]])
@@ -112,6 +118,16 @@ def test_as_of_join_finds_the_latest_state(spark, hot_values):
     assert_rows(joined, [(*event, *latest(*event[:2])) for event in events])
 
 
+def test_as_of_join_spreads_events_that_share_one_instant(spark):
+    midnight = at("2025-01-01")
+    events = frame(spark, VERSIONS, [("hot", midnight, number) for number in range(2000)])
+    changes = [("hot", at("2024-01-01"), 1), ("hot", midnight, 2)]
+    states = frame(spark, "key string, since timestamp_ntz, state int", changes)
+    joined = as_of_join(events, states, "key", "time", "since", ["hot"])
+    assert largest_task_share(joined) < 0.25
+    assert_rows(joined.groupBy("state").count(), [(2, 2000)])
+
+
 @pytest.mark.parametrize("days", [[12], [3, 12, 13, 25]])
 def test_best_at_snapshots_sees_only_what_was_known(spark, days):
     rng, snapshots = random.Random(8), [on(f"2025-01-{day:02d}") for day in days]

@@ -3,15 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cyclemart.marts.payment_fact import FACT, upsert_fact
-from cyclemart.plans.lineage import Models
 from cyclemart.query_index import QUERIES
-from cyclemart.sources.tables import watch_table
-from cyclemart.storage.warehouse import Load
-from cyclemart.streaming.payments import maintain_fact
-from cyclemart.streaming.runner import Runner
-from tests.builders import payment, sources, write_batch
+from cyclemart.staging.payments import type_payments
+from cyclemart.storage.merge import winning_newcomers
+from cyclemart.streaming.payments import NEWEST_PAYMENTS, merge_daily_payments
+from tests.builders import frame, payment
 from tests.support import plan_of, session_setting, shuffles_in
 
 
@@ -64,17 +63,46 @@ def test_no_growing_table_is_broadcast_or_paired_in_full(spark, small_dir, name)
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan)
 
 
-def test_a_small_delivery_does_not_shuffle_the_stored_fact(spark, medium_dir, warehouse, monkeypatch, tmp_path):
-    models, plans = Models.over(spark, medium_dir), []
-    warehouse.save_table(FACT, models.fact)
-    monkeypatch.setattr(Load, "append", lambda load, table, rows: plans.append(plan_of(rows)))
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("kpi_overview_tiles", 17), ("kpi_churn_rate_over_time", 11), ("kpi_risk_tiles", 9)]
+)
+def test_number_of_shuffles_when_nothing_is_broadcast(spark, small_dir, name, shuffles):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffles_in(QUERIES[name](spark, small_dir)) <= shuffles
+
+
+@pytest.mark.parametrize("name", ["kpi_churn_rate_over_time", "kpi_churn_rate_by_cycle", "kpi_risk_tiles"])
+def test_a_tile_without_scores_or_amounts_reads_neither(spark, small_dir, name):
+    assert not re.search("scored_at|payment_id", plan_of(QUERIES[name](spark, small_dir)))
+
+
+def upsert_into_fact(load, raw):
+    upsert_fact(load, type_payments(raw), frame(load.spark, "provider_id string", [("D1",)]))
+
+
+@pytest.mark.parametrize(("merge", "table"), [(upsert_into_fact, FACT), (merge_daily_payments, NEWEST_PAYMENTS)])
+def test_a_delivery_rewrites_and_shuffles_only_its_own_months(spark, warehouse, monkeypatch, as_if_large, merge, table):
+    def deliver(*rows):
+        with warehouse.load() as load:
+            merge(load, frame(spark, "payments_raw", rows))
+        return load
+
+    deliver(*(payment(f"P{month}", f"2025-{month:02d}-01") for month in range(1, 13)))
+    files_read, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        files_read.extend(writer._df.inputFiles())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    load = deliver(payment("P3", "2025-12-31"))
+    assert set(re.findall("payment_month=([^/]+)", " ".join(files_read))) == {"2025-03-01", "2025-12-01"}
+    assert load.changes[table.name] == {"2025-03-01", "2025-12-01"}
+    assert warehouse.read(table).count() == 12 and shuffles_in(warehouse.read(table)) == 0
 
-    with warehouse.load() as load:
-        delivered = Models(sources(spark, payments_raw=[payment()])).typed_payments
-        upsert_fact(load, delivered, models.provider_ids, newly_known=models.provider_ids)
-    write_batch(tmp_path / "arrivals", "payments_raw", [payment()])
-    arrivals = watch_table(spark, str(tmp_path / "arrivals"), "payments_raw", files_per_batch=1)
-    maintain_fact(Runner(warehouse), arrivals, models.provider_ids).awaitTermination()
 
-    filter_by_new_ids = r"BroadcastHashJoin\nLeft keys.*payment_id.*\nRight keys.*\nJoin type: LeftSemi"
-    assert len(plans) == 2 and all(re.search(filter_by_new_ids, plan) for plan in plans)
+def test_a_small_delivery_finds_its_rivals_by_a_broadcast(spark):
+    stored = spark.range(10**8).selectExpr("id AS key", "0 AS value")
+    new = frame(spark, "key long, value int", [(1, 1)])
+    plan = plan_of(winning_newcomers(new, stored, ["key"], ["value"]))
+    assert re.search(r"BroadcastHashJoin\nLeft keys.*\nRight keys.*\nJoin type: LeftSemi", plan)

@@ -3,18 +3,20 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cyclemart.storage.concurrency import run_together
-from cyclemart.storage.merge import insert_new, keep_best, quarantine, synchronize
+from cyclemart.storage.merge import insert_new, keep_best, quarantine, synchronize, upsert
 from cyclemart.storage.scratch import materialize, scratch_path
 from cyclemart.storage.table import Table
 from cyclemart.storage.warehouse import Warehouse
-from tests.builders import frame
-from tests.support import assert_rows, local_path
+from tests.builders import frame, on
+from tests.support import assert_rows, local_path, shuffles_in
 
 PLAIN = Table("plain")
 KEYED = Table("keyed", key=("key",))
+MONTHLY = Table("monthly", key=("key",), partition_by="month", dated_by="day")
 
 
 def pairs(spark, *rows):
@@ -71,40 +73,39 @@ def test_appended_rows_may_add_a_column_but_not_retype_one(spark, warehouse):
     assert_rows(warehouse.read(PLAIN), [("a", 1, None), ("b", 2, "new")])
 
 
-def test_compaction_keeps_the_rows(warehouse):
-    table = Table("compacted", key=("key",), compact_after=2)
-    for value in (1, 2, 3):
-        append(warehouse, table, (None, value), (f"k{value}", value))
-    assert len(warehouse.loads(table)) == 1
-    assert_rows(warehouse.read(table), [(None, 3), ("k1", 1), ("k2", 2), ("k3", 3)])
+def upsert_days(warehouse, *rows):
+    with warehouse.load() as load:
+        dated = [(key, day and on(day)) for key, day in rows]
+        upsert(load, MONTHLY, frame(warehouse.spark, "key string, day date", dated))
 
 
-def test_compaction_leaves_a_large_first_load_alone_and_keeps_withdrawals(spark, warehouse):
-    table = Table("compacted", key=("key",), compact_after=2)
-    warehouse.save_table(table, many_pairs(spark))
-    (first,) = warehouse.loads(table)
-    with warehouse.load() as load:
-        synchronize(load, table, pairs(spark, ("1", 1)), frame(spark, "key string", [("1",), ("2",)]))
-    append(warehouse, table, ("1", 2))
-    assert warehouse.loads(table)[:-1] == [first]
-    assert_rows(warehouse.read(table).where("key IN ('1', '2', '3')"), [("1", 2), ("3", 0)])
+def test_an_upsert_rewrites_only_the_months_that_rows_enter_or_leave(warehouse, either_size):
+    upsert_days(warehouse, ("a", "2025-01-05"), ("b", "2025-02-05"), (None, None), ("c", None))
+    january = warehouse.folders(MONTHLY)[0]
+    upsert_days(warehouse, ("b", "0001-01-05"), (None, "9999-12-31"))
+
+    assert [folder for folder in warehouse.folders(MONTHLY) if folder[1].startswith("2025")] == [january]
+    expected = [("a", on("2025-01-05")), ("b", on("0001-01-05")), (None, on("9999-12-31")), ("c", None)]
+    for rows in (warehouse.read(MONTHLY), warehouse.database.table("monthly").drop("month")):
+        assert_rows(rows, expected)
+        assert shuffles_in(rows) == 0
 
 
-def test_the_catalog_shows_published_loads_only(spark, warehouse, stopping):
-    for table in (PLAIN, KEYED):
-        warehouse.save_table(table, pairs(spark, ("a", 1), ("b", 1)))
-        append(warehouse, table, ("a", 2))
-        with stopping(at_load=1):
-            append(warehouse, table, ("a", 3))
-        warehouse.register(table)
-    assert_rows(spark.table("test.plain"), [("a", 1), ("b", 1), ("a", 2)])
-    assert_rows(spark.table("test.keyed"), [("a", 2), ("b", 1)])
+def test_the_catalog_follows_every_published_load_and_no_other(spark, warehouse, stopping):
+    warehouse.save_table(PLAIN, pairs(spark, ("a", 1), ("b", 1)))
+    assert spark.table("plain").count() == 2
+    append(warehouse, PLAIN, ("a", 2))
+    with stopping(at_load=1):
+        append(warehouse, PLAIN, ("a", 3))
+    Warehouse(spark, warehouse.root, "elsewhere").register()
+    for rows in (spark.table("plain"), spark.newSession().table("test.plain"), spark.table("elsewhere.plain")):
+        assert_rows(rows, [("a", 1), ("b", 1), ("a", 2)])
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     warehouse.save_table(PLAIN, pairs(spark))
     pairs(spark, ("theirs", 1)).write.saveAsTable("test.managed")
-    with pytest.raises(ValueError, match="test.managed"):
+    with pytest.raises(AnalysisException, match="managed"):
         warehouse.save_table(Table("managed"), pairs(spark, ("ours", 1)))
     assert_rows(spark.table("test.managed"), [("theirs", 1)])
 
@@ -119,14 +120,14 @@ def test_a_small_load_finds_its_keys_in_a_large_table(spark, warehouse, either_s
 def test_keep_best_stores_only_better_rows(spark, warehouse):
     def merge(*rows):
         with warehouse.load() as load:
-            return keep_best(load, KEYED, pairs(spark, *rows), [F.desc("value")])
+            return materialize(keep_best(load, KEYED, pairs(spark, *rows), [F.desc("value")]))
 
     merge(("a", 5), ("a", 4), ("b", 5), (None, 5))
     assert_rows(merge(("a", 5), ("b", 4), (None, 6), ("c", 1)), [(None, 6), ("c", 1)])
     assert_rows(warehouse.read(KEYED), [("a", 5), ("b", 5), (None, 6), ("c", 1)])
 
 
-def test_synchronize_withdraws_and_restores_by_inserts(spark, warehouse):
+def test_synchronize_removes_and_restores_rows_within_its_scope(spark, warehouse):
     def merge(*rows, scope):
         with warehouse.load() as load:
             synchronize(load, KEYED, pairs(spark, *rows), frame(spark, "key string", [(key,) for key in scope]))
@@ -135,14 +136,15 @@ def test_synchronize_withdraws_and_restores_by_inserts(spark, warehouse):
     merge(("a", 1), ("b", None), ("c", 1), scope="abc")
     assert_rows(merge(("b", None), scope="ab"), [("b", None), ("c", 1)])
     assert_rows(merge(("a", 1), scope="a"), [("a", 1), ("b", None), ("c", 1)])
-    assert warehouse.entries(KEYED).count() == 5
+    merge(("a", 1), ("b", None), scope="ab")
+    assert warehouse.number == 3
 
 
 def test_the_quarantine_holds_each_row_once(spark, warehouse):
     for _ in range(2):
         with warehouse.load() as load:
             quarantine(load, PLAIN, pairs(spark, (None, 1), (None, 1), ("", 1)))
-    assert_rows(warehouse.read(PLAIN).drop("row_hash"), [(None, 1, 2), ("", 1, 1)])
+    assert_rows(warehouse.read(PLAIN).drop("row_hash"), [(None, 1), ("", 1)])
 
 
 def test_materialized_rows_go_to_the_shared_folder(spark):
