@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cyclemart.llm.bloom import filter_of_keys, unused_name
 from cyclemart.storage.scratch import materialize
 
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def whole_text(name: str = "text") -> Column:
     """The text as operators read it: empty if null, and with U+FFFD for bytes that are not UTF-8."""

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
-from cyclemart.llm.corpus import keyed_texts, whole_text, without
+from cyclemart.llm.corpus import ROW_KEY_TYPE, keyed_texts, whole_text, without
 from cyclemart.llm.latent_index import PASSAGE_WORDS, LatentIndex, fit_latent_index
 from cyclemart.llm.tasks import map_slices, working_tables
 from cyclemart.llm.words import plain_words
 from cyclemart.operators.joins import union_all
 from cyclemart.storage.scratch import materialize
 
-_MATCH = "row_key struct<doc_id: long, text_hash: long>, item_id long, lcs_share double, has_answer boolean, cosine double"
+_MATCH = f"row_key {ROW_KEY_TYPE}, item_id long, lcs_share double, has_answer boolean, cosine double"
 
 
 @dataclass(frozen=True)

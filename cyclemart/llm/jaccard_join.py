@@ -148,7 +148,8 @@ class _Join:
         frequent = self._store(postings.groupBy("shingle").count().where(F.col("count") > _RARE_UP_TO))
         by_frequency = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("common")
         likely_frequent, _ = split_by_keys(postings, frequent, "shingle")
-        common = self._store(lookup(likely_frequent, frequent, "shingle", how="inner").groupBy("node").agg(by_frequency))
+        counted = lookup(likely_frequent, frequent, "shingle", how="inner")
+        common = self._store(counted.groupBy("node").agg(by_frequency))
         likely, others = split_by_keys(self._sets, common, "node")
         sets = union_all([likely.join(common, "node", "left"), others])
         sets = sets.withColumn("common", F.coalesce("common", F.array()))
@@ -162,7 +163,8 @@ class _Join:
         most_typical = F.min(F.struct("oddity", "node"))["node"]
         lists = postings.groupBy("shingle").agg(*named(leader=most_typical, length=F.count("*")))
         leaders = self._store(lists.where("length > 1").drop("length"))
-        return self._store(lookup(postings, leaders, "shingle", how="inner").select("leader", "node", "size").distinct())
+        led = lookup(postings, leaders, "shingle", how="inner")
+        return self._store(led.select("leader", "node", "size").distinct())
 
     def _search(self, members: DataFrame, tiles: DataFrame, every_link: bool) -> DataFrame:
         similarity = self._similarity
@@ -267,9 +269,11 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
         everyone = join.neighbourhoods().withColumns({"component": F.col("node"), "is_stray": F.lit(True)})
         links = join.links_of_strays(everyone, every_link=True)
         ids = join.nodes.select("node", "row_key.doc_id")
-        links = lookup(lookup(links, ids.toDF("node", "one"), "node"), ids.toDF("other", "two"), "other", keys_like=links)
+        with_one = lookup(links, ids.toDF("node", "one"), "node")
+        links = lookup(with_one, ids.toDF("other", "two"), "other", keys_like=links)
         ends = named(left_id=F.least("one", "two"), right_id=F.greatest("one", "two"))
         pairs = links.select(*ends, (F.col("overlap") / F.col("union")).alias("jaccard")).distinct()
         representatives = join.nodes.select("digest", F.col("row_key.doc_id").alias("representative_id"))
-        members = lookup(join.rows.where(join.is_linkable).select("row_key.doc_id", "digest"), representatives, "digest")
+        linkable = join.rows.where(join.is_linkable).select("row_key.doc_id", "digest")
+        members = lookup(linkable, representatives, "digest")
         return materialize(pairs), materialize(members.drop("digest"))

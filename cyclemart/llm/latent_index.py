@@ -36,7 +36,7 @@ _QUERY_BLOCK = 512
 
 @dataclass(frozen=True)
 class Passages:
-    """The distinct known ``terms`` of each passage, ragged by ``term_bounds``; ``bounds`` gives each text's passages."""
+    """The distinct known ``terms`` of each passage, ragged by ``term_bounds``, and each text's passage ``bounds``."""
 
     terms: np.ndarray
     term_bounds: np.ndarray

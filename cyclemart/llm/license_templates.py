@@ -64,7 +64,8 @@ _TEXTS = (
     ("BSD-3-Clause", _BSD.format(_NO_ENDORSEMENT)),
     (
         "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        """Permission to use, copy, modify, and/or distribute this software
+        for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE
         IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
         WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,

@@ -123,7 +123,8 @@ def _nearest_license_files(scanned: DataFrame) -> DataFrame:
 
     directories = scanned.select("directory").dropna().distinct()
     names = F.array_remove(F.split("directory", "/"), "")
-    ancestry = directories.withColumn("ancestor", F.explode(F.transform(_ancestors(names), lambda up: F.array_join(up, "/"))))
+    paths = F.transform(_ancestors(names), lambda ancestor: F.array_join(ancestor, "/"))
+    ancestry = directories.withColumn("ancestor", F.explode(paths))
     above = lookup(ancestry, licensed, "ancestor", how="inner")
     return materialize(above.groupBy("directory").agg(F.max_by("file", F.length("ancestor")).alias("nearest")))
 

@@ -121,7 +121,8 @@ class SpanModel:
 
         def span(found: Column) -> Column:
             name = F.lit([kind.name for kind in KINDS])[found["kind"]]
-            return F.struct(*named(kind=name, start=found["start"], end=found["end"], is_base=found["is_base"].isNotNull()))
+            place = named(start=found["start"], end=found["end"])
+            return F.struct(name.alias("kind"), *place, found["is_base"].isNotNull().alias("is_base"))
 
         return F.transform(F.sort_array(F.filter(candidates, is_accepted)), span)
 

@@ -26,7 +26,8 @@ GIVEN_NAMES = """
 # Capitalized words that name places and organizations, or start sentences.
 NOT_NAMES = """
     A Avenue Bank City College Company Corporation County Das Der Die El For Foundation General In Inc Institute La
-    Lake Le Les License Los Ltd New North Park Public River Road Saint San South States Street The This United University
+    Lake Le Les License Los Ltd New North Park Public River Road Saint San South States Street The This United
+    University
 """
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Terrace Way"
 MONTHS = "January February March April May June July August September October November December"
@@ -165,7 +166,8 @@ KINDS = (
     ),
     Kind(
         "birth_date",
-        rf"(?=[0-9])(?<![0-9./-])(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}(?:[./][0-9]{{1,2}}[./]| {_any_of(MONTHS)} )"
+        r"(?=[0-9])(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|"
+        rf"[0-9]{{1,2}}(?:[./][0-9]{{1,2}}[./]| {_any_of(MONTHS)} )"
         r"[0-9]{4})(?![0-9])",
         _DIGITS,
         Labeler(_NOTHING, r"\b(?!19|20)[0-9]{4}\b"),
@@ -186,11 +188,13 @@ KINDS = (
         _DIGITS,
         Labeler(r"^[0-9a-f]{16,}+$|^[0-9A-Z]{16,}+$|[0-9A-Za-z]{24}", r"^\p{XDigit}{8}-\p{XDigit}{4}-"),
         Labeler(f"^{_any_of(KEY_PREFIXES)}", "(?i)example|placeholder|xxxx"),
-        Labeler(_cue("apikey bearer key passwd password pwd secret token"), _cue("checksum commit digest hash md5 sha")),
+        Labeler(
+            _cue("apikey bearer key passwd password pwd secret token"), _cue("checksum commit digest hash md5 sha")
+        ),
     ),
     Kind(
         "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?<!Dear|Dr|Frau|Hello|Herr|Mr|Mrs|Ms) (?:\p{{Lu}}\. )?{_CAPITALIZED}(?!\p{{L}})",
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!Dear|Dr|Frau|Hello|Herr|Mr|Mrs|Ms) (?:\p{Lu}\. )?\p{Lu}\p{Ll}++(?!\p{L})",
         (" ",),
         Labeler(rf"^{_any_of(GIVEN_NAMES)} \p{{Lu}}\. ", r"^(\p{L}++) \1$"),
         Labeler(f"^{_any_of(GIVEN_NAMES)} ", rf"(?:^| ){_any_of(NOT_NAMES)}(?: |$)"),

@@ -56,7 +56,7 @@ def _rejoined(words: Words) -> Words:
 
 @dataclass(frozen=True)
 class _Sentences:
-    """Each sentence's distinct ``words``, as ragged places in the ``lexicon``, and the bounds of each text's sentences."""
+    """Each sentence's distinct ``words``, as ragged places in the ``lexicon``, and each text's sentence ``bounds``."""
 
     lexicon: pa.Array
     words: np.ndarray
@@ -78,7 +78,8 @@ class _Sentences:
         opens[:-1] = (np.arange(count) - np.repeat(marks[:-1], np.diff(marks))) % SENTENCE_WORDS == 0
         numbers = np.cumsum(opens) - 1
         places = cleaned.indices.to_numpy()[spellings.indices.to_numpy()]
-        return _Sentences(cleaned.dictionary, *distinct_by_row(numbers[:-1], places, numbers[-1]), numbers[words.bounds])
+        distinct = distinct_by_row(numbers[:-1], places, numbers[-1])
+        return _Sentences(cleaned.dictionary, *distinct, numbers[words.bounds])
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,8 @@ class _Machine:
         worst = np.lexsort((-self.margins(sentences), owners_of(sentences.bounds)))[sentences.bounds[:-1][has_words]]
         sizes = np.zeros(len(part), np.int64)
         sizes[has_words] = np.diff(sentences.word_bounds)[worst]
-        used, picks = np.unique(sentences.words[ranges(sentences.word_bounds[worst], sizes[has_words])], return_inverse=True)
+        words = sentences.words[ranges(sentences.word_bounds[worst], sizes[has_words])]
+        used, picks = np.unique(words, return_inverse=True)
         values = sum_picked(self.landmarks.kernel(sentences.lexicon.take(used)), picks, bounds_of(sizes))
         return [to_lists(values.ravel(), np.arange(len(part) + 1) * values.shape[1])]
 
@@ -180,12 +182,14 @@ def train_toxicity_model(
         for _ in range(_FITS):
             worst = map_slices(sample, machine.worst_sentences, "values array<float>", ["label", "place"])
             values, is_toxic = _matrix(worst, len(whitening))
-            features, is_toxic = np.concatenate([values @ whitening, hard_clean]), np.pad(is_toxic, (0, len(hard_clean)))
+            features = np.concatenate([values @ whitening, hard_clean])
+            is_toxic = np.pad(is_toxic, (0, len(hard_clean)))
             weights, bias = fit_hinge([(slice(None), row) for row in features], is_toxic, features.shape[1], cost)
             machine = _Machine(machine.landmarks, whitening @ weights, bias)
             # The clean sentences that were hardest stay, or the next fit would forget what they taught.
             clean = np.flatnonzero(is_toxic == 0)
-            hard_clean = features[clean[np.argsort(-(features @ weights.astype(np.float32))[clean])[: len(values) // 4]]]
+            margins = (features @ weights.astype(np.float32))[clean]
+            hard_clean = features[clean[np.argsort(-margins)[: len(values) // 4]]]
 
         def evidence(part: pa.RecordBatch) -> list[pa.Array]:
             return [to_lists(machine.evidence(part["text"]).ravel(), np.arange(len(part) + 1) * _EVIDENCE_SIZE)]

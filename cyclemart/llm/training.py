@@ -24,7 +24,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, store: Store) -> DataFram
     likely = keyed_texts(split_by_findings(docs, agreed)[0])
     keys = likely.select("row_key", "row_key.doc_id", F.octet_length("text").alias("size"))
     by_text = keys.join(agreed.select("row_key.doc_id", "label"), "doc_id").groupBy(F.col("row_key.text_hash"))
-    chosen = by_text.agg(*named(row_key=F.min("row_key"), label=(F.avg("label") >= 0.5).cast("int"), size=F.min("size")))
+    majority = (F.avg("label") >= 0.5).cast("int")
+    chosen = by_text.agg(*named(row_key=F.min("row_key"), label=majority, size=F.min("size")))
     with_text = texts_with(docs, store(chosen)).dropDuplicates(["row_key"])
     return store(with_text.select("text", "label", "size", F.col("text_hash").alias("place")))
 

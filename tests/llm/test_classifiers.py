@@ -45,7 +45,8 @@ def quality_model(spark):
 def toxicity_model(spark):
     def text(number):
         insult = "" if number % 4 else INSULTS[number % 3]
-        return f"{prose(number, 9)}. {prose(number + 1000, 5)} {insult} {prose(number + 2000, 3)}.\n{prose(-number - 5000, 40)}"
+        middle = f"{prose(number + 1000, 5)} {insult} {prose(number + 2000, 3)}"
+        return f"{prose(number, 9)}. {middle}.\n{prose(-number - 5000, 40)}"
 
     labels = [*((number, int(number % 4 == 0)) for number in range(300)), (9000, 1), (9001, None), (None, 1), (9005, 0)]
     rows = [(number, text(number)) for number in range(300)]
@@ -133,4 +134,5 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_
     flipped = judged.select("doc_id", F.expr(f"if(held_out, 1 - {label}, {label})").alias(label))
     bare = queries.read_corpus_table(spark, medium_dir).select("doc_id", "text")
     again = query(spark, corpus_folder(tmp_path, documents=bare, labels=flipped))
-    assert dict(rows_of(again.select("doc_id", "score"))) == pytest.approx(dict(rows_of(scored.select("doc_id", "score"))))
+    first, second = (dict(rows_of(run.select("doc_id", "score"))) for run in (scored, again))
+    assert second == pytest.approx(first)

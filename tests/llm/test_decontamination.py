@@ -41,7 +41,8 @@ def test_items_of_any_length_are_found_at_any_place_also_with_more_items_than_di
     dice = random.Random(1)
     items = [(number, prose(10_000 + number, dice.choice([6, 15, 40, 64, 200]), 20_000)) for number in range(250)]
     around = [(prose(number, dice.randrange(90), 20_000), prose(1000 + number, 50, 20_000)) for number in range(500)]
-    rows = [(n, f"{before} {items[n][1].upper() if n < 250 else ''}, {after}") for n, (before, after) in enumerate(around)]
+    inserts = [text.upper() for _, text in items] + [""] * 250
+    rows = [(number, f"{before} {inserts[number]}, {after}") for number, (before, after) in enumerate(around)]
     found = find_contamination(documents(spark, rows), benchmark_of(spark, items), rules)
     expected = [(number, True, 1, number) if number < 250 else (number, False, 0, None) for number in range(500)]
     assert_rows(found.select("doc_id", "contaminated", "n_items", "item_id"), expected)
@@ -61,7 +62,8 @@ def test_odd_rows_and_odd_items_leave_only_the_clean_rows_with_all_their_columns
     item = prose(5, 20)
     leaks = [(None, item), (1, item), (1, item), (9010, item), (2, f"{prose(6, 100_000)} {item}")]
     docs = documents(spark, [*odd_rows(), *leaks])
-    benchmark = benchmark_of(spark, [(3, item), (3, item), (2, item), (4, None), (5, ""), (6, "another text"), (None, "?")])
+    useless = [(4, None), (5, ""), (6, "another text"), (None, "?")]
+    benchmark = benchmark_of(spark, [(3, item), (3, item), (2, item), *useless])
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), odd_rows())

@@ -37,7 +37,8 @@ def test_a_search_finds_exactly_the_similar_sets(sets, threshold):
     index = InvertedIndex(*flat(sets), threshold)
     for query, own in enumerate(sets):
         later = list(enumerate(sets))[query + 1 :]
-        expected = [(number, len(own & other)) for number, other in later if len(own & other) >= threshold * len(own | other)]
+        similar = [(number, other) for number, other in later if len(own & other) >= threshold * len(own | other)]
+        expected = [(number, len(own & other)) for number, other in similar]
         assert list(index.search(query, query + 1, lambda _: True)) == expected
 
 
@@ -91,9 +92,10 @@ def test_the_sample_corpus_matches_the_definition(spark, medium_dir):
 
 def test_odd_rows_a_tie_and_a_hot_family_match_the_definition(spark, tmp_path, as_if_large):
     words = prose(7, 24).split()
-    tie = [(1, " ".join(words[:20])), (2, " ".join(words[:23]).upper()), (3, "a b"), (4, "A\tB"), (5, "b a"), (None, "a b")]
+    tie = [(1, " ".join(words[:20])), (2, " ".join(words[:23]).upper())]
+    short = [(3, "a b"), (4, "A\tB"), (5, "b a"), (None, "a b")]
     family = [(number, f"{prose(8, 60)} {number % 300}") for number in range(100, 600)]
-    folder = corpus_folder(tmp_path, documents=documents(spark, [*odd_rows(), *tie, *family]))
+    folder = corpus_folder(tmp_path, documents=documents(spark, [*odd_rows(), *tie, *short, *family]))
     assert_matches_definition(queries.near_duplicates(spark, folder), folder, NEAR_DUPLICATES_SQL)
 
 

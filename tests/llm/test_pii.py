@@ -45,7 +45,8 @@ def by_plain_rules(doc_id, text):
 
 
 def test_base_spans_equal_the_plain_rules_on_tangled_and_odd_texts(spark, tmp_path):
-    pieces = [*"a_.@-+ ()0\n😀é", "b@c.d", "1.2.", "255", "256", "0000000000001", "4111 1111 1111 1111", "+1 (255) 555-8013"]
+    numbers = ["1.2.", "255", "256", "0000000000001", "4111 1111 1111 1111", "+1 (255) 555-8013"]
+    pieces = [*"a_.@-+ ()0\n😀é", "b@c.d", *numbers]
     dice = random.Random(0)
     rows = [(number, "".join(dice.choices(pieces, k=dice.randrange(40)))) for number in range(3000)]
     long_runs = [(5000, "1 " * 100_000), (5001, "a@b" + ".c" * 50_000), (5002, "é x@y.z " * 20_000), *odd_rows()]
@@ -72,7 +73,7 @@ def test_votes_alone_reveal_which_labeler_is_unreliable():
 def test_the_classifier_adds_what_the_labelers_support_and_redaction_is_native(spark):
     cases = {
         "Dear Maria Quintero, call (212) 555-0142.": "Dear <name>, call <local_phone>.",
-        "She lives at 12 Elm Tree Road and was born on 1984-02-29": "She lives at <street_address> and was born on <birth_date>",
+        "Jo lives at 12 Elm Tree Road, born on 1984-02-29": "Jo lives at <street_address>, born on <birth_date>",
         "SSN: 078-05-1120, order 000-00-1120": "SSN: <social_security_number>, order 000-00-1120",
         'password="0123456789abcdef01" 😀 jo [at] gmail [dot] com': 'password="<secret>" 😀 <spelled_email>',
         "New York, published 2020-01-01, version 1.2.3": "New York, published 2020-01-01, version 1.2.3",
@@ -89,7 +90,8 @@ def test_the_classifier_adds_what_the_labelers_support_and_redaction_is_native(s
 def test_a_labeler_that_nothing_confirms_loses_its_say(spark):
     hashes = [(number, f"see {hashlib.md5(bytes(number)).hexdigest()}") for number in range(500)]
     docs = documents(spark, [*hashes, (1000, "token = 0123456789abcdef0123")])
-    assert_rows(find_personal_data(docs).where("exists(spans, span -> span.kind = 'secret')").select("doc_id"), [(1000,)])
+    with_secrets = find_personal_data(docs).where("exists(spans, span -> span.kind = 'secret')")
+    assert_rows(with_secrets.select("doc_id"), [(1000,)])
 
 
 def test_an_empty_table_has_no_spans(spark):
