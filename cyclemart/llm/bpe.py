@@ -11,33 +11,27 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from array import array
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from cyclemart.llm.arrays import bounds_of, from_lists, ranges, to_lists
 from cyclemart.llm.corpus import texts
+from cyclemart.llm.pieces import PieceCutter
 from cyclemart.llm.tasks import map_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How byte-level tokenizers cut a text into pieces, across which nothing merges.
-_PIECE_PATTERN = r"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|\s+(?!\S)|\s+"
-
 # Bounds each of a task's two tables: the encoded pieces and the checked pairs.
-_TABLE_ENTRIES = 1 << 18
+_TABLE_ENTRIES = 1 << 19
 
-_FIRST_UNUSED_PLANE = 0x40000
 _NO_TOKEN = -1
 _NEVER = 1 << 62
 
@@ -48,18 +42,6 @@ def _byte_of_character() -> dict[int, int]:
     return {256 + place: byte for place, byte in enumerate(hidden)}
 
 
-def _piece_pattern() -> regex.Pattern:
-    """The pattern in the ``tokenizers`` library's version of Unicode, to which the newest letters are symbols."""
-    alphanumerics = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(_FIRST_UNUSED_PLANE))))
-    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    recent = (character for character in alphanumerics if unicodedata.category(character) == "Cn")
-    unknown = [ord(character) for character in recent if len(cut(f"!{character}")) == 1]
-    runs = ([point for _, point in run] for _, run in groupby(enumerate(unknown), key=lambda at: at[1] - at[0]))
-    symbols = "[!" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
-    letter, number, other = rf"[a-z[\p{{L}}--{symbols}]]", rf"[\p{{N}}--{symbols}]", rf"[[^\s\p{{L}}\p{{N}}]{symbols}]"
-    return regex.compile(_PIECE_PATTERN.format(letter=letter, number=number, other=other))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """The bytes of each id, the merges ``(left, right, merged)`` by rank, and the ids of the special texts."""
@@ -113,10 +95,8 @@ class Encoder:
     """Turns texts into token ids."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._special = {text: array("i", [number]).tobytes() for text, number in vocabulary.special.items()}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._piece_pattern = _piece_pattern()
+        self._special = {text.encode(): array("i", [number]).tobytes() for text, number in vocabulary.special.items()}
+        self._cut = PieceCutter(vocabulary.special)
         self._sizes = [len(token) for token in vocabulary.tokens]
         self._pieces, self._compatible = _Table(self._encode_piece), _Table(self._is_compatible)
 
@@ -152,8 +132,10 @@ class Encoder:
                 return True
         return False
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data, sizes, shorter, compatible = piece.encode().decode("latin-1"), self._sizes, self._shorter, self._compatible
+    def _encode_piece(self, piece: bytes) -> bytes:
+        if piece in self._special:
+            return self._special[piece]
+        data, sizes, shorter, compatible = piece.decode("latin-1"), self._sizes, self._shorter, self._compatible
         longest = [_NO_TOKEN] * (len(data) + 1)
         for last, token in self._automaton.iter(data):
             longest[last + 1 - sizes[token]] = token
@@ -172,15 +154,13 @@ class Encoder:
                 token = longest[position]
         return array("i", tokens).tobytes()
 
-    def _encode_text(self, text: str) -> bytes:
-        return b"".join(
-            self._special.get(part) or b"".join(map(self._pieces.__getitem__, self._piece_pattern.findall(part)))
-            for part in self._special_pattern.split(text)
-        )
-
     def __call__(self, column: pa.Array) -> pa.ListArray:
-        encoded = [self._encode_text(text) for text in column.to_pylist()]
-        return to_lists(np.frombuffer(b"".join(encoded), np.int32), bounds_of([len(ids) // 4 for ids in encoded]))
+        pieces, bounds = self._cut(column)
+        distinct = pieces.dictionary_encode()
+        encoded = list(map(self._pieces.__getitem__, distinct.dictionary.cast(pa.binary()).to_numpy(False)))
+        sizes = np.fromiter(map(len, encoded), np.int64) // 4
+        ids = to_lists(np.frombuffer(b"".join(encoded), np.int32), bounds_of(sizes)).take(distinct.indices)
+        return to_lists(ids.values, ids.offsets.to_numpy()[bounds])
 
 
 class Decoder:
@@ -222,7 +202,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encode`` and then ``decode`` in one task, to prove that nothing is lost: ``doc_id``, ``ids`` and ``decoded``."""
+    """``encode`` and ``decode`` in one task, to prove that nothing is lost: ``doc_id``, ``ids`` and ``decoded``."""
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 
     def both(part: pa.RecordBatch) -> list[pa.Array]:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import sys
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -33,9 +34,14 @@ def library_ids():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text() | st.lists(st.sampled_from(_FRAGMENTS), max_size=60).map("".join))
-def test_any_text_is_encoded_as_the_library_does(encoder, library_ids, text):
-    assert encoder(pa.array([text])).to_pylist() == [library_ids(text)]
+@given(st.lists(st.text() | st.lists(st.sampled_from(_FRAGMENTS), max_size=60).map("".join), min_size=1))
+def test_any_texts_are_encoded_as_the_library_does(encoder, library_ids, texts):
+    assert encoder(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
+
+
+def test_all_short_tangles_of_blanks_and_contractions_are_cut_as_the_library_does(encoder, library_ids):
+    texts = ["".join(parts) for parts in product([*"'sl1! \n", "<|endoftext|>"], repeat=5)]
+    assert encoder(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
 
 
 def test_runs_of_one_character_merge_from_the_left(encoder, library_ids):
@@ -47,7 +53,8 @@ def test_every_character_is_classed_as_the_library_does(encoder, library_ids):
     points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000 and point >> 16 < 4]
     # What the character is decides whether the apostrophe joins it or the letter after it.
     texts = ["".join(f"{chr(point)}'s " for point in points[at : at + 512]) for at in range(0, len(points), 512)]
-    wrong = [hex(ord(text[0])) for text, ids in zip(texts, encoder(pa.array(texts))) if ids.as_py() != library_ids(text)]
+    encoded = encoder(pa.array(texts)).to_pylist()
+    wrong = [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != library_ids(text)]
     assert not wrong
 
 
