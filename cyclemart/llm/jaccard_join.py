@@ -117,13 +117,15 @@ class _Join:
         self._store = store
         schema = "digest binary, size long, in_range array<long>"
         summaries = map_slices(keyed_texts(docs), self._similarity.summarize, schema, keep=["row_key"])
-        self.rows = store(summaries.withColumn("serial", F.monotonically_increasing_id()))
         self.is_linkable = (F.col("size") > 0) & F.isnotnull("row_key.doc_id")
-
         first = F.min(F.struct("row_key", F.col("serial").alias("node"), "size")).alias("first")
-        distinct = self.rows.where(self.is_linkable).groupBy("digest").agg(first)
-        self.nodes = store(distinct.select("digest", "first.*"))
-        with_text = texts_with(docs, store(self._not_isolated())).dropDuplicates(["row_key"])
+        with working_tables(docs.sparkSession) as hold:
+            summaries = hold(summaries.withColumn("serial", F.monotonically_increasing_id()))
+            self.rows = store(summaries.drop("in_range"))
+            distinct = self.rows.where(self.is_linkable).groupBy("digest").agg(first)
+            self.nodes = store(distinct.select("digest", "first.*"))
+            remaining = store(self._not_isolated(summaries))
+        with_text = texts_with(docs, remaining).dropDuplicates(["row_key"])
         self._sets = store(map_slices(with_text, self._similarity.shingle, "shingles array<long>", ["node", "size"]))
 
     def _spare(self) -> Column:
@@ -131,8 +133,9 @@ class _Join:
         above, below = self._similarity.threshold.as_integer_ratio()
         return F.expr(f"size * {below - above} div {below}")
 
-    def _not_isolated(self) -> DataFrame:
-        rows = self.rows.select(F.col("serial").alias("node"), "in_range")
+    def _not_isolated(self, summaries: DataFrame) -> DataFrame:
+        """The nodes that can spare all their shingles ``in_range`` that no other node has."""
+        rows = summaries.select(F.col("serial").alias("node"), "in_range")
         copies = self._store(rows.select("node").join(self.nodes, "node", "left_anti"))
         likely_copies, others = split_by_keys(rows, copies, "node")
         firsts = others.union(likely_copies.join(copies, "node", "left_anti"))
