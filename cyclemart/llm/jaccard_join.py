@@ -18,6 +18,7 @@ Shingles are compared by their 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -43,6 +44,9 @@ from cyclemart.storage.scratch import materialize
 PART_NODES = 128
 PART_SHINGLES = 1 << 19
 
+# Parts that meet only their leader are cut finer. That evens out the tasks and repeats nothing but the leader.
+_FINER_PARTS = 4
+
 # Shingles of up to this many nodes count as equally rare, which spares most of them a join.
 _RARE_UP_TO = 8
 
@@ -102,9 +106,9 @@ def _as_column(sets: list[np.ndarray]) -> pa.ListArray:
     return to_lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets]))
 
 
-def _part_count(is_counted: Column) -> Column:
+def _part_count(is_counted: Column, part_nodes: int) -> Column:
     nodes, shingles = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("size")).otherwise(0))
-    return F.greatest(F.ceil(nodes / PART_NODES), F.ceil(shingles / PART_SHINGLES))
+    return F.greatest(F.ceil(nodes / part_nodes), F.ceil(shingles / PART_SHINGLES))
 
 
 class _Join:
@@ -183,7 +187,8 @@ class _Join:
 
     def links_within_parts(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Enough links to connect what is connected within each part, and the members that need more than that."""
-        sizes = members.groupBy("leader").agg(_part_count(F.lit(True)).alias("parts"))
+        count = _part_count(F.lit(True), math.ceil(PART_NODES / _FINER_PARTS))
+        sizes = members.groupBy("leader").agg(count.alias("parts"))
         sized = lookup(members, self._store(sizes.where("parts > 1")), "leader").fillna(1, ["parts"])
         own_part = F.array(F.pmod(F.xxhash64("node"), "parts"))
         parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part)
@@ -194,7 +199,8 @@ class _Join:
     def links_of_strays(self, members: DataFrame, every_link: bool) -> DataFrame:
         """The links of each member that ``is_stray`` with the members of another ``component`` of its neighbourhood."""
         is_stray = F.col("is_stray")
-        sizes = members.groupBy("leader").agg(*named(strays=_part_count(is_stray), others=_part_count(~is_stray)))
+        counts = named(strays=_part_count(is_stray, PART_NODES), others=_part_count(~is_stray, PART_NODES))
+        sizes = members.groupBy("leader").agg(*counts)
         sized = lookup(members, self._store(sizes.where("strays > 0")), "leader", how="inner")
         place, strays = F.xxhash64("node"), F.col("strays")
         own = F.when(is_stray, F.pmod(place, strays)).otherwise(strays + F.pmod(place, "others"))
