@@ -18,7 +18,7 @@ from cyclemart.llm.arrays import distinct_by_row, from_lists, gram_hashes, owner
 from cyclemart.llm.corpus import whole_text
 from cyclemart.llm.linear import fit_hinge, sigmoid
 from cyclemart.llm.tasks import map_slices, score_column, sum_arrays, working_tables
-from cyclemart.llm.training import bounded_sample, labelled_texts
+from cyclemart.llm.training import bounded_sample, labelled_keys, labelled_texts
 from cyclemart.llm.words import split_words
 
 # N-grams are hashed to this many features, which bounds the model.
@@ -94,7 +94,7 @@ def train_quality_model(
     are ignored, and repeated rows count once. Without any label every text with words scores 0.5.
     """
     with working_tables(docs.sparkSession) as store:
-        labelled = labelled_texts(docs, labels, store)
+        labelled = store(labelled_texts(docs, labelled_keys(docs, labels, store)))
         counts = sum_arrays(labelled.select("text", "label"), _count_features, (2, FEATURES))
         sample = bounded_sample(labelled, max_documents, max_bytes)
         featured = map_slices(

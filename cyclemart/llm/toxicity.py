@@ -25,7 +25,7 @@ from cyclemart.llm.linear import fit_hinge, fit_logistic, sigmoid
 from cyclemart.llm.sparse import sum_picked
 from cyclemart.llm.string_kernel import Landmarks
 from cyclemart.llm.tasks import map_slices, score_column, working_tables
-from cyclemart.llm.training import bounded_sample, labelled_texts
+from cyclemart.llm.training import bounded_sample, labelled_keys, labelled_texts
 from cyclemart.llm.words import Words, split_words
 
 # A longer sentence is cut into several.
@@ -174,8 +174,8 @@ def train_toxicity_model(
     once. Without any label every text with words scores 0.5.
     """
     with working_tables(docs.sparkSession) as store:
-        sample = bounded_sample(labelled_texts(docs, labels, store), max_documents, max_bytes)
-        sample = store(sample.repartition(max_bytes // _SLICE_BYTES + 1))
+        keys = bounded_sample(labelled_keys(docs, labels, store), max_documents, max_bytes)
+        sample = store(labelled_texts(docs, store(keys)).repartition(max_bytes // _SLICE_BYTES + 1))
         machine = _first_machine(sample, landmarks)
         whitening = machine.landmarks.whitening()
         hard_clean = np.zeros((0, whitening.shape[1]), np.float32)

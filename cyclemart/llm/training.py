@@ -11,8 +11,8 @@ from cyclemart.llm.corpus import keyed_texts, split_by_findings, texts_with
 from cyclemart.llm.tasks import Store
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
-    """A stored table of each distinct labelled ``text``, with its ``label``, its ``size`` and a random ``place``.
+def labelled_keys(docs: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
+    """A stored table of each distinct labelled text's ``row_key``, ``label``, ``size`` and random ``place``.
 
     ``labels`` has a ``doc_id`` and a ``label``. Only labels 0 and 1 count, and an id that has both
     has none. Copies count once, so that no text outweighs the others, and take their majority's label.
@@ -23,16 +23,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, store: Store) -> DataFram
 
     likely = keyed_texts(split_by_findings(docs, agreed)[0])
     keys = likely.select("row_key", "row_key.doc_id", F.octet_length("text").alias("size"))
-    by_text = keys.join(agreed.select("row_key.doc_id", "label"), "doc_id").groupBy(F.col("row_key.text_hash"))
-    majority = (F.avg("label") >= 0.5).cast("int")
-    chosen = by_text.agg(*named(row_key=F.min("row_key"), label=majority, size=F.min("size")))
-    with_text = texts_with(docs, store(chosen)).dropDuplicates(["row_key"])
-    return store(with_text.select("text", "label", "size", F.col("text_hash").alias("place")))
+    labelled = keys.join(agreed.select("row_key.doc_id", "label"), "doc_id")
+    summary = named(row_key=F.min("row_key"), label=(F.avg("label") >= 0.5).cast("int"), size=F.min("size"))
+    return store(labelled.groupBy(F.col("row_key.text_hash").alias("place")).agg(*summary))
 
 
 def bounded_sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
-    """The first ``labelled_texts`` by their random place, within both bounds. A text too large alone is passed over."""
+    """The first ``labelled`` rows by their random place, within both bounds. A text too large alone is passed over."""
     fitting = labelled.where(F.col("size") <= max_bytes)
     first = fitting.select("place", "size").orderBy("place").limit(max_documents).toArrow().sort_by("place")
     places = first["place"].to_numpy()[np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= max_bytes]
-    return fitting.where(F.col("place") <= int(places[-1])) if len(places) else fitting
+    return fitting.where(F.col("place") <= int(places[-1]) if len(places) else F.lit(False))
+
+
+def labelled_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``labelled_keys``, each with its ``text`` in place of the key."""
+    return texts_with(docs, keys).dropDuplicates(["row_key"]).drop("row_key")

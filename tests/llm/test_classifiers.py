@@ -12,7 +12,7 @@ from cyclemart.llm.linear import fit_hinge, fit_logistic, sigmoid
 from cyclemart.llm.quality import keep_good, train_quality_model
 from cyclemart.llm.string_kernel import Landmarks
 from cyclemart.llm.toxicity import train_toxicity_model
-from cyclemart.llm.training import bounded_sample, labelled_texts
+from cyclemart.llm.training import bounded_sample, labelled_keys, labelled_texts
 from cyclemart.storage.scratch import materialize
 from tests.llm.corpora import corpus_folder, documents, odd_rows, prose
 from tests.support import assert_rows, rows_of, shuffles_in
@@ -85,7 +85,8 @@ def test_the_kernel_equals_its_definition_and_its_features_reproduce_it():
 def test_labels_are_cleaned_and_copies_count_once(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d"), (6, None), (None, "e")])
     labels = labels_of(spark, [(1, 1), (1, 1), (2, 1), (3, 0), (3, 1), (4, None), (5, 7), (6, 0), (None, 1), (8, 1)])
-    assert_rows(labelled_texts(docs, labels, materialize).select("text", "label"), [("a", 1), ("", 0)])
+    labelled = labelled_texts(docs, labelled_keys(docs, labels, materialize))
+    assert_rows(labelled.select("text", "label"), [("a", 1), ("", 0)])
 
 
 def test_the_sample_keeps_both_bounds(spark):
