@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filters, deduplication, scans, tokens and shards.
 
-Every operator reads a ``doc_id`` and a ``text``. Unless its docstring says otherwise, a null text
+Every operator reads an integer ``doc_id`` and a ``text``. Unless its docstring says otherwise, a null text
 counts as empty, every row is a document of its own even if its id is null or repeated, an empty
 table gives an empty result, and other columns are ignored, whatever their names.
 """

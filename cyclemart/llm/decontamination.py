@@ -8,23 +8,27 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
 from cyclemart.llm.corpus import ROW_KEY_TYPE, keyed_texts, whole_text, without
 from cyclemart.llm.latent_index import PASSAGE_WORDS, LatentIndex, fit_latent_index
-from cyclemart.llm.tasks import map_slices, working_tables
+from cyclemart.llm.tasks import map_slices, shuffles_released
 from cyclemart.llm.words import plain_words
 from cyclemart.operators.joins import union_all
 from cyclemart.storage.scratch import materialize
 
 _MATCH = f"row_key {ROW_KEY_TYPE}, item_id long, lcs_share double, has_answer boolean, cosine double"
 
+# An item, or a section of a long one: its id, and the hashes of its words and of its answer.
+_Item = tuple[int | None, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -32,17 +36,22 @@ class Rules:
 
     It does if ``copy_share`` of the item's words occur in order within twice the item's length, or
     if ``paraphrase_share`` of them do and the answer is quoted nearby. Items of fewer than
-    ``least_words`` words occur by chance and mark nothing. A place is checked if it seems to hold
-    ``candidate_share`` of an item passage in a space of ``rank`` dimensions. One index is built for
-    about ``index_bytes`` of the benchmark, which bounds what is broadcast; a larger benchmark takes several.
+    ``least_words`` words occur by chance and mark nothing. Items of more than ``section_words`` are
+    cut into even sections, and holding one of these is enough.
+
+    A place is checked if it seems to hold ``candidate_share`` of an item passage in a space of ``rank``
+    dimensions. One index covers about ``index_bytes`` of the benchmark and at most ``index_terms``
+    distinct words, which bounds what is broadcast; a larger benchmark takes several.
     """
 
     copy_share: float = 0.7
     paraphrase_share: float = 0.4
     least_words: int = 4
+    section_words: int = 256
     candidate_share: float = 0.35
     rank: int = 256
     index_bytes: int = 1 << 20
+    index_terms: int = 1 << 15
 
 
 def common_subsequence_length(item: list[int], words: list[int]) -> int:
@@ -70,11 +79,27 @@ def _hashed(texts: list[str]) -> list[np.ndarray]:
     return np.split(words.hashes(), words.bounds[1:-1])
 
 
+def _items_by_index(rows: list[Row], rules: Rules) -> Iterator[list[_Item]]:
+    answers = [_closing_sentences(text, rules.least_words) if given is None else given for _, text, given in rows]
+    items, terms = [], set()
+    for row, words, answer in zip(rows, _hashed([row.text for row in rows]), _hashed(answers)):
+        if len(words) < max(rules.least_words, 1):
+            continue
+        for section in np.array_split(words, math.ceil(len(words) / rules.section_words)):
+            if items and len(terms) + len(section) > rules.index_terms:
+                yield items
+                items, terms = [], set()
+            items.append((row.item_id, section, answer))
+            terms.update(section.tolist())
+    if items:
+        yield items
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The items of one index, each as its id, words and answer."""
+    """Finds the ``items`` of one index in a slice of the corpus."""
 
-    items: list[tuple[int | None, np.ndarray, np.ndarray]]
+    items: list[_Item]
     index: LatentIndex
     rules: Rules
 
@@ -111,20 +136,19 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
     """A stored table of every place where a document holds an item."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), *named(text=whole_text(), answer=answer.cast("string")))
+    items = items.distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 0
     groups, corpus = math.ceil(size / rules.index_bytes), keyed_texts(docs)
 
     found = [docs.sparkSession.createDataFrame([], _MATCH).where("false")]
     for group in range(groups):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(groups)) == group).distinct().collect()
-        answers = [_closing_sentences(text, rules.least_words) if given is None else given for _, text, given in rows]
-        hashed = zip([row.item_id for row in rows], _hashed([row.text for row in rows]), _hashed(answers))
-        if usable := [item for item in hashed if len(item[1]) >= max(rules.least_words, 1)]:
-            words = [own for _, own, _ in usable]
-            with working_tables(docs.sparkSession):
+        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(groups)) == group).collect()
+        for indexed in _items_by_index(rows, rules):
+            words = [own for _, own, _ in indexed]
+            with shuffles_released(docs.sparkSession):
                 bounds = np.cumsum([0, *map(len, words)])
                 index = fit_latent_index(corpus.select("text"), np.concatenate(words), bounds, rules.rank)
-            found.append(materialize(map_slices(corpus, _Search(usable, index, rules), _MATCH)))
+            found.append(materialize(map_slices(corpus, _Search(indexed, index, rules), _MATCH)))
     return union_all(found)
 
 

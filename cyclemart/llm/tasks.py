@@ -134,16 +134,22 @@ def sum_arrays(
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give a function that stores a frame in the shared folder until the block ends.
-
-    Later steps read the stored table, so a lost executor costs only its running tasks, and each
-    step's shuffle files are released as soon as the step ends.
-    """
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark releases each action's shuffle files as soon as the action ends."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with closing(WorkingCopies(spark)) as copies:
-            yield copies.materialize
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function that stores a frame in the shared folder until the block ends.
+
+    Later steps read the stored table. So a lost executor costs only part of one step, and no step's
+    shuffle files need to outlast it.
+    """
+    with shuffles_released(spark), closing(WorkingCopies(spark)) as copies:
+        yield copies.materialize

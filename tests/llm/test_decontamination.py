@@ -48,6 +48,13 @@ def test_items_of_any_length_are_found_at_any_place_also_with_more_items_than_di
     assert_rows(found.select("doc_id", "contaminated", "n_items", "item_id"), expected)
 
 
+def test_a_long_excerpt_of_a_very_long_item_is_found_in_whichever_index_it_lies(spark):
+    book = prose(1, 50_000, 10**6).split()
+    rows = [(1, " ".join(book[:600])), (2, " ".join(book[-600:])), (3, prose(2, 600, 10**6)), (4, " ".join(book))]
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, [(7, " ".join(book))]))
+    assert_rows(found.select("doc_id", "n_items"), [(1, 1), (2, 1), (3, 0), (4, 1)])
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question, answer = prose(1, 30).split(), "forty two blue herons"
     close = " ".join("other" if at % 5 == 0 else word for at, word in enumerate(question))
