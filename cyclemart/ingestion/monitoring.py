@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclemart.functions.columns import named
@@ -112,15 +112,14 @@ def overlap_by_day(payments_raw: DataFrame, log: DataFrame) -> DataFrame:
     """
     keyed = type_payments(payments_raw.where(F.isnotnull("payment_id") & is_readable_time("updated_at")))
     delivered = with_delivery_date(keyed.select(*VERSION_KEY, "gcs_uri"), log).where(F.isnotnull("delivery_date"))
-    first_deliveries = delivered.groupBy(*VERSION_KEY).agg(F.min("delivery_date").alias("delivery_date"))
-    mentions = union_all([
-        delivered.select("delivery_date", F.lit(True).alias("is_row")),
-        first_deliveries.select("delivery_date", days_between(F.to_date("updated_at"), "delivery_date").alias("delay")),
-    ])
+    # The calendar bounds this window, because a version's rows are counted by day first.
+    is_new = F.col("delivery_date") == F.min("delivery_date").over(Window.partitionBy(*VERSION_KEY))
+    delay = F.when(is_new, days_between(F.to_date("updated_at"), "delivery_date"))
+    mentions = delivered.groupBy(*VERSION_KEY, "delivery_date").count().withColumn("delay", delay)
     counts = named(
-        rows_count=F.count("is_row"),
+        rows_count=F.sum("count"),
         new_versions=F.count("delay"),
-        repeated_rows=F.count("is_row") - F.count("delay"),
+        repeated_rows=F.sum("count") - F.count("delay"),
         late_versions=F.count_if(F.col("delay") > 1),
         max_delay_days=F.max("delay"),
     )

@@ -30,6 +30,11 @@ def stored_matches(tables: Tables, table: Table, keys: DataFrame) -> DataFrame:
     return matching(tables.read(table, partitions_with(tables, table, keys)), keys)
 
 
+def _rivals(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows that may match ``keys``. Few keys are broadcast, so that the others are not shuffled."""
+    return matching(stored, keys) if is_small(keys) and not is_small(stored) else stored
+
+
 def insert_new(
     load: Load, table: Table, rows: DataFrame, key: Sequence[str], within: Collection[str] | None = None
 ) -> DataFrame:
@@ -38,7 +43,8 @@ def insert_new(
     If the stored keys can only lie ``within`` some partitions, no others are read.
     """
     if load.has(table):
-        rows = rows.join(load.read(table, within), list(key), "left_anti").select(*rows.columns)
+        known = _rivals(load.read(table, within).select(*key), rows.select(*key))
+        rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
     return load.append(table, rows)
 
 
@@ -66,9 +72,7 @@ def upsert(
 
 def winning_newcomers(new: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Per key, the first of the ``new`` rows by ``order``, unless a ``stored`` row is at least as good."""
-    rivals, keys = stored.select(*new.columns), new.select(*key)
-    if is_small(keys) and not is_small(rivals):
-        rivals = matching(rivals, keys)
+    rivals = _rivals(stored.select(*new.columns), new.select(*key))
     contest = new.withColumn("_is_new", F.lit(True)).unionByName(rivals.withColumn("_is_new", F.lit(False)))
     return first_per_key(contest, key, [*order, "_is_new"]).where("_is_new").drop("_is_new")
 

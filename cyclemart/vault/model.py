@@ -242,7 +242,9 @@ CORE_PAYMENT_FEED = PAYMENT_FEED.only(
 )
 
 # The staged payment rows that have no place in the ledger, because they lack an id or an update time.
-KEYLESS_VERSIONS = Table("keyless_payment_versions", key=payments.VERSION_KEY)
+KEYLESS_VERSIONS = Table(
+    "keyless_payment_versions", payments.VERSION_KEY, partition_by="update_month", dated_by="updated_at"
+)
 
 # The terms under which the subscription satellite was last stated.
 STATED_TERMS = Table("stated_program_terms")
