@@ -165,12 +165,19 @@ class _Join:
         return sets.select("node", "size", *named(oddity=F.col("size") - F.size("common"), rarest=rarest))
 
     def neighbourhoods(self) -> DataFrame:
-        """``leader``, ``node`` and ``size``, such that any two similar nodes have a leader in common."""
-        postings = self._store(self._rarest_shingles()).withColumn("shingle", F.explode("rarest")).drop("rarest")
+        """``leader``, ``node`` and ``size``, such that any two similar nodes have a leader in common.
+
+        Two nodes need to meet only on the list of their first common shingle. So a node leaves each list
+        after which it has too few shingles left to be similar to even the list's smallest node.
+        """
+        rarest = self._store(self._rarest_shingles())
+        postings = rarest.select("node", "size", "oddity", F.posexplode("rarest").alias("place", "shingle"))
         most_typical = F.min(F.struct("oddity", "node"))["node"]
-        lists = postings.groupBy("shingle").agg(*named(leader=most_typical, length=F.count("*")))
+        lists = postings.groupBy("shingle").agg(*named(leader=most_typical, least=F.min("size"), length=F.count("*")))
         leaders = self._store(lists.where("length > 1").drop("length"))
+        above, below = self._similarity.threshold.as_integer_ratio()
         led = lookup(postings, leaders, "shingle", how="inner")
+        led = led.where(f"(size - place) * {above + below} >= (size + least) * {above}")
         return self._store(led.select("leader", "node", "size").distinct())
 
     def _search(self, members: DataFrame, tiles: DataFrame, every_link: bool) -> DataFrame:

@@ -13,6 +13,7 @@ from cyclemart.llm.arrays import bounds_of
 from cyclemart.llm.definitions import NEAR_DUPLICATES_SQL
 from cyclemart.llm.divide_skip import InvertedIndex, merge_skip
 from cyclemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from cyclemart.storage.scratch import materialize
 from tests.llm.corpora import assert_matches_definition, corpus_folder, documents, odd_rows, prose
 from tests.support import assert_rows
 
@@ -86,6 +87,11 @@ def test_pairs_hold_every_link_between_different_sets(spark, tiny_parts):
     assert_rows(pairs, [(a, b, float(jaccard)) for a, b, jaccard in links if (first[a], first[b]) == (a, b)])
 
 
+def test_filled_in_forms_that_differ_too_much_are_never_searched(spark):
+    forms = [(number, f"{prose(0, 88)} {prose(number, 12, 10**6)}") for number in range(1, 300)]
+    assert jaccard_join._Join(documents(spark, forms), 4, 0.85, materialize).neighbourhoods().isEmpty()
+
+
 def test_the_sample_corpus_matches_the_definition(spark, medium_dir):
     assert_matches_definition(queries.near_duplicates(spark, medium_dir), medium_dir, NEAR_DUPLICATES_SQL)
 
