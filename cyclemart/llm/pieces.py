@@ -26,10 +26,10 @@ _SYMBOL, _LETTER, _NUMBER, _BLANK = range(4)
 
 def _character_classes() -> np.ndarray:
     """Each code point's class in the ``tokenizers`` library's Unicode version, to which the newest ones are symbols."""
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     classes, cut = np.full(len(characters), _SYMBOL, np.uint8), ByteLevel(add_prefix_space=False).pre_tokenize_str
     for number, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_BLANK, r"\s")):
-        members = regex.findall(pattern, characters)
+        members = (found[0] for found in regex.finditer(pattern, characters))
         classes[[ord(one) for one in members if unicodedata.category(one) != "Cn" or len(cut(f"!{one}")) > 1]] = number
     return classes
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from cyclemart.llm.arrays import distinct_by_row, from_lists, gram_hashes, owners_of, to_lists
 from cyclemart.llm.corpus import whole_text
 from cyclemart.llm.linear import fit_hinge, sigmoid
-from cyclemart.llm.tasks import map_slices, score_column, sum_arrays, working_tables
+from cyclemart.llm.tasks import Slices, map_slices, score_column, sum_arrays, working_tables
 from cyclemart.llm.training import bounded_sample, labelled_keys, labelled_texts
 from cyclemart.llm.words import split_words
 
@@ -84,6 +86,23 @@ def _count_features(counts: np.ndarray, part: pa.RecordBatch) -> None:
     np.add.at(counts.ravel(), np.repeat(part["label"].to_numpy() * FEATURES, np.diff(bounds)) + features, 1.0)
 
 
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    bad, good = counts.astype(np.float32) + _SMOOTHING
+    return np.log(good / bad * (bad.sum() / good.sum())) * (bad + good >= _LEAST_TEXTS + 2 * _SMOOTHING)
+
+
+def _fit(ratios: np.ndarray, cost: float, batches: Slices) -> Slices:
+    """The weights and the bias for the ``features`` and ``label`` of the whole sample."""
+    examples, labels = [], []
+    for batch in batches:
+        features, bounds = from_lists(batch["features"])
+        values = _scaled(ratios, features, bounds)
+        examples += [(features[start:end], values[start:end]) for start, end in pairwise(bounds)]
+        labels += batch["label"].to_pylist()
+    weights, bias = fit_hinge(examples, np.array(labels), FEATURES, cost)
+    yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
+
+
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_bytes: int = 24 << 20, cost: float = 3.0
 ) -> QualityModel:
@@ -95,22 +114,16 @@ def train_quality_model(
     """
     with working_tables(docs.sparkSession) as store:
         labelled = store(labelled_texts(docs, labelled_keys(docs, labels, store)))
-        counts = sum_arrays(labelled.select("text", "label"), _count_features, (2, FEATURES))
+        ratios = _log_count_ratios(sum_arrays(labelled.select("text", "label"), _count_features, (2, FEATURES)))
         sample = bounded_sample(labelled, max_documents, max_bytes)
         featured = map_slices(
             sample, lambda part: [to_lists(*_features(part["text"]))], "features array<int>", ["label", "place"]
-        ).toArrow()
-
-    shares = (counts + _SMOOTHING) / (counts + _SMOOTHING).sum(axis=1, keepdims=True)
-    ratios = np.where(counts.sum(axis=0) >= _LEAST_TEXTS, np.log(shares[1] / shares[0]), 0).astype(np.float32)
-    examples = []
-    for chunk in featured["features"].chunks:
-        features, bounds = from_lists(chunk)
-        values = _scaled(ratios, features, bounds)
-        examples += [(features[start:end], values[start:end]) for start, end in zip(bounds, bounds[1:])]
-    order = np.argsort(featured["place"].to_numpy())
-    weights, bias = fit_hinge([examples[row] for row in order], featured["label"].to_numpy()[order], FEATURES, cost)
-    return QualityModel(ratios, weights.astype(np.float32), bias)
+        )
+        # Coordinate descent is sequential, so one task takes the bounded sample.
+        in_order = featured.repartition(1).sortWithinPartitions("place")
+        fitted = in_order.mapInArrow(partial(_fit, ratios, cost), "weights binary, bias double").first()
+    weights, bias = fitted or (bytes(4 * FEATURES), 0.0)
+    return QualityModel(ratios, np.frombuffer(weights, np.float32), bias)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least_score: float = 0.5) -> DataFrame:
