@@ -29,6 +29,12 @@ SEGMENT_VALUES = 1 << 13
 _FAN_IN = 1024
 _TASK_BYTES = 64 << 20
 
+# Long texts make both of these buffers large, outside the heap. A session's own choice is left as it is.
+_LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * SLICE_BYTES),
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 _ROW_OVERHEAD = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,6 +42,12 @@ Slices = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
 
+def _prefer_small_buffers(spark: SparkSession) -> None:
+    for name, value in _LEAN_SETTINGS.items():
+        if not any(spark.conf.get(prefix + name, None) for prefix in ("", "spark.hadoop.")):
+            spark.conf.set(name, value)
+
+
 def _slices(batches: Iterable[pa.RecordBatch], limit: int) -> Slices:
     for batch in batches:
         sizes = np.full(len(batch), _ROW_OVERHEAD)
@@ -46,6 +58,7 @@ def _slices(batches: Iterable[pa.RecordBatch], limit: int) -> Slices:
                 sizes += 4 * column.value_lengths().fill_null(0).to_numpy()
         for start, end in pairwise([*run_starts(bounds_of(sizes)[:-1] // limit), len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -67,6 +80,7 @@ def map_slices(
             columns = [*(part[name] for name in keep), *compute(part)]
             yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
 
+    _prefer_small_buffers(rows.sparkSession)
     return rows.mapInArrow(run, result)
 
 
@@ -77,6 +91,7 @@ def score_column(score: Callable[[pa.Array], np.ndarray], text: Column, slice_by
         parts = _slices([pa.record_batch({"text": texts})], slice_bytes)
         return pa.array(np.concatenate([[], *(score(part["text"]) for part in parts)]))
 
+    _prefer_small_buffers(SparkSession.active())
     return F.arrow_udf(run, "double")(text)
 
 
@@ -109,6 +124,7 @@ def merge_arrays(
     def merged(parts: DataFrame, *key: str) -> DataFrame:
         return parts.repartition(*key).sortWithinPartitions("start").mapInArrow(merge, schema)
 
+    _prefer_small_buffers(rows.sparkSession)
     segments = rows.mapInArrow(cut, schema)
     if estimated_bytes(rows) > _FAN_IN * _TASK_BYTES:
         segments = merged(segments.withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN)), "start", "branch")
