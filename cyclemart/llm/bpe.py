@@ -11,26 +11,30 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclemart.llm.arrays import bounds_of, from_lists, ranges, to_lists
 from cyclemart.llm.corpus import texts
 from cyclemart.llm.pieces import PieceCutter
-from cyclemart.llm.tasks import map_slices
+from cyclemart.llm.tasks import map_slices, once_per_worker
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Bounds each of a task's two tables: the encoded pieces and the checked pairs.
-_TABLE_ENTRIES = 1 << 19
+# The bounds of an encoder's two tables: the checked pairs and the encoded pieces.
+_PAIR_ENTRIES = 1 << 18
+_PIECE_BYTES = 24 << 20
+
+# Cutting and decoding hold several numbers per byte, so their slices are smaller than usual.
+_SLICE_BYTES = 1 << 19
 
 _NO_TOKEN = -1
 _NEVER = 1 << 62
@@ -78,27 +82,48 @@ def _is_plain_byte_level(spec: dict) -> bool:
     )
 
 
-class _Table(dict):
-    """Remembers a function's results, and starts afresh when it is full."""
+class _PairTable(dict):
+    """Remembers which pairs of tokens are compatible, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable) -> None:
-        self._compute = compute
+    def __init__(self, is_compatible: Callable[[int], bool]) -> None:
+        self._is_compatible = is_compatible
 
-    def __missing__(self, key: Hashable) -> object:
-        if len(self) >= _TABLE_ENTRIES:
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _PAIR_ENTRIES:
             self.clear()
-        value = self[key] = self._compute(key)
-        return value
+        verdict = self[pair] = self._is_compatible(pair)
+        return verdict
+
+
+class _PieceTable:
+    """Remembers the ids of pieces, and starts afresh when it is full. Arrow takes a quarter of a dictionary's space."""
+
+    _SCHEMA = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.int32())})
+
+    def __init__(self, encode_piece: Callable[[bytes], list[int]]) -> None:
+        self._encode_piece, self._known = encode_piece, self._SCHEMA.empty_table()
+
+    def ids_of(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each of the distinct ``pieces``."""
+        if self._known.nbytes > _PIECE_BYTES:
+            self._known = self._SCHEMA.empty_table()
+        places = pc.index_in(self._known["piece"], pieces)
+        old, old_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(pieces)), old)
+        new_pieces = pieces.take(new)
+        new_ids = pa.array(map(self._encode_piece, new_pieces.to_numpy(False)), old_ids.type)
+        self._known = pa.concat_tables([self._known, pa.table([new_pieces, new_ids], schema=self._SCHEMA)])
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.concatenate([old, new])))
 
 
 class Encoder:
     """Turns texts into token ids."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._special = {text.encode(): array("i", [number]).tobytes() for text, number in vocabulary.special.items()}
+        self._special = {text.encode(): number for text, number in vocabulary.special.items()}
         self._cut = PieceCutter(vocabulary.special)
         self._sizes = [len(token) for token in vocabulary.tokens]
-        self._pieces, self._compatible = _Table(self._encode_piece), _Table(self._is_compatible)
+        self._pieces, self._compatible = _PieceTable(self._encode_piece), _PairTable(self._is_compatible)
 
         # A merge can happen only if no earlier one crosses the boundary between its two parts.
         usable = {number for number, size in enumerate(self._sizes) if size == 1} - set(vocabulary.special.values())
@@ -132,9 +157,9 @@ class Encoder:
                 return True
         return False
 
-    def _encode_piece(self, piece: bytes) -> bytes:
+    def _encode_piece(self, piece: bytes) -> list[int]:
         if piece in self._special:
-            return self._special[piece]
+            return [self._special[piece]]
         data, sizes, shorter, compatible = piece.decode("latin-1"), self._sizes, self._shorter, self._compatible
         longest = [_NO_TOKEN] * (len(data) + 1)
         for last, token in self._automaton.iter(data):
@@ -152,14 +177,12 @@ class Encoder:
                 tokens.append(token)
                 position += sizes[token]
                 token = longest[position]
-        return array("i", tokens).tobytes()
+        return tokens
 
     def __call__(self, column: pa.Array) -> pa.ListArray:
         pieces, bounds = self._cut(column)
         distinct = pieces.dictionary_encode()
-        encoded = list(map(self._pieces.__getitem__, distinct.dictionary.cast(pa.binary()).to_numpy(False)))
-        sizes = np.fromiter(map(len, encoded), np.int64) // 4
-        ids = to_lists(np.frombuffer(b"".join(encoded), np.int32), bounds_of(sizes)).take(distinct.indices)
+        ids = self._pieces.ids_of(distinct.dictionary.cast(pa.binary())).take(distinct.indices)
         return to_lists(ids.values, ids.offsets.to_numpy()[bounds])
 
 
@@ -186,8 +209,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     text has no ids. Each row is encoded on its own, whatever its id; other columns are ignored,
     and an empty table gives no rows.
     """
-    encoder = Encoder(vocabulary)
-    return map_slices(texts(docs), lambda part: [encoder(part["text"])], "ids array<int>", keep=["doc_id"])
+    encoder = once_per_worker(docs.sparkSession, lambda: Encoder(vocabulary))
+    return map_slices(texts(docs), lambda part: [encoder()(part["text"])], "ids array<int>", ["doc_id"], _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -198,15 +221,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     decoder = Decoder(vocabulary)
     known = F.filter("ids", lambda number: number.between(0, len(vocabulary.tokens) - 1)).cast("array<int>")
     rows = encoded.select("doc_id", known.alias("ids"))
-    return map_slices(rows, lambda part: [decoder(part["ids"])], "text string", keep=["doc_id"])
+    return map_slices(rows, lambda part: [decoder(part["ids"])], "text string", ["doc_id"], _SLICE_BYTES)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode`` and ``decode`` in one task, to prove that nothing is lost: ``doc_id``, ``ids`` and ``decoded``."""
-    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+    encoder, decoder = once_per_worker(docs.sparkSession, lambda: Encoder(vocabulary)), Decoder(vocabulary)
 
     def both(part: pa.RecordBatch) -> list[pa.Array]:
-        ids = encoder(part["text"])
+        ids = encoder()(part["text"])
         return [ids, decoder(ids)]
 
-    return map_slices(texts(docs), both, "ids array<int>, decoded string", keep=["doc_id"])
+    return map_slices(texts(docs), both, "ids array<int>, decoded string", ["doc_id"], _SLICE_BYTES)

@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import reduce
 from itertools import groupby, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +42,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Slices = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
+Built = TypeVar("Built")
 
 
 def _prefer_small_buffers(spark: SparkSession) -> None:
@@ -61,6 +64,21 @@ def _slices(batches: Iterable[pa.RecordBatch], limit: int) -> Slices:
         pa.default_memory_pool().release_unused()
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """A function for tasks that gives the result of ``build``, which must hold only data of bounded size.
+
+    A Python worker keeps a broadcast value for as long as its tasks use it, so these share one result.
+    """
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = cloudpickle.loads(shared.value["build"])()
+        return shared.value["built"]
+
+    return built
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],

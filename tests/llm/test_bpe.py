@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cyclemart.llm import queries
+from cyclemart.llm import bpe, queries
 from cyclemart.llm.bpe import DEFAULT_TOKENIZER, Encoder, Vocabulary, decode, encode
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_rows, rows_of, shuffles_in
@@ -58,6 +58,16 @@ def test_every_character_is_classed_as_the_library_does(encoder, library_ids):
     assert not wrong
 
 
+@pytest.mark.parametrize("piece_bytes", [0, 200, 1 << 20])
+def test_full_tables_start_afresh_without_changing_any_id(vocabulary, library_ids, monkeypatch, piece_bytes):
+    monkeypatch.setattr(bpe, "_PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(bpe, "_PAIR_ENTRIES", 3)
+    encoder = Encoder(vocabulary)
+    for number in range(30):
+        texts = [f"unbelievably {'ab' * number} often {number % 7}", "", "often unbelievably"]
+        assert encoder(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, library_ids):
     rows = [*odd_rows(), (1, "a<|endoftext|> b")]
     encoded = encode(documents(spark, rows), vocabulary)

@@ -1,11 +1,12 @@
 import os
+import uuid
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cyclemart.llm import tasks
-from cyclemart.llm.tasks import map_slices, sum_arrays, working_tables
+from cyclemart.llm.tasks import map_slices, once_per_worker, sum_arrays, working_tables
 from tests.support import local_path, rows_of
 
 
@@ -27,6 +28,12 @@ def test_arrays_are_summed_over_all_tasks(spark, monkeypatch, fan_in):
     assert total[-1, :8].tolist() == [100] * 7 + [0] and total.sum() == 700
 
 
+def test_the_tasks_of_a_worker_share_what_it_has_built(spark):
+    token = once_per_worker(spark, lambda: uuid.uuid4().hex)
+    seen = rows_of(map_slices(spark.range(0, 64, 1, 64), lambda part: [[os.getpid()], [token()]], "pid int, t string"))
+    assert len(seen) == 64 and len(set(seen)) == len({pid for pid, _ in seen})
+
+
 def test_working_tables_are_gone_after_their_block(spark):
     with working_tables(spark) as store:
         (file,) = store(spark.range(0, 3, 1, 1)).inputFiles()
