@@ -11,6 +11,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ _LEAN_SETTINGS = {
 
 _ROW_OVERHEAD = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JVM_COMMANDS = "com.sun.management:type=DiagnosticCommand"
 
 Slices = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
@@ -167,6 +169,25 @@ def sum_arrays(
     return total
 
 
+def return_freed_memory(spark: SparkSession) -> bool:
+    """Have the session's JVM give the native memory that it has freed back to the system; False if it cannot.
+
+    Planning and compiling many steps leaves hundreds of MB with the C allocator, which count against a
+    container's limit. Launching with ``-XX:TrimNativeHeapInterval`` does the same, but a library cannot set that.
+    """
+    jvm = spark._jvm
+    # The server's own class is not exported, so its method is taken from the interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[:2] = [jvm.javax.management.ObjectName(_JVM_COMMANDS), "systemTrimNativeHeap"]
+    try:
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark releases each action's shuffle files as soon as the action ends."""
@@ -183,7 +204,13 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores a frame in the shared folder until the block ends.
 
     Later steps read the stored table. So a lost executor costs only part of one step, and no step's
-    shuffle files need to outlast it.
+    shuffle files or memory need to outlast it.
     """
     with shuffles_released(spark), closing(WorkingCopies(spark)) as copies:
-        yield copies.materialize
+
+        def store(rows: DataFrame) -> DataFrame:
+            stored = copies.materialize(rows)
+            return_freed_memory(spark)
+            return stored
+
+        yield store

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclemart.llm import tasks
-from cyclemart.llm.tasks import map_slices, once_per_worker, sum_arrays, working_tables
+from cyclemart.llm.tasks import map_slices, once_per_worker, return_freed_memory, sum_arrays, working_tables
 from tests.support import local_path, rows_of
 
 
@@ -39,3 +39,11 @@ def test_working_tables_are_gone_after_their_block(spark):
         (file,) = store(spark.range(0, 3, 1, 1)).inputFiles()
         assert os.path.exists(local_path(file))
     assert not os.path.exists(local_path(file))
+
+
+def test_steps_are_stored_whether_or_not_the_jvm_can_return_memory(spark, monkeypatch):
+    assert return_freed_memory(spark)
+    monkeypatch.setattr(tasks, "_JVM_COMMANDS", "absent:type=DiagnosticCommand")
+    assert not return_freed_memory(spark)
+    with working_tables(spark) as store:
+        assert store(spark.range(3)).count() == 3
