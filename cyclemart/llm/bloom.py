@@ -21,6 +21,9 @@ MAX_WORDS = 1 << 22
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 4
 
+# With this many keys in each word, a filter lets more than four in five of the other rows through.
+_SATURATING_KEYS_PER_WORD = 48
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` do not have."""
@@ -60,9 +63,20 @@ class BloomFilter:
         return probed.where(is_hit).drop(word, bits), probed.where(~is_hit).drop(word, bits)
 
 
-def filter_of_keys(rows: DataFrame, key: Column) -> BloomFilter:
+class SaturatedFilter:
+    """Stands for a filter so full that it would not repay its broadcast and the second scan of a split."""
+
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """All rows, since any ``key`` may be in the filter, and none."""
+        return rows, rows.where(F.lit(False))
+
+
+def filter_of_keys(rows: DataFrame, key: Column) -> BloomFilter | SaturatedFilter:
     """A filter that holds every key of ``rows``."""
-    size = _size_for(rows.count())
+    key_count = rows.count()
+    if key_count >= _SATURATING_KEYS_PER_WORD * MAX_WORDS:
+        return SaturatedFilter()
+    size = _size_for(key_count)
     return BloomFilter(rows.groupBy(_word(key, size).alias("word")).agg(F.bit_or(_bits(key)).alias("bits")), size)
 
 
