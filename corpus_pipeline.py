@@ -14,7 +14,7 @@ from cyclemart.llm.exact_dedup import drop_exact_copies
 from cyclemart.llm.jaccard_join import drop_near_duplicates
 from cyclemart.llm.quality import keep_good
 from cyclemart.llm.queries import quality_model, read_corpus_table, token_digests
-from cyclemart.storage.scratch import materialize
+from cyclemart.storage.scratch import WorkingCopies
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir)
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    It is removed once the next one is written, so at most two are stored at a time and only the last stays.
+    """
+    docs, stage_input = read_corpus_table(spark, sf_dir), WorkingCopies(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        stage_output = WorkingCopies(spark)
+        docs = stage_output.materialize(stage(spark, docs, sf_dir))
+        stage_input.close()
+        stage_input = stage_output
     return docs
