@@ -3,7 +3,7 @@ from cyclemart.llm.bpe import Vocabulary, decode
 from cyclemart.llm.queries import read_corpus_table
 from cyclemart.storage.scratch import materialize
 from tests.llm.corpora import corpus_folder, documents, odd_rows, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, local_path, rows_of
 
 
 def folder_with(spark, folder, rows, labels, items):
@@ -37,5 +37,18 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, t
     assert_rows(decode(tokens, Vocabulary.read()), rows_of(docs.select("doc_id", "text")))
 
 
+def test_only_the_given_documents_and_the_last_result_stay(spark, tmp_path, monkeypatch):
+    inputs = []
+
+    def keep_all(spark, docs, folder):
+        inputs.append(local_path(docs.inputFiles()[0]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep_all", keep_all)] * 3)
+    result = corpus_pipeline.run(spark, folder_with(spark, tmp_path, [(1, "one text")], [], []))
+    assert [file.exists() for file in inputs] == [True, False, False]
+    assert_rows(result.select("doc_id", "text"), [(1, "one text")])
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(spark, tmp_path, [], [], [])).count() == 0
