@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cyclemart.operators.joins import matching
+from cyclemart.storage.table import Table
 from cyclemart.vault import feeds, model
 from tests.builders import frame, payment
 from tests.support import local_path, plan_of
@@ -51,3 +52,11 @@ def test_payments_that_are_delivered_again_are_not_copied(warehouse, writes):
 
 def test_a_million_keys_are_not_broadcast(spark):
     assert "Broadcast" not in plan_of(matching(spark.range(3_000_000), spark.range(1_000_000)))
+
+
+def test_tables_and_working_copies_are_packed_tightly(spark, warehouse, writes):
+    with warehouse.load() as load:
+        hashes = load.working_copies.materialize(spark.range(50_000).selectExpr("md5(string(id)) AS hash"))
+        load.append(Table("hashes"), hashes)
+    sizes = [sum(file.row_group(0).column(0).total_compressed_size for file in write.files) for write in writes]
+    assert len(sizes) == 2 and max(sizes) < 50_000 * 20
