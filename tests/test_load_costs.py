@@ -60,3 +60,16 @@ def test_tables_and_working_copies_are_packed_tightly(spark, warehouse, writes):
         load.append(Table("hashes"), hashes)
     sizes = [sum(file.row_group(0).column(0).total_compressed_size for file in write.files) for write in writes]
     assert len(sizes) == 2 and max(sizes) < 50_000 * 20
+
+
+def test_new_payments_go_straight_into_a_satellite(warehouse, writes):
+    deliver(warehouse, payment("P1"))
+    writes.clear()
+    deliver(warehouse, payment("P2"), payment("P3"))
+    assert rows_written(writes, "hd_payment_financials_s") == 2
+
+
+def test_a_payment_keeps_its_month_when_all_its_stored_rows_lose(warehouse, either_size):
+    deliver(warehouse, payment("P1", "2025-03-01"))
+    deliver(warehouse, payment("P1", "2025-03-01", gcs_uri="a", total_amount="5"), payment("P1", "2025-02-01"))
+    assert warehouse.partitions(model.PAYMENT_FEED.ledger) == {"2025-03-01"}
