@@ -9,9 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from cyclemart.operators.joins import matching
 from cyclemart.storage.table import Table
-from cyclemart.vault import feeds, model
+from cyclemart.vault import feeds, history, model
 from tests.builders import frame, payment
-from tests.support import local_path, plan_of
+from tests.support import assert_rows, local_path, plan_of, shuffles_in
 
 AMOUNTS_ONLY = model.PAYMENT_FEED.only(model.SAT_FINANCIALS)
 
@@ -73,3 +73,11 @@ def test_a_payment_keeps_its_month_when_all_its_stored_rows_lose(warehouse, eith
     deliver(warehouse, payment("P1", "2025-03-01"))
     deliver(warehouse, payment("P1", "2025-03-01", gcs_uri="a", total_amount="5"), payment("P1", "2025-02-01"))
     assert warehouse.partitions(model.PAYMENT_FEED.ledger) == {"2025-03-01"}
+
+
+def test_footprints_take_one_shuffle_and_leave_out_links_that_lost(warehouse):
+    deliver(warehouse, payment("P1"), payment("P2"), feed=model.CORE_PAYMENT_FEED)
+    deliver(warehouse, payment("P1", gcs_uri="a", order_id="O2", provider_id=None), feed=model.CORE_PAYMENT_FEED)
+    footprints = history.payment_footprints(warehouse)
+    assert shuffles_in(footprints) == 1
+    assert_rows(footprints, [("P1", 1, 0, 1, 1, 1), ("P2", 1, 1, 1, 1, 1)])
