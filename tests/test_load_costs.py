@@ -6,12 +6,15 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cyclemart.operators.joins import matching
+from cyclemart.staging.payments import newest_rows, type_payments
+from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 from cyclemart.vault import feeds, history, model
 from tests.builders import frame, payment
-from tests.support import assert_rows, local_path, plan_of, shuffles_in
+from tests.support import assert_rows, local_path, plan_of, session_setting, shuffles_in
 
 AMOUNTS_ONLY = model.PAYMENT_FEED.only(model.SAT_FINANCIALS)
 
@@ -81,3 +84,24 @@ def test_footprints_take_one_shuffle_and_leave_out_links_that_lost(warehouse):
     footprints = history.payment_footprints(warehouse)
     assert shuffles_in(footprints) == 1
     assert_rows(footprints, [("P1", 1, 0, 1, 1, 1), ("P2", 1, 1, 1, 1, 1)])
+
+
+def many_payments(spark, first, count):
+    ids = spark.range(first, first + count).selectExpr("md5(string(id)) AS payment_id")
+    return materialize(ids.crossJoin(type_payments(frame(spark, "payments_raw", [payment()])).drop("payment_id")))
+
+
+@pytest.fixture
+def tight_broadcasts(spark):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        yield
+
+
+def test_whole_payments_are_sorted_before_their_shuffle_only_if_an_id_is_hot(spark, tight_broadcasts):
+    def sorts_first(typed):
+        plan = plan_of(newest_rows(typed))
+        return plan.index(") Sort") < plan.index(") Exchange")
+
+    even = many_payments(spark, 0, 60_000)
+    assert not sorts_first(even)
+    assert sorts_first(even.withColumn("payment_id", F.length("payment_id").cast("string")))
