@@ -105,3 +105,15 @@ def test_whole_payments_are_sorted_before_their_shuffle_only_if_an_id_is_hot(spa
     even = many_payments(spark, 0, 60_000)
     assert not sorts_first(even)
     assert sorts_first(even.withColumn("payment_id", F.length("payment_id").cast("string")))
+
+
+def shuffled_columns(plan):
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
+def test_a_large_load_shuffles_its_payments_once_and_no_hashes(warehouse, writes, as_if_large):
+    rows = [payment(f"P{number}") for number in range(40)]
+    deliver(warehouse, *rows, feed=model.PAYMENT_FEED.only(model.LINK_PAYMENT_ORDER))
+    shuffles = [names for write in writes if "quarantine" not in write.path for names in shuffled_columns(write.plan)]
+    assert sum("total_amount" in names for names in shuffles) == 1
+    assert not any("hk_payment_h" in names for names in shuffles)
