@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cyclemart.functions.hashing import packed
 from cyclemart.operators.joins import matching
+from cyclemart.quality.vault_checks import vault_report
 from cyclemart.staging.payments import newest_rows, type_payments
 from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
@@ -117,3 +119,13 @@ def test_a_large_load_shuffles_its_payments_once_and_no_hashes(warehouse, writes
     shuffles = [names for write in writes if "quarantine" not in write.path for names in shuffled_columns(write.plan)]
     assert sum("total_amount" in names for names in shuffles) == 1
     assert not any("hk_payment_h" in names for names in shuffles)
+
+
+def test_the_vault_tests_compare_packed_hashes_and_still_tell_damaged_ones_apart(spark, warehouse):
+    deliver(warehouse, payment())
+    assert "unhex(hk_payment_h" in plan_of(vault_report(warehouse))
+
+    # A hash and damaged forms of it, made up for the test.
+    texts = ["61" * 15 + "6a", "61" * 15 + "6A", "61" * 15 + "6a\n", "a" * 15 + "j", "", None]
+    values = [value for (value,) in frame(spark, "hash string", [*zip(texts)]).select(packed("hash")).collect()]
+    assert values[0] == b"a" * 15 + b"j" and values[-1] is None and len(set(values)) == len(texts)
