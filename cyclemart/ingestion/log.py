@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cyclemart.functions.columns import named
 from cyclemart.operators.joins import lookup, matching
 from cyclemart.operators.skew import is_small
+from cyclemart.storage.scratch import materialize_compact
 from cyclemart.storage.table import Table
 
 LOG = Table("ingestion_log", key=("source_path", "started_at"), partition_by="start_month", dated_by="started_at")
@@ -44,6 +45,9 @@ def without_logged(files: DataFrame, log: DataFrame, statuses: Sequence[str]) ->
 def with_delivery_date(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add the earliest ``file_date`` logged for each row's ``gcs_uri``, null if there is none."""
     dates = log.where(F.isnotnull("gcs_uri")).groupBy("gcs_uri").agg(F.min("file_date").alias("delivery_date"))
+    if not is_small(dates):
+        # The log also lists other feeds' files. Cut down and stored, it may fit a broadcast, and no row is shuffled.
+        dates = materialize_compact(dates.join(rows.select("gcs_uri").distinct(), "gcs_uri"))
     return lookup(rows, dates, "gcs_uri")
 
 

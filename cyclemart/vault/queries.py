@@ -21,7 +21,7 @@ from cyclemart.sources.tables import folder_sources
 from cyclemart.staging import payments, providers
 from cyclemart.storage.catalog import as_view
 from cyclemart.storage.merge import quarantine
-from cyclemart.storage.scratch import materialize
+from cyclemart.storage.scratch import materialize_compact
 from cyclemart.storage.warehouse import Warehouse
 from cyclemart.vault import feeds, history, model
 from cyclemart.vault.loaders import flag_changes, load_keys, load_satellite, read_part
@@ -53,9 +53,10 @@ def _payment_satellite(spark: SparkSession, data_dir: str, satellite: model.Sate
 
 
 def _backfill_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The raw payments of each run. A load reads its rows several times, so they are stored by run."""
+    """The raw payments of each run. A load reads its rows several times, so they are stored with their run."""
     source = folder_sources(spark, data_dir)
-    rows = materialize(with_backfill_run(source("payments_raw"), source("ingestion_log"), BACKFILL_CUTS), "run")
+    # A folder per run would take a sort of all rows.
+    rows = materialize_compact(with_backfill_run(source("payments_raw"), source("ingestion_log"), BACKFILL_CUTS))
     return [rows.where(F.col("run") == run) for run in range(1, len(BACKFILL_CUTS) + 2)]
 
 

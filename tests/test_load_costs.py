@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cyclemart.functions.hashing import packed
+from cyclemart.ingestion.log import with_delivery_date
 from cyclemart.operators.joins import matching
 from cyclemart.quality.vault_checks import vault_report
 from cyclemart.staging.payments import newest_rows, type_payments
@@ -129,3 +130,10 @@ def test_the_vault_tests_compare_packed_hashes_and_still_tell_damaged_ones_apart
     texts = ["61" * 15 + "6a", "61" * 15 + "6A", "61" * 15 + "6a\n", "a" * 15 + "j", "", None]
     values = [value for (value,) in frame(spark, "hash string", [*zip(texts)]).select(packed("hash")).collect()]
     assert values[0] == b"a" * 15 + b"j" and values[-1] is None and len(set(values)) == len(texts)
+
+
+def test_a_long_log_of_other_files_does_not_make_the_rows_shuffle(spark, tight_broadcasts):
+    log = spark.range(20_000).selectExpr("'file-' || id AS gcs_uri", "DATE '2025-03-02' AS file_date")
+    dated = with_delivery_date(many_payments(spark, 0, 5_000), log)
+    assert shuffles_in(dated) == 0
+    assert_rows(dated.groupBy(F.day("delivery_date")).count(), [(2, 5_000)])
