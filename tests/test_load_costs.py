@@ -12,11 +12,12 @@ from cyclemart.functions.hashing import packed
 from cyclemart.ingestion.log import with_delivery_date
 from cyclemart.operators.joins import matching
 from cyclemart.quality.vault_checks import vault_report
+from cyclemart.query_index import QUERIES
 from cyclemart.staging.payments import newest_rows, type_payments
 from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 from cyclemart.vault import feeds, history, model
-from tests.builders import frame, payment
+from tests.builders import frame, payment, provider, write_tables
 from tests.support import assert_rows, local_path, plan_of, session_setting, shuffles_in
 
 AMOUNTS_ONLY = model.PAYMENT_FEED.only(model.SAT_FINANCIALS)
@@ -137,3 +138,10 @@ def test_a_long_log_of_other_files_does_not_make_the_rows_shuffle(spark, tight_b
     dated = with_delivery_date(many_payments(spark, 0, 5_000), log)
     assert shuffles_in(dated) == 0
     assert_rows(dated.groupBy(F.day("delivery_date")).count(), [(2, 5_000)])
+
+
+def test_the_fact_is_joined_from_the_vault_by_packed_hashes(spark, tmp_path):
+    data_dir = write_tables(tmp_path, payments_raw=[payment()], providers_raw=[provider()])
+    fact = QUERIES["fact_payment_events_from_vault"](spark, data_dir)
+    assert {"hk_payment_order_l", "hk_order_h"} <= set(re.findall(r"unhex\((\w+)", plan_of(fact)))
+    assert_rows(fact.select("payment_id", "order_id", "provider_id"), [("P1", "O1", "D1")])
