@@ -14,6 +14,7 @@ from cyclemart.operators.joins import matching
 from cyclemart.quality.vault_checks import vault_report
 from cyclemart.query_index import QUERIES
 from cyclemart.staging.payments import newest_rows, type_payments
+from cyclemart.storage.merge import upsert
 from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 from cyclemart.vault import feeds, history, model
@@ -21,6 +22,7 @@ from tests.builders import frame, payment, provider, write_tables
 from tests.support import assert_rows, local_path, plan_of, session_setting, shuffles_in
 
 AMOUNTS_ONLY = model.PAYMENT_FEED.only(model.SAT_FINANCIALS)
+PAYMENTS = Table("payments", key=("payment_id",))
 
 
 @pytest.fixture
@@ -145,3 +147,11 @@ def test_the_fact_is_joined_from_the_vault_by_packed_hashes(spark, tmp_path):
     fact = QUERIES["fact_payment_events_from_vault"](spark, data_dir)
     assert {"hk_payment_order_l", "hk_order_h"} <= set(re.findall(r"unhex\((\w+)", plan_of(fact)))
     assert_rows(fact.select("payment_id", "order_id", "provider_id"), [("P1", "O1", "D1")])
+
+
+def test_an_upsert_of_mostly_new_keys_shuffles_no_whole_row(spark, warehouse, writes, tight_broadcasts):
+    for first in (0, 4_990):
+        with warehouse.load() as load:
+            upsert(load, PAYMENTS, many_payments(spark, first, 5_000).select("payment_id", "total_amount"))
+    assert not any("total_amount" in names for write in writes for names in shuffled_columns(write.plan))
+    assert warehouse.read(PAYMENTS).count() == 9_990
