@@ -15,14 +15,15 @@ from cyclemart.sources.tables import Sources
 from cyclemart.staging.payments import type_payments
 from cyclemart.staging.providers import known_provider_ids, stage_providers
 from cyclemart.storage.merge import stored_matches, upsert
-from cyclemart.storage.warehouse import Load, Tables, Warehouse
+from cyclemart.storage.warehouse import Load, Warehouse
 
 # The last load that made the fact agree with the raw tables. Later changes of those are still to do.
 _RESTATED = "fact restated from the raw tables"
 
 
-def _provider_ids(tables: Tables) -> DataFrame:
-    return known_provider_ids(stage_providers(tables.read(PROVIDERS.raw_table)))
+def _provider_ids(load: Load) -> DataFrame:
+    """Stored, because the planner would size them by the raw table, and shuffle the payments to meet them."""
+    return load.working_copies.materialize(known_provider_ids(stage_providers(load.read(PROVIDERS.raw_table))))
 
 
 def _restate_fact(load: Load) -> None:
@@ -33,7 +34,7 @@ def _restate_fact(load: Load) -> None:
         gained, lost = rows_ingested(load, kind, since), load.entries(kind.superseded, after=since)
         return gained.select(key).union(lost.select(key))
 
-    known, doubtful = store(_provider_ids(load)), touched(PROVIDERS, "provider_id").dropna()
+    known, doubtful = _provider_ids(load), touched(PROVIDERS, "provider_id").dropna()
     # What the fact would hold wrongly: no credit for a known provider, or credit for one that is gone.
     uncredited = matching(known, doubtful).select("provider_id", F.lit(None).cast("string"))
     wrong = uncredited.union(not_matching(doubtful, known).select("provider_id", "provider_id"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cyclemart.functions.hashing import packed
 from cyclemart.ingestion.log import with_delivery_date
 from cyclemart.operators.joins import matching
+from cyclemart.plans.reload import reload_corrections
 from cyclemart.quality.vault_checks import vault_report
 from cyclemart.query_index import QUERIES
 from cyclemart.staging.payments import newest_rows, type_payments
@@ -18,7 +19,7 @@ from cyclemart.storage.merge import upsert
 from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 from cyclemart.vault import feeds, history, model
-from tests.builders import frame, payment, provider, write_tables
+from tests.builders import frame, payment, provider, sources, write_tables
 from tests.support import assert_rows, local_path, plan_of, session_setting, shuffles_in
 
 AMOUNTS_ONLY = model.PAYMENT_FEED.only(model.SAT_FINANCIALS)
@@ -155,3 +156,9 @@ def test_an_upsert_of_mostly_new_keys_shuffles_no_whole_row(spark, warehouse, wr
             upsert(load, PAYMENTS, many_payments(spark, first, 5_000).select("payment_id", "total_amount"))
     assert not any("total_amount" in names for write in writes for names in shuffled_columns(write.plan))
     assert warehouse.read(PAYMENTS).count() == 9_990
+
+
+def test_a_reload_builds_the_fact_with_stored_provider_ids(spark, warehouse, writes, stopping):
+    with stopping(at_load=1):
+        reload_corrections(warehouse, sources(spark, payments_raw=[payment()], providers_raw=[provider()]))
+    assert "fact_payment_events" in writes[-1].path and "providers_raw" not in writes[-1].read
