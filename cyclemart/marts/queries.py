@@ -14,6 +14,7 @@ from cyclemart.marts import activity, churn, dimensions, engagement, payment_fac
 from cyclemart.marts.payment_fact import FACT, FACT_COLUMNS
 from cyclemart.plans.lineage import Models
 from cyclemart.staging.payments import AMOUNTS, CODES, type_payments
+from cyclemart.storage.scratch import materialize_compact
 from cyclemart.storage.warehouse import Tables, Warehouse
 from cyclemart.vault.feeds import load_pharmacy
 
@@ -39,12 +40,15 @@ def fact_payment_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the later deliveries into a fact stored from the earlier ones, and tell what each payment underwent."""
     models, warehouse = Models.over(spark, data_dir), Warehouse.scratch(spark)
 
+    # A merge reads its rows several times, and each read would look up their files in the log again.
+    rows = with_backfill_run(models.source("payments_raw"), models.source("ingestion_log"), [MERGE_CUT])
+    rows, provider_ids = materialize_compact(rows), materialize_compact(models.provider_ids)
+
     def merge(raw: DataFrame) -> Tables:
         with warehouse.load() as load:
-            payment_fact.upsert_fact(load, type_payments(raw), models.provider_ids)
+            payment_fact.upsert_fact(load, type_payments(raw), provider_ids)
         return warehouse.snapshot()
 
-    rows = with_backfill_run(models.source("payments_raw"), models.source("ingestion_log"), [MERGE_CUT])
     return payment_fact.compare_facts(merge(rows.where("run = 1")), merge(rows.where("run = 2")), "merge_action")
 
 

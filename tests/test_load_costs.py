@@ -19,7 +19,7 @@ from cyclemart.storage.merge import upsert
 from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 from cyclemart.vault import feeds, history, model
-from tests.builders import frame, payment, provider, sources, write_tables
+from tests.builders import attempt, frame, payment, provider, sources, write_tables
 from tests.support import assert_rows, local_path, plan_of, session_setting, shuffles_in
 
 AMOUNTS_ONLY = model.PAYMENT_FEED.only(model.SAT_FINANCIALS)
@@ -162,3 +162,10 @@ def test_a_reload_builds_the_fact_with_stored_provider_ids(spark, warehouse, wri
     with stopping(at_load=1):
         reload_corrections(warehouse, sources(spark, payments_raw=[payment()], providers_raw=[provider()]))
     assert "fact_payment_events" in writes[-1].path and "providers_raw" not in writes[-1].read
+
+
+def test_a_merge_by_delivery_date_reads_the_log_once(spark, tmp_path, writes):
+    log = [attempt("payment_1.csv", "SUCCESS", gcs_uri="file-1")]
+    data_dir = write_tables(tmp_path, payments_raw=[payment()], ingestion_log=log)
+    assert_rows(QUERIES["fact_payment_events_merge"](spark, data_dir).select("merge_action"), [("INSERTED",)])
+    assert sum("ingestion_log" in write.read for write in writes) == 1
