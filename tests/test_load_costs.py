@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cyclemart.features.payments import history_features
 from cyclemart.functions.hashing import packed
 from cyclemart.ingestion.log import with_delivery_date
 from cyclemart.operators.joins import matching
+from cyclemart.plans.feature_set import FeatureSet
+from cyclemart.plans.lineage import Models
 from cyclemart.plans.reload import reload_corrections
 from cyclemart.quality.vault_checks import vault_report
 from cyclemart.query_index import QUERIES
@@ -169,3 +172,9 @@ def test_a_merge_by_delivery_date_reads_the_log_once(spark, tmp_path, writes):
     data_dir = write_tables(tmp_path, payments_raw=[payment()], ingestion_log=log)
     assert_rows(QUERIES["fact_payment_events_merge"](spark, data_dir).select("merge_action"), [("INSERTED",)])
     assert sum("ingestion_log" in write.read for write in writes) == 1
+
+
+def test_amounts_are_not_shuffled_by_order(spark):
+    paid = materialize(FeatureSet(Models(sources(spark, payments_raw=[payment()]))).known_payments())
+    (by_order,) = [names for names in shuffled_columns(plan_of(history_features(paid))) if "order_id" in names]
+    assert "sum" not in by_order
