@@ -18,7 +18,7 @@ from cyclemart.plans.reload import reload_corrections
 from cyclemart.quality.vault_checks import vault_report
 from cyclemart.query_index import QUERIES
 from cyclemart.staging.payments import newest_rows, type_payments
-from cyclemart.storage.merge import upsert
+from cyclemart.storage.merge import keep_best, upsert
 from cyclemart.storage.scratch import materialize
 from cyclemart.storage.table import Table
 from cyclemart.vault import feeds, history, model
@@ -178,3 +178,16 @@ def test_amounts_are_not_shuffled_by_order(spark):
     paid = materialize(FeatureSet(Models(sources(spark, payments_raw=[payment()]))).known_payments())
     (by_order,) = [names for names in shuffled_columns(plan_of(history_features(paid))) if "order_id" in names]
     assert "sum" not in by_order
+
+
+def meets_only_its_rivals(writes):
+    (contest,) = [write.plan for write in writes if "_is_new" in write.plan]
+    return re.search(r"BroadcastHashJoin\nLeft keys.*\nRight keys.*\nJoin type: LeftSemi", contest)
+
+
+def test_a_large_batch_is_ranked_against_its_stored_rivals_only(spark, warehouse, writes, tight_broadcasts):
+    for first in (0, 29_990):
+        with warehouse.load() as load:
+            keep_best(load, PAYMENTS, many_payments(spark, first, 30_000), [F.desc("updated_at")])
+    assert meets_only_its_rivals(writes)
+    assert warehouse.read(PAYMENTS).count() == 59_990
