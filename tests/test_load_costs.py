@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cyclemart.features.payments import history_features
 from cyclemart.functions.hashing import packed
 from cyclemart.ingestion.log import with_delivery_date
+from cyclemart.marts.payment_fact import FACT, upsert_fact
 from cyclemart.operators.joins import matching
 from cyclemart.plans.feature_set import FeatureSet
 from cyclemart.plans.lineage import Models
@@ -191,3 +192,11 @@ def test_a_large_batch_is_ranked_against_its_stored_rivals_only(spark, warehouse
             keep_best(load, PAYMENTS, many_payments(spark, first, 30_000), [F.desc("updated_at")])
     assert meets_only_its_rivals(writes)
     assert warehouse.read(PAYMENTS).count() == 59_990
+
+
+def test_a_large_batch_is_ranked_against_its_rivals_in_the_fact_only(spark, warehouse, writes, tight_broadcasts):
+    for first in (0, 29_990):
+        with warehouse.load() as load:
+            upsert_fact(load, many_payments(spark, first, 30_000), frame(spark, "provider_id string", [("D1",)]))
+    assert meets_only_its_rivals(writes)
+    assert warehouse.read(FACT).count() == 59_990
